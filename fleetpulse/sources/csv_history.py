@@ -1,0 +1,53 @@
+"""Folders of CSV files whose headers differ."""
+
+import csv
+from collections import defaultdict
+from collections.abc import Mapping
+from functools import reduce
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from fleetpulse.schemas import TEXT, record
+from fleetpulse.sinks.layers import CSV_DIALECT, empty
+from fleetpulse.sources.uploads import BYTE_ORDER_MARK
+from fleetpulse.workspace import exists
+
+
+def read_csv_by_name(
+    spark: SparkSession, folder: str, schema: T.StructType, aliases: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Every ``.csv`` file below ``folder`` as one table, with columns matched by their trimmed names.
+
+    A column that a file lacks is null, and ``header`` lists the names the row's file does have. ``aliases``
+    maps other spellings to the names in ``schema``. A missing or empty folder gives no rows.
+    """
+    aliases = aliases or {}
+    tables = [empty(spark, schema).withColumn("header", F.array().cast("array<string>"))]
+    for line, paths in _files_by_header(spark, folder).items():
+        spelled = [name.strip() for name in next(csv.reader([line.removeprefix(BYTE_ORDER_MARK)]))]
+        names = [aliases.get(name, name) for name in spelled]
+        by_position = record(**{f"field_{index}": TEXT for index in range(len(names))})
+        rows = spark.read.options(**CSV_DIALECT, multiLine=True).csv(paths, schema=by_position)
+        texts = dict(zip(names, map(F.col, by_position.names)))
+        columns = [texts.get(field.name, F.lit(None)).try_cast(field.dataType).alias(field.name) for field in schema]
+        tables.append(rows.select(*columns, F.lit(names).alias("header")))
+    return reduce(DataFrame.unionByName, tables)
+
+
+def _files_by_header(spark: SparkSession, folder: str) -> dict[str, list[str]]:
+    """The paths of the CSV files, by their first line. Only the file listing leaves the executors."""
+    files = defaultdict(list)
+    if exists(spark, folder):
+        lines = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.csv").text(folder)
+        first_lines = (
+            lines.where((F.col("_metadata.file_block_start") == 0) & (F.col("value") != ""))
+            .select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("position"))
+            .groupBy("file_path")
+            .agg(F.min_by("value", "position"))
+        )
+        for path, line in first_lines.collect():
+            files[line].append(unquote(path))
+    return files
