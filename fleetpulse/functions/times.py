@@ -14,6 +14,9 @@ CAPTURE_FORMAT = "dd-MM-yyyy HH:mm:ss"
 STRAY_FORMATS = ("dd-MM-yyyy HH:mm", "dd/MM/yyyy HH:mm:ss", "dd/MM/yyyy HH:mm", "yyyy-MM-dd HH:mm:ss")
 TRACKER_FORMAT = "yyyy-MM-ddTHH:mm:ss.SSS"
 
+# How the dashboards show a date.
+DATE_FORMAT = "dd-MM-yyyy"
+
 MICROSECOND, MILLISECOND = timedelta(microseconds=1), timedelta(milliseconds=1)
 SECOND, MINUTE, HOUR, DAY = timedelta(seconds=1), timedelta(minutes=1), timedelta(hours=1), timedelta(days=1)
 MINUTES_PER_DAY = 1440
@@ -113,8 +116,7 @@ def clock_text(time: ColumnOrName, seconds: bool = False) -> Column:
 
 
 def date_text(day: ColumnOrName) -> Column:
-    """The date as the dashboards show it, ``dd-MM-yyyy``."""
-    return F.date_format(date_of(day), "dd-MM-yyyy")
+    return F.date_format(date_of(day), DATE_FORMAT)
 
 
 def time_text(time: ColumnOrName, seconds: bool = False) -> Column:

@@ -1,0 +1,36 @@
+"""Which dates a job was asked for, and which of them it found input for."""
+
+import logging
+from collections.abc import Iterable, Sequence
+from datetime import date
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+log = logging.getLogger(__name__)
+
+
+class Outcome(NamedTuple):
+    """What a dated job gives back: its figures, and the requested dates that had no input."""
+
+    rows: DataFrame
+    missing_dates: list[date]
+
+
+def on_dates(rows: DataFrame, dates: Iterable[date] | None, column: str = "report_date") -> DataFrame:
+    """The rows of the given dates; all rows for ``None``."""
+    return rows if dates is None else rows.where(F.col(column).isin(sorted(dates)))
+
+
+def dates_in(rows: DataFrame, column: str = "report_date") -> list[date]:
+    """The distinct dates of ``rows``, ascending."""
+    return sorted(day for (day,) in rows.select(column).distinct().collect())
+
+
+def report_missing(job: str, requested: Sequence[date] | None, found: Iterable[date]) -> list[date]:
+    """Warn of each requested date without input, and return those dates."""
+    missing = sorted(set(requested or ()) - set(found))
+    for day in missing:
+        log.warning("%s: no input for %s", job, day)
+    return missing

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.columns import named
@@ -13,19 +13,16 @@ from fleetpulse.settings import OUTAGE_TOLERANCE_MIN
 
 
 def stretches_of(
-    readings: DataFrame, series: Sequence[str] = SERIES, tolerance_min: int = OUTAGE_TOLERANCE_MIN
+    readings: DataFrame, series: Sequence[str] = SERIES, tolerance_min: int = OUTAGE_TOLERANCE_MIN, **further: Column
 ) -> DataFrame:
     """Readings folded into stretches: runs of minutes of one series and date with none missing.
 
-    Stretches say exactly which minutes had a reading in a small fraction of the rows. Besides its bounds and
-    ``readings``, each has the ``downtime_min`` of the outage that its first reading ends, or 0.
+    Stretches say exactly which minutes had a reading in a small fraction of the rows. Besides its bounds,
+    ``readings`` and any further aggregates, each has the ``downtime_min`` of the outage it ends, or 0.
     """
     island = since_epoch("minute_ts") - F.row_number().over(daily_window(*series))
-    stretches = (
-        readings.withColumn("_island", island)
-        .groupBy(*series, "report_date", "_island")
-        .agg(*named(first_minute=F.min("minute_ts"), last_minute=F.max("minute_ts"), readings=F.count("*")))
-    )
+    figures = named(first_minute=F.min("minute_ts"), last_minute=F.max("minute_ts"), readings=F.count("*"), **further)
+    stretches = readings.withColumn("_island", island).groupBy(*series, "report_date", "_island").agg(*figures)
     gap = elapsed("previous.last_minute", "first_minute")
     return (
         with_previous(stretches, series, ["last_minute"], time="first_minute")

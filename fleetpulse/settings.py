@@ -42,6 +42,9 @@ LOST_PING = -1.0
 # A row that lands within this many minutes of its capture is on time.
 ON_TIME_MIN = 10
 
+# Models learn from the time before these last days and are judged on them.
+HOLDOUT_DAYS = 14
+
 RETAINED_DATES = 7
 PROJECTED_POINTS = 4
 RANKING_SIZE = 5

@@ -6,7 +6,7 @@ from datetime import UTC, date, datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.schemas import COMPANY_DAY, DATE, LONG, TEXT, record
+from fleetpulse.schemas import COMPANY_DAY, TEXT, joined, record
 from fleetpulse.sinks.layers import read_layer, replace_partitions
 from fleetpulse.workspace import exists
 
@@ -50,14 +50,16 @@ def write_report(documents: DataFrame, folder: str, name: str) -> None:
     write_documents(documents.withColumn("report", F.lit(name)), folder, ["report"])
 
 
-def write_daily_documents(documents: DataFrame, path: str, dates: Sequence[date]) -> None:
-    """Replace the output of ``dates`` with ``documents``, in one folder per date and company.
+def write_daily_documents(
+    documents: DataFrame, path: str, dates: Sequence[date], by: Sequence[str] = COMPANY_DAY
+) -> None:
+    """Replace all output of ``dates`` with ``documents``, by default in one folder per date and company.
 
-    A company that had output on one of these dates and has none now is left with a blank file.
+    A folder of these dates that gets no documents any more is left with a blank file.
     """
     spark = documents.sparkSession
     if exists(spark, path):
-        earlier = read_layer(spark, path, record(value=TEXT, report_date=DATE, id_empresa=LONG), dates, "text")
-        stale = earlier.select(*COMPANY_DAY).distinct().subtract(documents.select(*COMPANY_DAY).distinct())
-        replace_partitions(stale.withColumn("value", F.lit("")), path, COMPANY_DAY, "text")
-    write_documents(documents, path, COMPANY_DAY)
+        folders = documents.select(*by)
+        earlier = read_layer(spark, path, joined(record(value=TEXT), folders.schema), dates, "text")
+        replace_partitions(earlier.select(*by).subtract(folders).withColumn("value", F.lit("")), path, by, "text")
+    write_documents(documents, path, by)

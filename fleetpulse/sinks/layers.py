@@ -38,7 +38,7 @@ def read_layer(
     if not folders:
         return empty(spark, schema)
     reader = spark.read.format(file_format).schema(schema).options(basePath=path, mode="FAILFAST")
-    return reader.load(folders).select(*(F.col(f"`{name}`") for name in schema.names))
+    return reader.load(folders).select(*schema.names)
 
 
 def replace_partitions(

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fleetpulse.functions.columns import named
 from fleetpulse.operators.ranking import first_per_group
 from fleetpulse.schemas import LONG, joined, record
 from fleetpulse.sinks.layers import empty
@@ -46,31 +47,40 @@ class KeyedTable:
         """The current rows, or those from before a version. A table that was never written is empty."""
         versions = self._live_versions(before)
         rows = self._stored(versions)
-        return self._surviving(rows, overlapping=len(versions) > 1).select(*self.schema.names)
+        return (self._surviving(rows) if len(versions) > 1 else rows).select(*self.schema.names)
 
-    def is_written(self) -> bool:
-        return bool(self._live_versions())
+    def has_version(self, version: int) -> bool:
+        return version < self._next_number(self._live_versions())
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        number = self._next_number(self._live_versions())
-        self._write(self._marked(rows, number), number, "full")
-
-    def upsert(self, rows: DataFrame, removed: DataFrame | None = None, version: int | None = None) -> None:
-        """Insert or replace ``rows`` by key and drop the keys in ``removed``. No key may come twice."""
+        self._write(self._marked(rows, removed=False), self._next_number(self._live_versions()), "full")
+
+    def upsert(self, rows: DataFrame, version: int | None = None) -> None:
+        """Insert ``rows`` or replace the stored ones of equal key. No key may come twice."""
+        self._apply(self._marked(rows, removed=False), version)
+
+    def revise(self, old: DataFrame, new: DataFrame, version: int | None = None) -> None:
+        """Put ``new`` in the place of the stored rows ``old``, writing only where they differ."""
+        changes = self._marked(new, removed=False)
+        if self.has_version(0):
+            both = changes.unionByName(self._marked(old, removed=True)).repartition(*self.keys)
+            sides = both.groupBy(*self.schema.names).agg(*named(_sides=F.count("*"), _removed=F.bool_or("_removed")))
+            changes = first_per_group(sides.where(F.col("_sides") == 1).drop("_sides"), self.keys, "_removed")
+        self._apply(changes, version)
+
+    def _apply(self, changes: DataFrame, version: int | None) -> None:
         versions = self._live_versions()
         number = self._next_number(versions) if version is None else version
         if number < self._next_number(versions):
             return
-        changes = self._marked(rows, number)
-        if removed is not None:
-            gone = removed.select(*self.keys).withColumns(_marks(number, removed=True))
-            changes = changes.unionByName(gone, allowMissingColumns=True)
-        if 0 < len(versions) <= self.max_changes:
+        if not versions:
+            self._write(changes, number, "full")
+        elif len(versions) <= self.max_changes:
             self._write(changes, number, "changes")
         else:
-            merged = self._stored(versions).unionByName(changes)
-            self._write(self._surviving(merged, overlapping=bool(versions)), number, "full")
+            merged = self._stored(versions).unionByName(changes.withColumn("_version", F.lit(number)))
+            self._write(self._surviving(merged), number, "full")
 
     def _live_versions(self, before: int | None = None) -> list[_Version]:
         """The complete versions back to the latest full one, newest first."""
@@ -95,18 +105,14 @@ class KeyedTable:
             return empty(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*(version.path for version in versions))
 
-    def _surviving(self, rows: DataFrame, overlapping: bool) -> DataFrame:
-        newest = first_per_group(rows, self.keys, F.desc("_version")) if overlapping else rows
-        return newest.where(~F.col("_removed"))
+    def _surviving(self, rows: DataFrame) -> DataFrame:
+        return first_per_group(rows, self.keys, F.desc("_version")).where(~F.col("_removed"))
 
-    def _marked(self, rows: DataFrame, number: int) -> DataFrame:
-        typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
-        return typed.withColumns(_marks(number, removed=False))
+    def _marked(self, rows: DataFrame, removed: bool) -> DataFrame:
+        typed = (F.col(field.name).cast(field.dataType) for field in self.schema)
+        return rows.select(*typed, F.lit(removed).alias("_removed"))
 
     def _write(self, rows: DataFrame, number: int, kind: str) -> None:
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer = rows.withColumn("_version", F.lit(number).cast("long")).write
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(f"{self.path}/{number:012d}-{kind}-{uuid.uuid4().hex[:8]}")
-
-
-def _marks(number: int, removed: bool) -> dict:
-    return {"_version": F.lit(number).cast("long"), "_removed": F.lit(removed)}
