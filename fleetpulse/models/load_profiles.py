@@ -22,7 +22,7 @@ def mean_loads(readings: DataFrame) -> DataFrame:
 def with_profile(loads: DataFrame, profiles: int = PROFILES, seed: int = 1) -> DataFrame:
     """Add ``cluster_id``, from k-means over the standardised means."""
     loads = materialize(loads)
-    if loads.isEmpty():
+    if loads.select(*LOAD_MEANS).distinct().count() < 2:
         return loads.withColumn("cluster_id", F.lit(0))
     points = VectorAssembler(inputCols=list(LOAD_MEANS), outputCol="means").transform(loads)
     scaled = StandardScaler(inputCol="means", outputCol="features", withMean=True).fit(points).transform(points)

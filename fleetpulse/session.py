@@ -20,7 +20,13 @@ def local_session(cores: int = 8, memory: str = "8g", options: Mapping[str, str]
         "spark.ui.showConsoleProgress": "false",
         # Writing many small company-day files is slow per file, not per byte: keep all cores on it.
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+        # On small inputs a query is mostly set-up: reuse generated classes and allocate little per task.
+        "spark.sql.codegen.cache.maxEntries": "5000",
+        "spark.sql.codegen.useIdInClassName": "false",
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.buffer.pageSize": "2m",
+        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:+UseTransparentHugePages",
         **(options or {}),
     }
     return SparkSession.builder.master(f"local[{cores}]").appName("fleetpulse").config(map=settings).getOrCreate()

@@ -1,6 +1,9 @@
 """Comparison of Spark results with the SQL statements of what they should be."""
 
+import io
 import math
+from collections.abc import Callable
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -12,6 +15,23 @@ from fleetpulse.schemas import LANDED
 from fleetpulse.sql import statement
 
 
+def query_name(query: Callable) -> str:
+    return query.__name__
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()
+
+
+def assert_scalable(frame: DataFrame) -> None:
+    """Check that a plan neither pairs every row with every other nor calls Python per row."""
+    plan = plan_of(frame)
+    assert [name for name in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython") if name in plan] == []
+
+
 def run_sql(text: str, data_dir: str) -> pa.Table:
     """Run SQL in DuckDB over the landed tables of a folder."""
     with duckdb.connect() as database:
@@ -22,11 +42,12 @@ def run_sql(text: str, data_dir: str) -> pa.Table:
         return database.sql(text).to_arrow_table()
 
 
-def assert_matches_sql(result: DataFrame, name: str, data_dir: str) -> None:
-    """Check column names, types and rows against the statement ``name``."""
+def assert_matches_sql(result: DataFrame, name: str, data_dir: str) -> int:
+    """Check column names, types and rows against the statement ``name``, and return the number of rows."""
     expected = run_sql(statement(name), data_dir)
     assert result.schema.simpleString() == from_arrow_schema(expected.schema, True).simpleString()
     assert_same_rows(result.toArrow().to_pylist(), expected.to_pylist())
+    return expected.num_rows
 
 
 def assert_same_rows(found: list[dict], expected: list[dict]) -> None:
