@@ -21,16 +21,10 @@ MICROSECOND, MILLISECOND = timedelta(microseconds=1), timedelta(milliseconds=1)
 SECOND, MINUTE, HOUR, DAY = timedelta(seconds=1), timedelta(minutes=1), timedelta(hours=1), timedelta(days=1)
 MINUTES_PER_DAY = 1440
 
-# Each field of a format: its digits, and what precedes it in ISO text.
-_FIELDS = {
-    "yyyy": (r"(?!0000)\d\d\d\d", ""),
-    "MM": (r"\d\d", "-"),
-    "dd": (r"\d\d", "-"),
-    "HH": (r"\d\d", " "),
-    "mm": (r"\d\d", ":"),
-    "ss": (r"[0-5]\d", ":"),
-    "SSS": (r"\d\d\d", "."),
-}
+# The fields of a format that are not simply any two digits.
+_DIGITS = {"yyyy": r"(?!0000)\d\d\d\d", "ss": r"[0-5]\d", "SSS": r"\d\d\d"}
+_FIELD = re.compile("yyyy|MM|dd|HH|mm|ss|SSS")
+_ISO_FORMAT = "yyyy-MM-dd HH:mm:ss.SSS"
 _UTC_OFFSET = r"^[+-]((0\d|1[0-7])[0-5]\d|1800)\z"
 _EPOCH = datetime(1970, 1, 1)
 
@@ -38,15 +32,24 @@ _EPOCH = datetime(1970, 1, 1)
 def parse_time(text: ColumnOrName, time_format: str = CAPTURE_FORMAT, to_minute: bool = False) -> Column:
     """The time that the whole of ``text`` spells in a fixed-width format; null if it is not a real one.
 
-    The fields are rearranged into ISO order and cast, which is stricter and faster than ``to_timestamp``.
+    The text is rearranged into ISO order and cast. Unlike ``to_timestamp``, that involves no time zone and
+    throws no exception for each bad row.
     """
     text = as_column(text)
-    shape = re.sub("|".join(_FIELDS), lambda field: _FIELDS[field.group()][0], re.escape(time_format))
-    iso = []
-    for field, (_, separator) in _FIELDS.items():
-        if field in time_format and not (to_minute and field in ("ss", "SSS")):
-            iso += [F.lit(separator), text.substr(time_format.index(field) + 1, len(field))]
-    return F.when(text.rlike(rf"^{shape}\z"), F.concat(*iso).try_cast("timestamp_ntz"))
+    shape = _FIELD.sub(lambda field: _DIGITS.get(field.group(), r"\d\d"), re.escape(time_format))
+    iso_length = len("yyyy-MM-dd HH:mm") if to_minute else len(time_format)
+    iso = _rearranged(text, time_format, _ISO_FORMAT[:iso_length])
+    return F.when(text.rlike(rf"^{shape}\z"), iso.try_cast("timestamp_ntz"))
+
+
+def _rearranged(text: Column, own_format: str, wanted: str) -> Column:
+    """ASCII text of one format in another, copied in as few slices as possible."""
+    octets, slices = text.cast("binary"), []
+    while wanted:
+        size = max(size for size in range(len(wanted) + 1) if wanted[:size] in own_format)
+        slices.append(octets.substr(own_format.index(wanted[:size]) + 1, size) if size else F.lit(wanted[0].encode()))
+        wanted = wanted[size or 1 :]
+    return F.concat(*slices).cast("string")
 
 
 def parse_stray_time(text: ColumnOrName, formats: tuple[str, ...] = STRAY_FORMATS) -> Column:

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from fleetpulse.functions.columns import named
 from fleetpulse.functions.times import date_of, parse_time
 from fleetpulse.jobs.trusted import PROCESSES, TELEMETRY, Layer
-from fleetpulse.operators.heartbeats import stretches_of
+from fleetpulse.operators.heartbeats import hourly_masks, minute_bit, stretches_in, with_downtime
 from fleetpulse.operators.readings import having
 from fleetpulse.schemas import LONG, SERIES, TEXT, TIME, record
 from fleetpulse.sinks.layers import CSV_DIALECT, replace_partitions
 from fleetpulse.sources import landed
 from fleetpulse.sources.csv_folders import read_csv_by_name
-from fleetpulse.workspace import output_folder, side_by_side
+from fleetpulse.workspace import materialize, output_folder, side_by_side
 
 # How older trusted files spell the ids and the minute.
 OLDER_NAMES = {"idEmpresa": "id_empresa", "idZona": "id_zona", "idDisplay": "id_display"}
@@ -38,24 +38,23 @@ def read_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def heartbeat_totals(history: DataFrame) -> DataFrame:
     """Each series' rows, heartbeats and downtime, where a row of either kind is a sign of life."""
-    rows = named(telemetry_rows=F.count_if(~F.col("is_process")), process_rows=F.count_if("is_process"))
-    beats = having(history, *SERIES, "minute_ts").groupBy(*SERIES, "minute_ts").agg(*rows)
-    stretches = stretches_of(
-        beats.withColumn("report_date", date_of("minute_ts")),
-        telemetry_rows=F.sum("telemetry_rows"),
-        process_rows=F.sum("process_rows"),
-        process_only=F.count_if(F.col("telemetry_rows") == 0),
+    is_process = F.col("is_process")
+    masks = hourly_masks(
+        having(history, *SERIES, "minute_ts"),
+        telemetry_rows=F.count_if(~is_process),
+        process_rows=F.count_if(is_process),
+        telemetry_minutes=F.bit_or(F.when(is_process, 0).otherwise(minute_bit())),
     )
-    totals = named(
+    masks = materialize(masks)
+    counts = named(
         telemetry_rows=F.sum("telemetry_rows"),
         process_rows=F.sum("process_rows"),
-        heartbeats=F.sum("readings"),
-        process_only=F.sum("process_only"),
-        first_minute=F.min("first_minute"),
-        last_minute=F.max("last_minute"),
-        downtime_min=F.sum("downtime_min"),
+        heartbeats=F.sum(F.bit_count("minutes")),
+        process_only=F.sum(F.bit_count("minutes") - F.bit_count("telemetry_minutes")),
     )
-    return stretches.groupBy(*SERIES).agg(*totals)
+    times = named(first_minute=F.min("first_minute"), last_minute=F.max("last_minute"), downtime_min=F.sum("downtime_min"))
+    spans = with_downtime(stretches_in(masks)).groupBy(*SERIES).agg(*times)
+    return masks.groupBy(*SERIES).agg(*counts).join(spans, list(SERIES))
 
 
 def trusted_history_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

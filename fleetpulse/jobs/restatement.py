@@ -7,7 +7,7 @@ from fleetpulse.functions.columns import named
 from fleetpulse.functions.times import date_of
 from fleetpulse.jobs.dates import dates_in
 from fleetpulse.operators.heartbeats import stretches_of
-from fleetpulse.operators.readings import first_landed, having, readings_of
+from fleetpulse.operators.readings import first_landed, having
 from fleetpulse.schemas import COMPANY_DAY, DATE, LONG, SERIES, TIME, record
 from fleetpulse.sinks.layers import read_layer, replace_partitions
 from fleetpulse.sources import landed
@@ -50,7 +50,7 @@ def restate(telemetry: DataFrame, output_dir: str) -> DataFrame:
 
 def _company_days(telemetry: DataFrame, readings: str, downtime: str) -> DataFrame:
     sums = {readings: F.sum("readings"), downtime: F.sum("downtime_min")}
-    return stretches_of(readings_of(telemetry)).groupBy(*COMPANY_DAY).agg(*named(**sums))
+    return stretches_of(telemetry).groupBy(*COMPANY_DAY).agg(*named(**sums))
 
 
 def late_rows_restatement(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.columns import holds
-from fleetpulse.functions.numbers import clamp, finite
+from fleetpulse.functions.numbers import clamp
 from fleetpulse.functions.times import DAY, shifted
 from fleetpulse.models.classifier import reported, with_risk
 from fleetpulse.operators.heartbeats import outages_of
@@ -18,8 +18,8 @@ from fleetpulse.workspace import materialize, output_folder
 
 WARNING_MINUTES = 5
 
-# Each signal is seen as it is now, and as its mean over these many readings up to now.
-TRAILING_READINGS = (4, 12)
+# Each signal is seen as it is now and as it was these many readings ago.
+LAGS = (1, 3, 8)
 
 
 def signals() -> dict[str, Column]:
@@ -30,27 +30,25 @@ def signals() -> dict[str, Column]:
         "lost_ping": (latency == LOST_PING).cast("double"),
         "stalled_connections": F.log1p(clamp("conn_syn_sent", low=0)),
         "open_connections": F.log1p(clamp("conn_established", low=0)),
-        "heat": F.try_divide("temperatura_atual", "temperatura_alta"),
-        "clock": F.try_divide("frequencia_atual", "frequencia_max"),
+        "heat": clamp(F.try_divide("temperatura_atual", "temperatura_alta"), 0, 2),
+        "clock": clamp(F.try_divide("frequencia_atual", "frequencia_max"), 0, 2),
         "cpu": clamp("cpu_percentual", 0, 100),
     }
 
 
-def examples(readings: DataFrame, warning_min: int = WARNING_MINUTES) -> DataFrame:
+def examples(telemetry: DataFrame, warning_min: int = WARNING_MINUTES) -> DataFrame:
     """Each reading with its ``inputs`` and, if an outage follows soon, when that became known (``known_at``).
 
     Inputs use only the reading itself and the display's earlier readings of that date.
     """
-    inputs = []
-    for name in signals():
-        inputs += [F.col(name), F.col(name).isNull().cast("double")]
-        for size in TRAILING_READINGS:
-            inputs.append(F.avg(name).over(daily_window("id_display").rowsBetween(1 - size, 0)))
-    described = readings.withColumns(signals()).select(
-        "id_display", "minute_ts", F.array(*(F.coalesce(finite(value), F.lit(0.0)) for value in inputs)).alias("inputs")
-    )
+    state, in_day, inputs = signals(), daily_window("id_display"), []
+    for name in state:
+        changes = [F.col(name) - F.lag(name, lag).over(in_day) for lag in LAGS]
+        inputs += [F.col(name), F.col(name).isNull().cast("double"), *changes]
+    filled = F.array(*(F.coalesce(value, F.lit(0.0)) for value in inputs)).alias("inputs")
+    described = readings_of(telemetry).withColumns(state).select("id_display", "minute_ts", filled)
     warned = (
-        outages_of(readings)
+        outages_of(telemetry)
         .withColumn("lead_min", F.explode(F.sequence(F.lit(1), F.lit(warning_min))))
         .groupBy("id_display", shifted("started_at", -F.col("lead_min")).alias("minute_ts"))
         .agg(F.min("ended_at").alias("known_at"))
@@ -58,15 +56,15 @@ def examples(readings: DataFrame, warning_min: int = WARNING_MINUTES) -> DataFra
     return described.join(warned, ["id_display", "minute_ts"], "left")
 
 
-def score_holdout(readings: DataFrame, holdout_days: int = HOLDOUT_DAYS) -> DataFrame:
+def score_holdout(telemetry: DataFrame, holdout_days: int = HOLDOUT_DAYS) -> DataFrame:
     """Learn from the readings before the last ``holdout_days``, and give the others a risk.
 
     An outage shows only when its display returns, so one that ends after the cut is unknown to training.
     """
-    rows = materialize(examples(readings)).withColumn("features", array_to_vector("inputs"))
+    rows = materialize(examples(telemetry)).withColumn("features", array_to_vector("inputs"))
     cut = shifted(rows.agg(F.max("minute_ts")).scalar(), -holdout_days, DAY)
     training = rows.where(F.col("minute_ts") < cut).withColumn("label", holds(F.col("known_at") < cut).cast("int"))
-    estimator = LogisticRegression(regParam=1e-4, maxIter=30, tol=1e-4)
+    estimator = LogisticRegression(regParam=1e-4, maxIter=30, tol=1e-3)
     return with_risk(training, rows.where(F.col("minute_ts") >= cut), estimator).select(
         "id_display", "minute_ts", F.col("known_at").isNotNull().alias("outage_soon"), "risk"
     )
@@ -74,5 +72,5 @@ def score_holdout(readings: DataFrame, holdout_days: int = HOLDOUT_DAYS) -> Data
 
 def outage_risk_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The risk of an outage within five minutes, for each reading of the last fortnight."""
-    scored = score_holdout(readings_of(landed.telemetry(spark, data_dir)))
+    scored = score_holdout(landed.telemetry(spark, data_dir))
     return reported(scored, "outage_soon", output_folder(spark, "outage_risk", output_dir), "outage_risk")

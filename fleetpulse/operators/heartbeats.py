@@ -1,43 +1,94 @@
-"""Heartbeat gaps: stretches of consecutive minutes and the outages between them."""
+"""Heartbeat gaps: stretches of consecutive minutes and the outages between them.
+
+To find gaps it is enough to know which minutes had a reading. Each task folds its rows into one 60-bit mask
+per series and hour before anything is shuffled. Repeats set the same bit again, so they cost nothing, and the
+rows themselves need not be sorted or sent over the network.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetpulse.functions.bits import bit, run_length, run_starts
 from fleetpulse.functions.columns import named
-from fleetpulse.functions.times import elapsed, shifted, since_epoch
-from fleetpulse.operators.sequences import daily_window, with_previous
+from fleetpulse.functions.times import date_of, elapsed, hour_start, shifted
+from fleetpulse.operators.readings import having, readings_of
+from fleetpulse.operators.sequences import with_previous
 from fleetpulse.schemas import SERIES
 from fleetpulse.settings import OUTAGE_TOLERANCE_MIN
+from fleetpulse.workspace import materialize
 
 
-def stretches_of(
-    readings: DataFrame, series: Sequence[str] = SERIES, tolerance_min: int = OUTAGE_TOLERANCE_MIN, **further: Column
-) -> DataFrame:
-    """Readings folded into stretches: runs of minutes of one series and date with none missing.
+def minute_bit() -> Column:
+    """The bit that stands for a row's minute in the mask of its hour."""
+    return bit(F.minute("minute_ts"))
+
+
+def hourly_masks(rows: DataFrame, keys: Sequence[str] = SERIES, **further: Column) -> DataFrame:
+    """Per ``keys`` and ``hour_start``, the mask of the ``minutes`` that have a row, and any further aggregates."""
+    hours = rows.groupBy(*keys, hour_start("minute_ts").alias("hour_start"))
+    return hours.agg(*named(minutes=F.bit_or(minute_bit()), **further))
 
-    Stretches say exactly which minutes had a reading in a small fraction of the rows. Besides its bounds,
-    ``readings`` and any further aggregates, each has the ``downtime_min`` of the outage it ends, or 0.
+
+def reading_masks(telemetry: DataFrame) -> DataFrame:
+    """The hourly masks of each series' readings.
+
+    Where two series of a display claim the same minute, it belongs to the row that landed first. Masks cannot
+    tell which that was, so the rows of those rare hours are read again and settled one by one.
     """
-    island = since_epoch("minute_ts") - F.row_number().over(daily_window(*series))
-    figures = named(first_minute=F.min("minute_ts"), last_minute=F.max("minute_ts"), readings=F.count("*"), **further)
-    stretches = readings.withColumn("_island", island).groupBy(*series, "report_date", "_island").agg(*figures)
+    rows, display_hour = having(telemetry, *SERIES), ["id_display", "hour_start"]
+    rivals = Window.partitionBy(*display_hour)
+    overlap = F.sum(F.bit_count("minutes")).over(rivals) > F.bit_count(F.bit_or("minutes").over(rivals))
+    claims = materialize(hourly_masks(rows).withColumn("contested", overlap))
+    contested, clear = claims.where("contested"), claims.where(~F.col("contested")).drop("contested")
+    if contested.isEmpty():
+        return clear
+    disputed = (
+        # The first join needs no capture time, so Spark applies it before any time is parsed.
+        rows.join(contested.select("id_display").distinct(), "id_display", "left_semi")
+        .withColumn("hour_start", hour_start("minute_ts"))
+        .join(contested.select(*display_hour).distinct(), display_hour, "left_semi")
+    )
+    return clear.unionByName(materialize(hourly_masks(readings_of(disputed))))
+
+
+def stretches_in(masks: DataFrame) -> DataFrame:
+    """The runs of consecutive minutes in each hourly mask, as ``first_minute``, ``last_minute`` and ``readings``."""
+    offset = F.col("_offset")
+    length = run_length("minutes", offset)
+    bounds = named(first_minute=shifted("hour_start", offset), last_minute=shifted("hour_start", offset + length - 1))
+    return masks.withColumn("_offset", F.explode(run_starts("minutes", 60))).select(
+        *SERIES, date_of("hour_start").alias("report_date"), *bounds, length.cast("long").alias("readings")
+    )
+
+
+def with_downtime(
+    stretches: DataFrame, series: Sequence[str] = SERIES, tolerance_min: int = OUTAGE_TOLERANCE_MIN
+) -> DataFrame:
+    """Add the ``downtime_min`` of the outage that each stretch ends, or 0."""
     gap = elapsed("previous.last_minute", "first_minute")
     return (
         with_previous(stretches, series, ["last_minute"], time="first_minute")
         .withColumn("downtime_min", F.when(gap > tolerance_min, gap - 1).otherwise(0))
-        .drop("previous", "_island")
+        .drop("previous")
     )
 
 
+def stretches_of(
+    telemetry: DataFrame, series: Sequence[str] = SERIES, tolerance_min: int = OUTAGE_TOLERANCE_MIN
+) -> DataFrame:
+    """The telemetry's readings as stretches with their downtime. No stretch crosses a clock hour."""
+    return with_downtime(stretches_in(reading_masks(telemetry)), series, tolerance_min)
+
+
 def outages_of(
-    readings: DataFrame, series: Sequence[str] = SERIES, tolerance_min: int = OUTAGE_TOLERANCE_MIN
+    telemetry: DataFrame, series: Sequence[str] = SERIES, tolerance_min: int = OUTAGE_TOLERANCE_MIN
 ) -> DataFrame:
     """One row per outage: from the first missed minute (``started_at``) up to the next reading (``ended_at``)."""
     downtime = F.col("downtime_min")
     return (
-        stretches_of(readings, series, tolerance_min)
+        stretches_of(telemetry, series, tolerance_min)
         .where(downtime > 0)
         .select(*series, *named(started_at=shifted("first_minute", -downtime), ended_at="first_minute"), downtime)
     )

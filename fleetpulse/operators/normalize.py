@@ -4,6 +4,7 @@ Everything here works row by row, on batches and streams alike.
 """
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,10 +17,13 @@ from fleetpulse.schemas import TRUSTED_UNITS
 
 OWNER = ("id_empresa",)
 
+# Every plan and micro-batch starts with the same expressions, and building them takes hundreds of JVM calls.
+_finite, _in_unit, _parse_time = cache(finite), cache(in_unit), cache(parse_time)
+
 
 def without_non_finite(rows: DataFrame) -> DataFrame:
     """``rows`` with NaN and the infinities replaced by null."""
-    return rows.withColumns({name: finite(name) for name, kind in rows.dtypes if kind == "double"})
+    return rows.withColumns({name: _finite(name) for name, kind in rows.dtypes if kind == "double"})
 
 
 def accepted(raw: DataFrame, required: Sequence[str] = OWNER) -> DataFrame:
@@ -29,9 +33,9 @@ def accepted(raw: DataFrame, required: Sequence[str] = OWNER) -> DataFrame:
     Spark drops whichever a plan does not use.
     """
     rows = without_non_finite(having(raw, *required))
-    converted = {f"{name}_{unit}": in_unit(name, unit) for name, unit in TRUSTED_UNITS.items() if name in raw.columns}
+    converted = {f"{name}_{unit}": _in_unit(name, unit) for name, unit in TRUSTED_UNITS.items() if name in raw.columns}
     return (
-        with_computed(rows, "minute_ts", parse_time("data_hora", to_minute=True))
+        with_computed(rows, "minute_ts", _parse_time("data_hora", to_minute=True))
         .where(F.col("minute_ts").isNotNull())
         .withColumns({"report_date": date_of("minute_ts"), **converted})
     )
@@ -40,7 +44,7 @@ def accepted(raw: DataFrame, required: Sequence[str] = OWNER) -> DataFrame:
 def rejection_reason(required: Sequence[str] = OWNER) -> Column:
     """Why :func:`accepted` leaves a row out; null for the rows it keeps."""
     missing = [(F.col(name).isNull(), f"missing_{name}") for name in required]
-    return first_match([*missing, (parse_time("data_hora").isNull(), "invalid_data_hora")])
+    return first_match([*missing, (_parse_time("data_hora").isNull(), "invalid_data_hora")])
 
 
 def rejected(raw: DataFrame, required: Sequence[str] = OWNER) -> DataFrame:

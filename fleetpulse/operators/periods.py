@@ -10,7 +10,6 @@ from fleetpulse.functions.columns import named, struct_of
 from fleetpulse.functions.numbers import total
 from fleetpulse.functions.times import MINUTES_PER_DAY, elapsed, instant
 from fleetpulse.operators.heartbeats import stretches_of
-from fleetpulse.operators.readings import readings_of
 from fleetpulse.schemas import SERIES
 from fleetpulse.settings import OPERATIONS_PERIODS, OUTAGE_TOLERANCE_MIN
 from fleetpulse.workspace import materialize
@@ -54,7 +53,7 @@ class Activity:
             telemetry = telemetry.where(F.col("minute_ts") <= cut)
         self.periods = periods
         self.as_of = as_of
-        self.stretches = materialize(stretches_of(readings_of(telemetry), series, tolerance_min))
+        self.stretches = materialize(stretches_of(telemetry, series, tolerance_min))
         self.end = self.stretches.agg(F.max("last_minute")).scalar() if cut is None else cut
 
     def fleet_size(self) -> Column:

@@ -21,7 +21,7 @@ def having(rows: DataFrame, *columns: str) -> DataFrame:
 
 def first_landed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per minute and ``keys``: the one with the lowest ``seq``."""
-    return first_per_group(rows, ["minute_ts", *keys], "seq")
+    return first_per_group(rows, [*keys, "minute_ts"], "seq")
 
 
 def readings_of(telemetry: DataFrame) -> DataFrame:

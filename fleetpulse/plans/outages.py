@@ -9,7 +9,7 @@ from fleetpulse.operators.components import with_group
 from fleetpulse.operators.heartbeats import outages_of, stretches_of
 from fleetpulse.operators.lookups import with_latest_before
 from fleetpulse.operators.ranking import first_per_group, top_per_group, with_running_total
-from fleetpulse.operators.readings import having, readings_of
+from fleetpulse.operators.readings import having
 from fleetpulse.schemas import COMPANY_ZONE, SERIES
 from fleetpulse.settings import RANKING_SIZE
 from fleetpulse.sources import landed
@@ -37,7 +37,7 @@ def series_totals(telemetry: DataFrame) -> DataFrame:
         longest_outage_min=F.max(downtime),
         last_recovered_at=F.max(F.when(downtime > 0, F.col("first_minute"))),
     )
-    return stretches_of(readings_of(telemetry)).groupBy(*SERIES).agg(*figures)
+    return stretches_of(telemetry).groupBy(*SERIES).agg(*figures)
 
 
 def drill_down(totals: DataFrame) -> DataFrame:
@@ -155,7 +155,7 @@ def failure_groups(outages: DataFrame) -> DataFrame:
 
 
 def landed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return outages_of(readings_of(landed.telemetry(spark, data_dir)))
+    return outages_of(landed.telemetry(spark, data_dir))
 
 
 def outage_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetpulse.functions.columns import any_of, first_match, named, with_computed
-from fleetpulse.functions.times import MICROSECOND, date_of, elapsed, parse_stray_time, parse_time, shifted
+from fleetpulse.functions.bits import has_bit
+from fleetpulse.functions.columns import any_of, first_match, holds, named, with_computed
+from fleetpulse.functions.times import MICROSECOND, date_of, elapsed, hour_start, parse_stray_time, parse_time, shifted
+from fleetpulse.operators.heartbeats import hourly_masks
 from fleetpulse.operators.normalize import accepted, rejected, without_non_finite
 from fleetpulse.schemas import SERIES
 from fleetpulse.settings import LOST_PING, ON_TIME_MIN
@@ -37,7 +39,6 @@ def daily_quality(raw_telemetry: DataFrame, on_time_min: int = ON_TIME_MIN) -> D
 
 def recover_times(raw_telemetry: DataFrame) -> DataFrame:
     """Rows whose time is in another known format, and whether no valid row already covers their minute."""
-    display_minute = ["id_display", "minute_ts"]
     strays = (
         rejected(raw_telemetry, required=())
         .select("seq", "id_display", "data_hora")
@@ -45,10 +46,13 @@ def recover_times(raw_telemetry: DataFrame) -> DataFrame:
         .withColumn("recovered", parse_stray_time("data_hora"))
         .select("seq", "id_display", "data_hora", "recovered.*")
     )
-    covered = accepted(raw_telemetry, required=["id_display"]).select(*display_minute).distinct()
-    fills_gap = F.col("id_display").isNotNull() & F.col("minute_ts").isNotNull() & F.col("covered").isNull()
-    return strays.join(covered.withColumn("covered", F.lit(True)), display_minute, "left").select(
-        *strays.columns, fills_gap.alias("fills_gap")
+    covered = hourly_masks(accepted(raw_telemetry, required=["id_display"]), ["id_display"])
+    is_covered = holds(has_bit("minutes", F.minute("minute_ts")))
+    fills_gap = F.col("id_display").isNotNull() & F.col("minute_ts").isNotNull() & ~is_covered
+    return (
+        strays.withColumn("hour_start", hour_start("minute_ts"))
+        .join(covered, ["id_display", "hour_start"], "left")
+        .select(*strays.columns, fills_gap.alias("fills_gap"))
     )
 
 

@@ -1,9 +1,15 @@
 """Spark sessions for running the jobs."""
 
+import sys
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# Without its native library Hadoop starts a process for every local file it writes, so that must be cheap.
+_LINUX_JVM_OPTIONS = (
+    "-Djdk.lang.Process.launchMechanism=VFORK -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=512m"
+)
+
 
 def cluster_session(name: str = "fleetpulse") -> SparkSession:
     """The session that ``spark-submit`` configured. Results do not depend on its time zone."""
@@ -26,7 +32,7 @@ def local_session(cores: int = 8, memory: str = "8g", options: Mapping[str, str]
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.buffer.pageSize": "2m",
-        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:+UseTransparentHugePages",
+        "spark.driver.extraJavaOptions": _LINUX_JVM_OPTIONS if sys.platform == "linux" else "",
         **(options or {}),
     }
     return SparkSession.builder.master(f"local[{cores}]").appName("fleetpulse").config(map=settings).getOrCreate()

@@ -77,10 +77,10 @@ def typed_tickets(issues: DataFrame) -> DataFrame:
         "status": fields["status"]["name"],
         "priority": fields["priority"]["name"],
         "id_zona": mentioned_zone(fields["description"]),
-        "created_at": parse_tracker_time(fields["created"]),
-        "resolved_at": parse_tracker_time(fields["resolutiondate"]),
         "marked_resolved": fields["resolutiondate"].isNotNull(),
     }
+    for name, field in (("created_at", "created"), ("resolved_at", "resolutiondate")):
+        issues = with_computed(issues, name, parse_tracker_time(fields[field]))
     return issues.withColumns(flat).drop("issue_fields")
 
 

@@ -48,7 +48,7 @@ class ThresholdAlerts:
 
     def handle(self, raw: DataFrame, batch_id: int) -> None:
         known = self.last_readings.read(before=batch_id)
-        advancing = _advancing(readings_of(accepted(raw)).select("seq", *known.columns))
+        advancing = _advancing(materialize(readings_of(accepted(raw)).select("seq", *known.columns)))
         new = materialize(_later_than(advancing, known).select(*known.columns))
         starts = _later_than(alert_starts(new.unionByName(known), self.limits), known)
         alerts = starts.withColumnRenamed("minute_ts", "raised_at").select(*ALERTS.names)

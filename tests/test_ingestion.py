@@ -7,7 +7,6 @@ import pytest
 
 from fleetpulse.jobs import csv_history, daily_batch, restatement, tickets, top_processes, trusted
 from fleetpulse.operators.heartbeats import outages_of
-from fleetpulse.operators.readings import readings_of
 from fleetpulse.plans.outages import numbered
 from fleetpulse.sources import landed
 from tests.builders import (
@@ -40,7 +39,7 @@ def test_trusted_and_rejected_rows_add_up_however_often_they_are_loaded(spark, s
     kept = assert_matches_sql(layer, "trusted_telemetry", small_dir)
     assert kept + quarantine.count() == landed.table(spark, small_dir, "raw_telemetry").count()
     assert set(rows_of(quarantine, "reason")) == {("missing_id_empresa",), ("invalid_data_hora",)}
-    assert_matches_sql(numbered(outages_of(readings_of(layer))), "outage_events", small_dir)
+    assert_matches_sql(numbered(outages_of(layer)), "outage_events", small_dir)
 
 
 def test_a_rerun_replaces_only_the_company_days_it_covers(spark, land, out):

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetpulse.operators.components import with_group
-from fleetpulse.operators.heartbeats import outages_of
+from fleetpulse.operators.heartbeats import outages_of, stretches_of
 from fleetpulse.operators.lookups import with_latest_before
 from fleetpulse.operators.periods import Activity
 from fleetpulse.operators.ranking import with_rank, with_running_total
@@ -100,10 +100,20 @@ def test_the_latest_event_in_reach_is_found_across_slots(spark):
 
 
 def test_a_gap_of_two_minutes_is_no_outage(spark, land):
-    readings = readings_of(landed.telemetry(spark, land(raw_telemetry=captures([0, 2, 5, 6, 1450]))))
+    telemetry = landed.telemetry(spark, land(raw_telemetry=captures([0, 2, 5, 6, 1450])))
     columns = ("started_at", "ended_at", "downtime_min")
-    assert rows_of(outages_of(readings), *columns) == [(at(3), at(5), 2), (at(7), at(1450), 1443)]
-    assert rows_of(outages_of(readings, tolerance_min=3), *columns) == [(at(7), at(1450), 1443)]
+    assert rows_of(outages_of(telemetry), *columns) == [(at(3), at(5), 2), (at(7), at(1450), 1443)]
+    assert rows_of(outages_of(telemetry, tolerance_min=3), *columns) == [(at(7), at(1450), 1443)]
+
+
+def test_a_minute_claimed_by_two_zones_goes_to_the_row_that_landed_first(spark, land):
+    rows = [*captures([59], id_zona=2), *captures(range(57, 63)), *captures([60], id_zona=2)]
+    stretches = stretches_of(landed.telemetry(spark, land(raw_telemetry=rows)))
+    assert rows_of(stretches, "id_zona", "first_minute", "last_minute", "readings") == [
+        (1, at(57), at(58), 2),
+        (1, at(60), at(62), 3),
+        (2, at(59), at(59), 1),
+    ]
 
 
 def test_periods_can_end_at_a_chosen_time(spark, land):
@@ -114,7 +124,7 @@ def test_periods_can_end_at_a_chosen_time(spark, land):
 
 
 def test_repeats_are_dropped_before_the_shuffle_and_unused_columns_are_not_read(spark, small_dir):
-    plan = plan_of(outages_of(readings_of(landed.telemetry(spark, small_dir))))
+    plan = plan_of(readings_of(landed.telemetry(spark, small_dir)).select("id_zona", "minute_ts"))
     assert "row_number(), 1, Partial" in plan
     assert "IsNotNull(id_display)" in plan
     assert "ReadSchema: struct<seq:bigint,data_hora:string,id_empresa:bigint,id_display:bigint,id_zona:bigint>" in plan
