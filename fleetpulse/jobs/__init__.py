@@ -2,4 +2,5 @@
 
 A job takes DataFrames and an output folder. The query beside it runs the job on a folder of landed tables
 and returns its figures; without an ``output_dir`` it writes to a new folder in the shared checkpoint folder.
+A ``masks`` argument takes the hourly masks of :mod:`fleetpulse.operators.heartbeats`, fresh or from the index.
 """

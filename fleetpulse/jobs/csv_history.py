@@ -6,22 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.columns import named
-from fleetpulse.functions.times import date_of, parse_time
-from fleetpulse.jobs.trusted import PROCESSES, TELEMETRY, Layer
 from fleetpulse.operators.heartbeats import hourly_masks, minute_bit, stretches_in, with_downtime
 from fleetpulse.operators.readings import having
-from fleetpulse.schemas import LONG, SERIES, TEXT, TIME, record
+from fleetpulse.schemas import PROCESSES, SERIES, TELEMETRY, Layer
 from fleetpulse.sinks.layers import CSV_DIALECT, replace_partitions
 from fleetpulse.sources import landed
-from fleetpulse.sources.csv_folders import read_csv_by_name
+from fleetpulse.sources.trusted import csv_rows
 from fleetpulse.workspace import materialize, output_folder, side_by_side
 
-# How older trusted files spell the ids and the minute.
-OLDER_NAMES = {"idEmpresa": "id_empresa", "idZona": "id_zona", "idDisplay": "id_display"}
-OLDER_MINUTE_FORMAT = "dd-MM-yyyy HH:mm"
-
-_COLUMNS_READ = record(id_empresa=LONG, id_zona=LONG, id_display=LONG, minute_ts=TIME, data_hora=TEXT)
-
 
 def export(rows: DataFrame, layer: Layer, folder: str) -> None:
     """Write trusted rows as self-contained CSV files with headers, replacing the dates they cover."""
@@ -29,13 +21,6 @@ def export(rows: DataFrame, layer: Layer, folder: str) -> None:
     replace_partitions(filed, f"{folder}/{layer.name}", ["day"], "csv", **CSV_DIALECT)
 
 
-def read_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Series and minute of every row in the CSV files below ``folder``, and whether it ``is_process`` row."""
-    minute = F.coalesce("minute_ts", parse_time("data_hora", OLDER_MINUTE_FORMAT))
-    rows = read_csv_by_name(spark, folder, _COLUMNS_READ, OLDER_NAMES)
-    return rows.select(*SERIES, *named(minute_ts=minute, is_process=F.array_contains("header", "pid")))
-
-
 def heartbeat_totals(history: DataFrame) -> DataFrame:
     """Each series' rows, heartbeats and downtime, where a row of either kind is a sign of life."""
     is_process = F.col("is_process")
@@ -52,7 +37,9 @@ def heartbeat_totals(history: DataFrame) -> DataFrame:
         heartbeats=F.sum(F.bit_count("minutes")),
         process_only=F.sum(F.bit_count("minutes") - F.bit_count("telemetry_minutes")),
     )
-    times = named(first_minute=F.min("first_minute"), last_minute=F.max("last_minute"), downtime_min=F.sum("downtime_min"))
+    times = named(
+        first_minute=F.min("first_minute"), last_minute=F.max("last_minute"), downtime_min=F.sum("downtime_min")
+    )
     spans = with_downtime(stretches_in(masks)).groupBy(*SERIES).agg(*times)
     return masks.groupBy(*SERIES).agg(*counts).join(spans, list(SERIES))
 
@@ -65,4 +52,4 @@ def trusted_history_scan(spark: SparkSession, data_dir: str, output_dir: str | N
         partial(export, landed.telemetry(spark, data_dir), TELEMETRY, folder),
         partial(export, landed.processes(spark, data_dir), PROCESSES, folder),
     )
-    return heartbeat_totals(read_history(spark, folder))
+    return heartbeat_totals(csv_rows(spark, folder))

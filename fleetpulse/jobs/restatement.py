@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetpulse.functions.columns import named
 from fleetpulse.functions.times import date_of
-from fleetpulse.jobs.dates import dates_in
+from fleetpulse.operators.dates import dates_in
 from fleetpulse.operators.heartbeats import stretches_of
 from fleetpulse.operators.readings import first_landed, having
 from fleetpulse.schemas import COMPANY_DAY, DATE, LONG, SERIES, TIME, record

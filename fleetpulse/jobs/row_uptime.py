@@ -36,17 +36,17 @@ TREND_POINTS = 4
 
 
 def publish(
-    telemetry: DataFrame,
+    masks: DataFrame,
     output_dir: str,
     as_of: datetime | None = None,
     repair_min: tuple[float, float] = row_uptime.ASSUMED_REPAIR_MIN,
     page_size: int = PAGE_SIZE,
 ) -> DataFrame:
     """Replace the report of each period, and return their headline figures."""
-    activity = row_uptime.activity_of(telemetry, as_of)
+    activity = row_uptime.activity_of(masks, as_of)
     periods = row_uptime.fleet_periods(activity, repair_min).join(row_uptime.uptime_chart(activity), "period_name")
     periods, zones = side_by_side(
-        telemetry.sparkSession, lambda: materialize(periods), lambda: materialize(row_uptime.zone_periods(activity))
+        masks.sparkSession, lambda: materialize(periods), lambda: materialize(row_uptime.zone_periods(activity))
     )
     documents = (
         paginated(zones, ["period_name"], ["id_zona"], page_size)
@@ -93,4 +93,4 @@ def _period_fields() -> list[Column]:
 
 def row_uptime_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the simpler dashboard; returns uptime, health and risk per period."""
-    return publish(landed.telemetry(spark, data_dir), output_folder(spark, "row_uptime", output_dir))
+    return publish(landed.masks(spark, data_dir), output_folder(spark, "row_uptime", output_dir))

@@ -1,10 +1,8 @@
-"""Fitting, scoring and judging the yes-or-no models."""
+"""What the yes-or-no models share: a fallback for one-sided training data, and their quality report."""
 
 import logging
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.columns import named
@@ -19,16 +17,13 @@ log = logging.getLogger(__name__)
 RISK_STEPS = 10_000
 
 
-def with_risk(training: DataFrame, scored: DataFrame, estimator: LogisticRegression) -> DataFrame:
-    """Fit on ``features`` and ``label`` of ``training``, and add the probability ``risk`` to ``scored``.
-
-    Unless training has both outcomes there is nothing to learn, and every row gets the smoothed base rate.
-    """
-    rows, positives = training.agg(F.count("*"), total("label")).first()
-    if positives in (0, rows):
-        log.warning("The %d training rows lack one of the outcomes; scoring with the base rate.", rows)
-        return scored.withColumn("risk", F.lit((positives + 1) / (rows + 2)))
-    return estimator.fit(training).transform(scored).withColumn("risk", vector_to_array("probability")[1])
+def one_sided_risk(training: DataFrame, weight: Column) -> Column | None:
+    """The smoothed base rate if ``label`` lacks one of the outcomes, so that there is nothing to learn."""
+    rows, positives = training.agg(total(weight), total(weight * F.col("label"))).first()
+    if 0 < positives < rows:
+        return None
+    log.warning("The %d training rows lack one of the outcomes; scoring with the base rate.", rows)
+    return F.lit((positives + 1) / (rows + 2))
 
 
 def quality(scored: DataFrame, outcome: str) -> DataFrame:

@@ -1,15 +1,19 @@
-"""Warn that a display will go silent within minutes, from how its link and heat are developing."""
+"""Warn that a display will go silent within minutes, from how its link and heat are developing.
+
+Every warning sign is graded in a few steps. Readings with equal grades and outcome are counted first, and the
+regression learns from those counts. Each reading takes part, but the iterations do not grow with the fleet.
+"""
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetpulse.functions.columns import holds
-from fleetpulse.functions.numbers import clamp
-from fleetpulse.functions.times import DAY, shifted
-from fleetpulse.models.classifier import reported, with_risk
-from fleetpulse.operators.heartbeats import outages_of
+from fleetpulse.functions.columns import holds, named
+from fleetpulse.functions.times import DAY, date_of, elapsed, shifted
+from fleetpulse.models.classifier import one_sided_risk, reported
+from fleetpulse.operators.heartbeats import outages_in, reading_masks
+from fleetpulse.operators.periods import Activity
 from fleetpulse.operators.readings import readings_of
 from fleetpulse.operators.sequences import daily_window
 from fleetpulse.settings import HOLDOUT_DAYS, LOST_PING
@@ -18,42 +22,56 @@ from fleetpulse.workspace import materialize, output_folder
 
 WARNING_MINUTES = 5
 
-# Each signal is seen as it is now and as it was these many readings ago.
-LAGS = (1, 3, 8)
+# A trend compares a reading with the one this many before it.
+TREND_READINGS = 8
 
 
-def signals() -> dict[str, Column]:
-    """What a reading says about the state of its machine. Counts and times are taken on a log scale."""
-    latency = F.col("latencia")
+def warning_signs() -> dict[str, Column]:
+    """The grades of a reading. They use only the reading itself and the display's earlier ones of that date."""
+    latency = F.log1p(F.when(F.col("latencia") >= 0, F.col("latencia")))
+    heat = F.try_divide("temperatura_atual", "temperatura_alta")
     return {
-        "latency": F.log1p(F.when(latency >= 0, latency)),
-        "lost_ping": (latency == LOST_PING).cast("double"),
-        "stalled_connections": F.log1p(clamp("conn_syn_sent", low=0)),
-        "open_connections": F.log1p(clamp("conn_established", low=0)),
-        "heat": clamp(F.try_divide("temperatura_atual", "temperatura_alta"), 0, 2),
-        "clock": clamp(F.try_divide("frequencia_atual", "frequencia_max"), 0, 2),
-        "cpu": clamp("cpu_percentual", 0, 100),
+        "slow_link": _grade(latency, 0.5, 14),
+        "slowing_link": _grade(_rise(latency), 0.5, 5),
+        "lost_ping": holds(F.col("latencia") == LOST_PING).cast("int"),
+        "input_errors": _grade(_rise(F.col("errin").cast("double"), 1), 1, 2),
+        "stalled_connections": _grade(F.log1p("conn_syn_sent"), 0.5, 6),
+        "falling_connections": _grade(-_rise(F.log1p("conn_established")), 0.2, 5),
+        "heat": _grade(heat - 0.8, 0.05, 8),
+        "rising_heat": _grade(_rise(heat), 0.04, 8),
+        "rising_load": _grade(_rise(F.col("cpu_percentual"), 3), 15, 3),
     }
 
 
-def examples(telemetry: DataFrame, warning_min: int = WARNING_MINUTES) -> DataFrame:
-    """Each reading with its ``inputs`` and, if an outage follows soon, when that became known (``known_at``).
-
-    Inputs use only the reading itself and the display's earlier readings of that date.
-    """
-    state, in_day, inputs = signals(), daily_window("id_display"), []
-    for name in state:
-        changes = [F.col(name) - F.lag(name, lag).over(in_day) for lag in LAGS]
-        inputs += [F.col(name), F.col(name).isNull().cast("double"), *changes]
-    filled = F.array(*(F.coalesce(value, F.lit(0.0)) for value in inputs)).alias("inputs")
-    described = readings_of(telemetry).withColumns(state).select("id_display", "minute_ts", filled)
-    warned = (
-        outages_of(telemetry)
-        .withColumn("lead_min", F.explode(F.sequence(F.lit(1), F.lit(warning_min))))
-        .groupBy("id_display", shifted("started_at", -F.col("lead_min")).alias("minute_ts"))
-        .agg(F.min("ended_at").alias("known_at"))
+def examples(readings: DataFrame, outages: DataFrame, warning_min: int = WARNING_MINUTES) -> DataFrame:
+    """Each reading with its grades and, if an outage follows soon, when that became known (``known_at``)."""
+    display_day = ["id_display", "report_date"]
+    warned_dates = F.sequence(date_of(shifted("started_at", -warning_min)), date_of(shifted("started_at", -1)))
+    # Joined by display and date, which is how the grading has already spread the readings.
+    daily_outages = (
+        outages.withColumn("report_date", F.explode(warned_dates))
+        .groupBy(*display_day)
+        .agg(F.collect_list(F.struct("started_at", "ended_at")).alias("outages"))
     )
-    return described.join(warned, ["id_display", "minute_ts"], "left")
+    soon = F.filter("outages", lambda outage: elapsed("minute_ts", outage["started_at"]).between(1, warning_min))
+    return (
+        readings.select(*display_day, "minute_ts", *named(**warning_signs()))
+        .join(daily_outages, display_day, "left")
+        .withColumn("known_at", F.array_min(soon["ended_at"]))
+        .drop("report_date", "outages")
+    )
+
+
+def learn(training: DataFrame) -> Column:
+    """The risk of a graded reading, learned from graded readings with a ``label``."""
+    signs = list(warning_signs())
+    counts = materialize(training.groupBy(*signs, "label").agg(F.count("*").alias("weight")))
+    if (base_rate := one_sided_risk(counts, F.col("weight"))) is not None:
+        return base_rate
+    features = VectorAssembler(inputCols=signs, outputCol="features").transform(counts)
+    model = LogisticRegression(weightCol="weight", regParam=1e-4, maxIter=30, tol=1e-3).fit(features)
+    log_odds = sum((F.col(sign) * float(slope) for sign, slope in zip(signs, model.coefficients)), model.intercept)
+    return 1 / (1 + F.exp(-log_odds))
 
 
 def score_holdout(telemetry: DataFrame, holdout_days: int = HOLDOUT_DAYS) -> DataFrame:
@@ -61,13 +79,21 @@ def score_holdout(telemetry: DataFrame, holdout_days: int = HOLDOUT_DAYS) -> Dat
 
     An outage shows only when its display returns, so one that ends after the cut is unknown to training.
     """
-    rows = materialize(examples(telemetry)).withColumn("features", array_to_vector("inputs"))
-    cut = shifted(rows.agg(F.max("minute_ts")).scalar(), -holdout_days, DAY)
-    training = rows.where(F.col("minute_ts") < cut).withColumn("label", holds(F.col("known_at") < cut).cast("int"))
-    estimator = LogisticRegression(regParam=1e-4, maxIter=30, tol=1e-3)
-    return with_risk(training, rows.where(F.col("minute_ts") >= cut), estimator).select(
-        "id_display", "minute_ts", F.col("known_at").isNotNull().alias("outage_soon"), "risk"
-    )
+    activity = Activity(reading_masks(telemetry))
+    rows = materialize(examples(readings_of(telemetry), outages_in(activity.stretches)))
+    cut = shifted(activity.end, -holdout_days, DAY)
+    risk = learn(rows.where(F.col("minute_ts") < cut).withColumn("label", holds(F.col("known_at") < cut).cast("int")))
+    scores = named(outage_soon=F.col("known_at").isNotNull(), risk=risk)
+    return rows.where(F.col("minute_ts") >= cut).select("id_display", "minute_ts", *scores)
+
+
+def _rise(value: Column, readings: int = TREND_READINGS) -> Column:
+    return value - F.lag(value, readings).over(daily_window("id_display"))
+
+
+def _grade(value: Column, step: float, highest: int) -> Column:
+    """``value`` in whole steps from 0 to ``highest``; 0 where it is unknown."""
+    return F.least(F.greatest(F.rint(value / step), F.lit(0)), F.lit(highest)).cast("int")
 
 
 def outage_risk_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -2,11 +2,12 @@
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.times import DAY, date_of, shifted
-from fleetpulse.models.classifier import reported, with_risk
+from fleetpulse.models.classifier import one_sided_risk, reported
 from fleetpulse.operators.readings import having
 from fleetpulse.settings import DEFAULT_SLA_MIN, HOLDOUT_DAYS
 from fleetpulse.sources import landed
@@ -38,9 +39,12 @@ def score_holdout(tickets: DataFrame, sla_min: int = DEFAULT_SLA_MIN, holdout_da
     cut = shifted(rows.agg(F.max("created_at")).scalar(), -holdout_days, DAY)
     settled = rows.where((F.col("created_at") < cut) & (F.col("resolved_at") < cut))
     training = settled.withColumn("label", F.col("breached").cast("int"))
-    # Without standardisation the penalty bears hardest on rare words, which are mostly site names.
-    estimator = LogisticRegression(regParam=0.005, standardization=False, maxIter=30, tol=1e-4)
-    return with_risk(training, rows.where(F.col("created_at") >= cut), estimator).select("issue_key", "breached", "risk")
+    recent = rows.where(F.col("created_at") >= cut)
+    if (risk := one_sided_risk(training, F.lit(1))) is None:
+        # Without standardisation the penalty bears hardest on rare words, which are mostly site names.
+        estimator = LogisticRegression(regParam=0.005, standardization=False, maxIter=30, tol=1e-4)
+        recent, risk = estimator.fit(training).transform(recent), vector_to_array("probability")[1]
+    return recent.select("issue_key", "breached", risk.alias("risk"))
 
 
 def ticket_breach_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -132,7 +132,7 @@ def _ticket_load(tickets: DataFrame, end: Column, origin: Column) -> DataFrame:
 
 def zone_availability_forecast(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each zone's expected availability in the next fortnight, with an 80% interval."""
-    activity = Activity(landed.telemetry(spark, data_dir), series=ZONE_SERIES)
+    activity = Activity(landed.masks(spark, data_dir), series=ZONE_SERIES)
     predicted = predictions(activity, landed.tickets(spark, data_dir))
     output_dir = output_folder(spark, "zone_forecast", output_dir)
     write_report(backtest(predicted), f"{output_dir}/reports/model_quality", "zone_forecast")

@@ -19,6 +19,9 @@ from fleetpulse.schemas import SERIES
 from fleetpulse.settings import OUTAGE_TOLERANCE_MIN
 from fleetpulse.workspace import materialize
 
+# Up to this many contested hours, some 40 MB, are sent to every task, so that no other row is shuffled for them.
+BROADCAST_HOURS = 1_000_000
+
 
 def minute_bit() -> Column:
     """The bit that stands for a row's minute in the mask of its hour."""
@@ -42,17 +45,24 @@ def reading_masks(telemetry: DataFrame) -> DataFrame:
     overlap = F.sum(F.bit_count("minutes")).over(rivals) > F.bit_count(F.bit_or("minutes").over(rivals))
     claims = materialize(hourly_masks(rows).withColumn("contested", overlap))
     contested, clear = claims.where("contested"), claims.where(~F.col("contested")).drop("contested")
-    if contested.isEmpty():
+    contested_hours = contested.count()
+    if contested_hours == 0:
         return clear
-    disputed = (
-        # The first join needs no capture time, so Spark applies it before any time is parsed.
-        rows.join(contested.select("id_display").distinct(), "id_display", "left_semi")
-        .withColumn("hour_start", hour_start("minute_ts"))
-        .join(contested.select(*display_hour).distinct(), display_hour, "left_semi")
-    )
+    displays, hours = contested.select("id_display").distinct(), contested.select(*display_hour).distinct()
+    if contested_hours <= BROADCAST_HOURS:
+        # This join needs no capture time, so Spark applies it before any time is parsed.
+        rows, hours = rows.join(F.broadcast(displays), "id_display", "left_semi"), F.broadcast(hours)
+    disputed = rows.withColumn("hour_start", hour_start("minute_ts")).join(hours, display_hour, "left_semi")
     return clear.unionByName(materialize(hourly_masks(readings_of(disputed))))
 
 
+def masks_up_to(masks: DataFrame, last_minute: Column) -> DataFrame:
+    """The masks without the minutes after ``last_minute``."""
+    kept_minutes = F.least(elapsed("hour_start", last_minute) + 1, F.lit(60))
+    begun = masks.where(F.col("hour_start") <= last_minute)
+    return begun.withColumn("minutes", F.col("minutes").bitwiseAND(bit(kept_minutes) - 1))
+
+
 def stretches_in(masks: DataFrame) -> DataFrame:
     """The runs of consecutive minutes in each hourly mask, as ``first_minute``, ``last_minute`` and ``readings``."""
     offset = F.col("_offset")
@@ -82,13 +92,15 @@ def stretches_of(
     return with_downtime(stretches_in(reading_masks(telemetry)), series, tolerance_min)
 
 
+def outages_in(stretches: DataFrame, series: Sequence[str] = SERIES) -> DataFrame:
+    """One row per outage: from the first missed minute (``started_at``) up to the next reading (``ended_at``)."""
+    downtime = F.col("downtime_min")
+    bounds = named(started_at=shifted("first_minute", -downtime), ended_at="first_minute")
+    return stretches.where(downtime > 0).select(*series, *bounds, downtime)
+
+
 def outages_of(
     telemetry: DataFrame, series: Sequence[str] = SERIES, tolerance_min: int = OUTAGE_TOLERANCE_MIN
 ) -> DataFrame:
-    """One row per outage: from the first missed minute (``started_at``) up to the next reading (``ended_at``)."""
-    downtime = F.col("downtime_min")
-    return (
-        stretches_of(telemetry, series, tolerance_min)
-        .where(downtime > 0)
-        .select(*series, *named(started_at=shifted("first_minute", -downtime), ended_at="first_minute"), downtime)
-    )
+    """The outages between the telemetry's readings."""
+    return outages_in(stretches_of(telemetry, series, tolerance_min), series)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from fleetpulse.functions.columns import named, struct_of
 from fleetpulse.functions.numbers import total
 from fleetpulse.functions.times import MINUTES_PER_DAY, elapsed, instant
-from fleetpulse.operators.heartbeats import stretches_of
+from fleetpulse.operators.heartbeats import masks_up_to, stretches_in, with_downtime
 from fleetpulse.schemas import SERIES
 from fleetpulse.settings import OPERATIONS_PERIODS, OUTAGE_TOLERANCE_MIN
 from fleetpulse.workspace import materialize
@@ -34,7 +34,7 @@ def change_in(name: str) -> Column:
 
 
 class Activity:
-    """When each series was on, summarised in one pass over the telemetry and viewed by period.
+    """When each series was on, from its hourly masks of readings, viewed by period.
 
     Periods end at ``as_of``, by default the fleet's latest reading. The current side includes both of its
     ends; the previous side stops just before the current one starts.
@@ -42,7 +42,7 @@ class Activity:
 
     def __init__(
         self,
-        telemetry: DataFrame,
+        masks: DataFrame,
         periods: Mapping[str, int] = OPERATIONS_PERIODS,
         series: Sequence[str] = SERIES,
         as_of: datetime | None = None,
@@ -50,10 +50,9 @@ class Activity:
     ):
         cut = None if as_of is None else instant(as_of.replace(second=0, microsecond=0))
         if cut is not None:
-            telemetry = telemetry.where(F.col("minute_ts") <= cut)
+            masks = masks_up_to(masks, cut)
         self.periods = periods
-        self.as_of = as_of
-        self.stretches = materialize(stretches_of(telemetry, series, tolerance_min))
+        self.stretches = materialize(with_downtime(stretches_in(masks), series, tolerance_min))
         self.end = self.stretches.agg(F.max("last_minute")).scalar() if cut is None else cut
 
     def fleet_size(self) -> Column:

@@ -67,4 +67,4 @@ def contract_compliance_monthly(spark: SparkSession, data_dir: str) -> DataFrame
 
 def company_breach_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of its downtime allowance each company has used, and the days left until a breach."""
-    return as_doubles(breach_outlook(Activity(landed.telemetry(spark, data_dir)), landed.contracts(spark, data_dir)))
+    return as_doubles(breach_outlook(Activity(landed.masks(spark, data_dir)), landed.contracts(spark, data_dir)))

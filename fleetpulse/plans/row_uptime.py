@@ -23,9 +23,9 @@ RISK_LEVELS = ("alto", "medio", "baixo")
 ASSUMED_REPAIR_MIN = (48, 54)
 
 
-def activity_of(telemetry: DataFrame, as_of: datetime | None = None) -> Activity:
+def activity_of(masks: DataFrame, as_of: datetime | None = None) -> Activity:
     """Activity per zone and display, so a display that changes company continues its series."""
-    return Activity(telemetry, ROW_UPTIME_PERIODS, ZONE_SERIES, as_of)
+    return Activity(masks, ROW_UPTIME_PERIODS, ZONE_SERIES, as_of)
 
 
 def fleet_periods(activity: Activity, repair_min: tuple[float, float] = ASSUMED_REPAIR_MIN) -> DataFrame:
@@ -68,12 +68,12 @@ def zone_periods(activity: Activity) -> DataFrame:
 
 def row_uptime_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The simpler dashboard's daily uptime, with four projected points."""
-    return as_doubles(chart_rows(uptime_chart(activity_of(landed.telemetry(spark, data_dir))), "uptime"))
+    return as_doubles(chart_rows(uptime_chart(activity_of(landed.masks(spark, data_dir))), "uptime"))
 
 
 def zone_recurrence_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """The simpler dashboard's zone table: repeated outages, share of the fleet and outage trend."""
-    zones = zone_periods(activity_of(landed.telemetry(spark, data_dir))).select(
+    zones = zone_periods(activity_of(landed.masks(spark, data_dir))).select(
         "period_name", "id_zona", "outages", "downtime_min", "risk", "displays", "fleet_share", "projection"
     )
     return as_doubles(zones)

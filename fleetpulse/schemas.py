@@ -1,5 +1,7 @@
 """Declared schemas of the landed tables and of the trusted layer, and the keys they share."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
@@ -122,6 +124,19 @@ RAW_PROCESSES = joined(record(seq=LONG, received_at=TIME), AGENT_PROCESS)
 TRUSTED_TELEMETRY = joined(record(seq=LONG, report_date=DATE), trusted_values(AGENT_TELEMETRY))
 TRUSTED_PROCESSES = joined(record(seq=LONG, report_date=DATE), trusted_values(AGENT_PROCESS))
 
+
+class Layer(NamedTuple):
+    """One kind of agent data: where it lands, the word its uploads start with, and its trusted columns."""
+
+    name: str
+    landed_table: str
+    upload_kind: str
+    schema: T.StructType
+
+
+TELEMETRY = Layer("telemetry", "raw_telemetry", "dados", TRUSTED_TELEMETRY)
+PROCESSES = Layer("processes", "raw_processes", "processos", TRUSTED_PROCESSES)
+
 ISSUE_FIELDS = record(
     summary=TEXT,
     status=record(name=TEXT),

@@ -1,5 +1,6 @@
 """Spark sessions for running the jobs."""
 
+import os
 import sys
 from collections.abc import Mapping
 
@@ -11,9 +12,13 @@ _LINUX_JVM_OPTIONS = (
 )
 
 
-def cluster_session(name: str = "fleetpulse") -> SparkSession:
-    """The session that ``spark-submit`` configured. Results do not depend on its time zone."""
-    return SparkSession.builder.appName(name).getOrCreate()
+def job_session() -> SparkSession:
+    """The running session, else the one ``spark-submit`` configured, else one on all cores of this machine."""
+    if running := SparkSession.getActiveSession():
+        return running
+    if "PYSPARK_GATEWAY_PORT" in os.environ:
+        return SparkSession.builder.appName("fleetpulse").config("spark.ui.enabled", "false").getOrCreate()
+    return local_session(os.cpu_count() or 1)
 
 
 def local_session(cores: int = 8, memory: str = "8g", options: Mapping[str, str] | None = None) -> SparkSession:

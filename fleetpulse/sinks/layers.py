@@ -13,12 +13,21 @@ from fleetpulse.workspace import children, exists
 # CSV with a header and doubled quotes, in which text keeps its blanks.
 CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
+# On a mounted disk Hadoop would pair every file with a hidden checksum file. Other stores ignore these options.
+SINGLE_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": True}
+
 
 def empty(spark: SparkSession, schema: T.StructType) -> DataFrame:
     """A table without rows, which Spark removes from any plan it appears in."""
     return spark.range(1).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)
 
 
+def date_folders(spark: SparkSession, path: str) -> dict[date, str]:
+    """The folder of each date of a table that is split by date first, ascending."""
+    names = (name for name in children(spark, path) if "=" in name)
+    return {date.fromisoformat(name.partition("=")[2]): f"{path}/{name}" for name in names}
+
+
 def read_layer(
     spark: SparkSession,
     path: str,
@@ -28,13 +37,12 @@ def read_layer(
 ) -> DataFrame:
     """A stored table. Only a missing one counts as empty; one that cannot be read is an error.
 
-    With ``dates``, only those ``report_date`` folders are listed and read.
+    With ``dates``, the table must be split by date first, and only those folders are listed and read.
     """
     if dates is None:
         folders = [path] if exists(spark, path) else []
     else:
-        wanted = {f"report_date={day}" for day in dates}
-        folders = [f"{path}/{name}" for name in children(spark, path) if name in wanted]
+        folders = [folder for day, folder in date_folders(spark, path).items() if day in dates]
     if not folders:
         return empty(spark, schema)
     reader = spark.read.format(file_format).schema(schema).options(basePath=path, mode="FAILFAST")
@@ -50,10 +58,11 @@ def replace_partitions(
     the files first, so a run that fails while writing leaves the earlier ones in place.
     """
     writer = rows.hint("rebalance", *by).write.format(file_format).partitionBy(*by)
-    writer.options(partitionOverwriteMode="dynamic", **options).mode("overwrite").save(path)
+    writer.options(partitionOverwriteMode="dynamic", **SINGLE_FILES, **options).mode("overwrite").save(path)
 
 
 def append_unseen(rows: DataFrame, path: str, keys: Sequence[str]) -> None:
     """Append the rows whose ``keys`` are not stored yet, so that repeating a run adds nothing."""
     stored = read_layer(rows.sparkSession, path, rows.schema).select(*keys).distinct()
-    rows.join(stored, list(keys), "left_anti").select(*rows.columns).hint("rebalance").write.mode("append").parquet(path)
+    unseen = rows.join(stored, list(keys), "left_anti").select(*rows.columns)
+    unseen.hint("rebalance").write.options(**SINGLE_FILES).mode("append").parquet(path)

@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from fleetpulse.functions.columns import named
 from fleetpulse.operators.ranking import first_per_group
 from fleetpulse.schemas import LONG, joined, record
-from fleetpulse.sinks.layers import empty
+from fleetpulse.sinks.layers import SINGLE_FILES, empty
 from fleetpulse.workspace import children, exists
 
 _BOOKKEEPING = record(_version=LONG, _removed=T.BooleanType())
@@ -31,6 +31,9 @@ class KeyedTable:
     ``max_changes`` of them the table is written out in full, which keeps reads short. Folders older than the
     two latest full versions are never read again and may be expired.
 
+    A filter on key columns reaches the Parquet scan. Put a time first among the ``keys``: merged files are sorted
+    by them, so a read of recent rows skips the row groups of older ones.
+
     A stream passes its batch id as ``version``. A version that is already complete is not written twice.
     """
 
@@ -113,6 +116,6 @@ class KeyedTable:
         return rows.select(*typed, F.lit(removed).alias("_removed"))
 
     def _write(self, rows: DataFrame, number: int, kind: str) -> None:
-        writer = rows.withColumn("_version", F.lit(number).cast("long")).write
+        writer = rows.withColumn("_version", F.lit(number).cast("long")).write.options(**SINGLE_FILES)
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(f"{self.path}/{number:012d}-{kind}-{uuid.uuid4().hex[:8]}")

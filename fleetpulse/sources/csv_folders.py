@@ -6,11 +6,11 @@ from collections.abc import Mapping
 from functools import reduce
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetpulse.schemas import TEXT, record
+from fleetpulse.schemas import LONG, TEXT, record
 from fleetpulse.sinks.layers import CSV_DIALECT, empty
 from fleetpulse.sources.uploads import BYTE_ORDER_MARK
 from fleetpulse.workspace import exists
@@ -32,11 +32,18 @@ def read_csv_by_name(
         by_position = record(**{f"field_{index}": TEXT for index in range(len(names))})
         rows = spark.read.options(**CSV_DIALECT, multiLine=True).csv(paths, schema=by_position)
         texts = dict(zip(names, map(F.col, by_position.names)))
-        columns = [texts.get(field.name, F.lit(None)).try_cast(field.dataType).alias(field.name) for field in schema]
+        columns = [_typed(texts.get(field.name, F.lit(None).cast(TEXT)), field) for field in schema]
         tables.append(rows.select(*columns, F.lit(names).alias("header")))
     return reduce(DataFrame.unionByName, tables)
 
 
+def _typed(text: Column, field: T.StructField) -> Column:
+    """Text as a declared column. Tools without nullable integers write a whole number as ``7.0``."""
+    if field.dataType == LONG:
+        text = F.when(text.endswith(".0"), F.left(text, F.length(text) - 2)).otherwise(text)
+    return text.try_cast(field.dataType).alias(field.name)
+
+
 def _files_by_header(spark: SparkSession, folder: str) -> dict[str, list[str]]:
     """The paths of the CSV files, by their first line. Only the file listing leaves the executors."""
     files = defaultdict(list)

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetpulse import schemas
+from fleetpulse.operators.heartbeats import reading_masks
 from fleetpulse.operators.normalize import OWNER, accepted
 from fleetpulse.sources.tracker import typed_tickets
 from fleetpulse.workspace import is_file
@@ -35,6 +36,11 @@ def telemetry(spark: SparkSession, data_dir: str, required: Sequence[str] = OWNE
     return accepted(table(spark, data_dir, "raw_telemetry"), required)
 
 
+def masks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The minutes in which each series has a reading in the landed telemetry, as hourly masks."""
+    return reading_masks(telemetry(spark, data_dir))
+
+
 def processes(spark: SparkSession, data_dir: str, required: Sequence[str] = OWNER) -> DataFrame:
     """The landed process lists as trusted rows."""
     return accepted(table(spark, data_dir, "raw_processes"), required)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetpulse.functions.columns import ColumnOrName, first_match, with_computed
-from fleetpulse.functions.times import date_of, from_event_time, parse_time
+from fleetpulse.functions.times import SECOND, date_of, from_event_time, parse_time, since_epoch
 from fleetpulse.operators.normalize import rejection_reason
 from fleetpulse.schemas import AGENT_PROCESS, AGENT_TELEMETRY, DOUBLE, TEXT
 
@@ -21,16 +21,23 @@ UPLOAD_KINDS = {"dados": AGENT_TELEMETRY, "processos": AGENT_PROCESS}
 OTHER_KIND = "other"
 NAME_DATE_FORMAT = "dd_MM_yyyy"
 
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\ufeff"
+
+# A line's ``seq`` is its file's upload second followed by this many bits for its line number.
+_LINE_BITS = 30
 
 # One field and the comma after it: leading spaces, then quoted text with doubled quotes, or plain text.
 _FIELD = r' *+("[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*+) *+,'
 _DECIMAL_NUMBER = r"(?i)^\s*[+-]?((\d++\.?\d*+|\.\d++)(e[+-]?\d++)?|nan|inf|infinity)\s*\z"
 
 
-def read_upload_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The files below ``folder`` in the shape of the ``raw_files`` table."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+def read_upload_folder(spark: SparkSession, folder: str, dates: Sequence[date] | None = None) -> DataFrame:
+    """The files below ``folder`` in the shape of the ``raw_files`` table.
+
+    With ``dates``, a file whose name holds none of them is not opened.
+    """
+    pattern = "*" if dates is None else "*{" + ",".join(f"{day:%d_%m_%Y}" for day in dates) + "}*"
+    files = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=pattern).load(folder)
     return files.select(
         F.col("path").alias("object_key"),
         from_event_time("modificationTime").alias("uploaded_at"),
@@ -67,14 +74,17 @@ def header_names(line: ColumnOrName) -> Column:
 def parsed_lines(uploads: DataFrame, schema: T.StructType) -> DataFrame:
     """One row per data line, with the typed columns of ``schema`` and, for a bad line, the ``reason``.
 
-    Lines are spread evenly over the cluster before they are parsed, so a very long file is no straggler.
+    ``seq`` orders the lines by upload time and then by position, as it does for landed rows. Lines are spread
+    evenly over the cluster before they are parsed, so a very long file is no straggler.
     """
     layouts = with_lines(uploads).withColumn("width", F.size("header"))
     places = F.array(*(F.array_position("header", name).cast("int") - 1 for name in schema.names))
+    first_seq = F.shiftleft(since_epoch("uploaded_at", SECOND), _LINE_BITS).alias("seq")
     lines = (
         with_computed(layouts, "places", places)
-        .select("object_key", "file_date", "width", "places", F.posexplode("lines").alias("line_no", "line"))
+        .select("object_key", "file_date", "width", "places", first_seq, F.posexplode("lines").alias("line_no", "line"))
         .where(F.col("line_no") > 0)
+        .withColumn("seq", F.col("seq") + F.col("line_no"))
         .repartition("object_key", "line_no")
     )
     closed = F.concat("line", F.lit(","))
@@ -85,7 +95,7 @@ def parsed_lines(uploads: DataFrame, schema: T.StructType) -> DataFrame:
 
 def _typed(split: DataFrame, schema: T.StructType) -> DataFrame:
     """Turn split lines into typed columns and judge them."""
-    source = ["object_key", "file_date", "line_no", "line"]
+    source = ["object_key", "file_date", "seq", "line_no", "line"]
     texts = split.select(
         *source,
         "complete",

@@ -1,5 +1,5 @@
 """Structured Streaming jobs that keep stored tables current.
 
 Every job keeps its offsets, state and results under one output folder, so starting it again on that folder
-resumes it. The query beside a job drains the landed tables once and returns the stored result.
+resumes it. The query beside a job runs it on the landed tables and returns the stored result.
 """

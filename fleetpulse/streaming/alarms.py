@@ -8,7 +8,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamWriter
 
 from fleetpulse.functions.columns import holds, named
 from fleetpulse.functions.times import SECOND, date_of, shifted, since_epoch
@@ -17,43 +18,42 @@ from fleetpulse.operators.ranking import first_per_group
 from fleetpulse.operators.readings import having, readings_of
 from fleetpulse.operators.sequences import with_previous
 from fleetpulse.plans.alerts import alert_starts
-from fleetpulse.schemas import DATE, DOUBLE, LONG, TEXT, TIME, joined, record
+from fleetpulse.schemas import DATE, DOUBLE, LONG, SERIES, TEXT, TIME, joined, record
 from fleetpulse.settings import ALERT_LIMITS, Limit
 from fleetpulse.sinks.layers import read_layer
 from fleetpulse.sinks.state import KeyedTable
-from fleetpulse.sources import landed
-from fleetpulse.streaming.runner import append_batch, start_batches
-from fleetpulse.workspace import materialize, output_folder, side_by_side
+from fleetpulse.streaming.runner import CATCH_UP, Pace, StreamJob, append_batch
+from fleetpulse.workspace import materialize, side_by_side
 
 SILENCE_SECONDS = 120
 
 ALERTS = record(id_display=LONG, metric=TEXT, raised_at=TIME, id_empresa=LONG, id_zona=LONG, metric_value=DOUBLE)
 SIGNS = record(id_display=LONG, last_received_at=TIME)
+LAST_SIGNS = joined(SIGNS, record(silent=T.BooleanType()))
 ALARMS = joined(SIGNS, record(raised_at=TIME, cleared_at=TIME))
 
 
-class ThresholdAlerts:
+class ThresholdAlerts(StreamJob):
     """A log with one alert per breach. Rows that do not advance their display's clock are ignored."""
 
-    def __init__(self, spark: SparkSession, folder: str, limits: Sequence[Limit] = ALERT_LIMITS):
-        self.spark = spark
-        self.folder = folder
+    def __init__(self, spark: SparkSession, folder: str | None = None, limits: Sequence[Limit] = ALERT_LIMITS):
+        super().__init__(spark, folder)
         self.limits = limits
         place = record(id_display=LONG, minute_ts=TIME, report_date=DATE, id_empresa=LONG, id_zona=LONG)
         measures = record(**{limit.column: DOUBLE for limit in limits})
-        self.last_readings = KeyedTable(spark, f"{folder}/last_readings", joined(place, measures), ["id_display"])
+        self.last_readings = KeyedTable(spark, f"{self.folder}/last_readings", joined(place, measures), ["id_display"])
 
-    def start(self, raw_telemetry: DataFrame, interval: str | None = None) -> StreamingQuery:
-        return start_batches(raw_telemetry, self.handle, self.folder, interval)
+    def writers(self, raw_telemetry: DataFrame) -> list[DataStreamWriter]:
+        rows = accepted(raw_telemetry, SERIES).select("seq", *self.last_readings.schema.names)
+        return [rows.writeStream.foreachBatch(self.handle)]
 
-    def handle(self, raw: DataFrame, batch_id: int) -> None:
+    def handle(self, telemetry: DataFrame, batch_id: int) -> None:
         known = self.last_readings.read(before=batch_id)
-        advancing = _advancing(materialize(readings_of(accepted(raw)).select("seq", *known.columns)))
-        new = materialize(_later_than(advancing, known).select(*known.columns))
-        starts = _later_than(alert_starts(new.unionByName(known), self.limits), known)
+        new = materialize(_later_than(readings_of(telemetry), known))
+        starts = _later_than(alert_starts(_advancing(new).select(*known.columns).union(known), self.limits), known)
         alerts = starts.withColumnRenamed("minute_ts", "raised_at").select(*ALERTS.names)
         side_by_side(
-            raw.sparkSession,
+            telemetry.sparkSession,
             lambda: append_batch(alerts, f"{self.folder}/alerts", batch_id),
             lambda: self.last_readings.upsert(first_per_group(new, ["id_display"], F.desc("minute_ts")), batch_id),
         )
@@ -62,56 +62,61 @@ class ThresholdAlerts:
         return read_layer(self.spark, f"{self.folder}/alerts", ALERTS)
 
 
-class SilenceAlarms:
+class SilenceAlarms(StreamJob):
     """An alarm for every silence, stored while it lasts and cleared by the next sign of life.
 
     The clock is the latest ``received_at`` of any row, so replaying the stream gives the same alarms.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, silence_s: int = SILENCE_SECONDS):
-        self.folder = folder
+    def __init__(self, spark: SparkSession, folder: str | None = None, silence_s: int = SILENCE_SECONDS):
+        super().__init__(spark, folder)
         self.silence_s = silence_s
-        self.signs = KeyedTable(spark, f"{folder}/last_signs", SIGNS, ["id_display"])
-        self.alarms = KeyedTable(spark, f"{folder}/alarms", ALARMS, SIGNS.names)
+        self.signs = KeyedTable(spark, f"{self.folder}/last_signs", LAST_SIGNS, ["id_display"])
+        self.alarms = KeyedTable(spark, f"{self.folder}/alarms", ALARMS, SIGNS.names)
 
-    def start(self, raw_telemetry: DataFrame, interval: str | None = None) -> StreamingQuery:
-        return start_batches(raw_telemetry, self.handle, self.folder, interval)
+    def writers(self, raw_telemetry: DataFrame) -> list[DataStreamWriter]:
+        return [raw_telemetry.select("id_display", "received_at").writeStream.foreachBatch(self.handle)]
 
-    def handle(self, raw: DataFrame, batch_id: int) -> None:
+    def handle(self, arrivals: DataFrame, batch_id: int) -> None:
         known = self.signs.read(before=batch_id)
-        slots = materialize(self._slots(raw, known))
-        latest = slots.groupBy("id_display").agg(F.max("last_sign").alias("last_received_at"))
+        slots = materialize(self._slots(arrivals, known.drop("silent")))
         deadline = shifted("last_received_at", self.silence_s, SECOND)
-        silent = having(latest, "id_display").where(slots.agg(F.max("last_sign")).scalar() > deadline)
+        latest = (
+            slots.groupBy("id_display")
+            .agg(F.max("last_sign").alias("last_received_at"))
+            .withColumn("silent", slots.agg(F.max("last_sign")).scalar() > deadline)
+        )
+        fell_silent = having(latest.where("silent"), "id_display").join(known.where("silent"), SIGNS.names, "left_anti")
         returned = F.col("first_sign") > shifted("previous.last_sign", self.silence_s, SECOND)
         cleared = with_previous(having(slots, "id_display"), ["id_display"], ["last_sign"], "first_sign", returned)
         alarms = (
             cleared.select("id_display", *named(last_received_at="previous.last_sign", cleared_at="first_sign"))
-            .unionByName(silent, allowMissingColumns=True)
+            .unionByName(fell_silent, allowMissingColumns=True)
             .withColumn("raised_at", deadline)
         )
-        were_open = self.alarms.read(before=batch_id).where(F.col("cleared_at").isNull())
         side_by_side(
-            raw.sparkSession,
-            lambda: self.alarms.revise(were_open, alarms, batch_id),
+            arrivals.sparkSession,
+            lambda: self.alarms.upsert(alarms, batch_id),
             lambda: self.signs.revise(known, latest, batch_id),
         )
 
     def result(self) -> DataFrame:
         return self.alarms.read()
 
-    def _slots(self, raw: DataFrame, known: DataFrame) -> DataFrame:
+    def _slots(self, arrivals: DataFrame, known: DataFrame) -> DataFrame:
         """Each display's first and last sign per slot of time, from its last known sign on.
 
         A slot is too short to hide a silence. Rows without a display stay, as they move the clock.
         """
-        arrivals = raw.select("id_display", "received_at").join(known, "id_display", "left")
-        signs = arrivals.where(~holds(F.col("received_at") < F.col("last_received_at"))).drop("last_received_at")
+        signs = arrivals.withColumn("known_at", F.lit(None)).union(known.select("*", "last_received_at"))
         slot = since_epoch("received_at", self.silence_s * SECOND)
+        first = F.coalesce(F.max("known_at"), F.min("received_at"))
         return (
-            signs.union(known)
-            .groupBy("id_display", *named(report_date=date_of("received_at"), slot=slot))
-            .agg(*named(first_sign=F.min("received_at"), last_sign=F.max("received_at")))
+            signs.groupBy("id_display", *named(report_date=date_of("received_at"), slot=slot))
+            .agg(*named(first_sign=first, last_sign=F.max("received_at")))
+            .join(known, "id_display", "left")
+            .where(~holds(F.col("last_sign") < F.col("last_received_at")))
+            .drop("slot", "last_received_at")
         )
 
 
@@ -132,18 +137,19 @@ def _advancing(readings: DataFrame) -> DataFrame:
 def _later_than(rows: DataFrame, known: DataFrame) -> DataFrame:
     """The rows whose minute is after that of their display's known reading, if it has one."""
     clocks = known.select("id_display", F.col("minute_ts").alias("known_minute"))
-    return rows.join(clocks, "id_display", "left").where(~holds(F.col("minute_ts") <= F.col("known_minute")))
+    is_later = ~holds(F.col("minute_ts") <= F.col("known_minute"))
+    return rows.join(clocks, "id_display", "left").where(is_later).drop("known_minute")
 
 
-def stream_threshold_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_threshold_alerts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
     """An alert for each moment at which a display crossed a CPU, RAM, disk or latency limit."""
-    job = ThresholdAlerts(spark, output_folder(spark, "threshold_alerts", output_dir))
-    job.start(landed.stream(spark, data_dir, "raw_telemetry")).awaitTermination()
-    return job.result()
+    return ThresholdAlerts(spark, output_dir).run(data_dir, pace)
 
 
-def stream_silence_alarms(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_silence_alarms(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
     """An alarm for each time nothing arrived from a display for over two minutes."""
-    job = SilenceAlarms(spark, output_folder(spark, "silence_alarms", output_dir))
-    job.start(landed.stream(spark, data_dir, "raw_telemetry")).awaitTermination()
-    return job.result()
+    return SilenceAlarms(spark, output_dir).run(data_dir, pace)

@@ -5,7 +5,7 @@ Both are streaming aggregations with one row of state per key, so neither order
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from fleetpulse.functions.columns import named
 from fleetpulse.operators.normalize import accepted
@@ -13,10 +13,8 @@ from fleetpulse.plans.tickets import MS_PER_MINUTE, mean_minutes, repair_ms
 from fleetpulse.schemas import DOUBLE, LONG, SERIES, TEXT, TIME, record
 from fleetpulse.settings import DEFAULT_SLA_MIN
 from fleetpulse.sinks.state import KeyedTable
-from fleetpulse.sources import landed
 from fleetpulse.sources.tracker import VERSION_ORDER, ticket_versions
-from fleetpulse.streaming.runner import start_batches, upsert_into
-from fleetpulse.workspace import output_folder
+from fleetpulse.streaming.runner import CATCH_UP, Pace, StreamJob, upsert_into
 
 CARDS = record(
     id_display=LONG,
@@ -34,35 +32,37 @@ TICKETS = record(issue_key=TEXT, id_zona=LONG, created_at=TIME, resolved_at=TIME
 BOARD = record(id_zona=LONG, open_tickets=LONG, closed_tickets=LONG, within_sla=LONG, mttr_min=DOUBLE)
 
 
-class LatestCards:
+class LatestCards(StreamJob):
     """Each display's reading with the latest minute. Of several rows for that minute, the first landed wins."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.folder = folder
-        self.cards = KeyedTable(spark, f"{folder}/cards", CARDS, ["id_display"])
+    def __init__(self, spark: SparkSession, folder: str | None = None):
+        super().__init__(spark, folder)
+        self.cards = KeyedTable(spark, f"{self.folder}/cards", CARDS, ["id_display"])
 
-    def start(self, raw_telemetry: DataFrame, interval: str | None = None) -> StreamingQuery:
+    def writers(self, raw_telemetry: DataFrame) -> list[DataStreamWriter]:
         card = F.max_by(F.struct(*CARDS.names), F.struct("minute_ts", -F.col("seq")))
         updates = accepted(raw_telemetry, SERIES).groupBy("id_display").agg(card.alias("card")).select("card.*")
-        return start_batches(updates, upsert_into(self.cards), self.folder, interval, "update")
+        return [updates.writeStream.outputMode("update").foreachBatch(upsert_into(self.cards))]
 
     def result(self) -> DataFrame:
         return self.cards.read()
 
 
-class TicketBoard:
+class TicketBoard(StreamJob):
     """Each zone's open and closed tickets and repair time, from the newest version of every ticket."""
 
-    def __init__(self, spark: SparkSession, folder: str, sla_min: int = DEFAULT_SLA_MIN):
-        self.folder = folder
+    tables = ("ticket_pages",)
+
+    def __init__(self, spark: SparkSession, folder: str | None = None, sla_min: int = DEFAULT_SLA_MIN):
+        super().__init__(spark, folder)
         self.sla_min = sla_min
-        self.tickets = KeyedTable(spark, f"{folder}/tickets", TICKETS, ["issue_key"])
-        self.board = KeyedTable(spark, f"{folder}/board", BOARD, ["id_zona"])
+        self.tickets = KeyedTable(spark, f"{self.folder}/tickets", TICKETS, ["issue_key"])
+        self.board = KeyedTable(spark, f"{self.folder}/board", BOARD, ["id_zona"])
 
-    def start(self, pages: DataFrame, interval: str | None = None) -> StreamingQuery:
+    def writers(self, pages: DataFrame) -> list[DataStreamWriter]:
         ticket = F.max_by(F.struct(*TICKETS.names), F.struct(*VERSION_ORDER))
         updates = ticket_versions(pages).groupBy("issue_key").agg(ticket.alias("ticket")).select("ticket.*")
-        return start_batches(updates, self.handle, self.folder, interval, "update")
+        return [updates.writeStream.outputMode("update").foreachBatch(self.handle)]
 
     def handle(self, updates: DataFrame, batch_id: int) -> None:
         upsert_into(self.tickets)(updates, batch_id)
@@ -79,15 +79,15 @@ class TicketBoard:
         return self.board.read()
 
 
-def stream_latest_cards(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_latest_cards(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
     """Each display's current hardware cards."""
-    job = LatestCards(spark, output_folder(spark, "latest_cards", output_dir))
-    job.start(landed.stream(spark, data_dir, "raw_telemetry")).awaitTermination()
-    return job.result()
+    return LatestCards(spark, output_dir).run(data_dir, pace)
 
 
-def stream_ticket_board(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_ticket_board(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
     """Each zone's open tickets and repair time after all tracker polls."""
-    job = TicketBoard(spark, output_folder(spark, "ticket_board", output_dir))
-    job.start(landed.stream(spark, data_dir, "ticket_pages")).awaitTermination()
-    return job.result()
+    return TicketBoard(spark, output_dir).run(data_dir, pace)

@@ -8,20 +8,18 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
-from fleetpulse.functions.columns import named
+from fleetpulse.functions.columns import named, with_computed
 from fleetpulse.functions.numbers import finite
-from fleetpulse.functions.times import from_event_time, parse_time, shifted, to_event_time
-from fleetpulse.operators.normalize import accepted
+from fleetpulse.functions.times import SECOND, from_event_time, parse_time, shifted, to_event_time
+from fleetpulse.operators.normalize import without_non_finite
 from fleetpulse.operators.readings import having
 from fleetpulse.schemas import COMPANY_ZONE, DOUBLE, LONG, TEXT, TIME, record
 from fleetpulse.settings import ON_TIME_MIN
 from fleetpulse.sinks.layers import read_layer
 from fleetpulse.sinks.state import KeyedTable
-from fleetpulse.sources import landed
-from fleetpulse.streaming import runner
-from fleetpulse.workspace import output_folder
+from fleetpulse.streaming.runner import CATCH_UP, Pace, StreamJob, file_log, upsert_into
 
 # One row may be early and the next late by the full margin; cutting to the minute and the tie add one each.
 WATERMARK_DELAY = f"{2 * ON_TIME_MIN + 2} minutes"
@@ -30,7 +28,13 @@ WATERMARK_DELAY = f"{2 * ON_TIME_MIN + 2} minutes"
 COPY_SALTS = 64
 
 LATENCY_WINDOWS = record(
-    id_empresa=LONG, id_zona=LONG, window_start=TIME, pings=LONG, lost_pings=LONG, mean_latency=DOUBLE, max_latency=DOUBLE
+    id_empresa=LONG,
+    id_zona=LONG,
+    window_start=TIME,
+    pings=LONG,
+    lost_pings=LONG,
+    mean_latency=DOUBLE,
+    max_latency=DOUBLE,
 )
 ENRICHED_PROCESSES = record(
     process_seq=LONG,
@@ -46,13 +50,12 @@ ENRICHED_PROCESSES = record(
 
 def on_time_rows(raw: DataFrame, required: Sequence[str], carried: Sequence[str] = ()) -> DataFrame:
     """The on-time rows that have the ``required`` columns, once each, with a watermark on ``event_minute``."""
-    landed_on_time = parse_time("data_hora").between(
-        shifted("received_at", -ON_TIME_MIN), shifted("received_at", ON_TIME_MIN)
-    )
-    added = named(event_minute=to_event_time("minute_ts"), salt=F.spark_partition_id() % COPY_SALTS)
+    captured = F.col("captured_at")
+    minute = shifted(captured, -F.second(captured), SECOND)
+    added = named(event_minute=to_event_time(minute), salt=F.spark_partition_id() % COPY_SALTS)
     return (
-        having(accepted(raw, required=()), *required)
-        .where(landed_on_time)
+        with_computed(having(without_non_finite(raw), *required), "captured_at", parse_time("data_hora"))
+        .where(captured.between(shifted("received_at", -ON_TIME_MIN), shifted("received_at", ON_TIME_MIN)))
         .select("seq", *required, *carried, *added)
         .withWatermark("event_minute", WATERMARK_DELAY)
         .dropDuplicates(["seq", "event_minute", "salt"])
@@ -61,15 +64,17 @@ def on_time_rows(raw: DataFrame, required: Sequence[str], carried: Sequence[str]
     )
 
 
-class ZoneLatency:
+class ZoneLatency(StreamJob):
     """Each zone's pings, losses and latency over moving windows, open ones included."""
 
-    def __init__(self, spark: SparkSession, folder: str, length: str = "60 minutes", step: str = "15 minutes"):
-        self.folder = folder
+    def __init__(
+        self, spark: SparkSession, folder: str | None = None, length: str = "60 minutes", step: str = "15 minutes"
+    ):
+        super().__init__(spark, folder)
         self.window = F.window("event_minute", length, step)
-        self.windows = KeyedTable(spark, f"{folder}/windows", LATENCY_WINDOWS, [*COMPANY_ZONE, "window_start"])
+        self.windows = KeyedTable(spark, f"{self.folder}/windows", LATENCY_WINDOWS, [*COMPANY_ZONE, "window_start"])
 
-    def start(self, raw_telemetry: DataFrame, interval: str | None = None) -> StreamingQuery:
+    def writers(self, raw_telemetry: DataFrame) -> list[DataStreamWriter]:
         answered = F.when(F.col("latencia") >= 0, F.col("latencia"))
         figures = named(
             pings=F.count("*"),
@@ -83,21 +88,18 @@ class ZoneLatency:
             .agg(*figures)
             .withColumn("window_start", from_event_time("window.start"))
         )
-        return runner.start_batches(updates, runner.upsert_into(self.windows), self.folder, interval, "update")
+        return [updates.writeStream.outputMode("update").foreachBatch(upsert_into(self.windows))]
 
     def result(self) -> DataFrame:
         return self.windows.read()
 
 
-class ProcessEnrichment:
+class ProcessEnrichment(StreamJob):
     """A log of every process paired with its machine's state in the same minute, whichever came first."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.folder = folder
-        self.path = f"{folder}/enriched_processes"
+    tables = ("raw_telemetry", "raw_processes")
 
-    def start(self, raw_telemetry: DataFrame, raw_processes: DataFrame, interval: str | None = None) -> StreamingQuery:
+    def writers(self, raw_telemetry: DataFrame, raw_processes: DataFrame) -> list[DataStreamWriter]:
         address = ["mac", "ip"]
         machines = on_time_rows(raw_telemetry, address, ["id_display", "cpu_percentual", "ram_total"])
         processes = on_time_rows(raw_processes, address, ["pid", "nome", "memoria"])
@@ -111,22 +113,21 @@ class ProcessEnrichment:
             .withColumns(derived)
             .select(*ENRICHED_PROCESSES.names)
         )
-        return runner.start(pairs.writeStream.format("parquet").option("path", self.path), self.folder, interval)
+        return [file_log(pairs, f"{self.folder}/enriched_processes")]
 
     def result(self) -> DataFrame:
-        return read_layer(self.spark, self.path, ENRICHED_PROCESSES)
+        return read_layer(self.spark, f"{self.folder}/enriched_processes", ENRICHED_PROCESSES)
 
 
-def stream_zone_latency(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_zone_latency(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
     """Each zone's latency and lost pings over 60 minutes, every 15 minutes."""
-    job = ZoneLatency(spark, output_folder(spark, "zone_latency", output_dir))
-    job.start(landed.stream(spark, data_dir, "raw_telemetry")).awaitTermination()
-    return job.result()
+    return ZoneLatency(spark, output_dir).run(data_dir, pace)
 
 
-def stream_process_enrichment(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_process_enrichment(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
     """Each live process with the machine state of its minute and its share of RAM."""
-    job = ProcessEnrichment(spark, output_folder(spark, "process_enrichment", output_dir))
-    sources = [landed.stream(spark, data_dir, name) for name in ("raw_telemetry", "raw_processes")]
-    job.start(*sources).awaitTermination()
-    return job.result()
+    return ProcessEnrichment(spark, output_dir).run(data_dir, pace)

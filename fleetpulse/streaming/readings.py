@@ -1,78 +1,90 @@
 """Streams built on exactly one reading per display and minute, however late a row comes.
 
 A watermark would drop very late rows, and without one the state store would grow for ever. So the minutes
-already seen are kept in a table by date, of which each micro-batch reads only the dates it touches. Rows are
-expected in ``seq`` order, which makes the first to arrive the one that counts.
+already seen are kept in a table, as one bit mask per display and hour, of which each micro-batch reads only the
+dates it touches. Rows are expected in ``seq`` order, which makes the first to arrive the one that counts.
 """
 
+from abc import abstractmethod
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from fleetpulse.functions.columns import named
 from fleetpulse.functions.numbers import percent, total
-from fleetpulse.functions.times import elapsed, hour_start, shifted
-from fleetpulse.jobs.dates import dates_in
+from fleetpulse.functions.times import date_of, elapsed, hour_start, midnight, shifted
+from fleetpulse.operators.dates import dates_in, on_dates
+from fleetpulse.operators.heartbeats import minute_bit, reading_masks, stretches_in
 from fleetpulse.operators.normalize import accepted, rejected
-from fleetpulse.operators.readings import readings_of
-from fleetpulse.operators.sequences import as_spans, merge_close
-from fleetpulse.schemas import DOUBLE, LONG, SERIES, TIME, TRUSTED_TELEMETRY, joined, record
+from fleetpulse.operators.readings import having, readings_of
+from fleetpulse.operators.sequences import merge_close
+from fleetpulse.schemas import DATE, DOUBLE, LONG, SERIES, TIME, TRUSTED_TELEMETRY, joined, record
 from fleetpulse.settings import LOST_PING, OUTAGE_TOLERANCE_MIN
 from fleetpulse.sinks.layers import read_layer
 from fleetpulse.sinks.state import KeyedTable
-from fleetpulse.sources import landed
-from fleetpulse.streaming.runner import append_batch, start_batches
-from fleetpulse.workspace import exists, materialize, output_folder, side_by_side
+from fleetpulse.streaming.runner import CATCH_UP, Pace, StreamJob, append_batch, file_log
+from fleetpulse.workspace import materialize, side_by_side
 
 READING_IDENTITY = ("id_display", "minute_ts", "seq", "id_empresa", "id_zona")
 
 _SERIES = record(**dict.fromkeys(SERIES, LONG))
-SESSIONS = joined(_SERIES, record(first_minute=TIME, last_minute=TIME, readings=LONG))
-OUTAGES = joined(_SERIES, record(started_at=TIME, ended_at=TIME, downtime_min=LONG))
-HOUR_KEYS = record(id_empresa=LONG, id_display=LONG, hour_start=TIME)
+DISPLAY_HOUR = record(report_date=DATE, hour_start=TIME, id_display=LONG)
+SEEN_MINUTES = joined(DISPLAY_HOUR, record(seen=LONG))
+HOUR_KEYS = joined(DISPLAY_HOUR, record(id_empresa=LONG))
 HOUR_SUMS = record(readings=LONG, pings=LONG, latency_sum=DOUBLE, lost_pings=LONG)
+SESSIONS = joined(_SERIES, record(first_minute=TIME, last_minute=TIME, readings=LONG, next_start=TIME))
+OUTAGES = joined(_SERIES, record(started_at=TIME, ended_at=TIME, downtime_min=LONG))
 
 
-class ReadingStream:
-    """A stream of raw telemetry that logs each new reading and hands it to :meth:`absorb` once."""
+class ReadingStream(StreamJob):
+    """A stream of raw telemetry that hands each reading to :meth:`absorb` once."""
 
-    # The trusted columns that are logged beside a reading's identity.
+    # The trusted columns that the stream needs beside a reading's identity.
     values: tuple[str, ...] = ()
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.folder = folder
-        self.log_path = f"{folder}/readings"
-        self.logged = T.StructType([TRUSTED_TELEMETRY[name] for name in (*READING_IDENTITY, *self.values, "report_date")])
-
-    def start(self, raw_telemetry: DataFrame, interval: str | None = None) -> StreamingQuery:
-        return start_batches(raw_telemetry, self.handle, self.folder, interval)
-
-    def handle(self, raw: DataFrame, batch_id: int) -> None:
-        new = readings_of(accepted(raw)).select(*self.logged.names)
-        if exists(self.spark, self.log_path):
-            offered = materialize(new)
-            # A repeated batch must not mistake its own earlier attempt for older readings.
-            seen = self.log(dates_in(offered)).where(F.col("batch") < batch_id)
-            new = offered.join(seen, ["id_display", "minute_ts"], "left_anti")
-        new = materialize(new)
+    def __init__(self, spark: SparkSession, folder: str | None = None):
+        super().__init__(spark, folder)
+        self.columns = [*READING_IDENTITY, *self.values, "report_date"]
+        self.seen = KeyedTable(spark, f"{self.folder}/seen_minutes", SEEN_MINUTES, DISPLAY_HOUR.names)
+
+    def writers(self, raw_telemetry: DataFrame) -> list[DataStreamWriter]:
+        # Spark cannot prune the scan from inside a batch handler, so the columns are chosen before it.
+        return [accepted(raw_telemetry, SERIES).select(*self.columns).writeStream.foreachBatch(self.handle)]
+
+    def handle(self, telemetry: DataFrame, batch_id: int) -> None:
+        offered = self.offered(telemetry)
+        dates = dates_in(offered)
+        if not dates:
+            return
+        new = (
+            offered.join(on_dates(self.seen.read(before=batch_id), dates), DISPLAY_HOUR.names, "left")
+            .fillna(0, ["seen"])
+            .withColumn("minutes", F.col("minutes").bitwiseAND(F.bitwise_not("seen")))
+            .where(F.col("minutes") != 0)
+        )
+        if batch_id > 0:
+            new = materialize(new)
+        masks = new.groupBy(*DISPLAY_HOUR.names).agg(F.bit_or(F.col("seen").bitwiseOR(F.col("minutes"))).alias("seen"))
         side_by_side(
-            raw.sparkSession,
-            lambda: append_batch(new, self.log_path, batch_id, ["report_date"]),
-            lambda: self.absorb(new, raw, batch_id),
+            telemetry.sparkSession, lambda: self.seen.upsert(masks, batch_id), lambda: self.absorb(new, dates, batch_id)
         )
 
-    def absorb(self, new: DataFrame, raw: DataFrame, batch_id: int) -> None:
-        """Update the stream's own tables with the ``new`` readings found in the batch ``raw``."""
-        raise NotImplementedError
+    def offered(self, telemetry: DataFrame) -> DataFrame:
+        """A batch's readings, each with its ``hour_start`` and its own bit as the mask ``minutes``."""
+        place = {"hour_start": hour_start("minute_ts"), "minutes": minute_bit()}
+        return materialize(readings_of(telemetry)).withColumns(place)
 
-    def log(self, dates: list | None = None) -> DataFrame:
-        return read_layer(self.spark, self.log_path, joined(self.logged, record(batch=LONG)), dates)
+    @abstractmethod
+    def absorb(self, new: DataFrame, dates: Sequence[date], batch_id: int) -> None:
+        """Update the stream's own tables with what is ``new`` among the offered rows, which lie on ``dates``."""
 
 
 class TrustedReadings(ReadingStream):
-    """The log of readings itself, with rows that lack an id or a valid time set aside."""
+    """A log of the readings themselves, with rows that lack an id or a valid time set aside."""
 
     values = (
         "cpu_percentual",
@@ -85,11 +97,16 @@ class TrustedReadings(ReadingStream):
         "boot_time",
     )
 
-    def absorb(self, new: DataFrame, raw: DataFrame, batch_id: int) -> None:
-        append_batch(rejected(raw, SERIES), f"{self.folder}/quarantine", batch_id)
+    def writers(self, raw_telemetry: DataFrame) -> list[DataStreamWriter]:
+        quarantine = file_log(rejected(raw_telemetry, SERIES), f"{self.folder}/quarantine")
+        return [*super().writers(raw_telemetry), quarantine]
+
+    def absorb(self, new: DataFrame, dates: Sequence[date], batch_id: int) -> None:
+        append_batch(new.select(*self.columns), f"{self.folder}/readings", batch_id, ["report_date"])
 
     def result(self) -> DataFrame:
-        return self.log().select(*READING_IDENTITY, *self.values)
+        schema = T.StructType([TRUSTED_TELEMETRY[name] for name in self.columns])
+        return read_layer(self.spark, f"{self.folder}/readings", schema).drop("report_date")
 
 
 class HourlyStability(ReadingStream):
@@ -97,19 +114,19 @@ class HourlyStability(ReadingStream):
 
     values = ("latencia",)
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
-        self.hours = KeyedTable(spark, f"{folder}/hours", joined(HOUR_KEYS, HOUR_SUMS), HOUR_KEYS.names)
+        self.hours = KeyedTable(spark, f"{self.folder}/hours", joined(HOUR_KEYS, HOUR_SUMS), HOUR_KEYS.names)
 
-    def absorb(self, new: DataFrame, raw: DataFrame, batch_id: int) -> None:
+    def absorb(self, new: DataFrame, dates: Sequence[date], batch_id: int) -> None:
         sums = named(
             readings=F.count("*"),
             pings=F.count("latencia"),
             latency_sum=total("latencia"),
             lost_pings=F.count_if(F.col("latencia") == LOST_PING),
         )
-        added = new.withColumn("hour_start", hour_start("minute_ts")).groupBy(*HOUR_KEYS.names).agg(*sums)
-        stored = self.hours.read(before=batch_id).join(added, HOUR_KEYS.names, "left_semi")
+        added = new.groupBy(*HOUR_KEYS.names).agg(*sums)
+        stored = on_dates(self.hours.read(before=batch_id), dates).join(added, HOUR_KEYS.names, "left_semi")
         both = stored.unionByName(added).groupBy(*HOUR_KEYS.names)
         self.hours.upsert(both.agg(*(F.sum(name).alias(name) for name in HOUR_SUMS.names)), batch_id)
 
@@ -117,79 +134,92 @@ class HourlyStability(ReadingStream):
         figures = named(
             uptime=percent("readings", F.lit(60), 1).cast("double"), mean_latency=F.try_divide("latency_sum", "pings")
         )
-        return self.hours.read().select(*HOUR_KEYS.names, "readings", *figures, "lost_pings")
+        return self.hours.read().select("id_empresa", "id_display", "hour_start", "readings", *figures, "lost_pings")
 
 
 class OnlineSessions(ReadingStream):
-    """Each series' stretches of unbroken operation. A late reading may extend one or unite two."""
+    """Each series' stretches of unbroken operation. A late reading may extend one or unite two.
 
-    def __init__(self, spark: SparkSession, folder: str, tolerance_min: int = OUTAGE_TOLERANCE_MIN):
+    A session is keyed by the start of the next. A batch can thereby read just the sessions that it may change:
+    those that no other follows before its first date.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str | None = None, tolerance_min: int = OUTAGE_TOLERANCE_MIN):
         super().__init__(spark, folder)
         self.tolerance_min = tolerance_min
-        self.sessions = KeyedTable(spark, f"{folder}/sessions", SESSIONS, ["id_display", "first_minute"])
+        self.sessions = KeyedTable(spark, f"{self.folder}/sessions", SESSIONS, ["next_start", *SERIES])
 
-    def absorb(self, new: DataFrame, raw: DataFrame, batch_id: int) -> None:
-        self.sessions.revise(*self._sessions_before_and_after(new, batch_id), batch_id)
+    def offered(self, telemetry: DataFrame) -> DataFrame:
+        """Sessions need no values, so a batch is folded into masks without shuffling its rows."""
+        return reading_masks(telemetry).withColumn("report_date", date_of("hour_start"))
 
-    def result(self) -> DataFrame:
-        online = elapsed("first_minute", "last_minute") + 1
-        return self.sessions.read().withColumn("online_min", online).withColumnRenamed("first_minute", "started_at")
+    def absorb(self, new: DataFrame, dates: Sequence[date], batch_id: int) -> None:
+        self.sessions.revise(*self._before_and_after(new, dates[0], batch_id), batch_id)
 
-    def _sessions_before_and_after(self, new: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
-        """The sessions of the series that have new readings."""
-        before = self.sessions.read(before=batch_id).join(new.select(*SERIES).distinct(), list(SERIES), "left_semi")
-        pieces = merge_close(as_spans(new), [*SERIES, "report_date"], self.tolerance_min).drop("report_date")
-        return before, merge_close(before.unionByName(pieces), SERIES, self.tolerance_min)
+    def result(self) -> DataFrame:
+        online = (elapsed("first_minute", "last_minute") + 1).alias("online_min")
+        started = F.col("first_minute").alias("started_at")
+        return self.sessions.read().select(*SERIES, started, "last_minute", "readings", online)
+
+    def _before_and_after(self, new: DataFrame, first_date: date, batch_id: int) -> tuple[DataFrame, DataFrame]:
+        """The sessions that the new readings may change, as they were and as they become."""
+        in_reach = F.col("next_start").isNull() | (F.col("next_start") >= midnight(F.lit(first_date)))
+        touched = new.select(*SERIES).distinct()
+        before = self.sessions.read(before=batch_id).where(in_reach).join(touched, list(SERIES), "left_semi")
+        pieces = before.drop("next_start").unionByName(stretches_in(new).drop("report_date"))
+        next_start = F.lead("first_minute").over(Window.partitionBy(*SERIES).orderBy("first_minute"))
+        return before, merge_close(pieces, SERIES, self.tolerance_min).withColumn("next_start", next_start)
 
 
 class LiveOutages(OnlineSessions):
     """The gaps between sessions. A late reading shortens, splits or withdraws the outage it falls in."""
 
-    def __init__(self, spark: SparkSession, folder: str, tolerance_min: int = OUTAGE_TOLERANCE_MIN):
+    def __init__(self, spark: SparkSession, folder: str | None = None, tolerance_min: int = OUTAGE_TOLERANCE_MIN):
         super().__init__(spark, folder, tolerance_min)
-        self.outages = KeyedTable(spark, f"{folder}/outages", OUTAGES, ["id_display", "started_at"])
+        self.outages = KeyedTable(spark, f"{self.folder}/outages", OUTAGES, ["started_at", "id_display"])
 
-    def absorb(self, new: DataFrame, raw: DataFrame, batch_id: int) -> None:
-        before, after = self._sessions_before_and_after(new, batch_id)
+    def absorb(self, new: DataFrame, dates: Sequence[date], batch_id: int) -> None:
+        before, after = self._before_and_after(new, dates[0], batch_id)
         after = materialize(after)
-        next_start = F.lead("first_minute").over(Window.partitionBy(*SERIES).orderBy("first_minute"))
-        gaps = (
-            after.select(*SERIES, *named(started_at=shifted("last_minute", 1), ended_at=next_start))
-            .where(F.col("ended_at").isNotNull())
-            .withColumn("downtime_min", elapsed("started_at", "ended_at"))
-        )
-        reported = self.outages.read(before=batch_id).join(after.select(*SERIES).distinct(), list(SERIES), "left_semi")
         side_by_side(
             new.sparkSession,
             lambda: self.sessions.revise(before, after, batch_id),
-            lambda: self.outages.revise(reported, gaps, batch_id),
+            lambda: self.outages.revise(_gaps_after(before), _gaps_after(after), batch_id),
         )
 
     def result(self) -> DataFrame:
         return self.outages.read()
 
 
-def _drained(kind: type[ReadingStream], spark: SparkSession, data_dir: str, output_dir: str | None) -> DataFrame:
-    job = kind(spark, output_folder(spark, kind.__name__, output_dir))
-    job.start(landed.stream(spark, data_dir, "raw_telemetry")).awaitTermination()
-    return job.result()
+def _gaps_after(sessions: DataFrame) -> DataFrame:
+    bounds = named(started_at=shifted("last_minute", 1), ended_at="next_start")
+    gaps = having(sessions, "next_start").select(*SERIES, *bounds)
+    return gaps.withColumn("downtime_min", elapsed("started_at", "ended_at"))
 
 
-def stream_trusted_readings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_trusted_readings(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
     """The trusted table with exactly one reading per display and minute."""
-    return _drained(TrustedReadings, spark, data_dir, output_dir)
+    return TrustedReadings(spark, output_dir).run(data_dir, pace)
 
 
-def stream_hourly_stability(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_hourly_stability(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
     """Each display's hourly uptime and latency, corrected for late rows."""
-    return _drained(HourlyStability, spark, data_dir, output_dir)
+    return HourlyStability(spark, output_dir).run(data_dir, pace)
 
 
-def stream_online_sessions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_online_sessions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
     """Each display's stretches of unbroken operation."""
-    return _drained(OnlineSessions, spark, data_dir, output_dir)
+    return OnlineSessions(spark, output_dir).run(data_dir, pace)
 
 
-def stream_outages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_outages(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
     """The outages that still stand after all late heartbeats."""
-    return _drained(LiveOutages, spark, data_dir, output_dir)
+    return LiveOutages(spark, output_dir).run(data_dir, pace)

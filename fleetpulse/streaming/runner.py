@@ -1,28 +1,68 @@
-"""Starting streams, and sinks that stay exact when a micro-batch is repeated after a failure."""
+"""Running streams, and sinks that stay exact when a micro-batch is repeated after a failure."""
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from fleetpulse.sinks.layers import replace_partitions
 from fleetpulse.sinks.state import KeyedTable
+from fleetpulse.sources import landed
+from fleetpulse.workspace import output_folder
 
 BatchHandler = Callable[[DataFrame, int], None]
 
 
-def start(writer: DataStreamWriter, folder: str, interval: str | None = None) -> StreamingQuery:
-    """Start or resume a stream. It runs every ``interval``, or else stops after what has landed so far."""
-    trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
-    return writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger).start()
+class Pace(NamedTuple):
+    """How a stream runs: every ``interval`` for good, or else until it has read what has landed so far."""
 
+    interval: str | None = None
+    files_per_batch: int | None = None
 
-def start_batches(
-    rows: DataFrame, handle: BatchHandler, folder: str, interval: str | None = None, mode: str = "append"
-) -> StreamingQuery:
-    """Start or resume a stream that gives each micro-batch and its id to ``handle``."""
-    return start(rows.writeStream.outputMode(mode).foreachBatch(handle), folder, interval)
+
+CATCH_UP = Pace()
+
+
+class StreamJob(ABC):
+    """A stream that keeps its offsets, state and results in one folder, and resumes from there."""
+
+    # The landed tables it reads.
+    tables: tuple[str, ...] = ("raw_telemetry",)
+
+    def __init__(self, spark: SparkSession, folder: str | None = None):
+        self.spark = spark
+        self.folder = output_folder(spark, type(self).__name__, folder)
+
+    @abstractmethod
+    def writers(self, *sources: DataFrame) -> list[DataStreamWriter]:
+        """What the job writes, given a streaming DataFrame for each of its ``tables``."""
+
+    @abstractmethod
+    def result(self) -> DataFrame:
+        """What the job has stored so far."""
+
+    def start(self, *sources: DataFrame, interval: str | None = None) -> list[StreamingQuery]:
+        """Start or resume the job on streams of any origin that have the columns of its ``tables``."""
+        trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
+        return [
+            writer.option("checkpointLocation", f"{self.folder}/checkpoint/{number}").trigger(**trigger).start()
+            for number, writer in enumerate(self.writers(*sources))
+        ]
+
+    def run(self, data_dir: str, pace: Pace = CATCH_UP) -> DataFrame:
+        """Run on the landed tables until the job ends, and return its result. One failing query stops all."""
+        sources = (landed.stream(self.spark, data_dir, table, pace.files_per_batch) for table in self.tables)
+        running = self.start(*sources, interval=pace.interval)
+        try:
+            while running:
+                running = [query for query in running if not query.awaitTermination(timeout=1)]
+        finally:
+            for query in running:
+                query.stop()
+        return self.result()
 
 
 def upsert_into(table: KeyedTable) -> BatchHandler:
@@ -41,3 +81,8 @@ def upsert_into(table: KeyedTable) -> BatchHandler:
 def append_batch(rows: DataFrame, path: str, batch_id: int, by: Sequence[str] = ()) -> None:
     """Add a micro-batch to a log. Repeating the batch replaces its own files and no others."""
     replace_partitions(rows.withColumn("batch", F.lit(batch_id)), path, [*by, "batch"])
+
+
+def file_log(rows: DataFrame, path: str) -> DataStreamWriter:
+    """A writer that appends each row of a stream to a Parquet table exactly once."""
+    return rows.writeStream.format("parquet").option("path", path)

@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from fleetpulse.catalog import ESTIMATES, MODELS
 from fleetpulse.jobs import active_displays
 from fleetpulse.models import anomalies, load_profiles, outage_risk, ticket_breach, zone_forecast
 from fleetpulse.plans import estimates
@@ -18,17 +19,6 @@ from tests.builders import at, capture, captures, documents_in, rows_of, ticket
 from tests.comparison import query_name, run_sql
 from tests.messy_fleet import END
 
-QUERIES = [
-    active_displays.approx_active_displays,
-    estimates.approx_frequent_processes,
-    estimates.approx_metric_percentiles,
-    anomalies.telemetry_anomaly_scores,
-    load_profiles.display_load_clusters,
-    outage_risk.outage_risk_model,
-    ticket_breach.ticket_breach_model,
-    zone_forecast.zone_availability_forecast,
-]
-
 
 def area_under_roc(scored: pd.DataFrame, outcome: str) -> float:
     known = scored.dropna(subset=outcome)
@@ -37,12 +27,12 @@ def area_under_roc(scored: pd.DataFrame, outcome: str) -> float:
     return (np.sign(margins).mean() + 1) / 2
 
 
-@pytest.mark.parametrize("query", QUERIES, ids=query_name)
+@pytest.mark.parametrize("query", [*ESTIMATES.values(), *MODELS.values()], ids=query_name)
 def test_empty_tables_give_no_rows(spark, empty_dir, query):
     assert query(spark, empty_dir).collect() == []
 
 
-@pytest.mark.parametrize("query", QUERIES[3:], ids=query_name)
+@pytest.mark.parametrize("query", MODELS.values(), ids=query_name)
 def test_a_single_row_is_scored_although_there_is_nothing_to_learn(spark, land, query):
     assert len(query(spark, land(raw_telemetry=captures([0]), tickets=[ticket("T-1", at(0))])).collect()) == 1
 

@@ -118,7 +118,7 @@ def test_a_minute_claimed_by_two_zones_goes_to_the_row_that_landed_first(spark,
 
 def test_periods_can_end_at_a_chosen_time(spark, land):
     rows = [capture(at(minute, day)) for day, minute in ((0, 29), (0, 30), (1, 29), (1, 30), (2, 30), (2, 31))]
-    activity = Activity(landed.telemetry(spark, land(raw_telemetry=rows)), {"day": 1}, as_of=at(30.5, day=2))
+    activity = Activity(landed.masks(spark, land(raw_telemetry=rows)), {"day": 1}, as_of=at(30.5, day=2))
     figures = ("readings", "downtime_min", "previous_readings", "previous_downtime_min")
     assert rows_of(activity.totals(), *figures) == [(2, 1439, 2, 1438)]
 

@@ -2,86 +2,17 @@
 
 import pytest
 
-from fleetpulse.plans import (
-    alerts,
-    fortnight,
-    goals,
-    hardware,
-    network,
-    offline,
-    operations,
-    outages,
-    processes,
-    quality,
-    registry,
-    row_uptime,
-    tickets,
-    uptime,
-)
+from fleetpulse.catalog import ANALYSES
 from tests.comparison import assert_matches_sql, assert_scalable, query_name
 
-QUERIES = [
-    alerts.alert_episodes,
-    alerts.alert_top_process,
-    fortnight.fortnight_labels,
-    goals.active_contract_goals,
-    goals.contract_compliance_monthly,
-    goals.company_breach_outlook,
-    hardware.display_latest_state,
-    hardware.display_placement_history,
-    hardware.reboot_events,
-    hardware.thermal_stress_by_processor,
-    hardware.disk_full_forecast,
-    network.network_minute_rates,
-    network.network_last_hour_series,
-    network.network_hourly_stability,
-    network.network_diagnostics,
-    network.daily_traffic_volume,
-    offline.offline_displays_daily,
-    offline.newly_offline_hourly,
-    operations.fleet_period_availability,
-    operations.daily_availability_series,
-    operations.operations_risk,
-    operations.operations_labels,
-    operations.zone_period_comparison,
-    operations.zone_outage_trend,
-    operations.zone_health_scores,
-    outages.outage_events,
-    outages.availability_rollup,
-    outages.least_reliable_displays,
-    outages.downtime_by_calendar_day,
-    outages.zone_incidents,
-    outages.outage_ticket_matching,
-    outages.shared_failure_groups,
-    processes.process_usage_ranking,
-    processes.memory_leak_trends,
-    quality.telemetry_quality_daily,
-    quality.lenient_time_recovery,
-    quality.raw_file_audit,
-    registry.unregistered_macs,
-    registry.registry_reconciliation,
-    registry.device_identity_groups,
-    row_uptime.row_uptime_series,
-    row_uptime.zone_recurrence_share,
-    tickets.ticket_period_metrics,
-    tickets.ticket_zone_ranking,
-    tickets.ticket_overall_summary,
-    tickets.ticket_backlog_daily,
-    uptime.display_span_availability,
-    uptime.display_hourly_availability,
-    uptime.zone_hourly_availability,
-    uptime.zone_alert_counts,
-    uptime.company_daily_kpis,
-]
 
-
-@pytest.mark.parametrize("query", QUERIES, ids=query_name)
+@pytest.mark.parametrize("query", ANALYSES.values(), ids=query_name)
 def test_on_a_messy_fleet(spark, messy_dir, query):
     result = query(spark, messy_dir)
     assert_scalable(result)
     assert assert_matches_sql(result, query.__name__, messy_dir) > 0
 
 
-@pytest.mark.parametrize("query", QUERIES, ids=query_name)
+@pytest.mark.parametrize("query", ANALYSES.values(), ids=query_name)
 def test_on_empty_tables(spark, empty_dir, query):
     assert_matches_sql(query(spark, empty_dir), query.__name__, empty_dir)

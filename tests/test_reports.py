@@ -56,7 +56,7 @@ def test_a_rerun_replaces_the_operations_report_and_nulls_stay(spark, land, empt
 
 def test_the_fortnight_report_pages_its_zones_and_shows_zeros_without_tickets(spark, land, out):
     data_dir = land(raw_telemetry=[row for zone in range(20) for row in captures([0, 62], zone, id_zona=zone)])
-    fortnight.publish(landed.telemetry(spark, data_dir), landed.tickets(spark, data_dir), out, page_size=8)
+    fortnight.publish(landed.masks(spark, data_dir), landed.tickets(spark, data_dir), out, page_size=8)
     pages = documents_in(f"{out}/reports")
     assert sorted((page["pagina"], page["paginas"]) for page in pages) == [(1, 3), (2, 3), (3, 3)]
     assert sorted(zone["idZona"] for page in pages for zone in page["dashboard_zonas"]) == list(range(20))

@@ -52,10 +52,10 @@ def dying_before_the_commit(spark, out: str):
         yield
     finally:
         spark.conf.unset("spark.sql.streaming.noDataMicroBatches.enabled")
-    commits = Path(out, "checkpoint", "commits")
-    last = max(int(path.name) for path in commits.glob("[0-9]*"))
-    for name in (str(last), f".{last}.crc"):
-        (commits / name).unlink(missing_ok=True)
+    for commits in Path(out).glob("checkpoint/*/commits"):
+        last = max(int(path.name) for path in commits.glob("[0-9]*"))
+        for name in (str(last), f".{last}.crc"):
+            (commits / name).unlink(missing_ok=True)
 
 
 @pytest.mark.parametrize("query", STREAMS, ids=query_name)
