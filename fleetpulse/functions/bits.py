@@ -11,6 +11,11 @@ def bit(position: ColumnOrName) -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("long"), as_column(position))
 
 
+def block_of(number: ColumnOrName) -> Column:
+    """Which mask of 64 bits a number belongs to. Its ``bit`` is its place there, as shifts wrap around."""
+    return F.shiftright(number, 6)
+
+
 def has_bit(mask: ColumnOrName, position: ColumnOrName) -> Column:
     return F.bit_get(mask, position) == 1
 

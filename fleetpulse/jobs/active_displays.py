@@ -23,7 +23,9 @@ def update_sketches(telemetry: DataFrame, output_dir: str) -> DataFrame:
     """Fold rows into the stored sketches and return them all. Rows that were seen before change nothing."""
     table = KeyedTable(telemetry.sparkSession, f"{output_dir}/state/display_sketches", SKETCHES, COMPANY_DAY)
     sketch = F.hll_sketch_agg("id_display", SKETCH_BITS).alias("sketch")
-    fresh = materialize(having(telemetry, "id_empresa", "id_display").groupBy(*COMPANY_DAY).agg(sketch))
+    # Spark sorts the input of a sketch with many groups, so each display's rows of a date are made one first.
+    active = having(telemetry, "id_empresa", "id_display").select(*COMPANY_DAY, "id_display").distinct()
+    fresh = materialize(active.groupBy(*COMPANY_DAY).agg(sketch))
     earlier = table.read().join(fresh, list(COMPANY_DAY), "left_semi")
     table.upsert(fresh.unionByName(earlier).groupBy(*COMPANY_DAY).agg(F.hll_union_agg("sketch").alias("sketch")))
     return table.read()

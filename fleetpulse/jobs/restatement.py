@@ -8,6 +8,7 @@ from fleetpulse.functions.times import date_of
 from fleetpulse.operators.dates import dates_in
 from fleetpulse.operators.heartbeats import stretches_of
 from fleetpulse.operators.readings import first_landed, having
+from fleetpulse.operators.spreading import spread_join
 from fleetpulse.schemas import COMPANY_DAY, DATE, LONG, SERIES, TIME, record
 from fleetpulse.sinks.layers import read_layer, replace_partitions
 from fleetpulse.sources import landed
@@ -27,7 +28,7 @@ def merge_readings(telemetry: DataFrame, path: str) -> None:
     if exists(spark, path):
         incoming = materialize(merged)
         stored = read_layer(spark, path, HEARTBEATS, dates_in(incoming))
-        touched = stored.join(incoming.select(*COMPANY_DAY).distinct(), list(COMPANY_DAY), "left_semi")
+        touched = spread_join(stored, incoming.select(*COMPANY_DAY).distinct(), COMPANY_DAY, "left_semi")
         merged = first_landed(touched.unionByName(incoming), keys)
     replace_partitions(merged, path)
 

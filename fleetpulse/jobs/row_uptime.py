@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fleetpulse.functions import labels, scoring
 from fleetpulse.functions.columns import named, ordered_list, struct_of
 from fleetpulse.functions.numbers import as_doubles
+from fleetpulse.operators.periods import with_period_figures
 from fleetpulse.plans import row_uptime
 from fleetpulse.sinks.documents import PAGE, PAGE_SIZE, paginated, write_documents
 from fleetpulse.sources import landed
@@ -44,7 +45,7 @@ def publish(
 ) -> DataFrame:
     """Replace the report of each period, and return their headline figures."""
     activity = row_uptime.activity_of(masks, as_of)
-    periods = row_uptime.fleet_periods(activity, repair_min).join(row_uptime.uptime_chart(activity), "period_name")
+    periods = with_period_figures(row_uptime.fleet_periods(activity, repair_min), row_uptime.uptime_chart(activity))
     periods, zones = side_by_side(
         masks.sparkSession, lambda: materialize(periods), lambda: materialize(row_uptime.zone_periods(activity))
     )
@@ -52,7 +53,7 @@ def publish(
         paginated(zones, ["period_name"], ["id_zona"], page_size)
         .groupBy("period_name", *PAGE)
         .agg(ordered_list(_zone_entry(), "id_zona").alias("zonas"))
-        .join(periods, "period_name")
+        .transform(with_period_figures, periods)
         .select("period_name", *_period_fields(), "zonas", *PAGE)
     )
     write_documents(documents, f"{output_dir}/reports/row_uptime", ["period_name"])

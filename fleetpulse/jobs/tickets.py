@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetpulse.functions.columns import first_match, named
+from fleetpulse.operators.spreading import spread_join
 from fleetpulse.schemas import INT, LONG, TEXT, TIME, joined, record
 from fleetpulse.sinks.layers import append_unseen, read_layer
 from fleetpulse.sinks.state import KeyedTable
@@ -56,7 +57,7 @@ class TicketStore:
         newest = F.max_by(F.struct(*_STATE.names), F.struct(*VERSION_ORDER))
         settled = (
             read_layer(self.spark, self.log_path, VERSIONS)
-            .join(polled.select("issue_key").distinct(), "issue_key", "left_semi")
+            .transform(spread_join, polled.select("issue_key").distinct(), ["issue_key"], "left_semi")
             .groupBy("issue_key")
             .agg(*named(versions=F.count("*"), newest=newest))
             .join(self.table.read().select("issue_key", "exported"), "issue_key", "left")

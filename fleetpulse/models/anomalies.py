@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from fleetpulse.functions.columns import any_of, holds, named, struct_of
 from fleetpulse.operators.readings import readings_of
+from fleetpulse.operators.spreading import spread_join
 from fleetpulse.schemas import COMPANY_ZONE
 from fleetpulse.settings import ALERT_LIMITS, Limit
 from fleetpulse.sources import landed
@@ -52,7 +53,7 @@ def score(
     caught = any_of((F.col("measure") == limit.column) & (F.col("observed") > limit.ceiling) for limit in limits)
     identity = ["id_display", "minute_ts", *COMPANY_ZONE]
     return (
-        readings.join(normal, "id_display", "left")
+        spread_join(readings, normal, ["id_display"], "left")
         .select(*identity, F.inline(F.array(worst)))
         .select("*", *named(is_anomaly=is_anomaly, missed_by_limits=is_anomaly & ~holds(caught)))
     )

@@ -47,9 +47,9 @@ def zone_origins(activity: Activity, tickets: DataFrame, origins: Sequence[int])
         "active_loss": (0, ACTIVE_DAYS),
         "next_loss": (-FORTNIGHT_DAYS, 0),
     }
-    downtime = {name: total("downtime_min", (days_ago >= near) & (days_ago < far)) for name, (near, far) in spans.items()}
-    losses = {}
+    downtime, losses = {}, {}
     for name, (near, far) in spans.items():
+        downtime[name] = total("downtime_min", (days_ago >= near) & (days_ago < far))
         displays = F.count_if(F.col("first_seen") >= min(near, 0))
         losses[name] = clamp(F.try_divide(100 * F.sum(name), scoring.capacity(displays, far - near)), high=100)
     zones = (
@@ -74,7 +74,8 @@ def predictions(activity: Activity, tickets: DataFrame) -> DataFrame:
         # With no downtime to learn from, the last fortnight is the best guess for the next.
         predicted = wanted.withColumn("prediction", F.col("loss"))
     else:
-        predicted = LinearRegression(labelCol="next_loss", regParam=0.5, solver="normal").fit(training).transform(wanted)
+        estimator = LinearRegression(labelCol="next_loss", regParam=0.5, solver="normal")
+        predicted = estimator.fit(training).transform(wanted)
     figures = named(
         availability=100 - F.col("loss"),
         forecast=100 - clamp("prediction", 0, 100),
@@ -87,6 +88,7 @@ def predictions(activity: Activity, tickets: DataFrame) -> DataFrame:
 def with_intervals(predicted: DataFrame, coverage: float = INTERVAL_COVERAGE) -> DataFrame:
     """Today's forecasts, widened by the held-out errors of equally active zones; 0..100 if there are none."""
     errors = F.percentile_approx(F.abs(F.col("actual") - F.col("forecast")), coverage).alias("margin")
+    # At most two rows: one for the active zones and one for the others.
     margins = predicted.where(F.col("origin") == HELD_OUT).groupBy("active").agg(errors)
     forecast, margin = F.col("forecast"), F.coalesce("margin", F.lit(100.0))
     figures = {
@@ -98,7 +100,7 @@ def with_intervals(predicted: DataFrame, coverage: float = INTERVAL_COVERAGE) ->
     }
     return (
         predicted.where(F.col("origin") == TODAY)
-        .join(margins, "active", "left")
+        .join(F.broadcast(margins), "active", "left")
         .select("id_zona", "displays", "active", *(F.bround(value, 2).alias(name) for name, value in figures.items()))
     )
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.columns import named, struct_of
+from fleetpulse.operators.spreading import spread_join
 from fleetpulse.workspace import materialize
 
 
@@ -20,12 +21,12 @@ def with_group(memberships: DataFrame, member: str, shared: Sequence[str]) -> Da
     rows and not with their square. ``memberships`` is read several times and should be materialised.
     """
     hubs = memberships.groupBy(*shared).agg(F.min(member).alias("low"))
-    ties = memberships.join(hubs, list(shared)).select(F.col(member).alias("high"), "low")
+    ties = spread_join(memberships, hubs, shared).select(F.col(member).alias("high"), "low")
     edges = materialize(ties.where(F.col("high") != F.col("low")).distinct())
     while not _is_star_forest(edges):
         edges = materialize(_small_star(_large_star(edges)))
     roots = edges.select(F.col("high").alias(member), F.col("low").alias("group_id"))
-    return memberships.join(roots, member, "left").withColumn("group_id", F.coalesce("group_id", member))
+    return spread_join(memberships, roots, [member], "left").withColumn("group_id", F.coalesce("group_id", member))
 
 
 def _lowest_neighbours(edges: DataFrame, node: str) -> DataFrame:
@@ -34,14 +35,15 @@ def _lowest_neighbours(edges: DataFrame, node: str) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move the higher neighbours of each node to its lowest neighbour."""
-    moved = edges.join(_lowest_neighbours(edges, "low"), "low", "left")
+    moved = spread_join(edges, _lowest_neighbours(edges, "low"), ["low"], "left")
     return moved.select("high", F.coalesce("lowest", "low").alias("low")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Tie each node and its lower neighbours to the lowest of them."""
     high = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    return edges.join(_lowest_neighbours(edges, "high"), "high").select(*named(high=high, low="lowest")).distinct()
+    tied = spread_join(edges, _lowest_neighbours(edges, "high"), ["high"])
+    return tied.select(*named(high=high, low="lowest")).distinct()
 
 
 def _is_star_forest(edges: DataFrame) -> bool:

@@ -10,17 +10,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.functions import labels
-from fleetpulse.functions.columns import named, ordered_list
+from fleetpulse.functions.columns import named, ordered_list, struct_of
 from fleetpulse.functions.numbers import finite
 from fleetpulse.functions.times import HOUR, midnight, shifted, since_epoch
 from fleetpulse.operators.readings import having
+from fleetpulse.operators.spreading import spread_join
 from fleetpulse.settings import DEFAULT_GOAL, DEFAULT_SLA_MIN, FLEET_GOAL_COMPANY
+from fleetpulse.workspace import materialize
 
 
 def with_zone_name(rows: DataFrame, zones: DataFrame) -> DataFrame:
     """Add ``zone_name``: the registered name, or ``Zona <id>`` for a zone without one."""
     names = zones.select("id_zona", F.col("nome").alias("zone_name"))
-    return rows.join(names, "id_zona", "left").withColumn("zone_name", F.coalesce("zone_name", labels.zone("id_zona")))
+    name = F.coalesce("zone_name", labels.zone("id_zona"))
+    return spread_join(rows, names, ["id_zona"], "left").withColumn("zone_name", name)
 
 
 def mac_owners(displays: DataFrame) -> DataFrame:
@@ -41,21 +44,25 @@ def company_macs(displays: DataFrame) -> DataFrame:
 def with_terms(rows: DataFrame, contracts: DataFrame, at: Column | None = None) -> DataFrame:
     """Add the service terms in force for each row's company at a time, by default its date's noon.
 
-    ``rows`` must be distinct and already reduced to a few per company, such as one a day. Of the
-    ``active_contracts`` the last revised wins and gives ``id_contrato``, ``goal`` and ``sla_min``.
+    ``at`` may take at most one value per date. Of the ``active_contracts`` the last revised wins and gives
+    ``id_contrato``, ``goal`` and ``sla_min``. Contracts are reduced to that winner before they meet the rows.
     """
-    at = shifted(midnight("report_date"), 12, HOUR) if at is None else at
-    in_force = (F.col("fk_empresa") == F.col("id_empresa")) & F.col("_at").between(
-        F.col("periodo_inicial"), F.col("periodo_final")
+    rows = materialize(rows.withColumn("_at", shifted(midnight("report_date"), 12, HOUR) if at is None else at))
+    covered = F.filter("_moments", lambda moment: moment.between(F.col("periodo_inicial"), F.col("periodo_final")))
+    terms = struct_of(id_contrato="id_contrato", goal="meta_disponibilidade", sla_min="sla")
+    winners = (
+        contracts.withColumn("_moments", rows.agg(F.collect_set("_at")).scalar())
+        .withColumn("_at", F.explode(covered))
+        .groupBy(F.col("fk_empresa").alias("id_empresa"), "_at")
+        .agg(*named(active_contracts=F.count("*"), terms=F.max_by(terms, F.struct("ultima_referencia", "id_contrato"))))
+        .select("id_empresa", "_at", "active_contracts", "terms.*")
     )
-    precedence = F.struct("ultima_referencia", "id_contrato")
-    terms = named(
-        active_contracts=F.count("id_contrato"),
-        id_contrato=F.max_by("id_contrato", precedence),
-        goal=_goal_or_default(F.max_by("meta_disponibilidade", precedence)),
-        sla_min=F.coalesce(F.max_by("sla", precedence), F.lit(DEFAULT_SLA_MIN)),
+    return (
+        spread_join(rows, winners, ["id_empresa", "_at"], "left")
+        .fillna({"active_contracts": 0, "sla_min": DEFAULT_SLA_MIN})
+        .withColumn("goal", _goal_or_default(F.col("goal")))
+        .drop("_at")
     )
-    return rows.withColumn("_at", at).join(contracts, in_force, "left").groupBy(*rows.columns).agg(*terms)
 
 
 def fleet_goal(contracts: DataFrame, company: int = FLEET_GOAL_COMPANY) -> Column:
@@ -84,7 +91,7 @@ def with_latest_before(
     in_reach = F.filter("_events", lambda event: event[event_minute].between(shifted(time, -lookback_min), F.col(time)))
     return (
         rows.withColumn("_slot", F.floor(since_epoch(time) / slot_min))
-        .join(slots, [*keys, "_slot"], "left")
+        .transform(spread_join, slots, [*keys, "_slot"], "left")
         .withColumn("_match", F.try_element_at(in_reach, F.lit(-1)))
         .select(*rows.columns, "_match.*")
     )

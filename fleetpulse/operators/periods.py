@@ -28,6 +28,11 @@ def period_sides(periods: Mapping[str, int], sides: Sequence[str] = (CURRENT, PR
     return F.inline(F.array(*entries))
 
 
+def with_period_figures(rows: DataFrame, per_period: DataFrame, how: str = "inner") -> DataFrame:
+    """Add the columns of a table that has one row per ``period_name``, and is thus small enough to broadcast."""
+    return rows.join(F.broadcast(per_period), "period_name", how)
+
+
 def change_in(name: str) -> Column:
     """A figure minus its ``previous_`` counterpart."""
     return F.col(name) - F.col(f"previous_{name}")

@@ -7,10 +7,11 @@ from fleetpulse.functions.columns import named
 from fleetpulse.functions.numbers import GB, clamp
 from fleetpulse.functions.text import boot_changed
 from fleetpulse.functions.times import MINUTES_PER_DAY, elapsed, since_epoch
+from fleetpulse.operators.heartbeats import hourly_masks
 from fleetpulse.operators.lookups import with_zone_name
 from fleetpulse.operators.readings import having, readings_of
 from fleetpulse.operators.sequences import as_spans, runs, with_previous
-from fleetpulse.schemas import COMPANY_ZONE
+from fleetpulse.schemas import COMPANY_ZONE, SERIES
 from fleetpulse.settings import OUTAGE_TOLERANCE_MIN
 from fleetpulse.sources import landed
 from fleetpulse.workspace import materialize
@@ -21,11 +22,12 @@ MIN_DISK_READINGS = 30
 MIN_DISK_GROWTH_GB_PER_DAY = 0.001
 
 
-def inventory(readings: DataFrame, zones: DataFrame) -> DataFrame:
+def inventory(telemetry: DataFrame, zones: DataFrame) -> DataFrame:
     """Each display as its latest reading shows it, and how long before the fleet's latest reading that was."""
-    latest = F.max_by(F.struct("minute_ts", *COMPANY_ZONE, *MACHINE_STATE), "minute_ts")
-    figures = named(latest=latest, readings=F.count("*"), first_minute=F.min("minute_ts"))
-    displays = materialize(readings.groupBy("id_display").agg(*figures)).select("*", "latest.*")
+    state = F.max_by(F.struct("minute_ts", *COMPANY_ZONE, *MACHINE_STATE), F.struct("minute_ts", F.bitwise_not("seq")))
+    hours = hourly_masks(having(telemetry, *SERIES), ["id_display"], latest=state, first_minute=F.min("minute_ts"))
+    figures = named(latest=F.max("latest"), readings=F.sum(F.bit_count("minutes")), first_minute=F.min("first_minute"))
+    displays = materialize(hours.groupBy("id_display").agg(*figures)).select("*", "latest.*")
     silence = elapsed("minute_ts", displays.agg(F.max("minute_ts")).scalar()).alias("silent_min")
     return with_zone_name(displays, zones).select(
         "id_display", "minute_ts", *COMPANY_ZONE, "zone_name", *MACHINE_STATE, "readings", "first_minute", silence
@@ -101,7 +103,7 @@ def disk_outlook(
 
 def display_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fleet inventory: each display's last known place, hardware and load."""
-    return inventory(readings_of(landed.telemetry(spark, data_dir)), landed.zones(spark, data_dir))
+    return inventory(landed.telemetry(spark, data_dir), landed.zones(spark, data_dir))
 
 
 def display_placement_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from fleetpulse.operators.heartbeats import outages_of, stretches_of
 from fleetpulse.operators.lookups import with_latest_before
 from fleetpulse.operators.ranking import first_per_group, top_per_group, with_running_total
 from fleetpulse.operators.readings import having
+from fleetpulse.operators.spreading import spread_join
 from fleetpulse.schemas import COMPANY_ZONE, SERIES
 from fleetpulse.settings import RANKING_SIZE
 from fleetpulse.sources import landed
@@ -120,7 +121,7 @@ def merge_into_incidents(outages: DataFrame) -> DataFrame:
         peak_outages=F.max("in_progress"),
     )
     return (
-        outages.join(steps.withColumnRenamed("at", "started_at"), ["id_zona", "started_at"])
+        spread_join(outages, steps.withColumnRenamed("at", "started_at"), ["id_zona", "started_at"])
         .groupBy("id_zona", "incident_no")
         .agg(*figures)
         .drop("incident_no")
@@ -143,13 +144,12 @@ def failure_groups(outages: DataFrame) -> DataFrame:
     starts = materialize(outages.select("id_display", *moment))
     crowds = starts.groupBy(*moment).agg((F.count("*") > 1).alias("shared"))
     displays = materialize(
-        with_group(starts, "id_display", moment)
-        .join(crowds, moment)
+        spread_join(with_group(starts, "id_display", moment), crowds, moment)
         .groupBy("id_display", "group_id")
         .agg(*named(outages=F.count("*"), shared_outages=F.count_if("shared")))
     )
     sizes = displays.groupBy("group_id").agg(F.count("*").alias("group_displays"))
-    return displays.join(sizes, "group_id").select(
+    return spread_join(displays, sizes, ["group_id"]).select(
         "id_display", "group_id", "group_displays", "outages", "shared_outages"
     )
 

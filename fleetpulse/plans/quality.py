@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetpulse.functions.bits import has_bit
+from fleetpulse.functions.bits import bit, block_of, has_bit
 from fleetpulse.functions.columns import any_of, first_match, holds, named, with_computed
 from fleetpulse.functions.times import MICROSECOND, date_of, elapsed, hour_start, parse_stray_time, parse_time, shifted
 from fleetpulse.operators.heartbeats import hourly_masks
 from fleetpulse.operators.normalize import accepted, rejected, without_non_finite
+from fleetpulse.operators.spreading import spread_join
 from fleetpulse.schemas import SERIES
 from fleetpulse.settings import LOST_PING, ON_TIME_MIN
 from fleetpulse.sources import landed
@@ -18,22 +19,24 @@ PERCENTAGES = ("cpu_percentual", "ram_percentual", "disco_percentual")
 
 def daily_quality(raw_telemetry: DataFrame, on_time_min: int = ON_TIME_MIN) -> DataFrame:
     """Counts of repeated, late, incomplete and implausible rows per company and landing date."""
-    figures = named(
-        total_rows=F.count("*"),
-        copies=F.count("*") - F.count_distinct("seq"),
-        bad_time=F.count_if(F.col("captured_at").isNull()),
-        missing_id=F.count_if(any_of(F.col(name).isNull() for name in SERIES)),
-        missing_measure=F.count_if(any_of(F.col(name).isNull() for name in (*PERCENTAGES, "latencia"))),
-        out_of_range=F.count_if(any_of(~F.col(name).between(0, 100) for name in PERCENTAGES)),
-        lost_pings=F.count_if(F.col("latencia") == LOST_PING),
-        late_rows=F.count_if(F.col("received_at") > shifted("captured_at", on_time_min)),
-        max_delay_s=F.floor(F.max(elapsed("captured_at", "received_at", MICROSECOND)).cast("decimal(20,0)") / 10**6),
-    )
+    counts = {
+        "total_rows": F.count("*"),
+        # Rows of equal seq are copies. As bits they count once, and neighbouring rows travel as one number.
+        "copies": F.count("*") - F.bit_count(F.bit_or(bit("seq"))),
+        "bad_time": F.count_if(F.col("captured_at").isNull()),
+        "missing_id": F.count_if(any_of(F.col(name).isNull() for name in SERIES)),
+        "missing_measure": F.count_if(any_of(F.col(name).isNull() for name in (*PERCENTAGES, "latencia"))),
+        "out_of_range": F.count_if(any_of(~F.col(name).between(0, 100) for name in PERCENTAGES)),
+        "lost_pings": F.count_if(F.col("latencia") == LOST_PING),
+        "late_rows": F.count_if(F.col("received_at") > shifted("captured_at", on_time_min)),
+    }
+    delay_s = F.floor(F.max("delay_us").cast("decimal(20,0)") / 10**6).cast("long")
     return (
         with_computed(without_non_finite(raw_telemetry), "captured_at", parse_time("data_hora"))
-        .groupBy("id_empresa", date_of("received_at").alias("landed_date"))
-        .agg(*figures)
-        .withColumn("max_delay_s", F.col("max_delay_s").cast("long"))
+        .groupBy("id_empresa", date_of("received_at").alias("landed_date"), block_of("seq"))
+        .agg(*named(**counts, delay_us=F.max(elapsed("captured_at", "received_at", MICROSECOND))))
+        .groupBy("id_empresa", "landed_date")
+        .agg(*named(**{name: F.sum(name) for name in counts}, max_delay_s=delay_s))
     )
 
 
@@ -51,7 +54,7 @@ def recover_times(raw_telemetry: DataFrame) -> DataFrame:
     fills_gap = F.col("id_display").isNotNull() & F.col("minute_ts").isNotNull() & ~is_covered
     return (
         strays.withColumn("hour_start", hour_start("minute_ts"))
-        .join(covered, ["id_display", "hour_start"], "left")
+        .transform(spread_join, covered, ["id_display", "hour_start"], "left")
         .select(*strays.columns, fills_gap.alias("fills_gap"))
     )
 

@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetpulse.functions.bits import bit, block_of
 from fleetpulse.functions.columns import first_match, named
 from fleetpulse.functions.text import canonical_mac
 from fleetpulse.operators.components import with_group
 from fleetpulse.operators.readings import having, latest_readings
+from fleetpulse.operators.spreading import spread_join
 from fleetpulse.sources import landed
 from fleetpulse.workspace import materialize
 
@@ -14,16 +16,21 @@ from fleetpulse.workspace import materialize
 def unknown_macs(raw_telemetry: DataFrame, displays: DataFrame) -> DataFrame:
     """Macs that send telemetry but are not registered as spelled, with the entry another spelling points to."""
     registered = having(displays, "mac_addres").select("id_display", F.col("mac_addres").alias("mac"))
-    spellings = registered.groupBy(*named(canonical=canonical_mac("mac"))).agg(*named(likely_display=F.min("id_display")))
+    likely = F.min("id_display").alias("likely_display")
+    spellings = registered.groupBy(canonical_mac("mac").alias("canonical")).agg(likely)
+    # Rows of equal seq are copies. As bits they count once, and neighbouring rows travel as one number.
+    block = named(seqs=F.bit_or(bit("seq")), first=F.min("received_at"), last=F.max("received_at"))
     figures = named(
-        captures=F.count_distinct("seq"),
+        captures=F.sum(F.bit_count("seqs")),
         claimed_displays=F.count_distinct("id_display"),
-        first_received_at=F.min("received_at"),
-        last_received_at=F.max("received_at"),
+        first_received_at=F.min("first"),
+        last_received_at=F.max("last"),
     )
     return (
         having(raw_telemetry, "mac")
-        .join(registered, "mac", "left_anti")
+        .groupBy("mac", "id_display", block_of("seq"))
+        .agg(*block)
+        .transform(spread_join, registered.select("mac").distinct(), ["mac"], "left_anti")
         .groupBy("mac")
         .agg(*figures)
         .join(spellings, canonical_mac("mac") == F.col("canonical"), "left")
@@ -59,7 +66,7 @@ def identity_groups(raw_telemetry: DataFrame, displays: DataFrame) -> DataFrame:
         *named(group_displays=F.count_distinct("id_display"), group_macs=F.count_distinct("mac"))
     )
     members = grouped.select("id_display", "group_id").distinct()
-    return members.join(sizes, "group_id").select("id_display", "group_id", "group_displays", "group_macs")
+    return spread_join(members, sizes, ["group_id"]).select("id_display", "group_id", "group_displays", "group_macs")
 
 
 def unregistered_macs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,9 +6,13 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# Jobs serve no web page, and Spark removes an intermediate result once no plan refers to it any more.
+_EVERYWHERE = {"spark.ui.enabled": "false", "spark.cleaner.referenceTracking.cleanCheckpoints": "true"}
+
 # Without its native library Hadoop starts a process for every local file it writes, so that must be cheap.
 _LINUX_JVM_OPTIONS = (
-    "-Djdk.lang.Process.launchMechanism=VFORK -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=512m"
+    "-Djdk.lang.Process.launchMechanism=VFORK -XX:+UseTransparentHugePages -XX:+UseParallelGC "
+    "-XX:InitialRAMPercentage=12 -XX:ReservedCodeCacheSize=512m"
 )
 
 
@@ -17,25 +21,27 @@ def job_session() -> SparkSession:
     if running := SparkSession.getActiveSession():
         return running
     if "PYSPARK_GATEWAY_PORT" in os.environ:
-        return SparkSession.builder.appName("fleetpulse").config("spark.ui.enabled", "false").getOrCreate()
+        return SparkSession.builder.appName("fleetpulse").config(map=_EVERYWHERE).getOrCreate()
     return local_session(os.cpu_count() or 1)
 
 
 def local_session(cores: int = 8, memory: str = "8g", options: Mapping[str, str] | None = None) -> SparkSession:
     """A session for one machine, sized for inputs of up to a few gigabytes."""
     settings = {
+        **_EVERYWHERE,
         "spark.driver.memory": memory,
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.session.timeZone": "UTC",
-        "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         # Writing many small company-day files is slow per file, not per byte: keep all cores on it.
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
         # On small inputs a query is mostly set-up: reuse generated classes and allocate little per task.
         "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.sql.codegen.useIdInClassName": "false",
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.ui.explainMode": "simple",
         "spark.buffer.pageSize": "2m",
         "spark.driver.extraJavaOptions": _LINUX_JVM_OPTIONS if sys.platform == "linux" else "",
         **(options or {}),

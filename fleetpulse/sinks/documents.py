@@ -6,8 +6,10 @@ from datetime import UTC, date, datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetpulse.functions.columns import ColumnOrName
+from fleetpulse.operators.spreading import spread, spread_join
 from fleetpulse.schemas import COMPANY_DAY, TEXT, joined, record
-from fleetpulse.sinks.layers import read_layer, replace_partitions
+from fleetpulse.sinks.layers import read_layer, replace_as_spread, replace_partitions
 from fleetpulse.workspace import exists
 
 # Zones per document. A report on more zones continues in further documents of the same shape.
@@ -23,7 +25,7 @@ def paginated(entries: DataFrame, owner: Sequence[str], key: Sequence[str], page
     """
     pages = F.ceil(F.count_distinct(*key) / page_size).alias("paginas")
     if owner:
-        sized = entries.join(entries.groupBy(*owner).agg(pages), list(owner))
+        sized = spread_join(entries, entries.groupBy(*owner).agg(pages), owner)
     else:
         sized = entries.withColumn("paginas", entries.agg(pages).scalar())
     return sized.withColumn("pagina", F.pmod(F.xxhash64(*key), F.col("paginas")) + 1)
@@ -45,6 +47,19 @@ def write_documents(documents: DataFrame, path: str, by: Sequence[str]) -> None:
     replace_partitions(documents, path, by, "json", ignoreNullFields=False)
 
 
+def write_pages(
+    pages: DataFrame, path: str, by: Sequence[str], fields: Sequence[ColumnOrName] | None = None
+) -> None:
+    """Like :func:`write_documents` for rows that are one ``pagina`` each.
+
+    ``fields`` make the document, by default of all columns. They are computed only in the writing task, so that
+    a compact row is shuffled and not the larger document.
+    """
+    in_order = spread(pages, *by, "pagina").sortWithinPartitions(*by, "pagina")
+    documents = in_order if fields is None else in_order.select(*by, *fields)
+    replace_as_spread(documents, path, by, "json", ignoreNullFields=False)
+
+
 def write_report(documents: DataFrame, folder: str, name: str) -> None:
     """Replace the fleet-wide report ``name``, which is kept in ``<folder>/report=<name>``."""
     write_documents(documents.withColumn("report", F.lit(name)), folder, ["report"])

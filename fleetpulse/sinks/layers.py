@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fleetpulse.operators.spreading import spread_join
 from fleetpulse.schemas import COMPANY_DAY
 from fleetpulse.workspace import children, exists
 
@@ -54,15 +55,22 @@ def replace_partitions(
 ) -> None:
     """Write ``rows`` into one folder per value of ``by``, replacing only the folders they cover.
 
-    Rebalancing gives a small partition a single file and splits a large one over several tasks. Spark stages
-    the files first, so a run that fails while writing leaves the earlier ones in place.
+    Rebalancing gives a small partition a single file and splits a large one over several tasks.
     """
-    writer = rows.hint("rebalance", *by).write.format(file_format).partitionBy(*by)
+    replace_as_spread(rows.hint("rebalance", *by), path, by, file_format, **options)
+
+
+def replace_as_spread(rows: DataFrame, path: str, by: Sequence[str], file_format: str, **options: object) -> None:
+    """Replace the folders that ``rows`` cover, with one file for each task that holds some of a folder's rows.
+
+    Spark stages the files first, so a run that fails while writing leaves the earlier ones in place.
+    """
+    writer = rows.write.format(file_format).partitionBy(*by)
     writer.options(partitionOverwriteMode="dynamic", **SINGLE_FILES, **options).mode("overwrite").save(path)
 
 
 def append_unseen(rows: DataFrame, path: str, keys: Sequence[str]) -> None:
     """Append the rows whose ``keys`` are not stored yet, so that repeating a run adds nothing."""
     stored = read_layer(rows.sparkSession, path, rows.schema).select(*keys).distinct()
-    unseen = rows.join(stored, list(keys), "left_anti").select(*rows.columns)
+    unseen = spread_join(rows, stored, keys, "left_anti").select(*rows.columns)
     unseen.hint("rebalance").write.options(**SINGLE_FILES).mode("append").parquet(path)

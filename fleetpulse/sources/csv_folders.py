@@ -15,6 +15,9 @@ from fleetpulse.sinks.layers import CSV_DIALECT, empty
 from fleetpulse.sources.uploads import BYTE_ORDER_MARK
 from fleetpulse.workspace import exists
 
+# Lines that are empty or start with a number or a time. Leaving them out spares the search for the first line.
+_NO_HEADER = r"^(\d[-\d :]*+,|$)"
+
 
 def read_csv_by_name(
     spark: SparkSession, folder: str, schema: T.StructType, aliases: Mapping[str, str] | None = None
@@ -50,7 +53,7 @@ def _files_by_header(spark: SparkSession, folder: str) -> dict[str, list[str]]:
     if exists(spark, folder):
         lines = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.csv").text(folder)
         first_lines = (
-            lines.where((F.col("_metadata.file_block_start") == 0) & (F.col("value") != ""))
+            lines.where((F.col("_metadata.file_block_start") == 0) & ~F.col("value").rlike(_NO_HEADER))
             .select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("position"))
             .groupBy("file_path")
             .agg(F.min_by("value", "position"))

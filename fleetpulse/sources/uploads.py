@@ -11,10 +11,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetpulse.functions.columns import ColumnOrName, first_match, with_computed
+from fleetpulse.functions.columns import ColumnOrName, first_match, holds, with_computed
 from fleetpulse.functions.times import SECOND, date_of, from_event_time, parse_time, since_epoch
 from fleetpulse.operators.normalize import rejection_reason
-from fleetpulse.schemas import AGENT_PROCESS, AGENT_TELEMETRY, DOUBLE, TEXT
+from fleetpulse.operators.spreading import spread
+from fleetpulse.schemas import AGENT_PROCESS, AGENT_TELEMETRY, DOUBLE
 
 # What an upload holds, by the word its name starts with, and how its name gives its date.
 UPLOAD_KINDS = {"dados": AGENT_TELEMETRY, "processos": AGENT_PROCESS}
@@ -62,8 +63,8 @@ def selected_uploads(files: DataFrame, kind: str, dates: Sequence[date] | None =
 
 def with_lines(files: DataFrame) -> DataFrame:
     """Replace ``content`` by its non-empty ``lines`` and the names in its ``header``, null for an empty file."""
-    text = F.regexp_replace("content", f"^{BYTE_ORDER_MARK}", "")
-    lines = with_computed(files, "lines", F.array_remove(F.split(text, r"\r?\n"), ""))
+    text = F.replace(F.ltrim("content", F.lit(BYTE_ORDER_MARK)), F.lit("\r\n"), F.lit("\n"))
+    lines = with_computed(files, "lines", F.array_remove(F.split(text, "\n"), ""))
     return with_computed(lines, "header", header_names(F.get("lines", 0))).drop("content")
 
 
@@ -78,37 +79,49 @@ def parsed_lines(uploads: DataFrame, schema: T.StructType) -> DataFrame:
     evenly over the cluster before they are parsed, so a very long file is no straggler.
     """
     layouts = with_lines(uploads).withColumn("width", F.size("header"))
-    places = F.array(*(F.array_position("header", name).cast("int") - 1 for name in schema.names))
+    names = [name for group in _names_by_type(schema).values() for name in group]
+    places = F.transform(F.lit(names), lambda name: F.array_position("header", name).cast("int") - 1)
     first_seq = F.shiftleft(since_epoch("uploaded_at", SECOND), _LINE_BITS).alias("seq")
     lines = (
         with_computed(layouts, "places", places)
         .select("object_key", "file_date", "width", "places", first_seq, F.posexplode("lines").alias("line_no", "line"))
         .where(F.col("line_no") > 0)
         .withColumn("seq", F.col("seq") + F.col("line_no"))
-        .repartition("object_key", "line_no")
+        .transform(spread, "object_key", "line_no")
     )
-    closed = F.concat("line", F.lit(","))
-    split = with_computed(lines, "fields", F.regexp_extract_all(closed, F.lit(rf"\G{_FIELD}")))
-    complete = (F.size("fields") == F.col("width")) & closed.rlike(rf"^(?:{_FIELD})*+\z")
-    return _typed(split.withColumn("complete", complete), schema)
+    # Splitting stops at a broken field, so a line is whole only if a marker placed after it is reached.
+    marked = F.concat("line", F.lit(",\n,"))
+    split = with_computed(lines, "fields", F.regexp_extract_all(marked, F.lit(rf"\G{_FIELD}")))
+    return _typed(split.withColumn("complete", holds(F.get("fields", "width") == "\n")), schema)
 
 
 def _typed(split: DataFrame, schema: T.StructType) -> DataFrame:
-    """Turn split lines into typed columns and judge them."""
+    """Turn split lines into typed columns and judge them.
+
+    Columns of one type are converted together, as an array. One expression per column would add up to a
+    generated method that is too large for the JVM to compile.
+    """
+    columns, faults, start = [], [(~F.col("complete"), "wrong_field_count")], 1
+    for kind, names in _names_by_type(schema).items():
+        texts, values = f"{kind.typeName()}_texts", f"{kind.typeName()}_values"
+        fields = F.transform(F.slice("places", start, len(names)), lambda place: F.get("fields", place))
+        split = with_computed(split, texts, F.transform(fields, _unquoted))
+        split = with_computed(split, values, _converted(F.col(texts), kind))
+        unparsable = F.zip_with(texts, values, lambda text, value: text.isNotNull() & value.isNull())
+        culprit = F.get(F.lit(names), F.array_position(unparsable, True).cast("int") - 1)
+        faults.append((culprit.isNotNull(), F.concat(F.lit("invalid_"), culprit)))
+        columns += [F.get(values, index).alias(name) for index, name in enumerate(names)]
+        start += len(names)
     source = ["object_key", "file_date", "seq", "line_no", "line"]
-    texts = split.select(
-        *source,
-        "complete",
-        *(_unquoted(F.get("fields", F.col("places")[index])).alias(name) for index, name in enumerate(schema.names)),
-    )
-    numbers = {field.name: _number(field) for field in schema if field.dataType != TEXT}
-    unparsable = [(F.col(name).isNotNull() & value.isNull(), f"invalid_{name}") for name, value in numbers.items()]
-    malformed = first_match([(~F.col("complete"), "wrong_field_count"), *unparsable])
-    return (
-        texts.withColumns({**numbers, "reason": malformed})
-        .withColumn("reason", F.coalesce("reason", rejection_reason()))
-        .drop("complete")
-    )
+    judged = split.select(*source, *columns, first_match(faults).alias("reason"))
+    return judged.withColumn("reason", F.coalesce("reason", rejection_reason()))
+
+
+def _names_by_type(schema: T.StructType) -> dict[T.DataType, list[str]]:
+    names = {}
+    for field in schema:
+        names.setdefault(field.dataType, []).append(field.name)
+    return names
 
 
 def _unquoted(field: Column) -> Column:
@@ -117,8 +130,8 @@ def _unquoted(field: Column) -> Column:
     return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
 
 
-def _number(field: T.StructField) -> Column:
-    """A text column as a number. The pattern keeps out what only Java reads as one, such as ``12f``."""
-    text = F.col(field.name)
-    value = text.try_cast(field.dataType)
-    return F.when(text.rlike(_DECIMAL_NUMBER), value) if field.dataType == DOUBLE else value
+def _converted(texts: Column, kind: T.DataType) -> Column:
+    """Texts as values, null where they are none. The pattern keeps out what only Java reads, such as ``12f``."""
+    if kind == DOUBLE:
+        texts = F.transform(texts, lambda text: F.when(text.rlike(_DECIMAL_NUMBER), text))
+    return texts.try_cast(T.ArrayType(kind))

@@ -80,7 +80,8 @@ def issue(key: str, *times: datetime | None, **values) -> dict:
 
 
 def page(page_id: int, fetched_at: datetime, issues: list, **values) -> dict:
-    return {"page_id": page_id, "fetched_at": fetched_at, "http_status": 200, "body": json.dumps({"issues": issues}), **values}
+    body = json.dumps({"issues": issues})
+    return {"page_id": page_id, "fetched_at": fetched_at, "http_status": 200, "body": body, **values}
 
 
 def upload(name: str, content: str) -> dict:

@@ -48,6 +48,21 @@ def land(tmp_path_factory):
     return lambda **tables: write_tables(tmp_path_factory.mktemp("landed"), **tables)
 
 
+@pytest.fixture
+def configure(spark):
+    """Change Spark SQL settings for one test."""
+    changed = []
+
+    def apply(settings: dict[str, object]) -> None:
+        for name, value in settings.items():
+            changed.append(f"spark.sql.{name}")
+            spark.conf.set(changed[-1], value)
+
+    yield apply
+    for name in changed:
+        spark.conf.unset(name)
+
+
 @pytest.fixture
 def out(tmp_path) -> str:
     return str(tmp_path / "output")

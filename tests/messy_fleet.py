@@ -132,8 +132,10 @@ def _landed(dice: random.Random, rows: list[dict]) -> list[dict]:
 
 def _uploads(dice: random.Random, telemetry: list[dict], processes: list[dict]) -> list[dict]:
     files = [upload("dados_vazio_01_03_2026.csv", ""), upload("agente_01_03_2026.log", "ligado\n")]
+    kinds = [("dados", telemetry, AGENT_TELEMETRY), ("processos", processes, AGENT_PROCESS)]
+    file_names = ["{}_d{}_01_03_2026.csv"] * 3 + ["{}_d{}_02_03_2026.tmp", "{}_d{}_30_02_2026.csv", "x_{}_{}"]
     for number in range(16):
-        kind, rows, schema = dice.choice([("dados", telemetry, AGENT_TELEMETRY), ("processos", processes, AGENT_PROCESS)])
+        kind, rows, schema = dice.choice(kinds)
         names = dice.choice([schema.names, schema.names[:-3], [*schema.names, "extra"], schema.names[::-1]])
         text = io.StringIO()
         writer = csv.writer(text, lineterminator=dice.choice(["\n", "\r\n"]))
@@ -141,8 +143,8 @@ def _uploads(dice: random.Random, telemetry: list[dict], processes: list[dict])
         for row in dice.sample(rows, 25):
             cells = [row.get(name) if dice.random() > 0.004 else "12 MB" for name in names]
             writer.writerows(dice.choice([[cells]] * 9 + [[cells, cells], [[], cells], [names], [cells[:-1]]]))
-        name = dice.choice(["{}_d{}_01_03_2026.csv"] * 3 + ["{}_d{}_02_03_2026.tmp", "{}_d{}_30_02_2026.csv", "x_{}_{}"])
-        files.append(upload(name.format(kind, number), dice.choice(["", "﻿"]) + text.getvalue()))
+        name = dice.choice(file_names)
+        files.append(upload(name.format(kind, number), dice.choice(["", "\ufeff"]) + text.getvalue()))
     return files
 
 

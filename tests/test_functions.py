@@ -58,7 +58,10 @@ def test_non_finite_numbers_become_null_and_clamping_keeps_null(check):
 
 
 def test_capture_times_must_fit_exactly(check):
-    valid = {"29-02-2024 23:59:59": datetime(2024, 2, 29, 23, 59, 59), "08-03-2026 02:30:00": datetime(2026, 3, 8, 2, 30)}
+    valid = {
+        "29-02-2024 23:59:59": datetime(2024, 2, 29, 23, 59, 59),
+        "08-03-2026 02:30:00": datetime(2026, 3, 8, 2, 30),
+    }
     invalid = ["29-02-2026 10:00:00", "01-13-2026 10:00:00", "01-01-2026 24:00:00", "01-01-2026 10:60:00", None, ""]
     invalid += ["01-01-2026 10:00:60", "1-01-2026 10:00:00", "01-01-2026 10:00:00\n", "01-01-0000 10:00:00"]
     check(times.parse_time("a"), {**valid, **dict.fromkeys(invalid)}, "string")
@@ -102,7 +105,12 @@ def test_zone_mentions(check):
 
 
 def test_only_day_and_hour_of_the_boot_time_count(check):
-    cases = {("3, 13, 34", "3, 13, 35"): False, ("3, 13, 34", "3, 14, 34"): True, (None, None): False, ("3", None): True}
+    cases = {
+        ("3, 13, 34", "3, 13, 35"): False,
+        ("3, 13, 34", "3, 14, 34"): True,
+        (None, None): False,
+        ("3", None): True,
+    }
     check(text.boot_changed("a", "b"), cases, "string", "string")
 
 
@@ -120,19 +128,31 @@ def test_health_score_steps_include_their_bounds(check):
 
 def test_statuses(check):
     check(scoring.link_status("a"), {99.0: "Excelente", 95.0: "Normal", 90.0: "Degradado", 89.9: "Crítico"}, "double")
-    cases = {(Decimal("93.1"), 90.1): "Estável", (Decimal("90.1"), 90.1): "Em Risco", (Decimal("90.09"), 90.1): "Crítico"}
+    cases = {
+        (Decimal("93.1"), 90.1): "Estável",
+        (Decimal("90.1"), 90.1): "Em Risco",
+        (Decimal("90.09"), 90.1): "Crítico",
+    }
     check(scoring.zone_status("a", "b"), cases, "decimal(5,2)", "double")
 
 
 def test_a_near_breach_raises_the_risk_level(check):
-    cases = {(70, None): "alto", (40, None): "médio", (39, None): "baixo", (0, 3): "alto", (0, 7): "médio", (0, 8): "baixo"}
+    cases = {
+        (70, None): "alto",
+        (40, None): "médio",
+        (39, None): "baixo",
+        (0, 3): "alto",
+        (0, 7): "médio",
+        (0, 8): "baixo",
+    }
     check(scoring.risk_level("a", "b"), cases, "int", "long")
 
 
 def test_days_to_breach_are_exact(check):
     days_left = scoring.days_to_breach("a", scoring.allowed_downtime("b", F.lit(10_080)), F.lit(7))
     # In doubles, (1 - 0.9) * 10080 falls just short of 1008, which would lose a day.
-    check(days_left, {(0, 95.0): None, (62, 95.0): 49, (504, 95.0): 0, (900, 95.0): 0, (504, 90.0): 7}, "long", "double")
+    cases = {(0, 95.0): None, (62, 95.0): 49, (504, 95.0): 0, (900, 95.0): 0, (504, 90.0): 7}
+    check(days_left, cases, "long", "double")
 
 
 def test_projection_continues_the_last_step_within_bounds(apply):
@@ -148,6 +168,7 @@ def test_speed_labels(check):
 def test_duration_and_change_labels(check):
     check(labels.duration("a", padded=True), {0: "0h 00min", 7805: "130h 05min"}, "long")
     check(labels.duration_change("a"), {0: "+0h 0min", -61: "-1h 1min"}, "long")
-    check(labels.downtime_change("a"), {-61: "▼ 2h que no período anterior", 61: "▲ 1h que no período anterior"}, "long")
+    cases = {-61: "▼ 2h que no período anterior", 61: "▲ 1h que no período anterior"}
+    check(labels.downtime_change("a"), cases, "long")
     check(labels.percent_change("a"), {0.0: "+0.0%", 1.5: "+1.5%", -0.07: "-0.07%", 100.0: "+100.0%"}, "double")
     check(labels.goal_distance("a"), {-2.0: "▼ 2.0% abaixo da meta", 0.0: "▲ 0.0% acima da meta"}, "double")

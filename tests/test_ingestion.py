@@ -60,7 +60,8 @@ def test_bad_upload_lines_are_set_aside_once_with_their_file(spark, land, out):
     assert rows_of(layer, "file_date", "minute_ts", "id_empresa") == [(DAY_1, at(1, day=1), 4)]
     assert folders(files_in(f"{out}/trusted")) == {"uploaded_telemetry/file_date=2026-01-01/id_empresa=4"}
     quarantine = spark.read.parquet(f"{out}/quarantine/uploaded_telemetry")
-    assert rows_of(quarantine, "object_key", "line_no", "reason") == [("raw/dados_01_01_2026.csv", 2, "invalid_id_empresa")]
+    set_aside = rows_of(quarantine, "object_key", "line_no", "reason")
+    assert set_aside == [("raw/dados_01_01_2026.csv", 2, "invalid_id_empresa")]
 
 
 def test_a_day_without_uploads_is_reported_and_writes_nothing(spark, land, out, caplog):
@@ -95,6 +96,13 @@ def test_the_daily_batch_finishes_a_stopped_run_and_picks_up_late_rows(spark, la
     assert folders(loaded - files_in(f"{out}/trusted")) == {"telemetry/report_date=2026-01-01/id_empresa=1"}
 
 
+def test_a_row_without_a_date_is_set_aside_by_the_batch_of_its_landing_day(spark, land, out):
+    data_dir = land(raw_telemetry=[capture(at(0), id_empresa=None), capture(at(0, day=1), data_hora=None)])
+    for day, reasons in ((DAY_2, ["invalid_data_hora"]), (DAY_1, ["invalid_data_hora", "missing_id_empresa"])):
+        assert daily_batch.run(spark, data_dir, out, [day]).rows.isEmpty()
+        assert [reason for (reason,) in rows_of(spark.read.parquet(f"{out}/quarantine/telemetry"), "reason")] == reasons
+
+
 def test_late_rows_touch_only_their_own_company_days(spark, land, out):
     on_time = [*captures([0, 9]), *captures([0], day=1), *captures([0], display=2, id_empresa=2)]
     restatement.merge_readings(landed.telemetry(spark, land(raw_telemetry=on_time)), out)

@@ -43,7 +43,8 @@ def test_active_displays_are_estimated_from_sketches_of_overlapping_loads(spark,
     seen = spark.range(90_000).select("id", (F.col("id") % 3).alias("id_empresa"), day.alias("report_date"))
     seen = seen.withColumn("id_display", display)
     active_displays.update_sketches(seen.where("id < 60000"), out)
-    found = active_displays.trailing_estimates(active_displays.update_sketches(seen.where("id >= 30000"), out)).collect()
+    sketches = active_displays.update_sketches(seen.where("id >= 30000"), out)
+    found = active_displays.trailing_estimates(sketches).collect()
     truth = seen.toPandas()
     assert len(found) == 4 * 20
     for company, last, *counts in found:
@@ -94,7 +95,8 @@ def test_outage_risk_does_not_look_ahead(spark, messy, land):
 
     last_hour = END.strftime("%d-%m-%Y %H")
     rows = messy["raw_telemetry"]
-    altered = [{**row, "latencia": 999.0, "id_zona": 9} if last_hour in (row["data_hora"] or "") else row for row in rows]
+    changes = {"latencia": 999.0, "id_zona": 9}
+    altered = [row | changes if last_hour in (row["data_hora"] or "") else row for row in rows]
     assert risks(altered) == pytest.approx(risks(rows), abs=1e-6)
 
 
@@ -132,7 +134,8 @@ def test_anomalies_are_judged_against_their_own_display(spark, land):
     levels = {1: 8.0, 2: 40.0}
     rows = [capture(at(m), d, cpu_percentual=dice.gauss(level, 2)) for d, level in levels.items() for m in range(200)]
     rows += [capture(at(200), display, cpu_percentual=42.0) for display in levels]
-    rows += [capture(at(201), 2, latencia=300.0, cpu_percentual=40.0), capture(at(201), latencia=-1.0, cpu_percentual=None)]
+    rows += [capture(at(201), 2, latencia=300.0, cpu_percentual=40.0)]
+    rows += [capture(at(201), latencia=-1.0, cpu_percentual=None)]
     scored = anomalies.telemetry_anomaly_scores(spark, land(raw_telemetry=rows))
     assert scored.count() == len(rows)
     assert rows_of(scored.where("is_anomaly"), "id_display", "minute_ts", "measure", "missed_by_limits") == [

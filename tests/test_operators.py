@@ -14,6 +14,8 @@ from fleetpulse.operators.periods import Activity
 from fleetpulse.operators.ranking import with_rank, with_running_total
 from fleetpulse.operators.readings import readings_of
 from fleetpulse.operators.sequences import as_spans, merge_close, runs, with_previous
+from fleetpulse.operators.spreading import spread_join
+from fleetpulse.schemas import LONG, TIME, record
 from fleetpulse.sources import landed
 from tests.builders import at, capture, captures, rows_of
 from tests.comparison import plan_of
@@ -24,7 +26,8 @@ def history(spark):
     """Rows of (key, minute, value) near several midnights, as a sorted list and as a DataFrame."""
     dice = random.Random(3)
     minutes = [at(minute, day) for day in (1, 2, 3, 9) for minute in range(-4, 4)]
-    rows = [(key, minute, dice.choice([1, 1, 1, 2, None])) for key in range(30) for minute in minutes if dice.random() < 0.5]
+    places = itertools.product(range(30), minutes)
+    rows = [(key, minute, dice.choice([1, 1, 1, 2, None])) for key, minute in places if dice.random() < 0.5]
     frame = spark.createDataFrame(rows, "key long, minute_ts timestamp_ntz, value long")
     return rows, frame.withColumn("report_date", F.col("minute_ts").cast("date"))
 
@@ -50,7 +53,7 @@ def test_runs_continue_across_days(history):
 
 def test_spans_inside_a_longer_one_do_not_split_it(spark):
     spans = [(1, at(first), at(last), 1) for first, last in ((0, 50), (5, 6), (40, 41), (52, 53), (56, 56))]
-    frame = spark.createDataFrame(spans, "key long, first_minute timestamp_ntz, last_minute timestamp_ntz, readings long")
+    frame = spark.createDataFrame(spans, record(key=LONG, first_minute=TIME, last_minute=TIME, readings=LONG))
     assert rows_of(merge_close(frame, ["key"], 2)) == [(1, at(0), at(53), 4), (1, at(56), at(56), 1)]
 
 
@@ -62,7 +65,23 @@ def test_running_totals_and_ranks_span_their_blocks(spark):
     assert rows_of(totals, "key", "position", "total") == [(key, *pair) for key in (1, 2) for pair in enumerate(sums)]
     by_value = sorted(range(100), key=lambda position: (position % 5, position))
     ranked = with_rank(frame, "rank", ["key"], ["value", "position"])
-    assert rows_of(ranked, "key", "rank", "position") == [(key, *pair) for key in (1, 2) for pair in enumerate(by_value, 1)]
+    expected = [(key, *pair) for key in (1, 2) for pair in enumerate(by_value, 1)]
+    assert rows_of(ranked, "key", "rank", "position") == expected
+
+
+def test_a_hot_key_is_split_when_it_is_joined_with_its_own_total(spark, configure):
+    configure(
+        {
+            "autoBroadcastJoinThreshold": -1,
+            "adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+            "adaptive.advisoryPartitionSizeInBytes": "1k",
+        }
+    )
+    rows = spark.range(20_000, numPartitions=4).withColumn("key", F.least("id", F.lit(100)))
+    with_totals = spread_join(rows, rows.groupBy("key").count(), ["key"])
+    regrouped = with_totals.groupBy("key").agg(F.max("count"), F.max("id"))
+    assert rows_of(regrouped) == [*((key, 1, key) for key in range(100)), (100, 19_900, 19_999)]
+    assert "skew=true" in plan_of(regrouped)
 
 
 def test_groups_follow_long_chains_hubs_and_tangles(spark):
@@ -106,7 +125,9 @@ def test_a_gap_of_two_minutes_is_no_outage(spark, land):
     assert rows_of(outages_of(telemetry, tolerance_min=3), *columns) == [(at(7), at(1450), 1443)]
 
 
-def test_a_minute_claimed_by_two_zones_goes_to_the_row_that_landed_first(spark, land):
+@pytest.mark.parametrize("broadcast_hours", [0, 100])
+def test_a_minute_claimed_by_two_zones_goes_to_the_row_that_landed_first(spark, land, monkeypatch, broadcast_hours):
+    monkeypatch.setattr("fleetpulse.operators.heartbeats.BROADCAST_HOURS", broadcast_hours)
     rows = [*captures([59], id_zona=2), *captures(range(57, 63)), *captures([60], id_zona=2)]
     stretches = stretches_of(landed.telemetry(spark, land(raw_telemetry=rows)))
     assert rows_of(stretches, "id_zona", "first_minute", "last_minute", "readings") == [

@@ -36,7 +36,10 @@ def test_operations_report_of_a_week_with_two_outages(spark, land, out):
     (zone,) = week["zonas"]
     assert list(zone["disponibilidade"].values()) == [99.38, 100, -0.62, "piora"]
     assert zone["tendencia_eventos"] == {"real": [1, 1], "projecao": [1, 1, 1, 1]}
-    outlook = {name: (p["uptime"]["atual_pct"], *p["risco_operacional"].values()) for name, p in report["periodos"].items()}
+    outlook = {
+        name: (period["uptime"]["atual_pct"], *period["risco_operacional"].values())
+        for name, period in report["periodos"].items()
+    }
     assert outlook == {
         "semanal": (99.38, "alto", 49, "Em 49 dias no ritmo atual"),
         "duas_semanas": (99.69, "alto", 213, "Em 213 dias no ritmo atual"),
@@ -115,8 +118,9 @@ def test_hardware_documents_hold_both_histories_whole(spark, land, out):
         raw_telemetry=[capture(at(1), cpu_percentual=70.0), capture(at(0)), capture(at(0), 2)],
         raw_processes=[process(at(0), pid=pid) for pid in range(30)],
     )
-    cards = hardware.publish(landed.telemetry(spark, data_dir), landed.processes(spark, data_dir), out, page_size=10).rows
-    assert rows_of(cards, "id_display", "cpu_percentual", "readings", "process_samples") == [(1, 70, 2, 30), (2, 10, 1, 0)]
+    outcome = hardware.publish(landed.telemetry(spark, data_dir), landed.processes(spark, data_dir), out, page_size=10)
+    cards = rows_of(outcome.rows, "id_display", "cpu_percentual", "readings", "process_samples")
+    assert cards == [(1, 70, 2, 30), (2, 10, 1, 0)]
     *busy, idle = sorted(documents_in(f"{out}/reports"), key=lambda document: document["idDisplay"])
     assert len(busy) == 3 and idle["historico_processos"] == []
     assert sorted(item["pid"] for page in busy for item in page["historico_processos"]) == list(range(30))
@@ -143,7 +147,7 @@ def test_hourly_checks_build_on_the_stored_ones(spark, land, out):
     assert rows_of(history.offline_macs()) == [(1, DAY_1, 0, "0A:1"), (1, DAY_1, 0, "0A:2"), (1, DAY_2, 0, "0A:2")]
     published = {
         (document["data"], hour): entry["displaysOffline"]
-        for document in documents_in(f"{out}/reports/incidents/id_empresa=1")
+        for document in documents_in(f"{out}/reports/incidents/month=2026-01-01/id_empresa=1")
         for hour, entry in document["horas"].items()
     }
     assert published == {
@@ -160,12 +164,14 @@ def test_the_zone_dashboard_upserts_dates_and_keeps_the_seven_latest(spark, land
     publish([row for day in range(-3, 5) for row in captures([0, 1], day=day)] + captures([0], 3, 4, id_zona=3))
     repeated = [capture(at(0, day=4), cpu_percentual=80.0), capture(at(4, day=4))]
     kept = publish(repeated + captures([0], display=2, day=-30, id_zona=2))
-    assert rows_of(kept, "report_date", "uptime") == [(at(0, day).date(), 37.5 if day == 4 else 100) for day in range(-2, 5)]
+    expected = [(at(0, day).date(), 37.5 if day == 4 else 100) for day in range(-2, 5)]
+    assert rows_of(kept, "report_date", "uptime") == expected
     (document,) = documents_in(f"{out}/reports/zones/id_empresa=1")
     assert list(document["dias"]) == ["30-12-2025", "31-12-2025", *(f"0{day}-01-2026" for day in range(1, 6))]
     assert document["historico7dias"].keys() == {"1", "2"} and document["historico7dias"]["2"] == {"02-12-2025": 100}
     latest = document["dias"]["05-01-2026"]
-    assert latest["kpis"]["uptimeGeral"] == 37.5 and latest["kpis"]["zonaCritica"] == {"idZona": 1, "nomeZona": "Centro"}
+    assert latest["kpis"]["uptimeGeral"] == 37.5
+    assert latest["kpis"]["zonaCritica"] == {"idZona": 1, "nomeZona": "Centro"}
     assert latest["historico24h"] == {"1": {"00h": 37.5}}
     assert latest["zonas"]["1"]["alertas"] == {"cpu": 1, "ram": 0, "disco": 0, "latencia": 0, "total": 1}
 

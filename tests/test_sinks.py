@@ -11,6 +11,7 @@ from fleetpulse.sinks.documents import paginated
 from fleetpulse.sinks.state import KeyedTable
 from fleetpulse.workspace import output_folder, shared_folder
 from tests.builders import files_in, rows_of
+from tests.comparison import plan_of
 
 PAIRS = record(key=LONG, value=TEXT)
 
@@ -41,6 +42,13 @@ def test_a_revision_stores_only_its_differences(spark, table, pairs, out):
     assert rows_of(spark.read.parquet(f"{out}/*-changes-*"), "key") == [(2,), (3,), (5,)]
 
 
+def test_a_filter_on_keys_reaches_the_files_of_every_version(table, pairs):
+    for value in ("old", "new"):
+        table.upsert(pairs({1: value, 9: value}))
+    recent = table.read().where("key > 5")
+    assert "GreaterThan(key,5)" in plan_of(recent) and rows_of(recent) == [(9, "new")]
+
+
 def test_a_complete_version_is_not_written_again(table, pairs):
     table.upsert(pairs({1: "first"}), version=0)
     table.upsert(pairs({1: "again"}), version=0)

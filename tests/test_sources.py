@@ -35,7 +35,7 @@ def test_upload_lines_are_split_typed_and_judged(spark, land):
         f"{TIME},,,x": ("x", "missing_id_empresa"),
         "31-11-2026 10:00:30,1,,x": ("x", "invalid_data_hora"),
     }
-    content = "﻿\r\n data_hora , id_empresa,uso_cpu,nome\r\n\r\n" + "\r\n".join(cases)
+    content = "\ufeff\r\n data_hora , id_empresa,uso_cpu,nome\r\n\r\n" + "\r\n".join(cases)
     files = landed.table(spark, land(raw_files=[upload("processos_01_01_2026.csv", content)]), "raw_files")
     lines = uploads.parsed_lines(uploads.selected_uploads(files, "processos"), AGENT_PROCESS)
     assert {line: (name, reason) for line, name, reason in rows_of(lines, "line", "nome", "reason")} == cases
@@ -43,7 +43,8 @@ def test_upload_lines_are_split_typed_and_judged(spark, land):
 
 def test_uploads_in_a_folder_are_chosen_by_base_name_and_first_date(spark, tmp_path):
     chosen = ["dados_d1_05_12_2025.csv", "old/dados_d12_05_12_2025 (cópia).tmp"]
-    others = ["DADOS_05_12_2025.csv", "dados_x/log_05_12_2025.csv", "dados_31_11_2025_05_12_2025.csv", "dados_06_12_2025"]
+    others = ["DADOS_05_12_2025.csv", "dados_x/log_05_12_2025.csv"]
+    others += ["dados_31_11_2025_05_12_2025.csv", "dados_06_12_2025"]
     for name in chosen + others:
         Path(tmp_path, name).parent.mkdir(exist_ok=True)
         Path(tmp_path, name.replace("ó", "o")).write_text(name, "utf-8")
@@ -73,7 +74,7 @@ def test_only_whole_well_formed_pages_are_used(spark, land):
 def test_csv_columns_are_matched_by_name(spark, tmp_path):
     (tmp_path / "a b").mkdir()
     (tmp_path / "a b" / "first.csv").write_text('id,name\n1,"two\nlines, ""quoted"""\n')
-    (tmp_path / "second.csv").write_text("﻿ name , extra, Id\r\nb,x,2\r\n", "utf-8")
+    (tmp_path / "second.csv").write_text("\ufeff name , extra, Id\r\nb,x,2\r\n", "utf-8")
     (tmp_path / "third.csv").write_text("id\n3\n")
     (tmp_path / "empty.csv").write_text("")
     (tmp_path / "notes.txt").write_text("id\n4\n")
@@ -85,7 +86,8 @@ def test_csv_columns_are_matched_by_name(spark, tmp_path):
 
 def test_a_table_that_departs_from_its_schema_is_refused(spark, tmp_path):
     pq.write_table(pa.table({"id_zona": ["1"]}), tmp_path / "zones.parquet")
-    with pytest.raises(ValueError, match="id_zona should be bigint but is string; nome should be string but is missing"):
+    complaint = "id_zona should be bigint but is string; nome should be string but is missing"
+    with pytest.raises(ValueError, match=complaint):
         landed.checked_table(spark, str(tmp_path), "zones")
 
 
@@ -99,6 +101,6 @@ def test_database_rows_take_the_shape_of_the_landed_table(spark):
     options = session.read.format.return_value.options
     options.return_value.load.return_value = stored
     contracts = read_dimension(session, "service_contracts", "jdbc:example", {"fetchsize": "100"})
-    assert options.call_args.kwargs.items() >= {"url": "jdbc:example", "dbtable": "contrato", "fetchsize": "100"}.items()
+    assert options.call_args.kwargs == {"url": "jdbc:example", "dbtable": "contrato", "fetchsize": "100"}
     assert contracts.schema == LANDED["service_contracts"]
     assert rows_of(contracts) == [(7, 1, 99.5, 45, None, None, START)]

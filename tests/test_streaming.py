@@ -2,10 +2,13 @@
 
 from contextlib import contextmanager, nullcontext
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
+from fleetpulse.sources import landed
 from fleetpulse.streaming import alarms, boards, on_time, readings
+from fleetpulse.streaming.runner import Pace
 from tests.builders import at, capture, captures, rows_of, write_rows
 from tests.comparison import assert_matches_sql, query_name
 
@@ -35,7 +38,9 @@ class Feed:
         self.files += 1
         path = self.folder / f"{table}.parquet" / f"{self.files}.parquet"
         path.parent.mkdir(parents=True, exist_ok=True)
-        write_rows(path, table, rows)
+        unfinished = path.with_name("_unfinished")
+        write_rows(unfinished, table, rows)
+        unfinished.rename(path)
         return str(self.folder)
 
 
@@ -81,6 +86,33 @@ def test_a_table_in_a_single_file_is_streamed_and_bad_rows_are_set_aside(spark,
     assert rows_of(spark.read.parquet(f"{out}/quarantine"), "reason") == [("invalid_data_hora",), ("missing_id_zona",)]
 
 
+def test_one_run_may_read_file_by_file(spark, feed, out):
+    for day, minutes in ((0, [0, 1]), (2, [0]), (9, []), (1, [1439]), (2, [0, 7]), (0, [3])):
+        data_dir = feed.land(captures(minutes, day=day))
+    sessions = readings.stream_online_sessions(spark, data_dir, out, Pace(files_per_batch=1))
+    assert rows_of(sessions, "started_at", "readings") == [(at(0), 3), (at(1439, day=1), 2), (at(7, day=2), 1)]
+    assert len(list(Path(out).glob("checkpoint/0/commits/[0-9]*"))) == 6
+
+
+def test_a_running_stream_picks_up_files_as_they_land(spark, feed, out):
+    job = boards.LatestCards(spark, out)
+    (query,) = job.start(landed.stream(spark, feed.land(captures([0])), "raw_telemetry"), interval="100 milliseconds")
+    try:
+        for minute in (1, 2):
+            feed.land(captures([minute]))
+            query.processAllAvailable()
+            assert rows_of(job.result(), "minute_ts") == [(at(minute),)]
+    finally:
+        query.stop()
+
+
+def test_a_failing_query_stops_the_others_of_its_job(spark, feed, out, monkeypatch):
+    monkeypatch.setattr(readings.TrustedReadings, "absorb", Mock(side_effect=InterruptedError))
+    with pytest.raises(Exception, match="InterruptedError"):
+        readings.stream_trusted_readings(spark, feed.land(captures([0])), out, Pace("100 milliseconds"))
+    assert spark.streams.active == []
+
+
 def test_late_heartbeats_split_and_withdraw_outages(spark, feed, out):
     def outages_after(minutes):
         return rows_of(readings.stream_outages(spark, feed.land(captures(minutes)), out), "started_at", "ended_at")
