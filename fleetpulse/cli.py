@@ -14,7 +14,7 @@ from fleetpulse import catalog
 from fleetpulse.functions.times import DAY, date_range
 from fleetpulse.jobs import daily_batch
 from fleetpulse.jobs.incidents import HOURS
-from fleetpulse.jobs.publishing import REPORTS, SOURCES, Publisher
+from fleetpulse.jobs.publishing import EXPORTS, REPORTS, SOURCES, Publisher
 from fleetpulse.jobs.trusted import load_uploads
 from fleetpulse.schemas import PROCESSES, TELEMETRY
 from fleetpulse.session import job_session
@@ -82,7 +82,7 @@ def load_upload_folder(options: argparse.Namespace) -> None:
 
 
 def publish_reports(options: argparse.Namespace) -> None:
-    """Write the JSON documents of the dashboards."""
+    """Write the JSON documents of the dashboards, or the trusted rows as CSV."""
     dates, ceilings = _dates(options), dict(options.limit)
     Publisher(
         job_session(),
@@ -124,7 +124,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("name", help="a name from 'fleetpulse list'")
     run.add_argument("--every", metavar="INTERVAL", help="keep a stream running, as in '1 minute'")
     run.add_argument("--files-per-batch", type=int, metavar="N", help="most files in one micro-batch")
-    publish.add_argument("reports", nargs="+", choices=(*REPORTS, "all"))
+    publish.add_argument("reports", nargs="+", choices=(*REPORTS, "all", *EXPORTS), help="'all' is every dashboard")
     publish.add_argument("--source", choices=SOURCES, default="landed", help="where the agents' rows come from")
     publish.add_argument("--hour", type=int, choices=HOURS, action="append", metavar="H", help="offline check to make")
     publish.add_argument("--as-of", type=datetime.fromisoformat, metavar="TIME", help="end of the reporting periods")

@@ -11,14 +11,20 @@ from fleetpulse.operators.readings import having
 from fleetpulse.schemas import PROCESSES, SERIES, TELEMETRY, Layer
 from fleetpulse.sinks.layers import CSV_DIALECT, replace_partitions
 from fleetpulse.sources import landed
-from fleetpulse.sources.trusted import csv_rows
+from fleetpulse.sources.trusted import CSV_HEADERS, CSV_MINUTE_FORMAT, csv_rows
 from fleetpulse.workspace import materialize, output_folder, side_by_side
 
+HISTORY_FOLDER = "history"
 
-def export(rows: DataFrame, layer: Layer, folder: str) -> None:
-    """Write trusted rows as self-contained CSV files with headers, replacing the dates they cover."""
-    filed = rows.select(*layer.schema.names, F.col("report_date").alias("day"))
-    replace_partitions(filed, f"{folder}/{layer.name}", ["day"], "csv", **CSV_DIALECT)
+
+def export(rows: DataFrame, layer: Layer, output_dir: str, per_company: bool = False) -> None:
+    """Write trusted rows as self-contained CSV files with headers, replacing the dates or company-days covered."""
+    headers = {name: header for header, name in CSV_HEADERS.items()}
+    values = [name for name in layer.schema.names if name not in ("seq", "report_date")]
+    folders = {"day": "report_date", "company": "id_empresa"} if per_company else {"day": "report_date"}
+    filed = rows.select(*values, "seq", *named(**folders)).withColumnsRenamed(headers)
+    path = f"{output_dir}/{HISTORY_FOLDER}/{layer.name}"
+    replace_partitions(filed, path, list(folders), "csv", timestampNTZFormat=CSV_MINUTE_FORMAT, **CSV_DIALECT)
 
 
 def heartbeat_totals(history: DataFrame) -> DataFrame:
@@ -46,10 +52,10 @@ def heartbeat_totals(history: DataFrame) -> DataFrame:
 
 def trusted_history_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export telemetry and processes as CSV, and return each display's heartbeats as read from those files."""
-    folder = f"{output_folder(spark, 'csv_history', output_dir)}/history"
+    output_dir = output_folder(spark, "csv_history", output_dir)
     side_by_side(
         spark,
-        partial(export, landed.telemetry(spark, data_dir), TELEMETRY, folder),
-        partial(export, landed.processes(spark, data_dir), PROCESSES, folder),
+        partial(export, landed.telemetry(spark, data_dir), TELEMETRY, output_dir),
+        partial(export, landed.processes(spark, data_dir), PROCESSES, output_dir),
     )
-    return heartbeat_totals(csv_rows(spark, folder))
+    return heartbeat_totals(csv_rows(spark, f"{output_dir}/{HISTORY_FOLDER}"))

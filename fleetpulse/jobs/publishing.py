@@ -7,9 +7,20 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetpulse.jobs import fortnight, hardware, heartbeat_index, network, operations, row_uptime, top_processes, zones
+from fleetpulse.jobs import (
+    csv_history,
+    fortnight,
+    hardware,
+    heartbeat_index,
+    network,
+    operations,
+    row_uptime,
+    top_processes,
+    zones,
+)
 from fleetpulse.jobs.incidents import HOURS, IncidentHistory
 from fleetpulse.jobs.outcome import Outcome
+from fleetpulse.jobs.tickets import TicketStore
 from fleetpulse.schemas import PROCESSES, TELEMETRY, Layer
 from fleetpulse.settings import ALERT_LIMITS, Limit
 from fleetpulse.sources import landed, trusted
@@ -17,15 +28,17 @@ from fleetpulse.sources.database import read_dimension
 
 SOURCES = ("landed", "trusted", "uploads", "csv")
 REPORTS = ("top_processes", "hardware", "network", "incidents", "zones", "fortnight", "operations", "row_uptime")
+EXPORTS = ("trusted_csv",)
 
 
 @dataclass
 class Publisher:
-    """Writes each of the ``REPORTS`` through the method of that name.
+    """Writes each of the ``REPORTS`` and ``EXPORTS`` through the method of that name.
 
     ``source`` says where the agents' rows come from: the landed tables in ``data_dir``, the trusted layer or
     the loaded uploads in ``output_dir``, or trusted CSV files below ``data_dir``. The other tables are the
-    landed ones, except that a ``database`` URL supplies the registry, zone names and service contracts.
+    landed ones, except that a ``database`` URL supplies the registry, zone names and service contracts, and
+    that tickets merged with the tracker's polls in ``output_dir`` take the place of its export.
     """
 
     spark: SparkSession
@@ -63,15 +76,19 @@ class Publisher:
         return zones.publish_dashboard(*inputs, self.output_dir, self.dates, self.limits)
 
     def fortnight(self) -> DataFrame:
-        return fortnight.publish(self._masks, landed.tickets(self.spark, self.data_dir), self.output_dir, self.as_of)
+        return fortnight.publish(self._masks, self._tickets(), self.output_dir, self.as_of)
 
     def operations(self) -> DataFrame:
-        inputs = self._masks, landed.tickets(self.spark, self.data_dir), self._table("service_contracts")
+        inputs = self._masks, self._tickets(), self._table("service_contracts")
         return operations.publish(*inputs, self.output_dir, self.as_of)
 
     def row_uptime(self) -> DataFrame:
         return row_uptime.publish(self._masks, self.output_dir, self.as_of)
 
+    def trusted_csv(self) -> None:
+        for layer in (TELEMETRY, PROCESSES):
+            csv_history.export(self._rows(layer, self.dates), layer, self.output_dir, per_company=True)
+
     @cached_property
     def _masks(self) -> DataFrame:
         """The heartbeat index with this run's dates brought up to date. The first run indexes all history."""
@@ -87,6 +104,10 @@ class Publisher:
         }[self.source]
         return read(self.spark, layer, folder, dates)
 
+    def _tickets(self) -> DataFrame:
+        merged = TicketStore(self.spark, self.output_dir).table
+        return merged.read() if merged.has_version(0) else landed.tickets(self.spark, self.data_dir)
+
     def _table(self, name: str) -> DataFrame:
         if self.database is None:
             return landed.table(self.spark, self.data_dir, name)

@@ -1,5 +1,7 @@
 """Merge telemetry that landed after its day closed into the stored readings, and show what that changes."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,25 +11,24 @@ from fleetpulse.operators.dates import dates_in
 from fleetpulse.operators.heartbeats import stretches_of
 from fleetpulse.operators.readings import first_landed, having
 from fleetpulse.operators.spreading import spread_join
-from fleetpulse.schemas import COMPANY_DAY, DATE, LONG, SERIES, TIME, record
+from fleetpulse.schemas import COMPANY_DAY, SERIES, reading_schema
 from fleetpulse.sinks.layers import read_layer, replace_partitions
 from fleetpulse.sources import landed
 from fleetpulse.workspace import exists, materialize, output_folder
 
-HEARTBEATS = record(seq=LONG, report_date=DATE, minute_ts=TIME, id_empresa=LONG, id_zona=LONG, id_display=LONG)
-
 
-def merge_readings(telemetry: DataFrame, path: str) -> None:
+def merge_readings(telemetry: DataFrame, path: str, values: Sequence[str] = ()) -> None:
     """Merge rows into the stored readings, rewriting only the company-days they belong to.
 
     The store keeps each company's first row per display and minute. If two companies claim the same minute,
     both rows stay and the reader settles it, so a late row never has to touch another company's files.
+    ``values`` are the trusted columns to keep beside a reading's identity, the same for every merge.
     """
-    spark, keys = telemetry.sparkSession, ["id_empresa", "id_display"]
-    merged = first_landed(having(telemetry, *SERIES).select(*HEARTBEATS.names), keys)
+    spark, schema, keys = telemetry.sparkSession, reading_schema(values), ["id_empresa", "id_display"]
+    merged = first_landed(having(telemetry, *SERIES).select(*schema.names), keys)
     if exists(spark, path):
         incoming = materialize(merged)
-        stored = read_layer(spark, path, HEARTBEATS, dates_in(incoming))
+        stored = read_layer(spark, path, schema, dates_in(incoming))
         touched = spread_join(stored, incoming.select(*COMPANY_DAY).distinct(), COMPANY_DAY, "left_semi")
         merged = first_landed(touched.unionByName(incoming), keys)
     replace_partitions(merged, path)
@@ -40,7 +41,8 @@ def restate(telemetry: DataFrame, output_dir: str) -> DataFrame:
     merge_readings(telemetry.where(~is_late), path)
     merge_readings(telemetry.where(is_late), path)
     before = _company_days(telemetry.where(~is_late), "readings_before", "downtime_before_min")
-    after = _company_days(read_layer(telemetry.sparkSession, path, HEARTBEATS), "readings_after", "downtime_after_min")
+    stored = read_layer(telemetry.sparkSession, path, reading_schema())
+    after = _company_days(stored, "readings_after", "downtime_after_min")
     figures = ["readings_before", "readings_after", "downtime_before_min", "downtime_after_min"]
     restated = (F.col("readings_before") != F.col("readings_after")) | (
         F.col("downtime_before_min") != F.col("downtime_after_min")

@@ -18,9 +18,10 @@ PLACE_ON_PAGE = ("page_id", "issue_no")
 _ORIGIN = record(page_id=LONG, issue_no=INT, fetched_at=TIME, issue_key=TEXT)
 _FACTS = record(id_zona=LONG, created_at=TIME, resolved_at=TIME)
 _STATE = joined(record(status=TEXT), _FACTS)
+_STORED = joined(_STATE, record(marked_resolved=T.BooleanType()))
 POLLED_ISSUES = joined(_ORIGIN, _FACTS)
-VERSIONS = joined(_ORIGIN, _STATE)
-TICKETS = joined(record(issue_key=TEXT, exported=T.BooleanType(), versions=LONG), _STATE)
+VERSIONS = joined(_ORIGIN, _STORED)
+TICKETS = joined(record(issue_key=TEXT, exported=T.BooleanType(), versions=LONG), _STORED)
 
 
 def ingest_pages(pages: DataFrame, output_dir: str) -> DataFrame:
@@ -54,7 +55,7 @@ class TicketStore:
     def merge(self, pages: DataFrame) -> None:
         polled = materialize(ticket_versions(pages).select(*VERSIONS.names))
         append_unseen(polled, self.log_path, PLACE_ON_PAGE)
-        newest = F.max_by(F.struct(*_STATE.names), F.struct(*VERSION_ORDER))
+        newest = F.max_by(F.struct(*_STORED.names), F.struct(*VERSION_ORDER))
         settled = (
             read_layer(self.spark, self.log_path, VERSIONS)
             .transform(spread_join, polled.select("issue_key").distinct(), ["issue_key"], "left_semi")

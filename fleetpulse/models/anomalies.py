@@ -1,21 +1,20 @@
 """Readings that are unusual for their own display, even where they stay below the fixed limits.
 
-A display's normal is the median and the quartile spread of each measure, which the anomalies themselves barely
-move. A reading's score is its largest distance from that normal, in standard deviations.
+A display's normal is the median and the quartile spread of each measure in a calendar month, which follows the
+seasons but which the anomalies themselves barely move. A reading's score is its largest distance from that
+normal, in standard deviations.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.columns import any_of, holds, named, struct_of
 from fleetpulse.operators.readings import readings_of
-from fleetpulse.operators.spreading import spread_join
 from fleetpulse.schemas import COMPANY_ZONE
 from fleetpulse.settings import ALERT_LIMITS, Limit
 from fleetpulse.sources import landed
-from fleetpulse.workspace import materialize
 
 # The measures watched, each with the least standard deviation assumed for it, so that a very steady display
 # is not flagged for a trifle.
@@ -29,21 +28,20 @@ QUARTILE_ACCURACY = 500
 QUARTILE_SPREAD = 1.349
 
 
-def baselines(readings: DataFrame, min_readings: int = MIN_BASELINE_READINGS) -> DataFrame:
-    """Each display's ``<measure>_quartiles``; null where it has too few values to tell what is normal."""
-    quartiles = [
-        F.when(
-            F.count(_usable(measure)) >= min_readings,
-            F.percentile_approx(_usable(measure), [0.25, 0.5, 0.75], QUARTILE_ACCURACY),
-        ).alias(f"{measure}_quartiles")
+def with_baselines(readings: DataFrame, min_readings: int = MIN_BASELINE_READINGS) -> DataFrame:
+    """Add ``<measure>_quartiles`` of the display's month, of at most 44,640 readings; null if it has too few."""
+    month = Window.partitionBy("id_display", "month")
+    quartiles = {
+        f"{measure}_quartiles": F.when(
+            F.count(_usable(measure)).over(month) >= min_readings,
+            F.percentile_approx(_usable(measure), [0.25, 0.5, 0.75], QUARTILE_ACCURACY).over(month),
+        )
         for measure in NOISE_FLOORS
-    ]
-    return readings.groupBy("id_display").agg(*quartiles)
+    }
+    return readings.withColumn("month", F.trunc("report_date", "month")).withColumns(quartiles)
 
 
-def score(
-    readings: DataFrame, normal: DataFrame, threshold: float = ANOMALY_SCORE, limits: Sequence[Limit] = ALERT_LIMITS
-) -> DataFrame:
+def score(readings: DataFrame, threshold: float = ANOMALY_SCORE, limits: Sequence[Limit] = ALERT_LIMITS) -> DataFrame:
     """Each reading with its most unusual measure, and whether that is an anomaly which no limit would catch.
 
     Score and measure are null for a reading that has no value with a baseline.
@@ -53,7 +51,7 @@ def score(
     caught = any_of((F.col("measure") == limit.column) & (F.col("observed") > limit.ceiling) for limit in limits)
     identity = ["id_display", "minute_ts", *COMPANY_ZONE]
     return (
-        spread_join(readings, normal, ["id_display"], "left")
+        with_baselines(readings)
         .select(*identity, F.inline(F.array(worst)))
         .select("*", *named(is_anomaly=is_anomaly, missed_by_limits=is_anomaly & ~holds(caught)))
     )
@@ -73,6 +71,4 @@ def _deviation(measure: str, floor: float) -> Column:
 
 def telemetry_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each reading's load, heat and latency are for its display."""
-    watched = ["id_display", "minute_ts", *COMPANY_ZONE, *NOISE_FLOORS]
-    readings = materialize(readings_of(landed.telemetry(spark, data_dir)).select(*watched))
-    return score(readings, baselines(readings))
+    return score(readings_of(landed.telemetry(spark, data_dir)))

@@ -1,5 +1,6 @@
 """Declared schemas of the landed tables and of the trusted layer, and the keys they share."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -125,6 +126,12 @@ TRUSTED_TELEMETRY = joined(record(seq=LONG, report_date=DATE), trusted_values(AG
 TRUSTED_PROCESSES = joined(record(seq=LONG, report_date=DATE), trusted_values(AGENT_PROCESS))
 
 
+def reading_schema(values: Sequence[str] = ()) -> T.StructType:
+    """The trusted columns that identify a reading, the given ``values`` and its date."""
+    identity = ("id_display", "minute_ts", "seq", "id_empresa", "id_zona")
+    return T.StructType([TRUSTED_TELEMETRY[name] for name in (*identity, *values, "report_date")])
+
+
 class Layer(NamedTuple):
     """One kind of agent data: where it lands, the word its uploads start with, and its trusted columns."""
 

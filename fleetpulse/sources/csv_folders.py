@@ -20,20 +20,21 @@ _NO_HEADER = r"^(\d[-\d :]*+,|$)"
 
 
 def read_csv_by_name(
-    spark: SparkSession, folder: str, schema: T.StructType, aliases: Mapping[str, str] | None = None
+    spark: SparkSession, folder: str, schema: T.StructType, aliases: Mapping[str, str] | None = None, paths: str = ""
 ) -> DataFrame:
     """Every ``.csv`` file below ``folder`` as one table, with columns matched by their trimmed names.
 
     A column that a file lacks is null, and ``header`` lists the names the row's file does have. ``aliases``
-    maps other spellings to the names in ``schema``. A missing or empty folder gives no rows.
+    maps other spellings to the names in ``schema``. Only files whose path contains the regular expression
+    ``paths`` are opened. A missing or empty folder gives no rows.
     """
     aliases = aliases or {}
     tables = [empty(spark, schema).withColumn("header", F.array().cast("array<string>"))]
-    for line, paths in _files_by_header(spark, folder).items():
+    for line, files in _files_by_header(spark, folder, paths).items():
         spelled = [name.strip() for name in next(csv.reader([line.removeprefix(BYTE_ORDER_MARK)]))]
         names = [aliases.get(name, name) for name in spelled]
         by_position = record(**{f"field_{index}": TEXT for index in range(len(names))})
-        rows = spark.read.options(**CSV_DIALECT, multiLine=True).csv(paths, schema=by_position)
+        rows = spark.read.options(**CSV_DIALECT, multiLine=True).csv(files, schema=by_position)
         texts = dict(zip(names, map(F.col, by_position.names)))
         columns = [_typed(texts.get(field.name, F.lit(None).cast(TEXT)), field) for field in schema]
         tables.append(rows.select(*columns, F.lit(names).alias("header")))
@@ -47,13 +48,14 @@ def _typed(text: Column, field: T.StructField) -> Column:
     return text.try_cast(field.dataType).alias(field.name)
 
 
-def _files_by_header(spark: SparkSession, folder: str) -> dict[str, list[str]]:
+def _files_by_header(spark: SparkSession, folder: str, paths: str) -> dict[str, list[str]]:
     """The paths of the CSV files, by their first line. Only the file listing leaves the executors."""
     files = defaultdict(list)
     if exists(spark, folder):
         lines = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.csv").text(folder)
         first_lines = (
-            lines.where((F.col("_metadata.file_block_start") == 0) & ~F.col("value").rlike(_NO_HEADER))
+            lines.where(F.col("_metadata.file_path").rlike(paths))
+            .where((F.col("_metadata.file_block_start") == 0) & ~F.col("value").rlike(_NO_HEADER))
             .select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("position"))
             .groupBy("file_path")
             .agg(F.min_by("value", "position"))

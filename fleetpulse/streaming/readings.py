@@ -11,7 +11,6 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
 from fleetpulse.functions.columns import named
@@ -22,15 +21,13 @@ from fleetpulse.operators.heartbeats import minute_bit, reading_masks, stretches
 from fleetpulse.operators.normalize import accepted, rejected
 from fleetpulse.operators.readings import having, readings_of
 from fleetpulse.operators.sequences import merge_close
-from fleetpulse.schemas import DATE, DOUBLE, LONG, SERIES, TIME, TRUSTED_TELEMETRY, joined, record
+from fleetpulse.schemas import DATE, DOUBLE, LONG, SERIES, TIME, joined, reading_schema, record
 from fleetpulse.settings import LOST_PING, OUTAGE_TOLERANCE_MIN
 from fleetpulse.sinks.layers import read_layer
 from fleetpulse.sinks.state import KeyedTable
 from fleetpulse.streaming.runner import CATCH_UP, Pace, StreamJob, append_batch, file_log
 from fleetpulse.workspace import materialize, side_by_side
 
-READING_IDENTITY = ("id_display", "minute_ts", "seq", "id_empresa", "id_zona")
-
 _SERIES = record(**dict.fromkeys(SERIES, LONG))
 DISPLAY_HOUR = record(report_date=DATE, hour_start=TIME, id_display=LONG)
 SEEN_MINUTES = joined(DISPLAY_HOUR, record(seen=LONG))
@@ -48,12 +45,12 @@ class ReadingStream(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
-        self.columns = [*READING_IDENTITY, *self.values, "report_date"]
+        self.schema = reading_schema(self.values)
         self.seen = KeyedTable(spark, f"{self.folder}/seen_minutes", SEEN_MINUTES, DISPLAY_HOUR.names)
 
     def writers(self, raw_telemetry: DataFrame) -> list[DataStreamWriter]:
         # Spark cannot prune the scan from inside a batch handler, so the columns are chosen before it.
-        return [accepted(raw_telemetry, SERIES).select(*self.columns).writeStream.foreachBatch(self.handle)]
+        return [accepted(raw_telemetry, SERIES).select(*self.schema.names).writeStream.foreachBatch(self.handle)]
 
     def handle(self, telemetry: DataFrame, batch_id: int) -> None:
         offered = self.offered(telemetry)
@@ -102,11 +99,10 @@ class TrustedReadings(ReadingStream):
         return [*super().writers(raw_telemetry), quarantine]
 
     def absorb(self, new: DataFrame, dates: Sequence[date], batch_id: int) -> None:
-        append_batch(new.select(*self.columns), f"{self.folder}/readings", batch_id, ["report_date"])
+        append_batch(new.select(*self.schema.names), f"{self.folder}/readings", batch_id, ["report_date"])
 
     def result(self) -> DataFrame:
-        schema = T.StructType([TRUSTED_TELEMETRY[name] for name in self.columns])
-        return read_layer(self.spark, f"{self.folder}/readings", schema).drop("report_date")
+        return read_layer(self.spark, f"{self.folder}/readings", self.schema).drop("report_date")
 
 
 class HourlyStability(ReadingStream):

@@ -7,9 +7,9 @@ import pytest
 
 from fleetpulse import catalog
 from fleetpulse.cli import main
-from fleetpulse.schemas import TELEMETRY
-from fleetpulse.sources.trusted import from_csv
-from tests.builders import at, captures, documents_in, files_in, process, registered, rows_of, ticket
+from fleetpulse.schemas import PROCESSES, TELEMETRY
+from fleetpulse.sources.trusted import from_csv, from_landed
+from tests.builders import at, captures, documents_in, files_in, issue, page, process, registered, rows_of, ticket
 
 HEADER = "data_hora,id_empresa,id_zona,id_display,upload,download,cpu_percentual,mac\n"
 
@@ -79,6 +79,31 @@ def test_older_trusted_csv_files_feed_the_dashboards(spark, land, out):
     assert rows_of(from_csv(spark, TELEMETRY, data_dir), "mtu") == [(None,), (9000,)]
 
 
+@pytest.mark.parametrize("layer", [TELEMETRY, PROCESSES], ids=["telemetry", "processes"])
+def test_trusted_rows_survive_the_trip_through_csv(spark, messy_dir, out, layer):
+    cli("publish trusted_csv", messy_dir, out)
+    found, expected = from_csv(spark, layer, out), from_landed(spark, layer, messy_dir)
+    assert found.dtypes == expected.dtypes and rows_of(found) == rows_of(expected)
+
+
+def test_only_the_csv_files_of_the_wanted_dates_are_read(spark, land, out):
+    cli("publish trusted_csv", land(raw_telemetry=[row for day in range(4) for row in captures([7], day=day)]), out)
+    rows = from_csv(spark, TELEMETRY, out, [at(0, day=2).date()])
+    assert rows_of(rows, "minute_ts") == [(at(7, day=2),)]
+    assert sorted(Path(path).parts[-3] for path in rows.inputFiles()) == ["day=2026-01-02", "day=2026-01-03"]
+    header, line = Path(out, min(files_in(out))).read_text().splitlines()
+    assert header.startswith("data_hora,idEmpresa,idDisplay,idZona,") and line.startswith("01-01-2026 00:07,1,1,1,")
+
+
+def test_dashboards_show_the_polled_state_of_tickets_once_it_is_merged(spark, land, out):
+    poll = page(1, at(20), [issue("T-1", at(0), at(5))])
+    data_dir = land(tickets=[ticket("T-1", at(0)), ticket("T-2", at(0))], ticket_pages=[poll])
+    cli("run ticket_upsert", data_dir, out)
+    cli("publish fortnight", data_dir, out)
+    (report,) = documents_in(f"{out}/reports")
+    assert (report["jira"]["abertos"], report["jira"]["fechados"]) == (1, 1)
+
+
 def test_period_reports_take_older_dates_from_the_index(spark, land, out):
     cli("publish fortnight --date 2026-01-02", land(raw_telemetry=captures([1430, 1440])), out)
     assert fortnight_downtime(out) == ["0h 9min"]

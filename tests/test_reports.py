@@ -53,6 +53,7 @@ def test_a_rerun_replaces_the_operations_report_and_nulls_stay(spark, land, empt
     (report,) = documents_in(f"{out}/reports")
     risk = {"nivel": "baixo", "dias_para_violacao": None, "label": "Sem risco no período"}
     assert report["periodos"]["mensal"]["risco_operacional"] == risk
+    assert report["periodos"]["mensal"]["mttr"]["pior_zona"] == {"zona": "N/A", "mttr_min": 0}
     operations.operations_report(spark, empty_dir, out)
     assert [report["periodos"] for report in documents_in(f"{out}/reports")] == [{}]
 
