@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from datetime import date, datetime
 from zoneinfo import ZoneInfo
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from fleetpulse import catalog
 from fleetpulse.functions.times import DAY, date_range
@@ -21,6 +21,7 @@ from fleetpulse.session import job_session
 from fleetpulse.settings import ALERT_LIMITS
 from fleetpulse.sources.uploads import read_upload_folder
 from fleetpulse.streaming.runner import Pace
+from fleetpulse.workspace import exists
 
 # JDBC options that are taken from the environment, to keep them out of process lists and shell histories.
 DATABASE_SECRETS = {"user": "FLEETPULSE_DB_USER", "password": "FLEETPULSE_DB_PASSWORD"}
@@ -43,7 +44,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def list_queries(_: argparse.Namespace) -> None:
-    """List the queries that ``run`` accepts."""
+    """List every query with its purpose."""
     for group, queries in catalog.GROUPS.items():
         print(f"{group}:")
         for name, query in queries.items():
@@ -64,19 +65,19 @@ def run_query(options: argparse.Namespace) -> None:
         if "pace" not in parameters or not options.output:
             raise UsageError("--every and --files-per-batch need a stream and an --output to resume from")
         arguments["pace"] = Pace(options.every, options.files_per_batch)
-    _deliver(query(job_session(), options.input, **arguments), options)
+    _deliver(query(_session(options), options.input, **arguments), options)
 
 
 def run_batch(options: argparse.Namespace) -> None:
     """Load landed rows into the trusted layer and write the process reports; finishes a stopped run."""
     dates = _dates(options)
-    _deliver(daily_batch.run(job_session(), options.input, options.output, dates).rows, options)
+    _deliver(daily_batch.run(_session(options), options.input, options.output, dates).rows, options)
 
 
 def load_upload_folder(options: argparse.Namespace) -> None:
     """Load a folder of the agents' CSV uploads into the trusted layer."""
     dates = _dates(options)
-    files = read_upload_folder(job_session(), options.input, dates)
+    files = read_upload_folder(_session(options), options.input, dates)
     for layer in (TELEMETRY, PROCESSES):
         load_uploads(files, layer, options.output, dates)
 
@@ -85,7 +86,7 @@ def publish_reports(options: argparse.Namespace) -> None:
     """Write the JSON documents of the dashboards, or the trusted rows as CSV."""
     dates, ceilings = _dates(options), dict(options.limit)
     Publisher(
-        job_session(),
+        _session(options),
         options.input,
         options.output,
         source=options.source,
@@ -147,6 +148,13 @@ def alert_limit(text: str) -> tuple[str, float]:
     return metric, float(ceiling)
 
 
+def _session(options: argparse.Namespace) -> SparkSession:
+    spark = job_session()
+    if not exists(spark, options.input):
+        raise UsageError(f"there is no folder {options.input}")
+    return spark
+
+
 def _dates(options: argparse.Namespace) -> list[date] | None:
     if options.date is None:
         if options.through is not None:

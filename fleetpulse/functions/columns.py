@@ -48,7 +48,7 @@ def holds(condition: Column) -> Column:
 
 def ordered_list(value: ColumnOrName, *order: ColumnOrName, where: Column | None = None) -> Column:
     """Aggregate: a group's values as an array in the given order. For groups of bounded size only."""
-    entry = struct_of(position=F.struct(*order), value=value)
+    entry = struct_of(**{f"position_{index}": part for index, part in enumerate(order)}, value=value)
     return F.sort_array(F.collect_list(entry if where is None else F.when(where, entry)))["value"]
 
 

@@ -14,7 +14,7 @@ from fleetpulse.operators.spreading import spread_join
 from fleetpulse.schemas import COMPANY_DAY, SERIES, reading_schema
 from fleetpulse.sinks.layers import read_layer, replace_partitions
 from fleetpulse.sources import landed
-from fleetpulse.workspace import exists, materialize, output_folder
+from fleetpulse.workspace import exists, materialize, output_folder, side_by_side
 
 
 def merge_readings(telemetry: DataFrame, path: str, values: Sequence[str] = ()) -> None:
@@ -36,13 +36,18 @@ def merge_readings(telemetry: DataFrame, path: str, values: Sequence[str] = ())
 
 def restate(telemetry: DataFrame, output_dir: str) -> DataFrame:
     """Store the on-time rows, merge the late ones, and compare each company-day before and after."""
-    path = f"{output_dir}/trusted/heartbeats"
+    spark, path = telemetry.sparkSession, f"{output_dir}/trusted/heartbeats"
     is_late = date_of("received_at") > F.col("report_date")
-    merge_readings(telemetry.where(~is_late), path)
-    merge_readings(telemetry.where(is_late), path)
-    before = _company_days(telemetry.where(~is_late), "readings_before", "downtime_before_min")
-    stored = read_layer(telemetry.sparkSession, path, reading_schema())
-    after = _company_days(stored, "readings_after", "downtime_after_min")
+
+    def after_merging() -> DataFrame:
+        merge_readings(telemetry.where(~is_late), path)
+        merge_readings(telemetry.where(is_late), path)
+        return _company_days(read_layer(spark, path, reading_schema()), "readings_after", "downtime_after_min")
+
+    # The earlier figures come from the input, since on a repeated run the store holds the late rows already.
+    before, after = side_by_side(
+        spark, lambda: _company_days(telemetry.where(~is_late), "readings_before", "downtime_before_min"), after_merging
+    )
     figures = ["readings_before", "readings_after", "downtime_before_min", "downtime_after_min"]
     restated = (F.col("readings_before") != F.col("readings_after")) | (
         F.col("downtime_before_min") != F.col("downtime_after_min")

@@ -22,7 +22,6 @@ NOISE_FLOORS = {"cpu_percentual": 2.0, "ram_percentual": 2.0, "temperatura_atual
 
 ANOMALY_SCORE = 5.0
 MIN_BASELINE_READINGS = 30
-QUARTILE_ACCURACY = 500
 
 # The quartiles of a normal distribution lie this many standard deviations apart.
 QUARTILE_SPREAD = 1.349
@@ -34,7 +33,7 @@ def with_baselines(readings: DataFrame, min_readings: int = MIN_BASELINE_READING
     quartiles = {
         f"{measure}_quartiles": F.when(
             F.count(_usable(measure)).over(month) >= min_readings,
-            F.percentile_approx(_usable(measure), [0.25, 0.5, 0.75], QUARTILE_ACCURACY).over(month),
+            F.percentile(_usable(measure), [0.25, 0.5, 0.75]).over(month),
         )
         for measure in NOISE_FLOORS
     }

@@ -12,6 +12,7 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal small rows that are costly to process to all shuffle partitions, by ``keys``.
 
     Adaptive execution sizes tasks by their bytes. It cannot know that a row will grow manifold, or open a file.
+    Spark skips this step right after a grouping by the same keys in the same order.
     """
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 

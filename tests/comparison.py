@@ -2,6 +2,7 @@
 
 import io
 import math
+import threading
 from collections.abc import Callable
 from contextlib import redirect_stdout
 from pathlib import Path
@@ -14,6 +15,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from fleetpulse.schemas import LANDED
 from fleetpulse.sql import statement
 
+_STDOUT_LOCK = threading.Lock()
+
 
 def query_name(query: Callable) -> str:
     return query.__name__
@@ -21,7 +24,7 @@ def query_name(query: Callable) -> str:
 
 def plan_of(frame: DataFrame) -> str:
     """The physical plan as text."""
-    with redirect_stdout(io.StringIO()) as text:
+    with _STDOUT_LOCK, redirect_stdout(io.StringIO()) as text:
         frame.explain("formatted")
     return text.getvalue()
 

@@ -1,4 +1,6 @@
+import inspect
 import os
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -7,6 +9,23 @@ from fleetpulse.session import local_session
 from tests.builders import write_tables
 from tests.messy_fleet import messy_tables
 
+_finished_cases: dict[str, Future] = {}
+
+
+def pytest_pyfunc_call(pyfuncitem) -> bool | None:
+    """Run all selected cases of a ``concurrent`` test with the first. On tiny tables one leaves most cores idle."""
+    if pyfuncitem.get_closest_marker("concurrent") is None:
+        return None
+    test = pyfuncitem.function
+    if pyfuncitem.nodeid not in _finished_cases:
+        fixtures = {name: pyfuncitem.funcargs[name] for name in inspect.signature(test).parameters}
+        with ThreadPoolExecutor(5) as pool:
+            for case in pyfuncitem.session.items:
+                if case.function is test:
+                    _finished_cases[case.nodeid] = pool.submit(test, **(fixtures | case.callspec.params))
+    _finished_cases.pop(pyfuncitem.nodeid).result()
+    return True
+
 
 @pytest.fixture(scope="session")
 def spark():

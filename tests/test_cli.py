@@ -136,9 +136,10 @@ def test_a_run_for_today_checks_no_hour_that_is_still_to_come(spark, land, out,
         ("batch --date 2026-02-30", "not a date"),
         ("batch --timezone Nowhere", "invalid time_zone"),
         ("publish zones --limit fan=3", "invalid alert_limit"),
+        ("batch", "no folder missing"),
     ],
 )
-def test_senseless_arguments_are_refused_before_anything_runs(capsys, out, command, complaint):
+def test_senseless_arguments_are_refused_before_anything_runs(spark, capsys, out, command, complaint):
     with pytest.raises(SystemExit, match="2"):
-        cli(command, "unused", out)
+        cli(command, "missing", out)
     assert complaint in capsys.readouterr().err
