@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 import os
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from zoneinfo import ZoneInfo
 
@@ -34,6 +34,7 @@ class UsageError(Exception):
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command. Arguments that make no sense end it with status 2 before anything is written."""
     logging.basicConfig(format="%(levelname)s %(message)s")
     parser = _parser()
     options = parser.parse_args(argv)
@@ -85,6 +86,7 @@ def load_upload_folder(options: argparse.Namespace) -> None:
 def publish_reports(options: argparse.Namespace) -> None:
     """Write the JSON documents of the dashboards, or the trusted rows as CSV."""
     dates, ceilings = _dates(options), dict(options.limit)
+    wanted = {*options.reports, *(REPORTS if "all" in options.reports else ())}
     Publisher(
         _session(options),
         options.input,
@@ -96,14 +98,14 @@ def publish_reports(options: argparse.Namespace) -> None:
         limits=[limit._replace(ceiling=ceilings.get(limit.metric, limit.ceiling)) for limit in ALERT_LIMITS],
         database=options.database,
         database_options={name: os.environ[key] for name, key in DATABASE_SECRETS.items() if key in os.environ},
-    ).publish(REPORTS if "all" in options.reports else options.reports)
+    ).publish([name for name in (*REPORTS, *EXPORTS) if name in wanted])
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="fleetpulse", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(name: str, function) -> argparse.ArgumentParser:
+    def command(name: str, function: Callable[[argparse.Namespace], None]) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=function.__doc__, description=function.__doc__)
         added.set_defaults(command=function)
         return added
@@ -135,6 +137,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def time_zone(name: str) -> ZoneInfo:
+    """Argument type for a zone name such as ``America/Sao_Paulo``."""
     try:
         return ZoneInfo(name)
     except KeyError as error:
@@ -142,6 +145,7 @@ def time_zone(name: str) -> ZoneInfo:
 
 
 def alert_limit(text: str) -> tuple[str, float]:
+    """Argument type for a metric and its ceiling, such as ``cpu=70``."""
     metric, _, ceiling = text.partition("=")
     if metric not in {limit.metric for limit in ALERT_LIMITS}:
         raise ValueError(text)

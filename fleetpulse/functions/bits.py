@@ -12,10 +12,15 @@ def bit(position: ColumnOrName) -> Column:
 
 
 def block_of(number: ColumnOrName) -> Column:
-    """Which mask of 64 bits a number belongs to. Its ``bit`` is its place there, as shifts wrap around."""
+    """Which block of 64 consecutive numbers a number belongs to."""
     return F.shiftright(number, 6)
 
 
+def bit_in_block(number: ColumnOrName) -> Column:
+    """The bit that stands for a number in the mask of its block."""
+    return bit(as_column(number).bitwiseAND(63))
+
+
 def has_bit(mask: ColumnOrName, position: ColumnOrName) -> Column:
     return F.bit_get(mask, position) == 1
 

@@ -101,6 +101,7 @@ def hour_start(minute: ColumnOrName) -> Column:
 
 
 def since_epoch(time: ColumnOrName, unit: timedelta = MINUTE) -> Column:
+    """Whole units since the start of 1970."""
     return elapsed(instant(_EPOCH), time, unit)
 
 
@@ -110,6 +111,7 @@ def to_event_time(time: ColumnOrName) -> Column:
 
 
 def from_event_time(time: ColumnOrName) -> Column:
+    """The inverse of :func:`to_event_time`."""
     return shifted(instant(_EPOCH), F.unix_micros(time), MICROSECOND)
 
 

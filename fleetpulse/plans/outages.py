@@ -155,6 +155,7 @@ def failure_groups(outages: DataFrame) -> DataFrame:
 
 
 def landed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outages in the landed telemetry."""
     return outages_of(landed.telemetry(spark, data_dir))
 
 

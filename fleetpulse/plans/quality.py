@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetpulse.functions.bits import bit, block_of, has_bit
+from fleetpulse.functions.bits import bit_in_block, block_of, has_bit
 from fleetpulse.functions.columns import any_of, first_match, holds, named, with_computed
 from fleetpulse.functions.times import MICROSECOND, date_of, elapsed, hour_start, parse_stray_time, parse_time, shifted
 from fleetpulse.operators.heartbeats import hourly_masks
@@ -22,7 +22,7 @@ def daily_quality(raw_telemetry: DataFrame, on_time_min: int = ON_TIME_MIN) -> D
     counts = {
         "total_rows": F.count("*"),
         # Rows of equal seq are copies. As bits they count once, and neighbouring rows travel as one number.
-        "copies": F.count("*") - F.bit_count(F.bit_or(bit("seq"))),
+        "copies": F.count("*") - F.bit_count(F.bit_or(bit_in_block("seq"))),
         "bad_time": F.count_if(F.col("captured_at").isNull()),
         "missing_id": F.count_if(any_of(F.col(name).isNull() for name in SERIES)),
         "missing_measure": F.count_if(any_of(F.col(name).isNull() for name in (*PERCENTAGES, "latencia"))),

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetpulse.functions.bits import bit, block_of
+from fleetpulse.functions.bits import bit_in_block, block_of
 from fleetpulse.functions.columns import first_match, named
 from fleetpulse.functions.text import canonical_mac
 from fleetpulse.operators.components import with_group
@@ -19,7 +19,7 @@ def unknown_macs(raw_telemetry: DataFrame, displays: DataFrame) -> DataFrame:
     likely = F.min("id_display").alias("likely_display")
     spellings = registered.groupBy(canonical_mac("mac").alias("canonical")).agg(likely)
     # Rows of equal seq are copies. As bits they count once, and neighbouring rows travel as one number.
-    block = named(seqs=F.bit_or(bit("seq")), first=F.min("received_at"), last=F.max("received_at"))
+    block = named(seqs=F.bit_or(bit_in_block("seq")), first=F.min("received_at"), last=F.max("received_at"))
     figures = named(
         captures=F.sum(F.bit_count("seqs")),
         claimed_displays=F.count_distinct("id_display"),

@@ -86,17 +86,20 @@ class SilenceAlarms(StreamJob):
             .agg(F.max("last_sign").alias("last_received_at"))
             .withColumn("silent", slots.agg(F.max("last_sign")).scalar() > deadline)
         )
-        fell_silent = having(latest.where("silent"), "id_display").join(known.where("silent"), SIGNS.names, "left_anti")
+        were_open, are_open = (
+            having(signs.where("silent"), "id_display").withColumns({"raised_at": deadline, "cleared_at": F.lit(None)})
+            for signs in (known, latest)
+        )
         returned = F.col("first_sign") > shifted("previous.last_sign", self.silence_s, SECOND)
         cleared = with_previous(having(slots, "id_display"), ["id_display"], ["last_sign"], "first_sign", returned)
         alarms = (
             cleared.select("id_display", *named(last_received_at="previous.last_sign", cleared_at="first_sign"))
-            .unionByName(fell_silent, allowMissingColumns=True)
             .withColumn("raised_at", deadline)
+            .unionByName(are_open.drop("silent"))
         )
         side_by_side(
             arrivals.sparkSession,
-            lambda: self.alarms.upsert(alarms, batch_id),
+            lambda: self.alarms.revise(were_open, alarms, batch_id),
             lambda: self.signs.revise(known, latest, batch_id),
         )
 

@@ -40,7 +40,7 @@ class LatestCards(StreamJob):
         self.cards = KeyedTable(spark, f"{self.folder}/cards", CARDS, ["id_display"])
 
     def writers(self, raw_telemetry: DataFrame) -> list[DataStreamWriter]:
-        card = F.max_by(F.struct(*CARDS.names), F.struct("minute_ts", -F.col("seq")))
+        card = F.max_by(F.struct(*CARDS.names), F.struct("minute_ts", F.bitwise_not("seq")))
         updates = accepted(raw_telemetry, SERIES).groupBy("id_display").agg(card.alias("card")).select("card.*")
         return [updates.writeStream.outputMode("update").foreachBatch(upsert_into(self.cards))]
 

@@ -1,4 +1,4 @@
-"""The command line, from the agents' files to the published documents."""
+"""The command line, from the agents' files to the published documents. All rows are made up for the tests."""
 
 from datetime import UTC, datetime
 from pathlib import Path
@@ -7,6 +7,7 @@ import pytest
 
 from fleetpulse import catalog
 from fleetpulse.cli import main
+from fleetpulse.jobs.publishing import REPORTS, Publisher
 from fleetpulse.schemas import PROCESSES, TELEMETRY
 from fleetpulse.sources.trusted import from_csv, from_landed
 from tests.builders import at, captures, documents_in, files_in, issue, page, process, registered, rows_of, ticket
@@ -112,6 +113,13 @@ def test_period_reports_take_older_dates_from_the_index(spark, land, out):
     assert fortnight_downtime(out) == ["24h 9min"]
 
 
+def test_all_dashboards_can_be_combined_with_the_export(spark, empty_dir, out, monkeypatch):
+    published = []
+    monkeypatch.setattr(Publisher, "publish", published.extend)
+    cli("publish zones all trusted_csv", empty_dir, out)
+    assert sorted(published) == sorted([*REPORTS, "trusted_csv"])
+
+
 def test_a_run_for_today_checks_no_hour_that_is_still_to_come(spark, land, out, monkeypatch):
     class Clock(datetime):
         @classmethod

@@ -2,6 +2,7 @@
 
 from datetime import date
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
@@ -23,7 +24,7 @@ from tests.builders import (
     ticket,
     upload,
 )
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, plan_of
 
 DAY_1, DAY_2, DAY_3 = (date(2026, 1, day) for day in (1, 2, 3))
 
@@ -103,6 +104,15 @@ def test_a_row_without_a_date_is_set_aside_by_the_batch_of_its_landing_day(spark
         assert [reason for (reason,) in rows_of(spark.read.parquet(f"{out}/quarantine/telemetry"), "reason")] == reasons
 
 
+def test_a_batch_for_one_date_reads_only_the_days_on_which_its_rows_landed(spark, land, out, monkeypatch):
+    rows = [capture(at(0, day)) for day in (0, 1, 8)] + [capture(at(1, day=1), received_at=at(9, day=3))]
+    load = Mock(wraps=trusted.load_landed)
+    monkeypatch.setattr(daily_batch, "load_landed", load)
+    assert rows_of(daily_batch.run(spark, land(raw_telemetry=rows), out, [DAY_2]).rows) == [(1, DAY_2, 2, 0, 0)]
+    bounds = "GreaterThanOrEqual(received_at,2026-01-02T00:00), LessThanOrEqual(received_at,2026-01-05T00:00)"
+    assert bounds in plan_of(load.call_args.args[0])
+
+
 def test_late_rows_touch_only_their_own_company_days(spark, land, out):
     on_time = [*captures([0, 9]), *captures([0], day=1), *captures([0], display=2, id_empresa=2)]
     restatement.merge_readings(landed.telemetry(spark, land(raw_telemetry=on_time)), out)

@@ -3,6 +3,10 @@
 import pytest
 
 from fleetpulse.catalog import ANALYSES
+from fleetpulse.plans.hardware import display_latest_state
+from fleetpulse.plans.quality import telemetry_quality_daily
+from fleetpulse.plans.registry import unregistered_macs
+from tests.builders import at, capture
 from tests.comparison import assert_matches_sql, assert_scalable, query_name
 
 
@@ -18,3 +22,11 @@ def test_on_a_messy_fleet(spark, messy_dir, query):
 @pytest.mark.parametrize("query", ANALYSES.values(), ids=query_name)
 def test_on_empty_tables(spark, empty_dir, query):
     assert_matches_sql(query(spark, empty_dir), query.__name__, empty_dir)
+
+
+@pytest.mark.parametrize("query", [telemetry_quality_daily, unregistered_macs, display_latest_state], ids=query_name)
+def test_with_row_numbers_across_the_whole_bigint_range(spark, land, query):
+    numbers = [-(2**63), -65, -1, 0, 63, 64, 2**31, 2**40, 2**40 + 64, 2**63 - 1]
+    rows = [capture(at(0), seq=seq, cpu_percentual=float(index)) for index, seq in enumerate(numbers)]
+    data_dir = land(raw_telemetry=rows + rows[::2])
+    assert assert_matches_sql(query(spark, data_dir), query.__name__, data_dir) == 1

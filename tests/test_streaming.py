@@ -142,3 +142,5 @@ def test_an_alarm_is_stored_during_the_silence_and_cleared_by_the_return(spark,
     assert alarms_after((1, 0), (None, 2)) == []
     assert alarms_after((None, 2.5)) == [(1, at(0), at(2), None)]
     assert alarms_after((1, 7)) == [(1, at(0), at(2), at(7))]
+    assert alarms_after((None, 9.5))[1:] == [(1, at(7), at(9), None)]
+    assert alarms_after((1, 8))[1:] == [], "a delayed sign of life withdraws the alarm that it disproves"
