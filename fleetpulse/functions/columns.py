@@ -1,8 +1,8 @@
 """Small helpers for building expressions."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import reduce
-from operator import and_, or_
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,7 +34,11 @@ def first_match(cases: Iterable[tuple[Column, object]], otherwise: object = None
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
-    return reduce(or_, conditions)
+    """The conditions or-ed in halves, so that hundreds of them make no deep expression. False for none."""
+    conditions = list(conditions)
+    if (half := len(conditions) // 2) == 0:
+        return conditions[0] if conditions else F.lit(False)
+    return any_of(conditions[:half]) | any_of(conditions[half:])
 
 
 def all_of(conditions: Iterable[Column]) -> Column:
@@ -62,6 +66,11 @@ def ordered_map(key: ColumnOrName, value: ColumnOrName, order: ColumnOrName) ->
     return F.map_from_entries(in_order["pair"])
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` computed once, however often ``body`` uses it, also inside a lambda."""
+    return F.transform(F.array(value), body)[0]
+
+
 def with_computed(frame: DataFrame, name: str, expression: Column) -> DataFrame:
     """Add a costly column so that it is evaluated once per row.
 

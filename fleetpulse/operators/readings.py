@@ -19,6 +19,11 @@ def having(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.where(all_of(F.isnotnull(name) for name in columns))
 
 
+def of_company(rows: DataFrame, company: int | None) -> DataFrame:
+    """The rows of one company; all rows for ``None``."""
+    return rows if company is None else rows.where(F.col("id_empresa") == company)
+
+
 def first_landed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per minute and ``keys``: the one with the lowest ``seq``."""
     return first_per_group(rows, [*keys, "minute_ts"], "seq")

@@ -1,11 +1,13 @@
 """The shared folder in which jobs keep intermediate results that must outlive an executor."""
 
+import os
 import tempfile
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -40,6 +42,33 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
     return [action.result() for action in running]
 
 
+def expose_package() -> None:
+    """Let the workers of a single machine import this package from a checkout. A cluster gets it by --py-files."""
+    context = SparkContext.getOrCreate()
+    root = str(Path(__file__).resolve().parents[1])
+    paths = [path for path in context.environment.get("PYTHONPATH", "").split(os.pathsep) if path]
+    if context.master.startswith("local") and root not in paths:
+        context.environment["PYTHONPATH"] = os.pathsep.join([*paths, root])
+
+
+class OwnFolders:
+    """Folders with new, random names. Only the object that named one can remove it."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._paths: set[str] = set()
+
+    def new(self, prefix: str) -> str:
+        self._paths.add(path := f"{prefix}-{uuid.uuid4().hex}")
+        return path
+
+    def keep_only(self, needed: set[str]) -> None:
+        for path in self._paths - needed:
+            file_system, location = _locate(self._spark, path)
+            file_system.delete(location, True)
+        self._paths &= needed
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is there. A store that cannot be reached raises instead of looking empty."""
     file_system, location = _locate(spark, path)
@@ -60,6 +89,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.getFileStatus(location).isFile()
 
 
+def stored_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files below ``folder``."""
+    file_system, location = _locate(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` with its store and from the root, so that it means the same on every machine."""
     file_system, location = _locate(spark, path)
