@@ -1,6 +1,6 @@
 """Keyed state that a stopped run cannot damage."""
 
-import uuid
+import re
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -12,24 +12,33 @@ from fleetpulse.functions.columns import named
 from fleetpulse.operators.ranking import first_per_group
 from fleetpulse.schemas import LONG, joined, record
 from fleetpulse.sinks.layers import SINGLE_FILES, empty
-from fleetpulse.workspace import children, exists
+from fleetpulse.workspace import OwnFolders, children, exists, stored_bytes
 
 _BOOKKEEPING = record(_version=LONG, _removed=T.BooleanType())
+_VERSION_NAME = re.compile(r"(?P<number>\d{12})-((?P<full>full)|changes|since(?P<since>\d+))-\w+")
+
+# Versions below this size cost more to open than to copy.
+SMALL_VERSION_BYTES = 1 << 20
 
 
 class _Version(NamedTuple):
+    """A folder with all changes from the version ``since`` through ``number``."""
+
     number: int
-    is_full: bool
+    since: int
     path: str
 
 
 class KeyedTable:
     """A Parquet table with one row per key, for one writer at a time.
 
-    Every write goes to a new folder, which counts only once Spark has marked it complete. Nothing is changed or
-    deleted in place, so readers always find the last complete state. An upsert stores only its changes; after
-    ``max_changes`` of them the table is written out in full, which keeps reads short. Folders older than the
-    two latest full versions are never read again and may be expired.
+    Every write goes to a new folder, which counts only once Spark has marked it complete. Nothing is changed in
+    place, so readers always find the last complete state. An upsert stores only its changes. After ``max_changes``
+    of them the recent ones are merged, and an older folder is taken in only once they have grown to its size. The
+    cost of a write thus follows the changes and not the table.
+
+    A table object removes the folders that it wrote itself once they are no longer needed. Those of earlier runs
+    stay; :func:`superseded` lists them.
 
     A filter on key columns reaches the Parquet scan. Put a time first among the ``keys``: merged files are sorted
     by them, so a read of recent rows skips the row groups of older ones.
@@ -45,6 +54,7 @@ class KeyedTable:
         self.schema = schema
         self.keys = list(keys)
         self.max_changes = max_changes
+        self._written = OwnFolders(spark)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those from before a version. A table that was never written is empty."""
@@ -57,7 +67,7 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        self._write(self._marked(rows, removed=False), self._next_number(self._live_versions()), "full")
+        self._write(self._marked(rows, removed=False), self._next_number(self._live_versions()), since=0)
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Insert ``rows`` or replace the stored ones of equal key. No key may come twice."""
@@ -77,26 +87,23 @@ class KeyedTable:
         number = self._next_number(versions) if version is None else version
         if number < self._next_number(versions):
             return
-        if not versions:
-            self._write(changes, number, "full")
-        elif len(versions) <= self.max_changes:
-            self._write(changes, number, "changes")
-        else:
-            merged = self._stored(versions).unionByName(changes.withColumn("_version", F.lit(number)))
-            self._write(self._surviving(merged), number, "full")
+        if len(versions) <= self.max_changes:
+            self._write(changes, number, since=number if versions else 0)
+            return
+        recent = self._worth_merging(versions)
+        rows = self._stored(recent).unionByName(changes.withColumn("_version", F.lit(number)))
+        self._write(self._surviving(rows) if recent == versions else self._newest(rows), number, recent[-1].since)
+
+    def _worth_merging(self, versions: list[_Version]) -> list[_Version]:
+        """The newer half of the changes, and older versions while each is no larger than all newer ones together."""
+        *changes, full = (stored_bytes(self.spark, version.path) for version in versions)
+        count = (len(changes) + 1) // 2
+        while count < len(changes) and changes[count] <= max(sum(changes[:count]), SMALL_VERSION_BYTES):
+            count += 1
+        return versions if sum(changes) >= max(full, SMALL_VERSION_BYTES) else versions[:count]
 
     def _live_versions(self, before: int | None = None) -> list[_Version]:
-        """The complete versions back to the latest full one, newest first."""
-        versions = []
-        for name in reversed(children(self.spark, self.path)):
-            number, _, rest = name.partition("-")
-            if not number.isdigit() or (before is not None and int(number) >= before):
-                continue
-            if exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
-                versions.append(_Version(int(number), rest.startswith("full"), f"{self.path}/{name}"))
-                if versions[-1].is_full:
-                    break
-        return versions
+        return _live_versions(self.spark, self.path, before)
 
     @staticmethod
     def _next_number(versions: Sequence[_Version]) -> int:
@@ -108,14 +115,48 @@ class KeyedTable:
             return empty(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*(version.path for version in versions))
 
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        return first_per_group(rows, self.keys, F.desc("_version"))
+
     def _surviving(self, rows: DataFrame) -> DataFrame:
-        return first_per_group(rows, self.keys, F.desc("_version")).where(~F.col("_removed"))
+        return self._newest(rows).where(~F.col("_removed"))
 
     def _marked(self, rows: DataFrame, removed: bool) -> DataFrame:
         typed = (F.col(field.name).cast(field.dataType) for field in self.schema)
         return rows.select(*typed, F.lit(removed).alias("_removed"))
 
-    def _write(self, rows: DataFrame, number: int, kind: str) -> None:
+    def _write(self, rows: DataFrame, number: int, since: int) -> None:
+        kind = "full" if since == 0 else "changes" if since == number else f"since{since}"
+        self._written.keep_only({version.path for version in self._live_versions()})
         writer = rows.withColumn("_version", F.lit(number).cast("long")).write.options(**SINGLE_FILES)
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(f"{self.path}/{number:012d}-{kind}-{uuid.uuid4().hex[:8]}")
+        writer.parquet(self._written.new(f"{self.path}/{number:012d}-{kind}"))
+
+
+def superseded(spark: SparkSession, folder: str) -> list[str]:
+    """The versions of the keyed table in ``folder`` that neither a read nor a repeated last write needs."""
+    live = _live_versions(spark, folder)
+    if not live:
+        return []
+    needed = {*live, *_live_versions(spark, folder, before=live[0].number)}
+    older = (version for version in _versions(spark, folder) if version.number < live[0].number)
+    return [version.path for version in older if version not in needed]
+
+
+def _versions(spark: SparkSession, folder: str) -> list[_Version]:
+    versions = []
+    for name in children(spark, folder):
+        if parts := _VERSION_NAME.fullmatch(name):
+            since = 0 if parts["full"] else parts["since"] or parts["number"]
+            versions.append(_Version(int(parts["number"]), int(since), f"{folder}/{name}"))
+    return versions
+
+
+def _live_versions(spark: SparkSession, folder: str, before: int | None = None) -> list[_Version]:
+    """The complete versions that together make up the table, newest first."""
+    live = []
+    for version in reversed(_versions(spark, folder)):
+        if (before is None or version.number < before) and exists(spark, f"{version.path}/_SUCCESS"):
+            live.append(version)
+            before = version.since
+    return live

@@ -5,16 +5,19 @@ Both are streaming aggregations with one row of state per key, so neither order
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
 from fleetpulse.functions.columns import named
+from fleetpulse.functions.numbers import quotient, total
 from fleetpulse.operators.normalize import accepted
-from fleetpulse.plans.tickets import MS_PER_MINUTE, mean_minutes, repair_ms
+from fleetpulse.plans.tickets import MS_PER_MINUTE, repair_ms
 from fleetpulse.schemas import DOUBLE, LONG, SERIES, TEXT, TIME, record
 from fleetpulse.settings import DEFAULT_SLA_MIN
 from fleetpulse.sinks.state import KeyedTable
 from fleetpulse.sources.tracker import VERSION_ORDER, ticket_versions
 from fleetpulse.streaming.runner import CATCH_UP, Pace, StreamJob, upsert_into
+from fleetpulse.workspace import materialize
 
 CARDS = record(
     id_display=LONG,
@@ -29,7 +32,9 @@ CARDS = record(
     temperatura_alta=DOUBLE,
 )
 TICKETS = record(issue_key=TEXT, id_zona=LONG, created_at=TIME, resolved_at=TIME)
-BOARD = record(id_zona=LONG, open_tickets=LONG, closed_tickets=LONG, within_sla=LONG, mttr_min=DOUBLE)
+BOARD = record(
+    id_zona=LONG, open_tickets=LONG, closed_tickets=LONG, within_sla=LONG, repairs=LONG, repair_ms=T.DecimalType(22)
+)
 
 
 class LatestCards(StreamJob):
@@ -65,18 +70,29 @@ class TicketBoard(StreamJob):
         return [updates.writeStream.outputMode("update").foreachBatch(self.handle)]
 
     def handle(self, updates: DataFrame, batch_id: int) -> None:
-        upsert_into(self.tickets)(updates, batch_id)
-        figures = named(
-            open_tickets=F.count_if(F.col("resolved_at").isNull()),
-            closed_tickets=F.count("resolved_at"),
-            within_sla=F.count_if(repair_ms() <= self.sla_min * MS_PER_MINUTE),
-            mttr_min=mean_minutes(repair_ms()),
-        )
-        zones = self.tickets.read().groupBy("id_zona").agg(*figures)
-        self.board.revise(self.board.read(before=batch_id), zones, batch_id)
+        """Take the earlier versions of the updated tickets out of their zones' sums, and put the new ones in."""
+        updates = materialize(updates)
+        earlier = self.tickets.read(before=batch_id).join(updates, "issue_key", "left_semi")
+        changes = _summed(self._shares(updates, 1).union(self._shares(earlier, -1)))
+        stored = self.board.read(before=batch_id)
+        touched = stored.join(changes, stored.id_zona.eqNullSafe(changes.id_zona), "left_semi")
+        self.board.revise(touched, _summed(touched.union(changes)).where("open_tickets + closed_tickets > 0"), batch_id)
+        self.tickets.upsert(updates, batch_id)
 
     def result(self) -> DataFrame:
-        return self.board.read()
+        mean = quotient("repair_ms", F.col("repairs") * MS_PER_MINUTE).cast("double")
+        return self.board.read().withColumn("mttr_min", mean).drop("repairs", "repair_ms")
+
+    def _shares(self, tickets: DataFrame, sign: int) -> DataFrame:
+        """What each ticket adds to the columns of the board, or takes from them."""
+        repair, is_open = repair_ms(), F.col("resolved_at").isNull()
+        shares = is_open, ~is_open, repair <= self.sla_min * MS_PER_MINUTE, repair.isNotNull(), repair
+        typed = ((share.cast(field.dataType) * sign).alias(field.name) for share, field in zip(shares, BOARD[1:]))
+        return tickets.select("id_zona", *typed)
+
+
+def _summed(shares: DataFrame) -> DataFrame:
+    return shares.groupBy("id_zona").agg(*(total(name).alias(name) for name in BOARD.names[1:]))
 
 
 def stream_latest_cards(
