@@ -26,13 +26,13 @@ def without_non_finite(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: _finite(name) for name, kind in rows.dtypes if kind == "double"})
 
 
-def accepted(raw: DataFrame, required: Sequence[str] = OWNER) -> DataFrame:
+def accepted(raw: DataFrame, required: Sequence[str] = OWNER, keep_infinite: bool = False) -> DataFrame:
     """Agent rows that have the required columns and a valid capture time, repeats included.
 
     Adds ``minute_ts``, ``report_date`` and the columns in trusted units. The agent's own columns stay, and
-    Spark drops whichever a plan does not use.
+    Spark drops whichever a plan does not use. NaN becomes null, and so do the infinities unless they are kept.
     """
-    rows = without_non_finite(having(raw, *required))
+    rows = (_without_nan if keep_infinite else without_non_finite)(having(raw, *required))
     converted = {f"{name}_{unit}": _in_unit(name, unit) for name, unit in TRUSTED_UNITS.items() if name in raw.columns}
     return (
         with_computed(rows, "minute_ts", _parse_time("data_hora", to_minute=True))
@@ -50,3 +50,7 @@ def rejection_reason(required: Sequence[str] = OWNER) -> Column:
 def rejected(raw: DataFrame, required: Sequence[str] = OWNER) -> DataFrame:
     """The rows that :func:`accepted` leaves out, unchanged, each with its ``reason``."""
     return with_computed(raw, "reason", rejection_reason(required)).where(F.col("reason").isNotNull())
+
+
+def _without_nan(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({name: F.nanvl(name, F.lit(None)) for name, kind in rows.dtypes if kind == "double"})

@@ -1,10 +1,13 @@
 """The landed tables: one Parquet file or folder per table, named ``<table>.parquet``."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetpulse import schemas
+from fleetpulse.functions.columns import any_of
 from fleetpulse.operators.heartbeats import reading_masks
 from fleetpulse.operators.normalize import OWNER, accepted
 from fleetpulse.sources.tracker import typed_tickets
@@ -36,6 +39,16 @@ def telemetry(spark: SparkSession, data_dir: str, required: Sequence[str] = OWNE
     return accepted(table(spark, data_dir, "raw_telemetry"), required)
 
 
+def alert_telemetry(spark: SparkSession, data_dir: str, dates: Iterable[date] | None = None) -> DataFrame:
+    """The landed telemetry for counting alerts, in which +Infinity stays and is thus above every limit."""
+    return accepted(table(spark, data_dir, "raw_telemetry").where(captured_on(dates)), keep_infinite=True)
+
+
+def captured_on(dates: Iterable[date] | None) -> Column:
+    """Whether an agent row names one of ``dates``, however late it landed. The test reaches the file scan."""
+    return F.lit(True) if dates is None else any_of(F.col("data_hora").startswith(f"{day:%d-%m-%Y}") for day in dates)
+
+
 def masks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The minutes in which each series has a reading in the landed telemetry, as hourly masks."""
     return reading_masks(telemetry(spark, data_dir))

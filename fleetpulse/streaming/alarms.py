@@ -44,7 +44,7 @@ class ThresholdAlerts(StreamJob):
         self.last_readings = KeyedTable(spark, f"{self.folder}/last_readings", joined(place, measures), ["id_display"])
 
     def writers(self, raw_telemetry: DataFrame) -> list[DataStreamWriter]:
-        rows = accepted(raw_telemetry, SERIES).select("seq", *self.last_readings.schema.names)
+        rows = accepted(raw_telemetry, SERIES, keep_infinite=True).select("seq", *self.last_readings.schema.names)
         return [rows.writeStream.foreachBatch(self.handle)]
 
     def handle(self, telemetry: DataFrame, batch_id: int) -> None:
