@@ -27,6 +27,9 @@ WATERMARK_DELAY = f"{2 * ON_TIME_MIN + 2} minutes"
 # The copies of one row are thinned out in up to this many tasks before they meet in one.
 COPY_SALTS = 64
 
+# The processes of one mac, ip and minute are joined in this many tasks, each with a copy of the machine's row.
+JOIN_SALTS = 4
+
 LATENCY_WINDOWS = record(
     id_empresa=LONG,
     id_zona=LONG,
@@ -72,7 +75,7 @@ class ZoneLatency(StreamJob):
     ):
         super().__init__(spark, folder)
         self.window = F.window("event_minute", length, step)
-        self.windows = KeyedTable(spark, f"{self.folder}/windows", LATENCY_WINDOWS, [*COMPANY_ZONE, "window_start"])
+        self.windows = KeyedTable(spark, f"{self.folder}/windows", LATENCY_WINDOWS, ["window_start", *COMPANY_ZONE])
 
     def writers(self, raw_telemetry: DataFrame) -> list[DataStreamWriter]:
         answered = F.when(F.col("latencia") >= 0, F.col("latencia"))
@@ -103,13 +106,15 @@ class ProcessEnrichment(StreamJob):
         address = ["mac", "ip"]
         machines = on_time_rows(raw_telemetry, address, ["id_display", "cpu_percentual", "ram_total"])
         processes = on_time_rows(raw_processes, address, ["pid", "nome", "memoria"])
+        machines = machines.withColumn("salt", F.explode(F.lit(list(range(JOIN_SALTS)))))
+        processes = processes.withColumn("salt", F.pmod(F.hash("seq"), JOIN_SALTS))
         derived = {
             "minute_ts": from_event_time("event_minute"),
             "ram_share_pct": finite(F.try_divide(100.0 * F.col("memoria"), "ram_total")),
         }
         pairs = (
             processes.withColumnRenamed("seq", "process_seq")
-            .join(machines.withColumnRenamed("seq", "telemetry_seq"), [*address, "event_minute"])
+            .join(machines.withColumnRenamed("seq", "telemetry_seq"), [*address, "event_minute", "salt"])
             .withColumns(derived)
             .select(*ENRICHED_PROCESSES.names)
         )
