@@ -1,56 +1,67 @@
 """Readings that are unusual for their own display, even where they stay below the fixed limits.
 
-A display's normal is the median and the quartile spread of each measure in a calendar month, which follows the
-seasons but which the anomalies themselves barely move. A reading's score is its largest distance from that
-normal, in standard deviations.
+A display's normal is the median of each measure in a calendar month, with a spread of its own to either side. The
+spreads come from outer quantiles, so that busy hours, daily heat and the long tail of latency count as normal. A
+reading's score is its largest distance from the median, in standard deviations.
 """
 
 from collections.abc import Sequence
+from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.columns import any_of, holds, named, struct_of
-from fleetpulse.operators.readings import readings_of
+from fleetpulse.operators.readings import having, readings_of
 from fleetpulse.schemas import COMPANY_ZONE
 from fleetpulse.settings import ALERT_LIMITS, Limit
 from fleetpulse.sources import landed
+from fleetpulse.workspace import materialize
 
 # The measures watched, each with the least standard deviation assumed for it, so that a very steady display
-# is not flagged for a trifle.
-NOISE_FLOORS = {"cpu_percentual": 2.0, "ram_percentual": 2.0, "temperatura_atual": 1.5, "latencia": 2.0}
+# is not flagged for a trifle. Latency varies by factors, so it is judged by its logarithm.
+NOISE_FLOORS = {"cpu_percentual": 2.0, "ram_percentual": 2.0, "temperatura_atual": 1.5, "latencia": 0.2}
+LOGARITHMIC = {"latencia"}
 
 ANOMALY_SCORE = 5.0
 MIN_BASELINE_READINGS = 30
 
-# The quartiles of a normal distribution lie this many standard deviations apart.
-QUARTILE_SPREAD = 1.349
+# The share of values beyond the quantile that sets the spread on each side.
+TAIL_SHARE = 0.05
+_QUANTILE_ACCURACY = 1_000
 
 
-def with_baselines(readings: DataFrame, min_readings: int = MIN_BASELINE_READINGS) -> DataFrame:
-    """Add ``<measure>_quartiles`` of the display's month, of at most 44,640 readings; null if it has too few."""
-    month = Window.partitionBy("id_display", "month")
-    quartiles = {
-        f"{measure}_quartiles": F.when(
-            F.count(_usable(measure)).over(month) >= min_readings,
-            F.percentile(_usable(measure), [0.25, 0.5, 0.75]).over(month),
-        )
-        for measure in NOISE_FLOORS
-    }
-    return readings.withColumn("month", F.trunc("report_date", "month")).withColumns(quartiles)
+def baselines(readings: DataFrame, min_readings: int = MIN_BASELINE_READINGS) -> DataFrame:
+    """Per display and ``month``, the low, middle and high ``<measure>_quantiles``.
+
+    A month with fewer than ``min_readings`` values takes those of the display's whole history, and a display with
+    fewer takes those of the fleet.
+    """
+    figures = {}
+    for measure in NOISE_FLOORS:
+        quantiles = F.percentile_approx(_usable(measure), [TAIL_SHARE, 0.5, 1 - TAIL_SHARE], _QUANTILE_ACCURACY)
+        enough = (F.count(_usable(measure)) >= min_readings) | (F.grouping("id_display") == 1)
+        figures[f"{measure}_quantiles"] = F.when(enough, quantiles)
+    levels = materialize(readings.rollup("id_display", "month").agg(*named(**figures)))
+    history_first = Window.partitionBy("id_display").orderBy(F.asc_nulls_first("month"))
+    fleet = levels.where(F.col("id_display").isNull()).select(F.struct(*figures)).scalar()
+    settled = {name: F.coalesce(name, F.first(name).over(history_first), F.col("fleet")[name]) for name in figures}
+    return having(levels.withColumn("fleet", fleet).withColumns(settled), "month").drop("fleet")
 
 
 def score(readings: DataFrame, threshold: float = ANOMALY_SCORE, limits: Sequence[Limit] = ALERT_LIMITS) -> DataFrame:
     """Each reading with its most unusual measure, and whether that is an anomaly which no limit would catch.
 
-    Score and measure are null for a reading that has no value with a baseline.
+    Score and measure are null only for a reading without any usable value.
     """
     worst = F.greatest(*(_deviation(measure, floor) for measure, floor in NOISE_FLOORS.items()))
     is_anomaly = holds(F.col("anomaly_score") >= threshold)
     caught = any_of((F.col("measure") == limit.column) & (F.col("observed") > limit.ceiling) for limit in limits)
     identity = ["id_display", "minute_ts", *COMPANY_ZONE]
+    monthly = readings.select(*identity, *NOISE_FLOORS, F.trunc("report_date", "month").alias("month"))
+    monthly = materialize(monthly.repartition("id_display", "month"))
     return (
-        with_baselines(readings)
+        monthly.join(baselines(monthly), ["id_display", "month"])
         .select(*identity, F.inline(F.array(worst)))
         .select("*", *named(is_anomaly=is_anomaly, missed_by_limits=is_anomaly & ~holds(caught)))
     )
@@ -62,9 +73,12 @@ def _usable(measure: str) -> Column:
 
 
 def _deviation(measure: str, floor: float) -> Column:
-    lower, median, upper = (F.col(f"{measure}_quartiles")[index] for index in range(3))
-    distance = F.abs(_usable(measure) - median) / F.greatest((upper - lower) / QUARTILE_SPREAD, F.lit(floor))
-    found = struct_of(anomaly_score=distance, measure=F.lit(measure), observed=measure, typical=median)
+    quantiles = F.col(f"{measure}_quantiles")
+    points = [_usable(measure), *(quantiles[index] for index in range(3))]
+    value, low, median, high = map(F.log1p, points) if measure in LOGARITHMIC else points
+    spread = F.when(value > median, high - median).otherwise(median - low) / NormalDist().inv_cdf(1 - TAIL_SHARE)
+    distance = F.abs(value - median) / F.greatest(spread, F.lit(floor))
+    found = struct_of(anomaly_score=distance, measure=F.lit(measure), observed=measure, typical=quantiles[1])
     return F.when(distance.isNotNull(), found)
 
 

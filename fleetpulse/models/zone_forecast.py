@@ -1,22 +1,22 @@
 """Forecast each zone's availability in the next fortnight, with an interval.
 
 A zone has too few fortnights to learn from alone, so one regression is fitted over all zones. Each zone is
-described as it looked on several past dates, the origins, and paired with the fortnight that followed. The
-latest whole fortnight is held out: its errors give the interval and the comparison with the two-point
-projection. Availability is measured as in the fortnight report, on the displays seen up to the period's end.
-"""
+described as it looked on past dates all through the history, the origins, and paired with the fortnight that
+followed. A first fit leaves out the latest fortnight, whose errors give the interval and the comparison with the
+two-point projection. The forecast comes from a second fit on everything.
 
-from collections.abc import Sequence
+Availability is measured as in the fortnight report, on the displays seen up to the period's end.
+"""
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetpulse.functions import scoring
 from fleetpulse.functions.columns import holds, named
 from fleetpulse.functions.numbers import clamp, total
-from fleetpulse.functions.times import DAY, MINUTES_PER_DAY, elapsed, shifted
+from fleetpulse.functions.times import DAY, elapsed, shifted
 from fleetpulse.operators.periods import Activity
 from fleetpulse.operators.readings import having
 from fleetpulse.schemas import ZONE_SERIES
@@ -25,9 +25,9 @@ from fleetpulse.sinks.documents import write_report
 from fleetpulse.sources import landed
 from fleetpulse.workspace import materialize, output_folder
 
-# Origins in days before the latest reading. The training fortnights end before the held-out one begins.
+# Origins count days before the latest reading.
 TODAY, HELD_OUT = 0, FORTNIGHT_DAYS
-TRAINING_ORIGINS = tuple(range(2 * FORTNIGHT_DAYS, 4 * FORTNIGHT_DAYS, 3))
+DAYS_BETWEEN_ORIGINS = 2
 
 # A zone counts as active if it reported within this many days. Active zones are far less predictable.
 ACTIVE_DAYS = 3
@@ -36,10 +36,12 @@ INTERVAL_COVERAGE = 0.8
 FEATURES = ("loss", "previous_loss", "week_loss", "active_loss", "active", "opened_tickets", "open_tickets")
 
 
-def zone_origins(activity: Activity, tickets: DataFrame, origins: Sequence[int]) -> DataFrame:
+def zone_origins(activity: Activity, tickets: DataFrame) -> DataFrame:
     """Each zone as it looked at each origin, and the percentage it lost in the fortnight after (``next_loss``)."""
-    origin = F.explode(F.lit(list(origins)))
-    days_ago = F.col("age_min") / MINUTES_PER_DAY - F.col("origin")
+    days = materialize(_zone_days(activity))
+    oldest = days.agg(F.max("age")).first()[0] or 0
+    origin = F.explode(F.lit([TODAY, *range(HELD_OUT, oldest + 1, DAYS_BETWEEN_ORIGINS)]))
+    days_ago = F.col("age") - F.col("origin")
     spans = {
         "loss": (0, FORTNIGHT_DAYS),
         "previous_loss": (FORTNIGHT_DAYS, 2 * FORTNIGHT_DAYS),
@@ -47,35 +49,21 @@ def zone_origins(activity: Activity, tickets: DataFrame, origins: Sequence[int])
         "active_loss": (0, ACTIVE_DAYS),
         "next_loss": (-FORTNIGHT_DAYS, 0),
     }
-    downtime, losses = {}, {}
+    figures = {"displays": total("newcomers", days_ago >= 0), "active": F.bool_or(days_ago.between(0, ACTIVE_DAYS - 1))}
     for name, (near, far) in spans.items():
-        downtime[name] = total("downtime_min", (days_ago >= near) & (days_ago < far))
-        displays = F.count_if(F.col("first_seen") >= min(near, 0))
-        losses[name] = clamp(F.try_divide(100 * F.sum(name), scoring.capacity(displays, far - near)), high=100)
-    zones = (
-        activity.stretches.withColumn("age_min", elapsed("first_minute", activity.end))
-        .withColumn("origin", origin)
-        .groupBy("id_zona", "origin", "id_display")
-        .agg(*named(first_seen=F.max(days_ago), active=F.bool_or(days_ago.between(0, ACTIVE_DAYS)), **downtime))
-        .groupBy("id_zona", "origin")
-        .agg(*named(displays=F.count_if(F.col("first_seen") >= 0), active=F.bool_or("active"), **losses))
-        .where(F.col("displays") > 0)
-    )
+        capacity = scoring.capacity(total("newcomers", days_ago >= min(near, 0)), far - near)
+        downtime = total("downtime_min", days_ago.between(near, far - 1))
+        figures[name] = clamp(F.try_divide(100 * downtime, capacity), high=100)
+    zones = days.withColumn("origin", origin).groupBy("id_zona", "origin").agg(*named(**figures)).where("displays > 0")
     support = _ticket_load(tickets, activity.end, origin)
     return zones.join(support, ["id_zona", "origin"], "left").fillna(0, ["opened_tickets", "open_tickets"])
 
 
 def predictions(activity: Activity, tickets: DataFrame) -> DataFrame:
     """The ``forecast`` and the two-point ``projection`` of each zone, for today and for the held-out origin."""
-    rows = materialize(zone_origins(activity, tickets, [TODAY, HELD_OUT, *TRAINING_ORIGINS]))
+    rows = materialize(zone_origins(activity, tickets))
     rows = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(rows)
-    training, wanted = rows.where(F.col("origin") > HELD_OUT), rows.where(F.col("origin") <= HELD_OUT)
-    if training.where(F.col("next_loss") > 0).isEmpty():
-        # With no downtime to learn from, the last fortnight is the best guess for the next.
-        predicted = wanted.withColumn("prediction", F.col("loss"))
-    else:
-        estimator = LinearRegression(labelCol="next_loss", regParam=0.5, solver="normal")
-        predicted = estimator.fit(training).transform(wanted)
+    predicted = _predicted_at(rows, TODAY).union(_predicted_at(rows, HELD_OUT))
     figures = named(
         availability=100 - F.col("loss"),
         forecast=100 - clamp("prediction", 0, 100),
@@ -115,6 +103,25 @@ def backtest(predicted: DataFrame) -> DataFrame:
     return predicted.where(F.col("origin") == HELD_OUT).agg(*named(**figures))
 
 
+def _zone_days(activity: Activity) -> DataFrame:
+    """Per zone and ``age`` in whole days: its downtime, and the ``newcomers`` among its displays."""
+    age = elapsed("first_minute", activity.end, DAY)
+    displays = activity.stretches.withColumn("age", age).groupBy(*ZONE_SERIES, "age")
+    is_new = F.col("age") == F.max("age").over(Window.partitionBy(*ZONE_SERIES))
+    downtime = F.sum("downtime_min").alias("downtime_min")
+    marked = displays.agg(downtime).withColumn("is_new", is_new)
+    return marked.groupBy("id_zona", "age").agg(downtime, F.count_if("is_new").alias("newcomers"))
+
+
+def _predicted_at(rows: DataFrame, origin: int) -> DataFrame:
+    """The zones at an origin, with the ``prediction`` of a fit on every fortnight that had ended by then."""
+    training, wanted = rows.where(F.col("origin") >= origin + FORTNIGHT_DAYS), rows.where(F.col("origin") == origin)
+    if training.where(F.col("next_loss") > 0).isEmpty():
+        # With no downtime to learn from, the last fortnight is the best guess for the next.
+        return wanted.withColumn("prediction", F.col("loss"))
+    return LinearRegression(labelCol="next_loss", regParam=0.5, solver="normal").fit(training).transform(wanted)
+
+
 def _ticket_load(tickets: DataFrame, end: Column, origin: Column) -> DataFrame:
     """Per zone and origin, the tickets opened in the fortnight before and those still open, on a log scale."""
     moment = shifted("end", -F.col("origin"), DAY)
