@@ -11,7 +11,7 @@ from fleetpulse.operators.readings import having
 from fleetpulse.schemas import PROCESSES, SERIES, TELEMETRY, Layer
 from fleetpulse.sinks.layers import CSV_DIALECT, replace_partitions
 from fleetpulse.sources import landed
-from fleetpulse.sources.trusted import CSV_HEADERS, CSV_MINUTE_FORMAT, csv_rows
+from fleetpulse.sources.trusted import CSV_HEADERS, CSV_MINUTE_FORMAT, csv_rows, export_schema
 from fleetpulse.workspace import materialize, output_folder, side_by_side
 
 HISTORY_FOLDER = "history"
@@ -19,10 +19,9 @@ HISTORY_FOLDER = "history"
 
 def export(rows: DataFrame, layer: Layer, output_dir: str, per_company: bool = False) -> None:
     """Write trusted rows as self-contained CSV files with headers, replacing the dates or company-days covered."""
-    headers = {name: header for header, name in CSV_HEADERS.items()}
-    values = [name for name in layer.schema.names if name not in ("seq", "report_date")]
+    values = {header: CSV_HEADERS.get(header, header) for header in export_schema(layer).names}
     folders = {"day": "report_date", "company": "id_empresa"} if per_company else {"day": "report_date"}
-    filed = rows.select(*values, "seq", *named(**folders)).withColumnsRenamed(headers)
+    filed = rows.select(*named(**values, **folders))
     path = f"{output_dir}/{HISTORY_FOLDER}/{layer.name}"
     replace_partitions(filed, path, list(folders), "csv", timestampNTZFormat=CSV_MINUTE_FORMAT, **CSV_DIALECT)
 

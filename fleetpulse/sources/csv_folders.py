@@ -1,44 +1,79 @@
-"""Folders of CSV files whose headers differ."""
+"""Folders of CSV files, with a known header or with headers that differ."""
 
-import csv
-from collections import defaultdict
 from collections.abc import Mapping
-from functools import reduce
-from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fleetpulse.functions.columns import named
+from fleetpulse.operators.spreading import spread_join
 from fleetpulse.schemas import LONG, TEXT, record
 from fleetpulse.sinks.layers import CSV_DIALECT, empty
-from fleetpulse.sources.uploads import BYTE_ORDER_MARK
-from fleetpulse.workspace import exists
+from fleetpulse.sources.uploads import BYTE_ORDER_MARK, csv_fields
+from fleetpulse.workspace import exists, materialize
 
 # Lines that are empty or start with a number or a time. Leaving them out spares the search for the first line.
 _NO_HEADER = r"^(\d[-\d :]*+,|$)"
 
 
+def file_path() -> Column:
+    """The path of a row's file. Spark applies a filter on it before it opens any file."""
+    return F.col("_metadata.file_path")
+
+
+def read_csv(spark: SparkSession, folder: str, schema: T.StructType, chosen: Column) -> DataFrame:
+    """The ``chosen`` files below ``folder``, whose headers must be ``schema``. Only columns in use are converted."""
+    if not exists(spark, folder):
+        return empty(spark, schema)
+    return _reader(spark).options(enforceSchema=False).csv(folder, schema=schema).where(chosen)
+
+
 def read_csv_by_name(
-    spark: SparkSession, folder: str, schema: T.StructType, aliases: Mapping[str, str] | None = None, paths: str = ""
+    spark: SparkSession,
+    folder: str,
+    schema: T.StructType,
+    aliases: Mapping[str, str] | None = None,
+    chosen: Column | str = "true",
 ) -> DataFrame:
-    """Every ``.csv`` file below ``folder`` as one table, with columns matched by their trimmed names.
+    """The ``chosen`` files below ``folder`` as one table, with columns matched by their trimmed names.
 
-    A column that a file lacks is null, and ``header`` lists the names the row's file does have. ``aliases``
-    maps other spellings to the names in ``schema``. Only files whose path contains the regular expression
-    ``paths`` are opened. A missing or empty folder gives no rows.
+    A column that a file lacks is null, ``header`` lists the names it does have, and ``position`` ascends with its
+    rows. ``aliases`` maps other spellings to the names in ``schema``. A missing or empty folder gives no rows.
     """
-    aliases = aliases or {}
-    tables = [empty(spark, schema).withColumn("header", F.array().cast("array<string>"))]
-    for line, files in _files_by_header(spark, folder, paths).items():
-        spelled = [name.strip() for name in next(csv.reader([line.removeprefix(BYTE_ORDER_MARK)]))]
-        names = [aliases.get(name, name) for name in spelled]
-        by_position = record(**{f"field_{index}": TEXT for index in range(len(names))})
-        rows = spark.read.options(**CSV_DIALECT, multiLine=True).csv(files, schema=by_position)
-        texts = dict(zip(names, map(F.col, by_position.names)))
-        columns = [_typed(texts.get(field.name, F.lit(None).cast(TEXT)), field) for field in schema]
-        tables.append(rows.select(*columns, F.lit(names).alias("header")))
-    return reduce(DataFrame.unionByName, tables)
+    headers = materialize(_first_lines(spark, folder, chosen))
+    width = headers.agg(F.max(F.size(F.split("line", ",")))).first()[0]
+    if width is None:
+        return empty(spark, schema).withColumns({"header": F.array().cast("array<string>"), "position": F.lit(0)})
+
+    spellings = F.create_map(*(F.lit(word) for pair in (aliases or {}).items() for word in pair))
+    trimmed = F.transform(csv_fields(F.ltrim("line", F.lit(BYTE_ORDER_MARK)), width), lambda name: F.trim(name))
+    names = F.transform(trimmed, lambda name: F.coalesce(spellings.cast("map<string,string>")[name], name))
+    places = F.transform(F.lit(schema.names), lambda name: F.array_position("header", name).cast("int") - 1)
+    layouts = headers.select("path", names.alias("header")).withColumn("places", places)
+
+    by_position = record(**{f"field_{index}": TEXT for index in range(width)})
+    rows = _reader(spark).csv(folder, schema=by_position).where(chosen)
+    fields = named(path=file_path(), position=F.monotonically_increasing_id(), fields=F.array(*by_position.names))
+    rows = spread_join(rows.select(*fields), layouts, ["path"])
+    columns = [_typed(F.get("fields", F.col("places")[index]), field) for index, field in enumerate(schema)]
+    return rows.select(*columns, "header", "position")
+
+
+def _reader(spark: SparkSession) -> DataFrameReader:
+    return spark.read.options(**CSV_DIALECT, multiLine=True, recursiveFileLookup=True, pathGlobFilter="*.csv")
+
+
+def _first_lines(spark: SparkSession, folder: str, chosen: Column | str) -> DataFrame:
+    if not exists(spark, folder):
+        return empty(spark, record(path=TEXT, line=TEXT))
+    lines = _reader(spark).text(folder).where(chosen)
+    return (
+        lines.where((F.col("_metadata.file_block_start") == 0) & ~F.col("value").rlike(_NO_HEADER))
+        .select("value", *named(path=file_path(), position=F.monotonically_increasing_id()))
+        .groupBy("path")
+        .agg(F.min_by("value", "position").alias("line"))
+    )
 
 
 def _typed(text: Column, field: T.StructField) -> Column:
@@ -46,20 +81,3 @@ def _typed(text: Column, field: T.StructField) -> Column:
     if field.dataType == LONG:
         text = F.when(text.endswith(".0"), F.left(text, F.length(text) - 2)).otherwise(text)
     return text.try_cast(field.dataType).alias(field.name)
-
-
-def _files_by_header(spark: SparkSession, folder: str, paths: str) -> dict[str, list[str]]:
-    """The paths of the CSV files, by their first line. Only the file listing leaves the executors."""
-    files = defaultdict(list)
-    if exists(spark, folder):
-        lines = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.csv").text(folder)
-        first_lines = (
-            lines.where(F.col("_metadata.file_path").rlike(paths))
-            .where((F.col("_metadata.file_block_start") == 0) & ~F.col("value").rlike(_NO_HEADER))
-            .select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("position"))
-            .groupBy("file_path")
-            .agg(F.min_by("value", "position"))
-        )
-        for path, line in first_lines.collect():
-            files[line].append(unquote(path))
-    return files

@@ -1,10 +1,15 @@
 -- The lines of dated uploads that have all their fields and a valid time, as maps from name to text.
 -- uses: upload_files
 WITH split AS (
-    SELECT kind, file_date, header, regexp_extract_all(line || ',', ' *("(?:[^"]|"")*"|[^,]*),', 1) AS fields
-    FROM (SELECT kind, file_date, header, unnest(file_lines[2:]) AS line FROM upload_files WHERE file_date IS NOT NULL)
+    SELECT *, regexp_extract_all(line || ',', ' *("(?:[^"]|"")*"|[^,]*),', 1) AS fields
+    FROM (
+        SELECT object_key, kind, file_date, header, unnest(file_lines[2:]) AS line,
+            generate_subscripts(file_lines[2:], 1) AS line_no
+        FROM upload_files
+        WHERE file_date IS NOT NULL
+    )
 ), mapped AS (
-    SELECT kind, file_date,
+    SELECT object_key, line_no, kind, file_date,
         map(header, [nullif(if(field LIKE '"%', replace(field[2:-2], '""', '"'), field), '') FOR field IN fields]) AS cell
     FROM split
     WHERE len(fields) = len(header)

@@ -1,21 +1,23 @@
 """The agents' CSV uploads.
 
 Every upload has a header of its own, with columns in any order, while Spark's CSV reader matches columns by
-position. Lines are therefore split by expression and matched to their own file's header by name.
+position. So files are cut into records, Spark's CSV parser splits each, and the fields are matched to their own
+file's header by name.
 """
 
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetpulse.functions.columns import ColumnOrName, first_match, holds, with_computed
+from fleetpulse.functions.columns import first_match, holds, let, named, ordered_list, with_computed
 from fleetpulse.functions.times import SECOND, date_of, from_event_time, parse_time, since_epoch
 from fleetpulse.operators.normalize import rejection_reason
 from fleetpulse.operators.spreading import spread
 from fleetpulse.schemas import AGENT_PROCESS, AGENT_TELEMETRY, DOUBLE
+from fleetpulse.workspace import materialize
 
 # What an upload holds, by the word its name starts with, and how its name gives its date.
 UPLOAD_KINDS = {"dados": AGENT_TELEMETRY, "processos": AGENT_PROCESS}
@@ -27,23 +29,51 @@ BYTE_ORDER_MARK = "\ufeff"
 # A line's ``seq`` is its file's upload second followed by this many bits for its line number.
 _LINE_BITS = 30
 
-# One field and the comma after it: leading spaces, then quoted text with doubled quotes, or plain text.
-_FIELD = r' *+("[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*+) *+,'
+REJECTED_LINE = ("object_key", "line_no", "line", "file_date", "reason")
+
+# A file in a folder is handed on in pieces of about this many lines.
+LINES_PER_PIECE = 20_000
+
+# A record runs to a line end outside quotes. A quote that opens no field, or is never properly closed, is plain text.
+_RECORD = r'(?:[^"\r\n]++|\r(?!\n)|(?<![^, \n])"[^"]*+(?:""[^"]*+)*+"(?= *+(?:,|\r?\n|\z))|")++'
+
+# A field that is added after a record's last. If the parser finds it in its place, the record has all of its fields.
+_END_MARK = "\ufffe"
+_CSV_OPTIONS = {"escape": '"', "ignoreLeadingWhiteSpace": "true"}
 _DECIMAL_NUMBER = r"(?i)^\s*[+-]?((\d++\.?\d*+|\.\d++)(e[+-]?\d++)?|nan|inf|infinity)\s*\z"
 
 
-def read_upload_folder(spark: SparkSession, folder: str, dates: Sequence[date] | None = None) -> DataFrame:
-    """The files below ``folder`` in the shape of the ``raw_files`` table.
+def read_upload_folder(
+    spark: SparkSession, folder: str, dates: Sequence[date] | None = None, piece_size: int = LINES_PER_PIECE
+) -> DataFrame:
+    """The files below ``folder`` in the shape of the ``raw_files`` table, read line by line.
 
-    With ``dates``, a file whose name holds none of them is not opened.
+    A long file comes as several rows, each with the header and the number of ``lines_before`` it. It is cut only
+    after a line that is a whole record. With ``dates``, a file whose name holds none of them is not opened.
     """
     pattern = "*" if dates is None else "*{" + ",".join(f"{day:%d_%m_%Y}" for day in dates) + "}*"
-    files = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=pattern).load(folder)
-    return files.select(
-        F.col("path").alias("object_key"),
-        from_event_time("modificationTime").alias("uploaded_at"),
-        F.col("content").cast("string"),
+    text = spark.read.options(recursiveFileLookup=True, pathGlobFilter=pattern, lineSep="\n").text(folder)
+    line, file = F.col("value"), F.col("_metadata")
+    origin = named(
+        object_key=F.url_decode(F.replace(file.file_path, F.lit("+"), F.lit("%2B"))),
+        uploaded_at=from_event_time(file.file_modification_time),
+        position=F.array(file.file_block_start, F.monotonically_increasing_id()),
+    )
+    earlier = Window.partitionBy("object_key").orderBy("position").rowsBetween(Window.unboundedPreceding, -1)
+    header = F.first(F.when(line.rlike(rf"[^\r{BYTE_ORDER_MARK}]"), line), ignorenulls=True).over(earlier)
+    quotes, commas = (F.regexp_count(line, F.lit(mark)) for mark in '",')
+    is_whole = (quotes % 2 == 0) & (commas >= F.regexp_count("header", F.lit(",")))
+    parts = named(header=F.min_by("header", "line_no"), lines=ordered_list(line, "line_no"), first=F.min("line_no"))
+    pieces = (
+        text.select(line, *origin)
+        .withColumns({"header": header, "line_no": F.count("*").over(earlier)})
+        .withColumn("piece", F.floor(F.count_if(is_whole).over(earlier) / piece_size))
+        .groupBy("object_key", "uploaded_at", "piece")
+        .agg(*parts)
     )
+    content = F.concat_ws("\n", "header", "lines", F.lit(""))
+    before = F.greatest(F.col("first") - 1, F.lit(0)).cast("int")
+    return pieces.select("object_key", "uploaded_at", *named(content=content, lines_before=before))
 
 
 def classified(files: DataFrame) -> DataFrame:
@@ -62,37 +92,66 @@ def selected_uploads(files: DataFrame, kind: str, dates: Sequence[date] | None =
 
 
 def with_lines(files: DataFrame) -> DataFrame:
-    """Replace ``content`` by its non-empty ``lines`` and the names in its ``header``, null for an empty file."""
+    """Replace ``content`` by its non-empty ``lines`` and the names in its ``header``, without regard to quotes."""
     text = F.replace(F.ltrim("content", F.lit(BYTE_ORDER_MARK)), F.lit("\r\n"), F.lit("\n"))
     lines = with_computed(files, "lines", F.array_remove(F.split(text, "\n"), ""))
-    return with_computed(lines, "header", header_names(F.get("lines", 0))).drop("content")
+    names = F.transform(F.split(F.get("lines", 0), ","), lambda name: F.trim(name))
+    return with_computed(lines, "header", names).drop("content")
 
 
-def header_names(line: ColumnOrName) -> Column:
-    return F.transform(F.split(line, ","), lambda name: F.trim(name))
+def csv_fields(record: Column, width: int) -> Column:
+    """The first ``width`` fields of a CSV record as texts; null where one is empty or missing."""
+    names = [f"field_{index}" for index in range(width)]
+    parsed = F.from_csv(record, ", ".join(f"{name} string" for name in names), _CSV_OPTIONS)
+    return let(parsed, lambda fields: F.array(*(fields[name] for name in names)))
 
 
 def parsed_lines(uploads: DataFrame, schema: T.StructType) -> DataFrame:
-    """One row per data line, with the typed columns of ``schema`` and, for a bad line, the ``reason``.
+    """One row per record, with the typed columns of ``schema`` and, for a bad one, the ``reason``.
 
     ``seq`` orders the lines by upload time and then by position, as it does for landed rows. Lines are spread
     evenly over the cluster before they are parsed, so a very long file is no straggler.
     """
-    layouts = with_lines(uploads).withColumn("width", F.size("header"))
+    text = F.ltrim("content", F.lit(BYTE_ORDER_MARK))
+    widest = uploads.agg(F.max(F.size(F.split(F.regexp_extract(text, _RECORD, 0), ",")))).first()[0] or 0
+
+    def marked_fields(record: Column) -> Column:
+        return csv_fields(F.concat(record, F.lit(f",{_END_MARK}")), widest + 1)
+
+    def is_complete(fields: Column) -> Column:
+        return holds(F.get(fields, "width") == _END_MARK)
+
+    def whole_or_apart(record: Column) -> Column:
+        """Lines that two stray quotes seem to join are one record only if that has the right number of fields."""
+        apart = record.contains("\n") & ~is_complete(marked_fields(record))
+        return F.when(apart, F.split(record, r"(\r?\n)+")).otherwise(F.array(record))
+
     names = [name for group in _names_by_type(schema).values() for name in group]
     places = F.transform(F.lit(names), lambda name: F.array_position("header", name).cast("int") - 1)
-    first_seq = F.shiftleft(since_epoch("uploaded_at", SECOND), _LINE_BITS).alias("seq")
+    start = named(
+        seq=F.shiftleft(since_epoch("uploaded_at", SECOND), _LINE_BITS),
+        before="lines_before" if "lines_before" in uploads.columns else F.lit(0),
+    )
+    numbered = F.posexplode(F.flatten(F.transform("records", whole_or_apart))).alias("index", "line")
     lines = (
-        with_computed(layouts, "places", places)
-        .select("object_key", "file_date", "width", "places", first_seq, F.posexplode("lines").alias("line_no", "line"))
-        .where(F.col("line_no") > 0)
+        with_computed(uploads, "records", F.regexp_extract_all(text, F.lit(_RECORD), 0))
+        .transform(with_computed, "header", F.transform(marked_fields(F.get("records", 0)), lambda name: F.trim(name)))
+        .transform(with_computed, "width", F.array_position("header", _END_MARK).cast("int") - 1)
+        .transform(with_computed, "places", places)
+        .select("object_key", "file_date", "width", "places", *start, numbered)
+        .where(F.col("index") > 0)
+        .withColumn("line_no", F.col("before") + F.col("index"))
         .withColumn("seq", F.col("seq") + F.col("line_no"))
         .transform(spread, "object_key", "line_no")
     )
-    # Splitting stops at a broken field, so a line is whole only if a marker placed after it is reached.
-    marked = F.concat("line", F.lit(",\n,"))
-    split = with_computed(lines, "fields", F.regexp_extract_all(marked, F.lit(rf"\G{_FIELD}")))
-    return _typed(split.withColumn("complete", holds(F.get("fields", "width") == "\n")), schema)
+    split = with_computed(lines, "fields", marked_fields(F.col("line")))
+    return _typed(split.withColumn("complete", is_complete(F.col("fields"))), schema)
+
+
+def judged_lines(uploads: DataFrame, schema: T.StructType) -> DataFrame:
+    """The :func:`parsed_lines`, computed once for several readers. Only the bad ones keep their text."""
+    lines = parsed_lines(uploads, schema)
+    return materialize(lines.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line"))))
 
 
 def _typed(split: DataFrame, schema: T.StructType) -> DataFrame:
@@ -105,7 +164,7 @@ def _typed(split: DataFrame, schema: T.StructType) -> DataFrame:
     for kind, names in _names_by_type(schema).items():
         texts, values = f"{kind.typeName()}_texts", f"{kind.typeName()}_values"
         fields = F.transform(F.slice("places", start, len(names)), lambda place: F.get("fields", place))
-        split = with_computed(split, texts, F.transform(fields, _unquoted))
+        split = with_computed(split, texts, F.when(F.col("complete"), fields))
         split = with_computed(split, values, _converted(F.col(texts), kind))
         unparsable = F.zip_with(texts, values, lambda text, value: text.isNotNull() & value.isNull())
         culprit = F.get(F.lit(names), F.array_position(unparsable, True).cast("int") - 1)
@@ -124,12 +183,6 @@ def _names_by_type(schema: T.StructType) -> dict[T.DataType, list[str]]:
     return names
 
 
-def _unquoted(field: Column) -> Column:
-    """A field's text; null if it is empty."""
-    inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
-
-
 def _converted(texts: Column, kind: T.DataType) -> Column:
     """Texts as values, null where they are none. The pattern keeps out what only Java reads, such as ``12f``."""
     if kind == DOUBLE:
