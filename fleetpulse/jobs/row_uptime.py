@@ -6,14 +6,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetpulse.functions import labels, scoring
-from fleetpulse.functions.columns import named, ordered_list, struct_of
+from fleetpulse.functions.columns import named, struct_of
 from fleetpulse.functions.numbers import as_doubles
 from fleetpulse.operators.periods import with_period_figures
 from fleetpulse.plans import row_uptime
-from fleetpulse.sinks.documents import PAGE, PAGE_SIZE, paginated, write_documents
+from fleetpulse.sinks.documents import Report
 from fleetpulse.sources import landed
 from fleetpulse.workspace import materialize, output_folder, side_by_side
 
+REPORT = Report("row_uptime_report", "reports/row_uptime/{period_name}.json", "kpis")
+
 FIGURES = (
     "readings",
     "outages",
@@ -41,7 +43,6 @@ def publish(
     output_dir: str,
     as_of: datetime | None = None,
     repair_min: tuple[float, float] = row_uptime.ASSUMED_REPAIR_MIN,
-    page_size: int = PAGE_SIZE,
 ) -> DataFrame:
     """Replace the report of each period, and return their headline figures."""
     activity = row_uptime.activity_of(masks, as_of)
@@ -49,14 +50,8 @@ def publish(
     periods, zones = side_by_side(
         masks.sparkSession, lambda: materialize(periods), lambda: materialize(row_uptime.zone_periods(activity))
     )
-    documents = (
-        paginated(zones, ["period_name"], ["id_zona"], page_size)
-        .groupBy("period_name", *PAGE)
-        .agg(ordered_list(_zone_entry(), "id_zona").alias("zonas"))
-        .transform(with_period_figures, periods)
-        .select("period_name", *_period_fields(), "zonas", *PAGE)
-    )
-    write_documents(documents, f"{output_dir}/reports/row_uptime", ["period_name"])
+    listed = REPORT.top.list("zonas").holding(zones, _zone_entry(), "id_zona")
+    REPORT.publish([REPORT.top.holding(periods, F.struct(*_period_fields())), listed], output_dir)
     return as_doubles(periods.select("period_name", *FIGURES))
 
 

@@ -1,80 +1,197 @@
-"""JSON documents for the dashboards, written one per line with their null fields kept."""
+"""JSON documents at fixed addresses, each one whole value in one file, however large it is.
 
-from collections.abc import Sequence
+Spark renders every entry as a fragment of JSON text that knows its place in its document, and sorts the fragments.
+A task then streams them into the file, adding only brackets and commas. No value ever holds a document.
+"""
+
+import io
+import json
+from collections.abc import Iterable, Iterator, Sequence
 from datetime import UTC, date, datetime
+from functools import reduce
+from itertools import groupby
+from operator import itemgetter
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetpulse.functions.columns import ColumnOrName
-from fleetpulse.operators.spreading import spread, spread_join
-from fleetpulse.schemas import COMPANY_DAY, TEXT, joined, record
-from fleetpulse.sinks.layers import read_layer, replace_as_spread, replace_partitions
-from fleetpulse.workspace import exists
+from fleetpulse.functions.columns import ColumnOrName, as_column, let, struct_of
+from fleetpulse.operators.dates import on_dates
+from fleetpulse.operators.readings import of_company
+from fleetpulse.operators.spreading import spread
+from fleetpulse.schemas import DATE, LONG, TEXT, joined, record
+from fleetpulse.sinks.files import locate, whole_file
+from fleetpulse.sinks.layers import replace_partitions
+from fleetpulse.sinks.state import KeyedTable
+from fleetpulse.workspace import expose_package, materialize, qualified
 
-# Zones per document. A report on more zones continues in further documents of the same shape.
-PAGE_SIZE = 2_000
-PAGE = ("pagina", "paginas")
+DOCUMENTS = record(address=TEXT, id_empresa=LONG, report_date=DATE)
+ADDRESS_DATE_FORMAT = "dd_MM_yyyy"
 
+# A path has one step per enclosing object or list: what it is sorted by, and the text that opens it.
+_NEXT_STEP, _OPENED_BY = "\x01", "\x02"
+_CLOSERS = {"{": "}", "[": "]"}
 
-def paginated(entries: DataFrame, owner: Sequence[str], key: Sequence[str], page_size: int = PAGE_SIZE) -> DataFrame:
-    """Add each entry's page, ``pagina`` of ``paginas``, so that no task assembles an unbounded document.
 
-    An owner gets one page per ``page_size`` distinct keys, and keys are dealt to pages by hash. Without
-    ``owner`` columns all entries belong to one report. ``entries`` is read twice.
-    """
-    pages = F.ceil(F.count_distinct(*key) / page_size).alias("paginas")
-    if owner:
-        sized = spread_join(entries, entries.groupBy(*owner).agg(pages), owner)
-    else:
-        sized = entries.withColumn("paginas", entries.agg(pages).scalar())
-    return sized.withColumn("pagina", F.pmod(F.xxhash64(*key), F.col("paginas")) + 1)
+class Place(NamedTuple):
+    """An object or list within a document. Both are told by the columns of the rows that go there."""
 
+    document: Column
+    path: Column
+    is_list: bool = False
 
-def at_least_one_page(pages: DataFrame) -> DataFrame:
-    """``pages``, or one page of nulls if there is none, so that an empty report still replaces the last one."""
-    first = pages.sparkSession.range(1, 2).toDF("pagina")
-    return pages.join(first, "pagina", "full").withColumn("paginas", F.coalesce("paginas", F.lit(1)))
+    def object(self, key: str | Column, order: ColumnOrName | None = None) -> "Place":
+        """The object under ``key``. It is sorted among its neighbours by the text of ``order``, else by key."""
+        return self._below(key, order, "{")
 
+    def list(self, key: str) -> "Place":
+        """The list under ``key``."""
+        return self._below(key, None, "[")
 
-def update_time(time_format: str, now: datetime | None = None) -> Column:
-    """The time of publication, in UTC."""
-    return F.lit((now or datetime.now(UTC)).strftime(time_format))
+    def holding(self, rows: DataFrame, value: ColumnOrName | None = None, *order: ColumnOrName) -> DataFrame:
+        """Fragments that put ``value`` here for each row, sorted by whole numbers.
 
+        A list gets it as an item; an object gets the members of a struct or map. Without a value the place is only
+        made, so that it is there even if nothing else fills it.
+        """
+        return self.extended(rows, F.array(value) if self.is_list and value is not None else value, *order)
 
-def write_documents(documents: DataFrame, path: str, by: Sequence[str]) -> None:
-    """Write each row as a JSON document into the folder of its ``by`` values, replacing those folders."""
-    replace_partitions(documents, path, by, "json", ignoreNullFields=False)
+    def extended(self, rows: DataFrame, values: ColumnOrName | None, *order: ColumnOrName) -> DataFrame:
+        """Like :meth:`holding`, but a list gets all items of an array."""
+        text = F.lit("") if values is None else _inner_json(values)
+        position = F.array(*order).cast("array<long>")
+        return rows.select(self.document, self.path, position, text).toDF("document", "path", "position", "text")
 
+    def _below(self, key: str | Column, order: ColumnOrName | None, bracket: str) -> "Place":
+        quoted = F.lit(json.dumps(key)) if isinstance(key, str) else _inner_json(F.array(key.cast("string")))
+        rank = F.lit("") if order is None else as_column(order).cast("string")
+        path = F.concat(self.path, F.lit(_NEXT_STEP), rank, F.lit(_OPENED_BY), quoted, F.lit(f":{bracket}"))
+        return Place(self.document, path, bracket == "[")
 
-def write_pages(
-    pages: DataFrame, path: str, by: Sequence[str], fields: Sequence[ColumnOrName] | None = None
-) -> None:
-    """Like :func:`write_documents` for rows that are one ``pagina`` each.
 
-    ``fields`` make the document, by default of all columns. They are computed only in the writing task, so that
-    a compact row is shuffled and not the larger document.
+def document_at(address: str, is_list: bool = False, owned_by: Sequence[str] = ()) -> Place:
+    """The top of the documents at ``address``, in which ``{column}`` stands for a row's value.
+
+    A document is listed under the ``id_empresa`` and ``report_date`` that its address or ``owned_by`` names.
     """
-    in_order = spread(pages, *by, "pagina").sortWithinPartitions(*by, "pagina")
-    documents = in_order if fields is None else in_order.select(*by, *fields)
-    replace_as_spread(documents, path, by, "json", ignoreNullFields=False)
 
+    def spelled(name: str) -> Column:
+        return F.date_format(name, ADDRESS_DATE_FORMAT) if name == "report_date" else F.col(name).cast("string")
+
+    parts = address.replace("}", "{").split("{")
+    path = F.concat(*(spelled(part) if number % 2 else F.lit(part) for number, part in enumerate(parts)))
+    owners = {name: name for name in DOCUMENTS.names[1:] if name in (*parts[1::2], *owned_by)}
+    return Place(F.to_json(struct_of(address=path, **owners)), F.lit(_OPENED_BY + ("[" if is_list else "{")), is_list)
+
+
+def write_documents(fragments: Iterable[DataFrame], folder: str) -> DataFrame:
+    """Write or replace the documents that the fragments make up, and list them in the shape of ``DOCUMENTS``."""
+    rows = reduce(DataFrame.union, fragments)
+    folder = qualified(rows.sparkSession, folder)
+    expose_package()
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts = (row for batch in batches for row in zip(*(part.to_numpy(False) for part in batch.columns)))
+        written = []
+        for document, own in groupby(texts, key=itemgetter(0)):
+            with whole_file(f"{folder}/{json.loads(document)['address']}") as file:
+                file.writelines(map(str.encode, _assembled(own)))
+            written.append(document)
+        yield pa.record_batch({"document": pa.array(written, pa.string())})
+
+    in_order = spread(rows, "document").sortWithinPartitions(*rows.columns).drop("position")
+    listed = in_order.mapInArrow(write, "document string").select(F.from_json("document", DOCUMENTS).alias("listed"))
+    return materialize(listed).select("listed.*")
+
+
+class Report(NamedTuple):
+    """A kind of document, placed as by :func:`document_at`. Each of its entries has the ``entry_key`` once."""
+
+    name: str
+    address: str
+    entry_key: str
+    is_list: bool = False
+    owned_by: tuple[str, ...] = ()
+
+    @property
+    def top(self) -> Place:
+        return document_at(self.address, self.is_list, self.owned_by)
+
+    def publish(
+        self,
+        fragments: Iterable[DataFrame],
+        output_dir: str,
+        dates: Sequence[date] | None = None,
+        company: int | None = None,
+    ) -> DataFrame:
+        """Make the fragments the report's only content for ``dates`` and ``company``, and list their documents.
+
+        A document that was published before and gets nothing now is published again without entries.
+        """
+        written = write_documents(fragments, output_dir)
+        register = self._register(written.sparkSession, output_dir)
+        earlier = of_company(on_dates(register.read(), dates), company)
+        withdrawn = earlier.join(written, "address", "left_anti")
+        if register.has_version(0) and not withdrawn.isEmpty():
+            write_documents([document_at("{address}", self.is_list).holding(withdrawn)], output_dir)
+        register.revise(earlier, written)
+        return written
+
+    def published(self, spark: SparkSession, output_dir: str) -> DataFrame:
+        """The report's current documents."""
+        return self._register(spark, output_dir).read()
+
+    def with_entries(self, documents: DataFrame, output_dir: str) -> DataFrame:
+        """Read the listed documents back line by line, and add the number of ``entries`` found in each."""
+        folder, key = qualified(documents.sparkSession, output_dir), f'"{self.entry_key}":'.encode()
+        expose_package()
+
+        def entries_at(address: str) -> int:
+            store, path = locate(f"{folder}/{address}")
+            with io.BufferedReader(store.open_input_stream(path)) as file:
+                return sum(line.count(key) for line in file)
+
+        def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                counts = pa.array(map(entries_at, batch["address"].to_pylist()), pa.int64())
+                yield batch.append_column("entries", counts)
+
+        return spread(documents, "address").mapInArrow(read, joined(DOCUMENTS, record(entries=LONG)))
+
+    def _register(self, spark: SparkSession, output_dir: str) -> KeyedTable:
+        return KeyedTable(spark, f"{output_dir}/state/documents/{self.name}", DOCUMENTS, ["address"])
 
-def write_report(documents: DataFrame, folder: str, name: str) -> None:
-    """Replace the fleet-wide report ``name``, which is kept in ``<folder>/report=<name>``."""
-    write_documents(documents.withColumn("report", F.lit(name)), folder, ["report"])
 
+def update_time(time_format: str, now: datetime | None = None) -> Column:
+    """The time of publication, in UTC."""
+    return F.lit((now or datetime.now(UTC)).strftime(time_format))
 
-def write_daily_documents(
-    documents: DataFrame, path: str, dates: Sequence[date], by: Sequence[str] = COMPANY_DAY
-) -> None:
-    """Replace all output of ``dates`` with ``documents``, by default in one folder per date and company.
 
-    A folder of these dates that gets no documents any more is left with a blank file.
-    """
-    spark = documents.sparkSession
-    if exists(spark, path):
-        folders = documents.select(*by)
-        earlier = read_layer(spark, path, joined(record(value=TEXT), folders.schema), dates, "text")
-        replace_partitions(earlier.select(*by).subtract(folders).withColumn("value", F.lit("")), path, by, "text")
-    write_documents(documents, path, by)
+def write_report(rows: DataFrame, folder: str, name: str) -> None:
+    """Replace the JSON lines in ``<folder>/report=<name>``, for figures that no front end fetches."""
+    replace_partitions(rows.withColumn("report", F.lit(name)), folder, ["report"], "json", ignoreNullFields=False)
+
+
+def _inner_json(value: ColumnOrName) -> Column:
+    """A struct, map or array as JSON with its nulls, without the outer brackets."""
+    text = F.to_json(value, {"ignoreNullFields": "false"}).cast("binary")
+    return let(text, lambda whole: F.substr(whole, F.lit(2), F.length(whole) - 2)).cast("string")
+
+
+def _assembled(fragments: Iterable[tuple[str, str, str]]) -> Iterator[str]:
+    """A document's sorted fragments, one to a line, with the brackets and commas between them."""
+    entered: list[str] = []
+    comma = ""
+    for _, path, text in fragments:
+        steps, marks = path.split(_NEXT_STEP), ""
+        while entered != steps[: len(entered)]:
+            marks, comma = marks + _CLOSERS[entered.pop()[-1]], ","
+        for step in steps[len(entered) :]:
+            marks, comma = marks + comma + step.partition(_OPENED_BY)[2], ""
+        entered = steps
+        if text:
+            marks, comma = f"{marks}{comma}\n{text}", ","
+        yield marks
+    yield "".join(_CLOSERS[step[-1]] for step in reversed(entered)) + "\n"

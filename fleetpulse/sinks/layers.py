@@ -35,6 +35,7 @@ def read_layer(
     schema: T.StructType,
     dates: Sequence[date] | None = None,
     file_format: str = "parquet",
+    **options: object,
 ) -> DataFrame:
     """A stored table. Only a missing one counts as empty; one that cannot be read is an error.
 
@@ -46,7 +47,7 @@ def read_layer(
         folders = [folder for day, folder in date_folders(spark, path).items() if day in dates]
     if not folders:
         return empty(spark, schema)
-    reader = spark.read.format(file_format).schema(schema).options(basePath=path, mode="FAILFAST")
+    reader = spark.read.format(file_format).schema(schema).options(basePath=path, mode="FAILFAST", **options)
     return reader.load(folders).select(*schema.names)
 
 
@@ -55,17 +56,10 @@ def replace_partitions(
 ) -> None:
     """Write ``rows`` into one folder per value of ``by``, replacing only the folders they cover.
 
-    Rebalancing gives a small partition a single file and splits a large one over several tasks.
+    Rebalancing gives a small partition a single file and splits a large one over several tasks. Spark stages the
+    files first, so a run that fails while writing leaves the earlier ones in place.
     """
-    replace_as_spread(rows.hint("rebalance", *by), path, by, file_format, **options)
-
-
-def replace_as_spread(rows: DataFrame, path: str, by: Sequence[str], file_format: str, **options: object) -> None:
-    """Replace the folders that ``rows`` cover, with one file for each task that holds some of a folder's rows.
-
-    Spark stages the files first, so a run that fails while writing leaves the earlier ones in place.
-    """
-    writer = rows.write.format(file_format).partitionBy(*by)
+    writer = rows.hint("rebalance", *by).write.format(file_format).partitionBy(*by)
     writer.options(partitionOverwriteMode="dynamic", **SINGLE_FILES, **options).mode("overwrite").save(path)
 
 
