@@ -1,7 +1,7 @@
 """A stored index of the minutes in which each display reported: one row per series and hour.
 
 The period reports look at all history, for the size of the fleet and for outages of any length. With the index
-a daily run reads the telemetry of its own dates only, and takes everything older from here.
+a daily run folds the telemetry of new and changed dates only, and takes all others from here.
 """
 
 from collections.abc import Sequence
@@ -10,19 +10,27 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetpulse.functions.times import date_of
-from fleetpulse.operators.dates import on_dates
+from fleetpulse.jobs.progress import Progress, fingerprint
+from fleetpulse.operators.dates import dates_in, on_dates
 from fleetpulse.operators.heartbeats import reading_masks
 from fleetpulse.schemas import DATE, LONG, TIME, record
-from fleetpulse.sinks.layers import date_folders, read_layer, replace_partitions
+from fleetpulse.sinks.layers import read_layer, replace_partitions
 from fleetpulse.sources import landed
 from fleetpulse.workspace import output_folder
 
 INDEX = record(id_empresa=LONG, id_zona=LONG, id_display=LONG, report_date=DATE, hour_start=TIME, minutes=LONG)
 
 
-def indexed_dates(spark: SparkSession, output_dir: str) -> list[date]:
-    """The dates that the index covers, ascending."""
-    return list(date_folders(spark, _path(output_dir)))
+def catch_up(telemetry: DataFrame, output_dir: str) -> DataFrame:
+    """Index every date that is new or has other rows than when it was indexed, and return the whole index.
+
+    A date left out would read as an outage of the whole fleet, so all dates are compared, by their ``seq`` alone.
+    """
+    progress = Progress(telemetry.groupBy("report_date").agg(fingerprint("seq")), f"{output_dir}/state/heartbeat_index")
+    if pending := dates_in(progress.pending):
+        update(telemetry, output_dir, pending)
+        progress.finish()
+    return read_layer(telemetry.sparkSession, _path(output_dir), INDEX)
 
 
 def update(telemetry: DataFrame, output_dir: str, dates: Sequence[date] | None = None) -> DataFrame:

@@ -18,17 +18,19 @@ from fleetpulse.jobs import (
     top_processes,
     zones,
 )
-from fleetpulse.jobs.incidents import HOURS, IncidentHistory
+from fleetpulse.jobs.incidents import HISTORY, HOURS, IncidentHistory
 from fleetpulse.jobs.outcome import Outcome
 from fleetpulse.jobs.tickets import TicketStore
+from fleetpulse.operators.readings import of_company
 from fleetpulse.schemas import PROCESSES, TELEMETRY, Layer
 from fleetpulse.settings import ALERT_LIMITS, Limit
 from fleetpulse.sources import landed, trusted
 from fleetpulse.sources.database import read_dimension
 
 SOURCES = ("landed", "trusted", "uploads", "csv")
-REPORTS = ("top_processes", "hardware", "network", "incidents", "zones", "fortnight", "operations", "row_uptime")
-EXPORTS = ("trusted_csv",)
+FLEET_REPORTS = ("fortnight", "operations", "row_uptime")
+REPORTS = ("top_processes", "hardware", "network", "incidents", "zones", *FLEET_REPORTS)
+EXPORTS = ("incident_history", "trusted_csv")
 
 
 @dataclass
@@ -39,6 +41,9 @@ class Publisher:
     the loaded uploads in ``output_dir``, or trusted CSV files below ``data_dir``. The other tables are the
     landed ones, except that a ``database`` URL supplies the registry, zone names and service contracts, and
     that tickets merged with the tracker's polls in ``output_dir`` take the place of its export.
+
+    With a ``company`` only its documents are written. Only its own agents' rows are read too, except by the two
+    reports that go by the registry.
     """
 
     spark: SparkSession
@@ -46,6 +51,7 @@ class Publisher:
     output_dir: str
     source: str = "landed"
     dates: Sequence[date] | None = None
+    company: int | None = None
     hours: Sequence[int] = HOURS
     as_of: datetime | None = None
     limits: Sequence[Limit] = ALERT_LIMITS
@@ -54,26 +60,34 @@ class Publisher:
 
     def publish(self, reports: Sequence[str] = REPORTS) -> None:
         for report in reports:
-            getattr(self, report)()
+            if self.company is None or report not in FLEET_REPORTS:
+                getattr(self, report)()
 
     def top_processes(self) -> DataFrame:
         agents = self._rows(TELEMETRY, self.dates), self._rows(PROCESSES, self.dates)
-        return top_processes.publish(*agents, self._table("displays"), self.output_dir, self.dates)
+        return top_processes.publish(*agents, self._table("displays"), self.output_dir, self.dates, self.company)
 
     def hardware(self) -> Outcome:
-        agents = self._rows(TELEMETRY, self.dates), self._rows(PROCESSES, self.dates)
-        return hardware.publish(*agents, self.output_dir, self.dates)
+        agents = self.own_rows(TELEMETRY), self.own_rows(PROCESSES)
+        return hardware.publish(*agents, self.output_dir, self.dates, self.company)
 
     def network(self) -> Outcome:
-        return network.publish(self._rows(TELEMETRY, self.dates), self.output_dir, self.dates)
+        return network.publish(self.own_rows(TELEMETRY), self.output_dir, self.dates, self.company)
 
     def incidents(self) -> Outcome:
-        history = IncidentHistory(self.spark, self.output_dir)
-        return history.run(self._rows(TELEMETRY, self.dates), self._table("displays"), self.dates, self.hours)
+        inputs = self._rows(TELEMETRY, self.dates), self._table("displays")
+        return IncidentHistory(self.spark, self.output_dir).run(*inputs, self.dates, self.hours, self.company)
+
+    def incident_history(self) -> None:
+        IncidentHistory(self.spark, self.output_dir).publish(HISTORY, company=self.company)
 
     def zones(self) -> Outcome:
-        inputs = self._rows(TELEMETRY, self.dates), self._table("service_contracts"), self._table("zones")
-        return zones.publish_dashboard(*inputs, self.output_dir, self.dates, self.limits)
+        if self.source == "landed":
+            telemetry = of_company(landed.alert_telemetry(self.spark, self.data_dir, self.dates), self.company)
+        else:
+            telemetry = self.own_rows(TELEMETRY)
+        inputs = telemetry, self._table("service_contracts"), self._table("zones")
+        return zones.publish_dashboard(*inputs, self.output_dir, self.dates, self.limits, company=self.company)
 
     def fortnight(self) -> DataFrame:
         return fortnight.publish(self._masks, self._tickets(), self.output_dir, self.as_of)
@@ -87,13 +101,15 @@ class Publisher:
 
     def trusted_csv(self) -> None:
         for layer in (TELEMETRY, PROCESSES):
-            csv_history.export(self._rows(layer, self.dates), layer, self.output_dir, per_company=True)
+            csv_history.export(self.own_rows(layer), layer, self.output_dir, per_company=True)
+
+    def own_rows(self, layer: Layer) -> DataFrame:
+        """The rows of this run's dates that the agents of its company sent."""
+        return of_company(self._rows(layer, self.dates), self.company)
 
     @cached_property
     def _masks(self) -> DataFrame:
-        """The heartbeat index with this run's dates brought up to date. The first run indexes all history."""
-        dates = self.dates if heartbeat_index.indexed_dates(self.spark, self.output_dir) else None
-        return heartbeat_index.update(self._rows(TELEMETRY, dates), self.output_dir, dates)
+        return heartbeat_index.catch_up(self._rows(TELEMETRY, None), self.output_dir)
 
     def _rows(self, layer: Layer, dates: Sequence[date] | None) -> DataFrame:
         read, folder = {
@@ -105,8 +121,7 @@ class Publisher:
         return read(self.spark, layer, folder, dates)
 
     def _tickets(self) -> DataFrame:
-        merged = TicketStore(self.spark, self.output_dir).table
-        return merged.read() if merged.has_version(0) else landed.tickets(self.spark, self.data_dir)
+        return TicketStore(self.spark, self.output_dir).over(landed.tickets(self.spark, self.data_dir))
 
     def _table(self, name: str) -> DataFrame:
         if self.database is None:

@@ -1,52 +1,64 @@
 """Merge telemetry that landed after its day closed into the stored readings, and show what that changes."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fleetpulse.functions.columns import named
 from fleetpulse.functions.times import date_of
+from fleetpulse.jobs.progress import Progress, fingerprint
 from fleetpulse.operators.dates import dates_in
 from fleetpulse.operators.heartbeats import stretches_of
 from fleetpulse.operators.readings import first_landed, having
 from fleetpulse.operators.spreading import spread_join
-from fleetpulse.schemas import COMPANY_DAY, SERIES, reading_schema
+from fleetpulse.schemas import COMPANY_DAY, SERIES, joined, reading_schema, record
+from fleetpulse.settings import ALERT_LIMITS
 from fleetpulse.sinks.layers import read_layer, replace_partitions
 from fleetpulse.sources import landed
 from fleetpulse.workspace import exists, materialize, output_folder, side_by_side
 
+READINGS = joined(reading_schema([limit.column for limit in ALERT_LIMITS]), record(late=T.BooleanType()))
+_CLAIMANT = ["id_empresa", "id_display", "late"]
+
 
-def merge_readings(telemetry: DataFrame, path: str, values: Sequence[str] = ()) -> None:
-    """Merge rows into the stored readings, rewriting only the company-days they belong to.
+def claims(telemetry: DataFrame) -> DataFrame:
+    """Each company's first on-time and first ``late`` row per display and minute.
 
-    The store keeps each company's first row per display and minute. If two companies claim the same minute,
-    both rows stay and the reader settles it, so a late row never has to touch another company's files.
-    ``values`` are the trusted columns to keep beside a reading's identity, the same for every merge.
+    Readers settle which of a minute's claims is the reading. So a late row never has to touch another company's
+    files, and what was known when a day closed can still be told afterwards.
     """
-    spark, schema, keys = telemetry.sparkSession, reading_schema(values), ["id_empresa", "id_display"]
-    merged = first_landed(having(telemetry, *SERIES).select(*schema.names), keys)
-    if exists(spark, path):
-        incoming = materialize(merged)
-        stored = read_layer(spark, path, schema, dates_in(incoming))
+    rows = having(telemetry, *SERIES).withColumn("late", date_of("received_at") > F.col("report_date"))
+    return first_landed(rows.select(*READINGS.names), _CLAIMANT)
+
+
+def merge_readings(incoming: DataFrame, path: str) -> None:
+    """Merge :func:`claims` into the stored ones, rewriting only the company-days they belong to."""
+    if exists(incoming.sparkSession, path):
+        stored = read_layer(incoming.sparkSession, path, READINGS, dates_in(incoming))
         touched = spread_join(stored, incoming.select(*COMPANY_DAY).distinct(), COMPANY_DAY, "left_semi")
-        merged = first_landed(touched.unionByName(incoming), keys)
-    replace_partitions(merged, path)
+        incoming = first_landed(touched.unionByName(incoming), _CLAIMANT)
+    replace_partitions(incoming, path)
 
 
 def restate(telemetry: DataFrame, output_dir: str) -> DataFrame:
-    """Store the on-time rows, merge the late ones, and compare each company-day before and after."""
-    spark, path = telemetry.sparkSession, f"{output_dir}/trusted/heartbeats"
-    is_late = date_of("received_at") > F.col("report_date")
+    """Store the on-time rows, merge the late ones, and compare each company-day before and after.
 
-    def after_merging() -> DataFrame:
-        merge_readings(telemetry.where(~is_late), path)
-        merge_readings(telemetry.where(is_late), path)
-        return _company_days(read_layer(spark, path, reading_schema()), "readings_after", "downtime_after_min")
+    A later run merges only the company-days for which rows have landed since.
+    """
+    spark, path = telemetry.sparkSession, f"{output_dir}/trusted/readings"
+    progress = Progress(telemetry.groupBy(*COMPANY_DAY).agg(fingerprint("seq")), f"{output_dir}/state/restatement")
+    if not progress.pending.isEmpty():
+        changed = telemetry if progress.is_first else spread_join(telemetry, progress.pending, COMPANY_DAY, "left_semi")
+        incoming = materialize(claims(changed))
+        merge_readings(incoming.where("NOT late"), path)
+        merge_readings(incoming.where("late"), path)
+        progress.finish()
 
-    # The earlier figures come from the input, since on a repeated run the store holds the late rows already.
+    stored = materialize(read_layer(spark, path, READINGS).select(*SERIES, "minute_ts", "seq", "late"))
     before, after = side_by_side(
-        spark, lambda: _company_days(telemetry.where(~is_late), "readings_before", "downtime_before_min"), after_merging
+        spark,
+        lambda: _company_days(stored.where("NOT late"), "readings_before", "downtime_before_min"),
+        lambda: _company_days(stored, "readings_after", "downtime_after_min"),
     )
     figures = ["readings_before", "readings_after", "downtime_before_min", "downtime_after_min"]
     restated = (F.col("readings_before") != F.col("readings_after")) | (

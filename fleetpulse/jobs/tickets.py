@@ -49,8 +49,15 @@ class TicketStore:
         self.log_path = f"{output_dir}/trusted/ticket_versions"
 
     def start_from(self, exported: DataFrame) -> None:
-        """Take the tracker's export as the starting table, unless the table exists already."""
-        self.table.upsert(exported.withColumns({"exported": F.lit(True), "versions": F.lit(0)}), version=0)
+        """Make the tracker's export, or a newer one, the base of the table. Polled versions still win."""
+        self.table.revise(self.table.read(), self.over(exported))
+
+    def over(self, exported: DataFrame) -> DataFrame:
+        """An export with every ticket that a poll has shown replaced by its newest version, or added."""
+        polled = self.table.read().where(F.col("versions") > 0).drop("exported")
+        base = exported.withColumns({"exported": F.lit(True), "versions": F.lit(0)}).select(*TICKETS.names)
+        marked = polled.join(base.select("issue_key", "exported"), "issue_key", "left").fillna(False, ["exported"])
+        return base.join(polled, "issue_key", "left_anti").unionByName(marked)
 
     def merge(self, pages: DataFrame) -> None:
         polled = materialize(ticket_versions(pages).select(*VERSIONS.names))
