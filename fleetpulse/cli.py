@@ -12,16 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetpulse import catalog
 from fleetpulse.functions.times import DAY, date_range
-from fleetpulse.jobs import daily_batch
+from fleetpulse.jobs import daily_batch, upload_dashboards
 from fleetpulse.jobs.incidents import HOURS
 from fleetpulse.jobs.publishing import EXPORTS, REPORTS, SOURCES, Publisher
 from fleetpulse.jobs.trusted import load_uploads
 from fleetpulse.schemas import PROCESSES, TELEMETRY
 from fleetpulse.session import job_session
 from fleetpulse.settings import ALERT_LIMITS
+from fleetpulse.sinks.state import superseded
+from fleetpulse.sources import landed
 from fleetpulse.sources.uploads import read_upload_folder
 from fleetpulse.streaming.runner import Pace
-from fleetpulse.workspace import exists
+from fleetpulse.workspace import exists, materialize
 
 # JDBC options that are taken from the environment, to keep them out of process lists and shell histories.
 DATABASE_SECRETS = {"user": "FLEETPULSE_DB_USER", "password": "FLEETPULSE_DB_PASSWORD"}
@@ -66,6 +68,10 @@ def run_query(options: argparse.Namespace) -> None:
         if "pace" not in parameters or not options.output:
             raise UsageError("--every and --files-per-batch need a stream and an --output to resume from")
         arguments["pace"] = Pace(options.every, options.files_per_batch)
+    if options.company is not None:
+        if "company" not in parameters:
+            raise UsageError(f"{options.name} always covers all companies")
+        arguments["company"] = options.company
     _deliver(query(_session(options), options.input, **arguments), options)
 
 
@@ -76,11 +82,20 @@ def run_batch(options: argparse.Namespace) -> None:
 
 
 def load_upload_folder(options: argparse.Namespace) -> None:
-    """Load a folder of the agents' CSV uploads into the trusted layer."""
-    dates = _dates(options)
-    files = read_upload_folder(_session(options), options.input, dates)
-    for layer in (TELEMETRY, PROCESSES):
-        load_uploads(files, layer, options.output, dates)
+    """Load a folder of the agents' CSV uploads into the trusted layer; with a registry, publish their processes."""
+    dates, spark = _dates(options), _session(options)
+    files = materialize(read_upload_folder(spark, options.input, dates))
+    if options.registry:
+        upload_dashboards.run(files, landed.displays(spark, options.registry), options.output, dates)
+    else:
+        for layer in (TELEMETRY, PROCESSES):
+            load_uploads(files, layer, options.output, dates)
+
+
+def list_superseded(options: argparse.Namespace) -> None:
+    """List the version folders of a state table that nothing reads any more."""
+    for path in superseded(_session(options), options.input):
+        print(path)
 
 
 def publish_reports(options: argparse.Namespace) -> None:
@@ -93,6 +108,7 @@ def publish_reports(options: argparse.Namespace) -> None:
         options.output,
         source=options.source,
         dates=dates,
+        company=options.company,
         hours=options.hour or _hours_begun(dates, options.timezone),
         as_of=options.as_of,
         limits=[limit._replace(ceiling=ceilings.get(limit.metric, limit.ceiling)) for limit in ALERT_LIMITS],
@@ -111,6 +127,7 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     command("list", list_queries)
+    command("superseded", list_superseded).add_argument("--input", required=True, metavar="DIR", help="a state table")
     run, batch = command("run", run_query), command("batch", run_batch)
     uploads, publish = command("uploads", load_upload_folder), command("publish", publish_reports)
     for each in (run, batch, uploads, publish):
@@ -124,6 +141,9 @@ def _parser() -> argparse.ArgumentParser:
         each.add_argument("--save", metavar="DIR", help="write the whole result to a new folder instead of showing it")
         each.add_argument("--format", choices=("parquet", "json"), default="parquet", help="file format for --save")
         each.add_argument("--rows", type=int, default=20, help="rows to show (default: 20)")
+    for each in (run, publish):
+        each.add_argument("--company", type=int, metavar="ID", help="write this company's documents only")
+    uploads.add_argument("--registry", metavar="DIR", help="folder with displays.parquet")
     run.add_argument("name", help="a name from 'fleetpulse list'")
     run.add_argument("--every", metavar="INTERVAL", help="keep a stream running, as in '1 minute'")
     run.add_argument("--files-per-batch", type=int, metavar="N", help="most files in one micro-batch")
