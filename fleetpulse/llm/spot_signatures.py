@@ -5,11 +5,12 @@ the chain of content words that follows it, so the set of a page's signatures de
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetpulse.functions.columns import let
 from fleetpulse.llm.documents import IdFilter, distinct_texts
 from fleetpulse.operators.spreading import spread_join
 from fleetpulse.workspace import materialize
@@ -49,12 +50,12 @@ def signatures(
             everywhere = F.transform(content, lambda word, place: spot(word, content, place + 1))
             return F.when(F.size(content) < F.size(words), anchored).otherwise(everywhere)
 
-        spots = _let(F.filter(words, lambda word: ~word.isin(*anchors)), of_content)
+        spots = let(F.filter(words, lambda word: ~word.isin(*anchors)), of_content)
         wordless = F.array(F.shiftrightunsigned(F.xxhash64(text), 16))
         return F.when(F.size(words) > 0, spots).when(text != "", wordless).otherwise(F.array())
 
     words = F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
-    return F.sort_array(F.array_distinct(_let(words, of_words)))
+    return F.sort_array(F.array_distinct(let(words, of_words)))
 
 
 def fingerprint(spots: Column) -> Column:
@@ -73,7 +74,7 @@ def likeness(spots: Column, other: Column, threshold: float = 0.0) -> Column:
     Sets whose lengths alone rule out ``threshold`` are not intersected, and get 0.
     """
     shorter, longer = F.least(F.size(spots), F.size(other)), F.greatest(F.size(spots), F.size(other))
-    exact = _let(F.size(F.array_intersect(spots, other)), lambda shared: shared / (shorter + longer - shared))
+    exact = let(F.size(F.array_intersect(spots, other)), lambda shared: shared / (shorter + longer - shared))
     return F.when(longer == 0, 1.0).when((shorter == 0) | (shorter / longer < threshold), 0.0).otherwise(exact)
 
 
@@ -83,7 +84,8 @@ def matches(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     Documents with one fingerprint are tied to the first of them only, which stands for them in all other links.
     Null and empty texts match nothing. Null and repeated ids are settled by ``distinct_documents``.
     """
-    signed = materialize(distinct_texts(docs).where("text != ''").select("doc_id", signatures(F.col("text")).alias("spots")))
+    texts = distinct_texts(docs).where("text != ''")
+    signed = materialize(texts.select("doc_id", signatures(F.col("text")).alias("spots")))
     digests = signed.select("doc_id", F.unhex(F.md5(fingerprint(F.col("spots")))).alias("digest"))
     firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("other_id"))
     copies = materialize(spread_join(digests, firsts, ["digest"]).where("doc_id != other_id").drop("digest"))
@@ -110,8 +112,3 @@ def _candidates(signed: DataFrame, threshold: float) -> DataFrame:
     fitting = met.where("(n < m OR n = m AND doc_id < other_id)").where(F.col("n") / F.col("m") >= threshold)
     ends = "doc_id", "other_id"
     return fitting.select(F.greatest(*ends).alias("doc_id"), F.least(*ends).alias("other_id")).distinct()
-
-
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once. Inside a lambda, Spark would compute it for every element."""
-    return F.transform(F.array(value), body)[0]

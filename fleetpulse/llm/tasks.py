@@ -1,18 +1,17 @@
 """Running numpy code inside Spark tasks, on pieces small enough to bound a worker's memory."""
 
-import os
 from collections.abc import Callable, Iterable, Iterator
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
 
+from fleetpulse.workspace import expose_package
+
 # Text is worked on in slices of about this size, because the arrays derived from it are many times larger.
 SLICE_BYTES = 1 << 20
 
@@ -22,7 +21,7 @@ Columns = Iterable[np.ndarray | pa.Array | list]
 
 def map_batches(frame: DataFrame, work: Callable[[Batches], Iterable[Columns]], schema: str) -> DataFrame:
     """Run ``work`` once per partition. It yields lists of columns in the order of ``schema``."""
-    _expose_package()
+    expose_package()
     fields = to_arrow_schema(DataType.fromDDL(schema))
     return frame.mapInArrow(lambda batches: (_batch(columns, fields) for columns in work(batches)), schema)
 
@@ -34,14 +33,14 @@ def map_texts(frame: DataFrame, work: Callable[[pa.RecordBatch], Columns], schem
 
 def map_groups(frame: DataFrame, keys: list[str], work: Callable[[pa.Table], Columns], schema: str) -> DataFrame:
     """Run ``work`` once per group. The caller chooses keys that bound a group's size."""
-    _expose_package()
+    expose_package()
     fields = to_arrow_schema(DataType.fromDDL(schema))
     return frame.groupBy(*keys).applyInArrow(lambda group: pa.Table.from_batches([_batch(work(group), fields)]), schema)
 
 
 def text_function(work: Callable[[pa.Array], np.ndarray], returns: str) -> Callable[[Column], Column]:
     """A column function from ``work``, which gives one value for each text of a slice."""
-    _expose_package()
+    expose_package()
 
     def apply(texts: pa.Array) -> pa.Array:
         slices = text_slices([pa.record_batch([texts], names=["text"])])
@@ -52,7 +51,7 @@ def text_function(work: Callable[[pa.Array], np.ndarray], returns: str) -> Calla
 
 def row_function(work: Callable[..., object], returns: str) -> Callable[..., Column]:
     """A column function from ``work``, which takes one row's values. Rows become Python objects one at a time."""
-    _expose_package()
+    expose_package()
     arrow_type = to_arrow_type(DataType.fromDDL(returns))
 
     def apply(*columns: pa.Array) -> pa.Array:
@@ -90,12 +89,3 @@ def _batch(columns: Columns, fields: pa.Schema) -> pa.RecordBatch:
             column = column.combine_chunks()
         arrays.append(column.cast(field.type) if isinstance(column, pa.Array) else pa.array(column, field.type))
     return pa.record_batch(arrays, schema=fields)
-
-
-def _expose_package() -> None:
-    """Let the workers of a single machine import this package from a checkout. A cluster gets it by --py-files."""
-    context = SparkContext.getOrCreate()
-    root = str(Path(__file__).resolve().parents[2])
-    paths = [path for path in context.environment.get("PYTHONPATH", "").split(os.pathsep) if path]
-    if context.master.startswith("local") and root not in paths:
-        context.environment["PYTHONPATH"] = os.pathsep.join([*paths, root])

@@ -14,11 +14,9 @@ import struct
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -27,6 +25,7 @@ from tokenizers import Tokenizer
 from fleetpulse.llm.arrays import binary_lists, bounds_of, run_starts
 from fleetpulse.llm.encoding import encoder, share_tokenizer
 from fleetpulse.llm.tasks import Batches, Columns, map_batches, numbers, text_slices
+from fleetpulse.sinks.files import locate, whole_file
 from fleetpulse.workspace import qualified
 
 IDS_PER_SHARD = 1 << 23
@@ -122,9 +121,7 @@ def write_shard(location: str, doc_ids: list[int | None], lengths: np.ndarray, i
     table += bytes(doc_id is None for doc_id in doc_ids)
     offsets = _HEADER.size + 8 * (len(blocks) + 1) + len(table) + bounds_of(np.array(list(map(len, blocks))))
     header = _HEADER.pack(_MAGIC, bits, IDS_PER_BLOCK, len(doc_ids), len(blocks))
-    store, path = _locate(location)
-    store.create_dir(path.rpartition("/")[0])
-    with store.open_output_stream(path) as file:
+    with whole_file(location) as file:
         file.writelines([header, offsets.astype("<i8").tobytes(), table, *blocks])
 
 
@@ -156,18 +153,11 @@ class Shard:
 @contextmanager
 def open_shard(location: str) -> Iterator[Shard]:
     """Open a shard by path or URI. This needs no Spark session, so a trainer can call it."""
-    store, path = _locate(location)
+    store, path = locate(location)
     with store.open_input_file(path) as file:
         yield Shard(file)
 
 
-def _locate(location: str) -> tuple[fs.FileSystem, str]:
-    scheme, colon, path = location.partition(":")
-    if not colon or scheme == "file":
-        return fs.LocalFileSystem(), str(Path(path or location).resolve())
-    return fs.FileSystem.from_uri(f"s3:{path}" if scheme == "s3a" else location)
-
-
 def _shards(slices: Iterator[tuple], size: int) -> Iterator[tuple[list, np.ndarray, np.ndarray]]:
     """Gather encoded slices until they hold ``size`` ids."""
     doc_ids, lengths, ids = [], [], []
