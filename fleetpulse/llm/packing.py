@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetpulse.functions.columns import named
 from fleetpulse.llm.arrays import binary_lists, enumerate_lists
 from fleetpulse.llm.encoding import encoder, share_tokenizer
 from fleetpulse.llm.tasks import Columns, map_groups, map_texts, numbers
@@ -37,21 +38,22 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int)
 def pack_pieces(pieces: DataFrame, capacity: int, shard_size: int = PIECES_PER_SHARD) -> DataFrame:
     """Every piece with its ``sequence_id`` and its ``offset`` there; columns of these names are replaced.
 
-    Needs ``doc_id``, ``piece`` and ``length``, and carries other columns along: leave ``ids`` out for a plan alone.
+    Only ``doc_id``, ``piece`` and ``length`` go to the packing tasks; all other columns are joined back afterwards.
     Pieces of equal length are placed in the order of ``doc_id`` and ``piece``. No pieces give no sequences.
     """
-    pieces = materialize(pieces.drop("sequence_id", "offset"))
-    shards = pieces.count() // shard_size + 1
-    shard = F.pmod(F.xxhash64("doc_id", "piece"), shards).alias("shard")
-    dealt = pieces.select(shard, "doc_id", "piece", "length", F.struct("*").alias("row"))
+    rows = named(number=F.monotonically_increasing_id(), row=F.struct("*"))
+    numbered = materialize(pieces.drop("sequence_id", "offset").select(*rows))
+    shards = numbered.count() // shard_size + 1
+    shard = F.pmod(F.xxhash64("row.doc_id", "row.piece"), shards).alias("shard")
+    dealt = numbered.select(shard, "number", "row.doc_id", "row.piece", "row.length")
 
     def pack(group: pa.Table) -> Columns:
         group = group.sort_by([("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")])
         bins, offsets = place(numbers(group["length"]).tolist(), capacity)
-        return [group["row"], np.array(bins) * shards + numbers(group["shard"]), offsets]
+        return [group["number"], np.array(bins) * shards + numbers(group["shard"]), offsets]
 
-    schema = f"row struct<{pieces.schema.toNullable().toDDL()}>, sequence_id long, offset long"
-    return map_groups(dealt, ["shard"], pack, schema).select("row.*", "sequence_id", "offset")
+    places = map_groups(dealt, ["shard"], pack, "number long, sequence_id long, offset long")
+    return numbered.join(places, "number").select("row.*", "sequence_id", "offset")
 
 
 def sequences(packed: DataFrame) -> DataFrame:
