@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
@@ -14,6 +14,7 @@ from fleetpulse.workspace import expose_package
 
 # Text is worked on in slices of about this size, because the arrays derived from it are many times larger.
 SLICE_BYTES = 1 << 20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Batches = Iterator[pa.RecordBatch]
 Columns = Iterable[np.ndarray | pa.Array | list]
@@ -21,7 +22,7 @@ Columns = Iterable[np.ndarray | pa.Array | list]
 
 def map_batches(frame: DataFrame, work: Callable[[Batches], Iterable[Columns]], schema: str) -> DataFrame:
     """Run ``work`` once per partition. It yields lists of columns in the order of ``schema``."""
-    expose_package()
+    _prepare_workers()
     fields = to_arrow_schema(DataType.fromDDL(schema))
     return frame.mapInArrow(lambda batches: (_batch(columns, fields) for columns in work(batches)), schema)
 
@@ -33,14 +34,14 @@ def map_texts(frame: DataFrame, work: Callable[[pa.RecordBatch], Columns], schem
 
 def map_groups(frame: DataFrame, keys: list[str], work: Callable[[pa.Table], Columns], schema: str) -> DataFrame:
     """Run ``work`` once per group. The caller chooses keys that bound a group's size."""
-    expose_package()
+    _prepare_workers()
     fields = to_arrow_schema(DataType.fromDDL(schema))
     return frame.groupBy(*keys).applyInArrow(lambda group: pa.Table.from_batches([_batch(work(group), fields)]), schema)
 
 
 def text_function(work: Callable[[pa.Array], np.ndarray], returns: str) -> Callable[[Column], Column]:
     """A column function from ``work``, which gives one value for each text of a slice."""
-    expose_package()
+    _prepare_workers()
 
     def apply(texts: pa.Array) -> pa.Array:
         slices = text_slices([pa.record_batch([texts], names=["text"])])
@@ -51,7 +52,7 @@ def text_function(work: Callable[[pa.Array], np.ndarray], returns: str) -> Calla
 
 def row_function(work: Callable[..., object], returns: str) -> Callable[..., Column]:
     """A column function from ``work``, which takes one row's values. Rows become Python objects one at a time."""
-    expose_package()
+    _prepare_workers()
     arrow_type = to_arrow_type(DataType.fromDDL(returns))
 
     def apply(*columns: pa.Array) -> pa.Array:
@@ -89,3 +90,11 @@ def _batch(columns: Columns, fields: pa.Schema) -> pa.RecordBatch:
             column = column.combine_chunks()
         arrays.append(column.cast(field.type) if isinstance(column, pa.Array) else pa.array(column, field.type))
     return pa.record_batch(arrays, schema=fields)
+
+
+def _prepare_workers() -> None:
+    """Unless the session says otherwise, send a few slices at a time: both sides hold several copies of a batch."""
+    expose_package()
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_BYTES_SETTING, None) is None:
+        settings.set(_BATCH_BYTES_SETTING, 4 * SLICE_BYTES)
