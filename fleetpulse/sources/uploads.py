@@ -39,7 +39,11 @@ _RECORD = r'(?:[^"\r\n]++|\r(?!\n)|(?<![^, \n])"[^"]*+(?:""[^"]*+)*+"(?= *+(?:,|
 
 # A field that is added after a record's last. If the parser finds it in its place, the record has all of its fields.
 _END_MARK = "\ufffe"
-_CSV_OPTIONS = {"escape": '"', "ignoreLeadingWhiteSpace": "true"}
+
+# The parser fails the job on a record with more fields than it was set up for, so such a record is not given to it.
+_MAX_FIELDS = 100_000
+_CSV_OPTIONS = {"escape": '"', "ignoreLeadingWhiteSpace": "true", "maxColumns": str(_MAX_FIELDS)}
+
 _DECIMAL_NUMBER = r"(?i)^\s*[+-]?((\d++\.?\d*+|\.\d++)(e[+-]?\d++)?|nan|inf|infinity)\s*\z"
 
 
@@ -102,7 +106,8 @@ def with_lines(files: DataFrame) -> DataFrame:
 def csv_fields(record: Column, width: int) -> Column:
     """The first ``width`` fields of a CSV record as texts; null where one is empty or missing."""
     names = [f"field_{index}" for index in range(width)]
-    parsed = F.from_csv(record, ", ".join(f"{name} string" for name in names), _CSV_OPTIONS)
+    parsable = (F.octet_length(record) < _MAX_FIELDS) | (F.regexp_count(record, F.lit(",")) < _MAX_FIELDS)
+    parsed = F.from_csv(F.when(parsable, record), ", ".join(f"{name} string" for name in names), _CSV_OPTIONS)
     return let(parsed, lambda fields: F.array(*(fields[name] for name in names)))
 
 
