@@ -118,3 +118,15 @@ def documents_in(folder: str) -> list[dict]:
     """The JSON documents in the files below a folder."""
     lines = (line for name in sorted(files_in(folder)) for line in Path(folder, name).read_text("utf-8").splitlines())
     return [json.loads(line) for line in lines if line]
+
+
+def published(folder: str, pattern: str = "**/*.json") -> dict[str, dict | list]:
+    """The whole JSON documents below a folder, by their address."""
+    paths = sorted(Path(folder).glob(pattern))
+    return {str(path.relative_to(folder)): json.loads(path.read_text("utf-8")) for path in paths}
+
+
+def document(folder: str, pattern: str) -> dict | list:
+    """The one JSON document whose address matches."""
+    (found,) = published(folder, pattern).values()
+    return found

@@ -31,8 +31,8 @@ def plan_of(frame: DataFrame) -> str:
 
 def assert_scalable(frame: DataFrame) -> None:
     """Check that a plan neither pairs every row with every other nor calls Python per row."""
-    plan = plan_of(frame)
-    assert [name for name in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython") if name in plan] == []
+    plan = frame._jdf.queryExecution().executedPlan().toString()
+    assert [name for name in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython") if name in plan] == []
 
 
 def run_sql(text: str, data_dir: str) -> pa.Table:

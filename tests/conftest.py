@@ -4,9 +4,11 @@ from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from fleetpulse.session import local_session
 from tests.builders import write_tables
+from tests.comparison import assert_scalable
 from tests.messy_fleet import messy_tables
 
 _finished_cases: dict[str, Future] = {}
@@ -36,14 +38,37 @@ def spark():
     return session
 
 
+@pytest.fixture(scope="session", autouse=True)
+def scalable_plans():
+    """Check every plan that is checkpointed or written. What is read back afterwards would not show it."""
+
+    def checked(action):
+        def run(frame, *arguments):
+            assert_scalable(frame)
+            return action(frame, *arguments)
+
+        return run
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrame, "checkpoint", checked(DataFrame.checkpoint))
+        patch.setattr(DataFrame, "write", property(checked(DataFrame.write.fget)))
+        yield
+
+
+def sample_dir(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip(f"Set TEST_DATA_DIR to the folder that holds {name}.")
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return sample_dir("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return sample_dir("sf0.01")
 
 
 @pytest.fixture(scope="session")

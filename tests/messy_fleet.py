@@ -140,7 +140,7 @@ def _uploads(dice: random.Random, telemetry: list[dict], processes: list[dict])
         text = io.StringIO()
         writer = csv.writer(text, lineterminator=dice.choice(["\n", "\r\n"]))
         writer.writerow([f" {name} " for name in names])
-        for row in dice.sample(rows, 25):
+        for row in dice.sample(rows, 25) + [row for row in rows if row["id_display"] == 1][:60]:
             cells = [row.get(name) if dice.random() > 0.004 else "12 MB" for name in names]
             writer.writerows(dice.choice([[cells]] * 9 + [[cells, cells], [[], cells], [names], [cells[:-1]]]))
         name = dice.choice(file_names)

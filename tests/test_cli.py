@@ -10,7 +10,19 @@ from fleetpulse.cli import main
 from fleetpulse.jobs.publishing import REPORTS, Publisher
 from fleetpulse.schemas import PROCESSES, TELEMETRY
 from fleetpulse.sources.trusted import from_csv, from_landed
-from tests.builders import at, captures, documents_in, files_in, issue, page, process, registered, rows_of, ticket
+from tests.builders import (
+    at,
+    captures,
+    document,
+    files_in,
+    issue,
+    page,
+    process,
+    published,
+    registered,
+    rows_of,
+    ticket,
+)
 
 HEADER = "data_hora,id_empresa,id_zona,id_display,upload,download,cpu_percentual,mac\n"
 
@@ -20,7 +32,7 @@ def cli(command: str, data_dir: object, output_dir: str | None = None) -> None:
 
 
 def fortnight_downtime(out: str) -> list[str]:
-    (report,) = documents_in(f"{out}/reports/fleet/report=fortnight")
+    report = document(out, "client/metricas_dashboard.json")
     return [zone["status_atual"]["downtime_total"] for zone in report["dashboard_zonas"]]
 
 
@@ -44,11 +56,19 @@ def test_a_batch_feeds_every_dashboard(spark, land, out, caplog):
     cli("batch --date 2026-01-01 --through 2026-01-02", data_dir, out)
     assert "no input for 2026-01-02" in caplog.text
     cli("publish all --source trusted --hour 7 --limit cpu=5", data_dir, out)
-    published = {name.partition("/")[0] for name in files_in(f"{out}/reports")}
-    assert published == {"top_processes", "hardware", "network", "incidents", "zones", "fleet", "row_uptime"}
+    assert list(published(out)) == [
+        "client/dados_dashboard_empresa_1_01_01_2026.json",
+        "client/dashZonas_Empresa1.json",
+        "client/json_Rede1_01_01_2026.json",
+        "client/metricas_dashboard.json",
+        "client/operacao.json",
+        "reports/hardware/01_01_2026/Empresa1/1.json",
+        "reports/incidents/01_01_2026/Empresa1.json",
+        *(f"reports/row_uptime/{period}.json" for period in ("mensal", "quinzenal", "semanal")),
+    ]
     assert fortnight_downtime(out) == ["0h 8min"]
-    assert [list(day["horas"]) for day in documents_in(f"{out}/reports/incidents")] == [["07:00"]]
-    (zones,) = documents_in(f"{out}/reports/zones")
+    assert list(document(out, "reports/incidents/*/*")["01_01_2026"]) == ["07:00"]
+    zones = document(out, "client/dashZonas_Empresa1.json")
     assert zones["dias"]["01-01-2026"]["zonas"]["1"]["alertas"]["cpu"] == 1
 
 
@@ -60,8 +80,8 @@ def test_uploads_feed_the_dashboards_also_past_midnight(spark, tmp_path, out):
     cli("uploads --date 2026-01-01", tmp_path / "raw", out)
     assert [name.split("/")[1] for name in files_in(f"{out}/trusted")] == ["file_date=2026-01-01"]
     cli("publish hardware --source uploads --date 2026-01-02", tmp_path, out)
-    (document,) = documents_in(f"{out}/reports/hardware")
-    assert [reading["cpu_porcentagem"] for reading in document["historico_dados"]] == [40]
+    view = document(out, "reports/hardware/**/*.json")
+    assert [reading["cpu_porcentagem"] for reading in view["historico_dados"]] == [40]
 
 
 def test_older_trusted_csv_files_feed_the_dashboards(spark, land, out):
@@ -74,7 +94,7 @@ def test_older_trusted_csv_files_feed_the_dashboards(spark, land, out):
         f"{ids},pid,nomeProcesso,usoMemoriaProcessoMB,usoCpuProcesso\n{place},7,player,12.5,NaN\n"
     )
     cli("publish top_processes --source csv", data_dir, out)
-    (entry,) = documents_in(f"{out}/reports/top_processes")
+    (entry,) = document(out, "client/*")
     assert (entry["idEmpresa"], entry["ramUsada"]) == (4, 5.5)
     assert [list(item.values()) for item in entry["top5processos"]] == [[7, None, "player", 12.5, None]]
     assert rows_of(from_csv(spark, TELEMETRY, data_dir), "mtu") == [(None,), (9000,)]
@@ -89,9 +109,11 @@ def test_trusted_rows_survive_the_trip_through_csv(spark, messy_dir, out, layer)
 
 def test_only_the_csv_files_of_the_wanted_dates_are_read(spark, land, out):
     cli("publish trusted_csv", land(raw_telemetry=[row for day in range(4) for row in captures([7], day=day)]), out)
-    rows = from_csv(spark, TELEMETRY, out, [at(0, day=2).date()])
-    assert rows_of(rows, "minute_ts") == [(at(7, day=2),)]
-    assert sorted(Path(path).parts[-3] for path in rows.inputFiles()) == ["day=2026-01-02", "day=2026-01-03"]
+    # Made-up damage, which fails any read of the last date.
+    Path(out, max(files_in(out))).write_text("not,the,header\n1,2,3\n")
+    assert rows_of(from_csv(spark, TELEMETRY, out, [at(0, day=2).date()]), "minute_ts") == [(at(7, day=2),)]
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        from_csv(spark, TELEMETRY, out).collect()
     header, line = Path(out, min(files_in(out))).read_text().splitlines()
     assert header.startswith("data_hora,idEmpresa,idDisplay,idZona,") and line.startswith("01-01-2026 00:07,1,1,1,")
 
@@ -101,7 +123,7 @@ def test_dashboards_show_the_polled_state_of_tickets_once_it_is_merged(spark, la
     data_dir = land(tickets=[ticket("T-1", at(0)), ticket("T-2", at(0))], ticket_pages=[poll])
     cli("run ticket_upsert", data_dir, out)
     cli("publish fortnight", data_dir, out)
-    (report,) = documents_in(f"{out}/reports")
+    report = document(out, "client/*")
     assert (report["jira"]["abertos"], report["jira"]["fechados"]) == (1, 1)
 
 
@@ -113,6 +135,15 @@ def test_period_reports_take_older_dates_from_the_index(spark, land, out):
     assert fortnight_downtime(out) == ["24h 9min"]
 
 
+def test_a_run_for_one_company_reads_and_writes_only_its_own(spark, land, out):
+    data_dir = land(raw_telemetry=captures([0]) + captures([0], 2, id_empresa=2))
+    cli("run trusted_telemetry", data_dir, out)
+    # Made-up damage to the other company's rows.
+    Path(out, "trusted", min(files_in(f"{out}/trusted"))).write_text("no longer Parquet")
+    cli("publish network fortnight --source trusted --company 2", data_dir, out)
+    assert list(published(out)) == ["client/json_Rede2_01_01_2026.json"]
+
+
 def test_all_dashboards_can_be_combined_with_the_export(spark, empty_dir, out, monkeypatch):
     published = []
     monkeypatch.setattr(Publisher, "publish", published.extend)
@@ -129,8 +160,7 @@ def test_a_run_for_today_checks_no_hour_that_is_still_to_come(spark, land, out,
     monkeypatch.setattr("fleetpulse.cli.datetime", Clock)
     data_dir = land(raw_telemetry=captures([0]), displays=[registered(1)])
     cli("publish incidents --date today --timezone America/Sao_Paulo", data_dir, out)
-    (day,) = documents_in(f"{out}/reports/incidents")
-    assert (day["data"], max(day["horas"])) == ("01_01_2026", "22:00")
+    assert max(document(out, "reports/incidents/*/*")["01_01_2026"]) == "22:00"
 
 
 @pytest.mark.parametrize(
@@ -139,6 +169,7 @@ def test_a_run_for_today_checks_no_hour_that_is_still_to_come(spark, land, out,
         ("run nothing", "unknown query"),
         ("run outage_events", "use --save"),
         ("run zone_report --every 1", "need a stream"),
+        ("run zone_report --company 1", "all companies"),
         ("batch --through today", "needs --date"),
         ("batch --date today --through yesterday", "lies before"),
         ("batch --date 2026-02-30", "not a date"),

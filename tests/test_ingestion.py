@@ -2,7 +2,6 @@
 
 from datetime import date
 from pathlib import Path
-from unittest.mock import Mock
 
 import pytest
 
@@ -10,6 +9,7 @@ from fleetpulse.jobs import csv_history, daily_batch, restatement, tickets, top_
 from fleetpulse.operators.heartbeats import outages_of
 from fleetpulse.plans.outages import numbered
 from fleetpulse.sources import landed
+from fleetpulse.sources.trusted import from_landed
 from tests.builders import (
     START,
     at,
@@ -104,25 +104,24 @@ def test_a_row_without_a_date_is_set_aside_by_the_batch_of_its_landing_day(spark
         assert [reason for (reason,) in rows_of(spark.read.parquet(f"{out}/quarantine/telemetry"), "reason")] == reasons
 
 
-def test_a_batch_for_one_date_reads_only_the_days_on_which_its_rows_landed(spark, land, out, monkeypatch):
-    rows = [capture(at(0, day)) for day in (0, 1, 8)] + [capture(at(1, day=1), received_at=at(9, day=3))]
-    load = Mock(wraps=trusted.load_landed)
-    monkeypatch.setattr(daily_batch, "load_landed", load)
-    assert rows_of(daily_batch.run(spark, land(raw_telemetry=rows), out, [DAY_2]).rows) == [(1, DAY_2, 2, 0, 0)]
-    bounds = "GreaterThanOrEqual(received_at,2026-01-02T00:00), LessThanOrEqual(received_at,2026-01-05T00:00)"
-    assert bounds in plan_of(load.call_args.args[0])
+def test_a_dated_read_pushes_its_date_into_the_scan_and_keeps_late_rows(spark, land, configure):
+    configure({"maxMetadataStringLength": 1_000})
+    rows = [capture(at(0, day)) for day in (0, 1, 8)] + [capture(at(1, day=1), received_at=at(9, day=300))]
+    data_dir = land(raw_telemetry=rows)
+    batch = daily_batch.rows_of_dates(landed.table(spark, data_dir, "raw_telemetry"), [DAY_2])
+    for found in (batch, from_landed(spark, trusted.TELEMETRY, data_dir, [DAY_2])):
+        assert "StringStartsWith(data_hora,02-01-2026)" in plan_of(found) and found.count() == 2
 
 
-def test_late_rows_touch_only_their_own_company_days(spark, land, out):
+def test_a_second_restatement_touches_only_the_company_days_with_new_rows(spark, land, out):
     on_time = [*captures([0, 9]), *captures([0], day=1), *captures([0], display=2, id_empresa=2)]
-    restatement.merge_readings(landed.telemetry(spark, land(raw_telemetry=on_time)), out)
-    before = files_in(out)
-    late = landed.telemetry(spark, land(raw_telemetry=captures([5, 9])))
-    for _ in range(2):
-        restatement.merge_readings(late, out)
-        stored = rows_of(spark.read.parquet(out), "id_display", "minute_ts")
-        assert stored == [(1, at(0)), (1, at(5)), (1, at(9)), (1, at(0, day=1)), (2, at(0))]
-    assert folders(before - files_in(out)) == {"report_date=2026-01-01/id_empresa=1"}
+    restatement.late_rows_restatement(spark, land(raw_telemetry=on_time), out)
+    data_dir = land(raw_telemetry=on_time + captures([5, 9], received_at=at(0, day=2)))
+    for rewritten in ({"readings/report_date=2026-01-01/id_empresa=1"}, set()):
+        before = files_in(f"{out}/trusted")
+        restated = restatement.late_rows_restatement(spark, data_dir, out)
+        assert rows_of(restated.where("restated")) == [(1, DAY_1, 2, 3, 8, 7, True)]
+        assert folders(before - files_in(f"{out}/trusted")) == rewritten
 
 
 def test_csv_history_keeps_awkward_text_and_reads_older_files(spark, land, out):

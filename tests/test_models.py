@@ -1,8 +1,10 @@
 """Estimates against exact counts, and models against held-out data."""
 
+import math
 import random
 from collections import Counter
 from datetime import timedelta
+from types import SimpleNamespace
 
 import numpy as np
 import pandas as pd
@@ -10,6 +12,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetpulse.catalog import ESTIMATES, MODELS
+from fleetpulse.functions.columns import named
+from fleetpulse.functions.times import instant, shifted
 from fleetpulse.jobs import active_displays
 from fleetpulse.models import anomalies, load_profiles, outage_risk, ticket_breach, zone_forecast
 from fleetpulse.plans import estimates
@@ -144,6 +148,41 @@ def test_anomalies_are_judged_against_their_own_display(spark, land):
     ]
 
 
+def test_skewed_latency_and_daily_heat_raise_few_false_alarms_and_every_reading_is_scored(spark, land):
+    dice = random.Random(3)
+
+    def ordinary(minute: int, display: int) -> dict:
+        heat = 45 + 25 * max(math.sin(minute * math.pi / 720), 0) ** 3 + dice.gauss(0, 1)
+        return capture(at(minute), display, temperatura_atual=heat, latencia=dice.lognormvariate(2.5, 0.8))
+
+    rows = [ordinary(minute, 1) for minute in range(-2, 5_000)] + [ordinary(0, 2)]
+    rows += [capture(at(-3), 1, cpu_percentual=45.0), capture(at(1), 2, cpu_percentual=45.0)]
+    scored = anomalies.telemetry_anomaly_scores(spark, land(raw_telemetry=rows)).toPandas()
+    planted = scored.measure == "cpu_percentual"
+    assert scored.anomaly_score.count() == len(rows) and scored.is_anomaly[planted].sum() == 2
+    assert scored.is_anomaly[~planted].mean() < 0.001
+
+
+def simulated_activity(spark, days: range, changed_day: int | None = None) -> SimpleNamespace:
+    """Zones of one display, each losing a steady share of every day give or take."""
+    zone, day = F.col("id"), F.col("day")
+    noise = F.pmod(F.xxhash64(zone, day), 200) + F.when(day == changed_day, 900).otherwise(0)
+    stretches = spark.range(400).withColumn("day", F.explode(F.lit(list(days))))
+    columns = named(id_zona=zone, id_display=zone, first_minute=shifted(instant(at(0)), day, timedelta(days=1)))
+    downtime = (zone % 20 * 15 + noise).alias("downtime_min")
+    return SimpleNamespace(stretches=stretches.select(*columns, downtime), end=instant(at(0, days[-1])))
+
+
+def test_the_forecast_learns_from_all_history_and_its_interval_covers_what_follows(spark, empty_dir):
+    tickets = landed.tickets(spark, empty_dir)
+    histories = (range(230), None), (range(230), 29), (range(244), None)
+    known, altered, later = (zone_forecast.predictions(simulated_activity(spark, *days), tickets) for days in histories)
+    means = [rows.where("origin = 0").agg(F.avg("forecast")).first()[0] for rows in (known, altered)]
+    assert abs(means[0] - means[1]) > 1e-3
+    judged = zone_forecast.with_intervals(known).join(later.where("origin = 14").select("id_zona", "actual"), "id_zona")
+    assert 0.72 <= judged.toPandas().eval("lower_availability <= actual <= upper_availability").mean() <= 0.88
+
+
 def test_the_zone_forecast_beats_the_two_point_projection(spark, medium_dir, out):
     zones = zone_forecast.zone_availability_forecast(spark, medium_dir, out).toPandas()
     assert sorted(zones.id_zona) == sorted(run_sql(statement("fortnight_report"), medium_dir)["id_zona"].to_pylist())

@@ -2,15 +2,30 @@
 
 import json
 from datetime import date, datetime, timedelta
+from functools import reduce
+from operator import getitem
 from pathlib import Path
 
 import pytest
 
 from fleetpulse.jobs import fortnight, hardware, network, operations, row_uptime, top_processes, zones
-from fleetpulse.jobs.incidents import IncidentHistory
+from fleetpulse.jobs.incidents import HISTORY, IncidentHistory
+from fleetpulse.jobs.ticket_blocks import contract_sla_report
 from fleetpulse.sources import landed
 from fleetpulse.sql import statement
-from tests.builders import MB, at, capture, captures, documents_in, process, registered, rows_of, ticket
+from tests.builders import (
+    MB,
+    at,
+    capture,
+    captures,
+    document,
+    process,
+    published,
+    registered,
+    rows_of,
+    ticket,
+    write_tables,
+)
 from tests.comparison import run_sql
 
 DAY_1, DAY_2 = date(2026, 1, 1), date(2026, 1, 2)
@@ -23,7 +38,7 @@ def test_operations_report_of_a_week_with_two_outages(spark, land, out):
     repaired = [ticket(f"R-{m}", first, first + timedelta(minutes=m)) for m in (2210.6, 2215.9, 3911.1)]
     data_dir = land(raw_telemetry=telemetry, tickets=repaired + [ticket(f"O-{n}", last) for n in range(8)])
     operations.operations_report(spark, data_dir, out)
-    (report,) = documents_in(f"{out}/reports")
+    report = document(out, "client/operacao.json")
     week = report["periodos"]["semanal"]
     assert list(week["saude_operacional"].values()) == [80, "degradada", -20, "-20 pts vs 7 dias atrás"]
     assert list(week["uptime"].values()) == [99.38, 95.0, 4.38, "▲ 4.38% acima da meta"]
@@ -50,22 +65,58 @@ def test_operations_report_of_a_week_with_two_outages(spark, land, out):
 
 def test_a_rerun_replaces_the_operations_report_and_nulls_stay(spark, land, empty_dir, out):
     operations.operations_report(spark, land(raw_telemetry=captures([0, 1])), out)
-    (report,) = documents_in(f"{out}/reports")
+    report = document(out, "client/operacao.json")
     risk = {"nivel": "baixo", "dias_para_violacao": None, "label": "Sem risco no período"}
     assert report["periodos"]["mensal"]["risco_operacional"] == risk
     assert report["periodos"]["mensal"]["mttr"]["pior_zona"] == {"zona": "N/A", "mttr_min": 0}
     operations.operations_report(spark, empty_dir, out)
-    assert [report["periodos"] for report in documents_in(f"{out}/reports")] == [{}]
+    assert document(out, "**/*.json")["periodos"] == {}
 
 
-def test_the_fortnight_report_pages_its_zones_and_shows_zeros_without_tickets(spark, land, out):
+@pytest.mark.concurrent
+@pytest.mark.parametrize("size", [3, 2_001])
+@pytest.mark.parametrize(
+    ("query", "address", "keys"),
+    [
+        (fortnight.fortnight_report, "client/metricas_dashboard.json", ["dashboard_zonas"]),
+        (operations.operations_report, "client/operacao.json", ["periodos", "mensal", "zonas"]),
+        (row_uptime.row_uptime_report, "reports/row_uptime/semanal.json", ["zonas"]),
+        (zones.zone_report, "client/dashZonas_Empresa1.json", ["dias", "01-01-2026", "zonas"]),
+        (zones.zone_history_document, "reports/zone_history/id_empresa=1/history.json", ["historico7dias"]),
+    ],
+    ids=["fortnight", "operations", "row_uptime", "zones", "zone_history"],
+)
+def test_one_document_holds_all_zones_at_every_size(spark, tmp_path_factory, query, address, keys, size):
+    folder = tmp_path_factory.mktemp("sized")
+    rows = [capture(at(0), zone, id_zona=zone) for zone in range(size)]
+    query(spark, write_tables(folder, raw_telemetry=rows), f"{folder}/output")
+    assert len(reduce(getitem, keys, document(f"{folder}/output", address))) == size
+
+
+def test_the_ticket_blocks_go_by_each_first_contract_and_the_periods_by_the_default(spark, land, out):
+    tickets = [ticket("T-1", at(0), at(60)), ticket("T-2", at(0), at(60.5), zone=2), ticket("T-3", at(0), zone="none")]
+    contracts = [{"id_contrato": 1, "fk_empresa": 1, "sla": 60}, {"id_contrato": 2, "fk_empresa": 1, "sla": 5}]
+    rows = [capture(at(0)), capture(at(0), 2, id_zona=2, data_hora=None), capture(at(0), 3, id_empresa=2)]
+    data_dir = land(tickets=tickets, service_contracts=contracts, raw_telemetry=rows)
+    assert rows_of(contract_sla_report(spark, data_dir, out)) == [
+        (None, 60, 3, 2, 60.2, 60.0, 60.5, 50.0, 1, 2),
+        (1, 60, 2, 2, 60.2, 60.0, 60.5, 50.0, 1, 2),
+        (2, 45, 1, 1, 60.0, 60.0, 60.0, 0.0, 1, 1),
+    ]
+    assert document(out, "client/*Empresa2.json")["jira"]["mttr"]["pior_zona"] == {"zona": 1, "mttr_min": 60}
+    operations.operations_report(spark, data_dir, out)
+    report = document(out, "client/operacao.json")
+    assert report["jira"] == document(out, "client/operacao_jira.json")["jira"]
+    assert (report["jira"]["mttr"]["meta_min"], report["periodos"]["mensal"]["mttr"]["meta_min"]) == (60, 45)
+
+
+def test_the_fortnight_report_lists_its_zones_in_order_and_shows_zeros_without_tickets(spark, land, out):
     data_dir = land(raw_telemetry=[row for zone in range(20) for row in captures([0, 62], zone, id_zona=zone)])
-    fortnight.publish(landed.masks(spark, data_dir), landed.tickets(spark, data_dir), out, page_size=8)
-    pages = documents_in(f"{out}/reports")
-    assert sorted((page["pagina"], page["paginas"]) for page in pages) == [(1, 3), (2, 3), (3, 3)]
-    assert sorted(zone["idZona"] for page in pages for zone in page["dashboard_zonas"]) == list(range(20))
-    assert list(pages[0]["dashboard_zonas"][0]["comparativo_14_dias"].values()) == ["+1h 1min", "-0.3%"]
-    assert pages[0]["jira"] == {
+    fortnight.fortnight_report(spark, data_dir, out)
+    report = document(out, "**/*.json")
+    assert [zone["idZona"] for zone in report["dashboard_zonas"]] == list(range(20))
+    assert list(report["dashboard_zonas"][0]["comparativo_14_dias"].values()) == ["+1h 1min", "-0.3%"]
+    assert report["jira"] == {
         "abertos": 0,
         "fechados": 0,
         "mttr_geral": {"medio": 0, "melhor": 0, "pior": 0},
@@ -75,7 +126,7 @@ def test_the_fortnight_report_pages_its_zones_and_shows_zeros_without_tickets(sp
 
 def test_the_simpler_dashboard_has_one_report_per_period(spark, land, out):
     row_uptime.row_uptime_report(spark, land(raw_telemetry=captures([1438, 1439, 1440, 1444])), out)
-    reports = {report["periodo"]: report for report in documents_in(f"{out}/reports")}
+    reports = {report["periodo"]: report for report in published(out).values()}
     assert reports.keys() == {"semanal", "quinzenal", "mensal"}
     chart = {"labels": ["2026-01-01", "2026-01-02"], "real": [100, -50], "projecao": [-200, -350, -500, -650]}
     assert reports["semanal"]["disponibilidade"] == chart
@@ -88,16 +139,16 @@ def test_process_records_follow_the_registry_and_leave_a_former_owner(spark, lan
         "raw_telemetry": [capture(at(0)), capture(at(0), 2)],
         "raw_processes": [process(at(0), 2), *(process(at(0), pid=pid, memoria=pid * MB) for pid in range(7))],
     }
-    reports = f"{out}/{top_processes.REPORT_FOLDER}/report_date=2026-01-01"
     top_processes.top_processes_report(spark, land(displays=[registered(1, company=5)], **agents), out)
-    (entry,) = documents_in(f"{reports}/id_empresa=5")
+    (entry,) = document(out, "client/dados_dashboard_empresa_5_01_01_2026.json")
     assert (entry["dataHora"], entry["cpu%"]) == ("01-01-2026 00:00", 10.0)
     assert [item["pid"] for item in entry["top5processos"]] == [6, 5, 4, 3, 2]
-    assert documents_in(f"{out}/{top_processes.SKIPPED_FOLDER}") == [{"mac": "0A:2", "minutes": 1}]
+    assert document(out, "reports/skipped_macs/01_01_2026.json") == [{"mac": "0A:2", "minutes": 1}]
 
     top_processes.top_processes_report(spark, land(displays=[registered(1, 6), registered(2, 6)], **agents), out)
-    assert [entry["idEmpresa"] for entry in documents_in(reports)] == [6, 6]
-    assert documents_in(f"{out}/{top_processes.SKIPPED_FOLDER}") == []
+    assert [[entry["idEmpresa"] for entry in own] for own in published(out, "client/*").values()] == [[], [6, 6]]
+    assert rows_of(top_processes.REPORT.published(spark, out), "id_empresa") == [(6,)]
+    assert document(out, "reports/skipped_macs/01_01_2026.json") == []
 
 
 def test_network_entries_hold_charts_stability_and_diagnosis(spark, land, out):
@@ -105,7 +156,7 @@ def test_network_entries_hold_charts_stability_and_diagnosis(spark, land, out):
     telemetry = landed.telemetry(spark, land(raw_telemetry=rows))
     network.publish(telemetry, out)
     assert network.publish(telemetry, out, [DAY_1, DAY_2]).missing_dates == [DAY_2]
-    (entry,) = documents_in(f"{out}/reports/network")
+    entry = document(out, "client/json_Rede1_01_01_2026.json")["1"]
     assert [point["timestamp"] for point in entry["fluxoDados"]] == ["00:01:00", "01:00:00", "01:01:00"]
     assert entry["fluxoDados"][-1] == {"timestamp": "01:01:00", "download_mbs": 1.5, "upload_mbs": 0.0167}
     assert entry["latenciaHistorico"][0] == {"timestamp": "00:01:00", "latencia": 5.0}
@@ -117,16 +168,25 @@ def test_network_entries_hold_charts_stability_and_diagnosis(spark, land, out):
 def test_hardware_documents_hold_both_histories_whole(spark, land, out):
     data_dir = land(
         raw_telemetry=[capture(at(1), cpu_percentual=70.0), capture(at(0)), capture(at(0), 2)],
-        raw_processes=[process(at(0), pid=pid) for pid in range(30)],
+        raw_processes=[process(at(minute), pid=pid) for minute in (1, 0) for pid in reversed(range(15))],
     )
-    outcome = hardware.publish(landed.telemetry(spark, data_dir), landed.processes(spark, data_dir), out, page_size=10)
-    cards = rows_of(outcome.rows, "id_display", "cpu_percentual", "readings", "process_samples")
-    assert cards == [(1, 70, 2, 30), (2, 10, 1, 0)]
-    *busy, idle = sorted(documents_in(f"{out}/reports"), key=lambda document: document["idDisplay"])
-    assert len(busy) == 3 and idle["historico_processos"] == []
-    assert sorted(item["pid"] for page in busy for item in page["historico_processos"]) == list(range(30))
-    assert [reading["cpu_porcentagem"] for reading in busy[0]["historico_dados"]] == [10.0, 70.0]
-    assert busy[0]["dashboard"]["cards"]["cpu"] == {"percentual": 70.0}
+    cards = hardware.hardware_report(spark, data_dir, out)
+    assert rows_of(cards, "id_display", "cpu_percentual", "readings", "process_samples") == [
+        (1, 70, 2, 30),
+        (2, 10, 1, 0),
+    ]
+    busy, idle = published(out, "reports/hardware/01_01_2026/Empresa1/*").values()
+    samples = [(item["data_hora"][-2:], item["pid"]) for item in busy["historico_processos"]]
+    assert samples == [(minute, pid) for minute in ("00", "01") for pid in range(15)]
+    assert [reading["cpu_porcentagem"] for reading in busy["historico_dados"]] == [10.0, 70.0]
+    assert busy["dashboard"]["cards"]["cpu"] == {"percentual": 70.0} and idle["historico_processos"] == []
+
+
+def test_a_check_lists_every_offline_mac_of_a_large_company(spark, land, out):
+    data_dir = land(raw_telemetry=captures([0]), displays=[registered(display) for display in range(10_002)])
+    IncidentHistory(spark, out).run(landed.telemetry(spark, data_dir), landed.displays(spark, data_dir), hours=[5])
+    entry = document(out, "reports/incidents/01_01_2026/Empresa1.json")["01_01_2026"]["05:00"]
+    assert len(set(entry["displaysOffline"])) == entry["quantidadeOffline"] == 10_001
 
 
 def test_hourly_checks_build_on_the_stored_ones(spark, land, out):
@@ -146,12 +206,10 @@ def test_hourly_checks_build_on_the_stored_ones(spark, land, out):
     ]
     assert check(DAY_1, 3, 1)[1:] == [(DAY_1, 3, 1, 0, 0, 2, 0, 2, None), (DAY_2, 0, 2, 1, 1, 1, 2, -1, 1)]
     assert rows_of(history.offline_macs()) == [(1, DAY_1, 0, "0A:1"), (1, DAY_1, 0, "0A:2"), (1, DAY_2, 0, "0A:2")]
-    published = {
-        (document["data"], hour): entry["displaysOffline"]
-        for document in documents_in(f"{out}/reports/incidents/month=2026-01-01/id_empresa=1")
-        for hour, entry in document["horas"].items()
-    }
-    assert published == {
+    history.publish(HISTORY)
+    days = document(out, "client/dashIncidente_Empresa1.json")
+    assert list(published(out, "reports/incidents/*/*").values()) == [{day: hours} for day, hours in days.items()]
+    assert {(day, hour): entry["displaysOffline"] for day in days for hour, entry in days[day].items()} == {
         ("01_01_2026", "00:00"): ["0A:1", "0A:2"],
         ("01_01_2026", "03:00"): [],
         ("02_01_2026", "00:00"): ["0A:2"],
@@ -167,10 +225,10 @@ def test_the_zone_dashboard_upserts_dates_and_keeps_the_seven_latest(spark, land
     kept = publish(repeated + captures([0], display=2, day=-30, id_zona=2))
     expected = [(at(0, day).date(), 37.5 if day == 4 else 100) for day in range(-2, 5)]
     assert rows_of(kept, "report_date", "uptime") == expected
-    (document,) = documents_in(f"{out}/reports/zones/id_empresa=1")
-    assert list(document["dias"]) == ["30-12-2025", "31-12-2025", *(f"0{day}-01-2026" for day in range(1, 6))]
-    assert document["historico7dias"].keys() == {"1", "2"} and document["historico7dias"]["2"] == {"02-12-2025": 100}
-    latest = document["dias"]["05-01-2026"]
+    report = document(out, "client/dashZonas_Empresa1.json")
+    assert list(report["dias"]) == ["30-12-2025", "31-12-2025", *(f"0{day}-01-2026" for day in range(1, 6))]
+    assert report["historico7dias"].keys() == {"1", "2"} and report["historico7dias"]["2"] == {"02-12-2025": 100}
+    latest = report["dias"]["05-01-2026"]
     assert latest["kpis"]["uptimeGeral"] == 37.5
     assert latest["kpis"]["zonaCritica"] == {"idZona": 1, "nomeZona": "Centro"}
     assert latest["historico24h"] == {"1": {"00h": 37.5}}
@@ -184,9 +242,9 @@ def test_history_documents_read_back_as_written(spark, messy_dir):
         days[row["report_date"].strftime("%d-%m-%Y")] = row["uptime"]
     served = zones.zone_history_document(spark, messy_dir).collect()
     assert len(served) == len(expected)
-    for company, document, *figures in served:
+    for company, text, *figures in served:
         values = [value for days in expected[company].values() for value in days.values()]
-        assert json.loads(document) == {"historico7dias": expected[company]}
+        assert json.loads(text) == {"historico7dias": expected[company]}
         assert figures == [len(expected[company]), len(values), min(values)]
 
 

@@ -7,10 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetpulse.schemas import LONG, TEXT, record
-from fleetpulse.sinks.documents import paginated
-from fleetpulse.sinks.state import KeyedTable
+from fleetpulse.sinks import state
+from fleetpulse.sinks.documents import document_at, write_documents
+from fleetpulse.sinks.files import whole_file
+from fleetpulse.sinks.state import KeyedTable, superseded
 from fleetpulse.workspace import output_folder, shared_folder
-from tests.builders import files_in, rows_of
+from tests.builders import files_in, published, rows_of
 from tests.comparison import plan_of
 
 PAIRS = record(key=LONG, value=TEXT)
@@ -31,8 +33,31 @@ def test_upserts_replace_by_key_through_compaction(table, pairs, out):
     for step in range(5):
         table.upsert(pairs({None: str(step), step: "new"}))
     assert dict(rows_of(table.read())) == {None: "4", **dict.fromkeys(range(5), "new")}
-    assert dict(rows_of(table.read(before=2))) == {None: "1", 0: "new", 1: "new"}
-    assert {Path(path).parent.name[:12] for path in table.read().inputFiles()} == {"000000000003", "000000000004"}
+    assert dict(rows_of(table.read(before=4))) == {None: "3", **dict.fromkeys(range(4), "new")}
+
+
+def test_many_small_writes_leave_old_rows_alone_and_few_versions(spark, pairs, out):
+    table = KeyedTable(spark, out, PAIRS, ["key"], max_changes=4)
+    table.replace(pairs(dict.fromkeys(range(100), "old")))
+    first = files_in(out)
+    table.revise(table.read().where("key = 1"), pairs({}))
+    for batch in range(50):
+        table.upsert(spark.range(1, numPartitions=1).select(F.col("id").alias("key"), F.lit(batch).alias("value")))
+        assert len(list(Path(out).iterdir())) <= 6
+    assert first <= files_in(out) and dict(rows_of(table.read())) == {0: "49", **dict.fromkeys(range(2, 100), "old")}
+
+
+def test_changes_as_large_as_the_table_are_merged_into_it(spark, table, pairs, out, monkeypatch):
+    monkeypatch.setattr(state, "SMALL_VERSION_BYTES", 0)
+    for step in range(4):
+        table.revise(table.read(), pairs({step: "only"}))
+    assert rows_of(spark.read.parquet(*table.read().inputFiles()), "key") == [(3,)]
+
+
+def test_versions_of_earlier_runs_are_listed_but_never_removed(spark, pairs, out):
+    for run in range(4):
+        KeyedTable(spark, out, PAIRS, ["key"]).replace(pairs({1: str(run)}))
+    assert superseded(spark, out) == sorted(map(str, Path(out).iterdir()))[:2] and len(list(Path(out).iterdir())) == 4
 
 
 def test_a_revision_stores_only_its_differences(spark, table, pairs, out):
@@ -76,11 +101,25 @@ def test_damaged_state_is_an_error_and_not_empty(table, pairs, out):
         table.read().collect()
 
 
-def test_a_large_owner_is_spread_over_pages_and_keeps_every_entry(spark):
-    entries = spark.range(1005).withColumn("owner", F.col("id") >= 1000)
-    sizes = rows_of(paginated(entries, ["owner"], ["id"], 100).groupBy("owner", "paginas", "pagina").count())
-    assert [row[:3] for row in sizes] == [*((False, 10, page) for page in range(1, 11)), (True, 1, 1)]
-    assert sum(row[3] for row in sizes) == 1005 and max(row[3] for row in sizes) < 150
+def test_fragments_of_any_depth_and_text_make_whole_documents(spark, out):
+    awkward = 'a "b"\\\n\x01\x02é{'
+    rows = spark.createDataFrame([(1, awkward, 10), (1, awkward, -2), (2, "x", None)], "owner int, name string, n int")
+    top, owners = document_at("of {owner}/all.json"), rows.select("owner").distinct()
+    nested = top.object("names").object(F.col("name")).list("numbers").holding(rows, "n", "n")
+    fragments = [nested, top.list("empty").holding(rows), top.holding(owners, F.struct("owner"))]
+    assert rows_of(write_documents(fragments, f"{out} x"), "address") == [("of 1/all.json",), ("of 2/all.json",)]
+    assert list(published(f"{out} x").values()) == [
+        {"owner": 1, "empty": [], "names": {awkward: {"numbers": [-2, 10]}}},
+        {"owner": 2, "empty": [], "names": {"x": {"numbers": [None]}}},
+    ]
+
+
+def test_a_stopped_write_leaves_the_earlier_file_and_no_part_of_the_new(tmp_path):
+    (tmp_path / "report.json").write_text("{}")
+    with pytest.raises(InterruptedError), whole_file(f"file://{tmp_path}/report.json") as file:
+        file.write(b"[" * 100_000)
+        raise InterruptedError
+    assert [path.read_text() for path in tmp_path.iterdir()] == ["{}"]
 
 
 def _session(master: str, checkpoint_dir: str | None) -> Mock:

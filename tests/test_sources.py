@@ -27,15 +27,19 @@ def test_upload_lines_are_split_typed_and_judged(spark, land):
         f'{TIME},"1",,""': (None, None),
         f'{TIME},1,,5" screen': ('5" screen', None),
         f'{TIME},1,,"{"x," * 20_000}"': ("x," * 20_000, None),
+        f'{TIME},1,,"two\r\n\nlines"': ("two\r\n\nlines", None),
+        f'{TIME},1,"stray': (None, "wrong_field_count"),
+        f'{TIME},1,,12"': ('12"', None),
+        f"{TIME},1,,x{',' * 30_000}": (None, "wrong_field_count"),
         f'{TIME},1,,"cut off': (None, "wrong_field_count"),
-        f'{TIME},1,,x,"cut off': ("x", "wrong_field_count"),
-        f"{TIME},1,,x,": ("x", "wrong_field_count"),
+        f'{TIME},1,,x,"cut off': (None, "wrong_field_count"),
+        f"{TIME},1,,x,": (None, "wrong_field_count"),
         f"{TIME},1,12f,x": ("x", "invalid_uso_cpu"),
         f"{TIME},1.5,,x": ("x", "invalid_id_empresa"),
         f"{TIME},,,x": ("x", "missing_id_empresa"),
         "31-11-2026 10:00:30,1,,x": ("x", "invalid_data_hora"),
     }
-    content = "\ufeff\r\n data_hora , id_empresa,uso_cpu,nome\r\n\r\n" + "\r\n".join(cases)
+    content = '\ufeff\r\n data_hora , "id_empresa",uso_cpu,"nome"\r\n\r\n' + "\r\n".join(cases)
     files = landed.table(spark, land(raw_files=[upload("processos_01_01_2026.csv", content)]), "raw_files")
     lines = uploads.parsed_lines(uploads.selected_uploads(files, "processos"), AGENT_PROCESS)
     assert {line: (name, reason) for line, name, reason in rows_of(lines, "line", "nome", "reason")} == cases
@@ -49,8 +53,19 @@ def test_uploads_in_a_folder_are_chosen_by_base_name_and_first_date(spark, tmp_p
         Path(tmp_path, name).parent.mkdir(exist_ok=True)
         Path(tmp_path, name.replace("ó", "o")).write_text(name, "utf-8")
     files = uploads.read_upload_folder(spark, str(tmp_path))
-    assert files.schema.simpleString() == LANDED["raw_files"].simpleString()
-    assert rows_of(uploads.selected_uploads(files, "dados", [date(2025, 12, 5)]), "content") == [(n,) for n in chosen]
+    assert files.drop("lines_before").schema.simpleString() == LANDED["raw_files"].simpleString()
+    found = uploads.selected_uploads(files, "dados", [date(2025, 12, 5)])
+    assert rows_of(found, "content") == [(f"{name}\n",) for name in chosen]
+
+
+def test_a_long_upload_comes_in_pieces_that_cut_no_record(spark, tmp_path, configure):
+    configure({"files.maxPartitionBytes": 1_000})
+    names = ["one\ntwo\nthree" if pid % 3 == 0 else "a, b" for pid in range(60)]
+    lines = "".join(f'{TIME},1,{pid},"{name}"\r\n' for pid, name in enumerate(names))
+    (tmp_path / "processos_01_01_2026.csv").write_bytes(f"\r\ndata_hora,id_empresa,pid,nome\r\n{lines}".encode())
+    pieces = uploads.read_upload_folder(spark, str(tmp_path), piece_size=7)
+    found = uploads.parsed_lines(uploads.classified(pieces), AGENT_PROCESS).orderBy("line_no")
+    assert pieces.count() == 6 and [(row.pid, row.nome) for row in found.collect()] == list(enumerate(names))
 
 
 def test_only_whole_well_formed_pages_are_used(spark, land):

@@ -6,10 +6,11 @@ from unittest.mock import Mock
 
 import pytest
 
+from fleetpulse.schemas import TELEMETRY
 from fleetpulse.sources import landed
-from fleetpulse.streaming import alarms, boards, on_time, readings
+from fleetpulse.streaming import alarms, boards, on_time, readings, uploads
 from fleetpulse.streaming.runner import Pace
-from tests.builders import at, capture, captures, rows_of, write_rows
+from tests.builders import at, capture, captures, issue, page, process, rows_of, upload, write_rows
 from tests.comparison import assert_matches_sql, query_name
 
 # Each stream with the column in whose order its input lands, and the tables it reads.
@@ -24,6 +25,7 @@ STREAMS = {
     boards.stream_ticket_board: ("page_id", "ticket_pages"),
     on_time.stream_zone_latency: ("received_at", "raw_telemetry"),
     on_time.stream_process_enrichment: ("received_at", "raw_telemetry", "raw_processes"),
+    uploads.stream_upload_ledger: ("object_key", "raw_files"),
 }
 
 
@@ -132,6 +134,7 @@ def test_a_breach_in_progress_is_not_raised_again_after_a_restart(spark, feed, o
 
     assert alerts_after([(5, 90.0)]) == [(at(5),)]
     assert alerts_after([(4, 1.0), (6, 90.0), (8, 1.0), (7, 90.0), (9, 90.0)]) == [(at(5),), (at(9),)]
+    assert alerts_after([(10, float("inf")), (11, 90.0)]) == [(at(5),), (at(9),)]
 
 
 def test_an_alarm_is_stored_during_the_silence_and_cleared_by_the_return(spark, feed, out):
@@ -144,3 +147,30 @@ def test_an_alarm_is_stored_during_the_silence_and_cleared_by_the_return(spark,
     assert alarms_after((1, 7)) == [(1, at(0), at(2), at(7))]
     assert alarms_after((None, 9.5))[1:] == [(1, at(7), at(9), None)]
     assert alarms_after((1, 8))[1:] == [], "a delayed sign of life withdraws the alarm that it disproves"
+
+
+def test_a_ticket_that_moves_leaves_its_zone_and_touches_no_other(spark, feed, out):
+    first = [issue("T-1", at(0)), issue("T-2", at(0), zone=2), issue("T-3", at(0), zone="none")]
+    for number, issues in enumerate([first, [issue("T-1", at(0), at(45), zone="none")]]):
+        board = boards.stream_ticket_board(spark, feed.land([page(number, at(number), issues)], "ticket_pages"), out)
+    assert rows_of(board) == [(None, 1, 1, 1, 45.0), (2, 1, 0, 0, None)]
+    assert rows_of(spark.read.parquet(f"{out}/board/*-changes-*"), "id_zona") == [(None,), (1,)]
+
+
+def test_the_processes_of_a_cloned_mac_are_joined_in_several_tasks(spark, land, out):
+    data_dir = land(raw_telemetry=captures([0]), raw_processes=[process(at(0), pid=pid) for pid in range(100)])
+    pairs = on_time.stream_process_enrichment(spark, data_dir, out)
+    per_task = [count for _, count in pairs.select("_metadata.file_name").groupBy("file_name").count().collect()]
+    assert len(per_task) > 1 and sum(per_task) == 100
+
+
+def test_a_file_sent_again_adds_nothing_even_after_a_restart(spark, feed, out):
+    # The last line is made-up damage.
+    content = "data_hora,id_empresa\n02-01-2026 00:01:30,4\n01-01-2026 23:59:00,4\nsoon,4\n"
+    for names in (["dados_m_01_01_2026", "dados_n_01_01_2026", "log"], ["dados_a_01_01_2026", "dados_z_02_01_2026"]):
+        data_dir = feed.land([upload(name, content) for name in names], "raw_files")
+        ledger = uploads.stream_upload_ledger(spark, data_dir, out)
+    loaded = ("loaded", None, 2, 1, [at(0).date(), at(0, day=1).date()])
+    again = ("duplicate", "raw/dados_m_01_01_2026", 0, 0, [])
+    assert [row[3:] for row in rows_of(ledger)] == [again, loaded, again, loaded, ("ignored", None, 0, 0, [])]
+    assert uploads.UploadLedger(spark, out).trusted_rows(TELEMETRY).count() == 4
