@@ -102,11 +102,11 @@ def _gathered(pieces: Iterable[np.ndarray], size: int = HELD_RECORDS) -> Iterato
 
 
 def _first_and_repeated(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Mark one record of each key, and all records whose key occurs more than once."""
+    """Mark the first record of each key, and all records whose key occurs more than once."""
     order = np.argsort(keys)
     starts = run_starts(keys[order])
-    first, repeated = np.empty((2, len(keys)), bool)
-    first[order] = starts
+    first, repeated = np.zeros((2, len(keys)), bool)
+    first[np.minimum.reduceat(order, np.flatnonzero(starts))] = True
     repeated[order] = ~(starts & np.roll(starts, -1))
     return first, repeated
 
