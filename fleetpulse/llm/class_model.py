@@ -174,13 +174,14 @@ def _tagged(texts: DataFrame, vocabulary: DataFrame, ends: int, broadcast_words:
             left = np.flatnonzero(found < 0)
             left_bounds = np.searchsorted(left, bounds)
             places = left - np.repeat(bounds[:-1], np.diff(left_bounds))
+            rest = pa.StructArray.from_arrays([places, keys[left]], ["place", "word"])
             yield [
                 rows["doc_id"],
                 rows["held_out"],
                 np.diff(bounds - left_bounds) + (ends > 0),
                 list_sums(logs[found], bounds) + np.log10(ends + 1),
                 binary_lists(np.insert(classes[found], bounds[1:], END), bounds + np.arange(len(bounds))),
-                pa.ListArray.from_arrays(left_bounds, pa.StructArray.from_arrays([places, keys[left]], ["place", "word"])),
+                pa.ListArray.from_arrays(left_bounds, rest),
             ]
 
     schema = "doc_id long, held_out boolean, n_known long, log_counts double, classes binary"

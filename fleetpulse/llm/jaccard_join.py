@@ -166,7 +166,8 @@ def _tile_members(texts: DataFrame, sets: DataFrame, similarity: Similarity) ->
 
     # A partner shares at least ``needed`` keys, so a set can leave all but one of that many, the largest tiles first.
     in_band = Window.partitionBy("doc_id", F.col("key").bitwiseAND(BAND_MASK)).orderBy(F.desc("count"), "key")
-    ranked = spread_join(shared, shared.groupBy("key").count(), ["key"]).withColumn("rank", F.row_number().over(in_band))
+    counted = spread_join(shared, shared.groupBy("key").count(), ["key"])
+    ranked = counted.withColumn("rank", F.row_number().over(in_band))
     members = materialize(ranked.where("rank >= needed").select("key", "doc_id"))
     roster = F.bit_xor(F.xxhash64("doc_id"))
     tiles = members.groupBy("key").agg(*named(hub=F.min("doc_id"), last=F.max("doc_id"), roster=roster))

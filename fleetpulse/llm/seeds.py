@@ -18,10 +18,11 @@ from fleetpulse.workspace import materialize
 _SEED = np.dtype([("key", "<i8"), ("doc_id", "<i8"), ("start", "<i4")])
 _RUN_FIELDS = ["start", "end", "source_id", "source_start"]
 _RUNS = "runs array<struct<start: int, end: int, source_id: long, source_start: int>>"
+_OPEN = "open array<struct<first: int, end: int>>"
 
 
 def verbatim_runs(texts: DataFrame, seed_words: int, window_words: int) -> DataFrame:
-    """``doc_id`` and ``runs``: words from ``start`` up to ``end`` that an earlier ``source_id`` has at ``source_start``.
+    """``doc_id`` and ``runs``: words from ``start`` to ``end`` that an earlier ``source_id`` has at ``source_start``.
 
     Every stretch of ``window_words`` that an earlier document has lies within a run. Shorter runs are those that
     minimizers of ``seed_words`` reveal.
@@ -60,7 +61,7 @@ def verbatim_runs(texts: DataFrame, seed_words: int, window_words: int) -> DataF
     sparse = _matches(texts, sparse_seeds, text_bytes(texts) // (3 * seed_words))
     span = F.array_max("matches.start") - F.array_min("matches.start") + seed_words
     sparse = sparse.where(span >= min(window_words // 2, window_words - 2 * (seed_words - 1)))
-    settled = materialize(map_batches(sparse, settle, f"doc_id long, {_RUNS}, open array<struct<first: int, end: int>>"))
+    settled = materialize(map_batches(sparse, settle, f"doc_id long, {_RUNS}, {_OPEN}"))
 
     unsettled = settled.where(F.size("open") > 0).select("doc_id", "open")
     windows = unsettled.select(F.inline("open")).agg(F.sum(F.col("end") - F.col("first"))).first()[0] or 0
@@ -85,10 +86,11 @@ def minimizers(keys: np.ndarray, owners: np.ndarray, window: int) -> np.ndarray:
 def _matches(docs: DataFrame, seeds: Callable[[pa.RecordBatch], Columns], expected: int) -> DataFrame:
     """Per document, its seeds that another document has too, each with its first occurrence in the corpus."""
     repeated = materialize(repeated_records(docs, seeds, _SEED, expected))
-    firsts = repeated.groupBy("key").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.max("doc_id").alias("last"))
-    firsts = firsts.where("first.doc_id < last").select("key", "first.*").toDF("key", "source_id", "source_start")
-    matched = spread_join(repeated, firsts, ["key"]).repartition("doc_id")
-    return matched.groupBy("doc_id").agg(F.collect_list(F.struct("start", "source_id", "source_start")).alias("matches"))
+    first = F.min(F.struct("doc_id", "start")).alias("first")
+    shared = repeated.groupBy("key").agg(first, F.max("doc_id").alias("last")).where("first.doc_id < last")
+    firsts = shared.select("key", "first.*").toDF("key", "source_id", "source_start")
+    matches = F.collect_list(F.struct("start", "source_id", "source_start")).alias("matches")
+    return spread_join(repeated, firsts, ["key"]).repartition("doc_id").groupBy("doc_id").agg(matches)
 
 
 def _runs(doc_id: int, starts: np.ndarray, sources: np.ndarray, source_starts: np.ndarray, length: int) -> np.ndarray:

@@ -24,7 +24,8 @@ from tokenizers import Tokenizer
 
 from fleetpulse.llm.arrays import binary_lists, bounds_of, run_starts
 from fleetpulse.llm.encoding import encoder, share_tokenizer
-from fleetpulse.llm.tasks import Batches, Columns, map_batches, numbers, text_slices
+from fleetpulse.llm.tasks import Batches, Columns, map_batches, text_slices
+from fleetpulse.operators.spreading import spread
 from fleetpulse.sinks.files import locate, whole_file
 from fleetpulse.workspace import qualified
 
@@ -58,6 +59,7 @@ def write_token_files(
 
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     shards = map_batches(ordered, write, "file string, n_documents long, n_tokens long")
+    # One task adds up the manifest, which has a row per file of some eight million ids.
     start = F.sum("n_tokens").over(Window.orderBy("file")) - F.col("n_tokens")
     shards.withColumn("start", start).write.parquet(f"{folder}/manifest")
 
@@ -75,9 +77,8 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                     ids = binary_lists(shard.ids(bounds[0], bounds[-1]), bounds - bounds[0])
                     yield [shard.doc_ids[first:end], entry["start"] + bounds[:-1], np.diff(bounds), ids]
 
-    manifest = spark.read.parquet(f"{folder}/manifest")
-    spread = manifest.repartition(max(manifest.count(), 1))
-    return map_batches(spread, read, "doc_id long, start long, n_tokens long, ids binary")
+    manifest = spread(spark.read.parquet(f"{folder}/manifest"), "file")
+    return map_batches(manifest, read, "doc_id long, start long, n_tokens long, ids binary")
 
 
 def read_token_range(spark: SparkSession, folder: str, start: int, end: int) -> np.ndarray:

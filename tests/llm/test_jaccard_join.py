@@ -27,8 +27,9 @@ def all_links(sets: list[frozenset], percent: int) -> list[tuple[int, int, float
 
 def varied_texts() -> list[str | None]:
     """Copies on both sides of any threshold and of the borders of size bands, a drifting chain and boilerplate."""
-    texts = [edited(prose(size, size), edits, edits) for size in (9, 33, 66, 130, 515) for edits in (0, 0, *range(1, 9))]
-    texts += [prose(1, size) for size in range(1, 40)] + [f"{prose(2, 90)} {prose(seed, seed % 20)}" for seed in range(50)]
+    texts = [edited(prose(size, size), edits, edits) for size in (9, 33, 66, 130, 515) for edits in (0, *range(9))]
+    texts += [prose(1, size) for size in range(1, 40)]
+    texts += [f"{prose(2, 90)} {prose(seed, seed % 20)}" for seed in range(50)]
     texts += [prose(3, 12_000), edited(prose(3, 12_000), 100), prose(4, 150)]
     for step in range(25):
         texts.append(edited(texts[-1], 2, step))
@@ -49,7 +50,9 @@ def test_linked_sets_share_as_many_keys_of_one_band_as_both_need(seed, size, edi
         assert any(len(own & keys[1].get(band, set())) >= needed[band] for band, own in keys[0].items())
 
 
-@pytest.mark.parametrize(("similarity", "block_size"), [(Similarity(3, 90), 1_024), (Similarity(5, 80), 4), (Similarity(1, 40), 16)])
+@pytest.mark.parametrize(
+    ("similarity", "block_size"), [(Similarity(3, 90), 1_024), (Similarity(5, 80), 4), (Similarity(1, 40), 16)]
+)
 def test_links_and_classes_are_those_of_all_pairs(spark, similarity, block_size):
     texts = varied_texts()
     sets = [set_of(text, similarity.width) for text in texts]
@@ -58,7 +61,7 @@ def test_links_and_classes_are_those_of_all_pairs(spark, similarity, block_size)
     firsts = [sets.index(own) if own else doc_id for doc_id, own in enumerate(sets)]
     docs = table_of(spark, [*texts, texts[0], texts[1]], [*range(len(texts)), 0, None])
     join = JaccardJoin(with_clashes(docs), similarity, block_size)
-    assert rows_of(join.classes()) == [(number, len(own), roots[number], firsts[number]) for number, own in enumerate(sets)]
+    assert rows_of(join.classes()) == [(doc, len(own), roots[doc], firsts[doc]) for doc, own in enumerate(sets)]
     assert rows_of(join.links()) == [link for link in links if {*link[:2]} <= {*firsts}]
 
 

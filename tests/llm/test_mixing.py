@@ -42,11 +42,12 @@ def test_documents_are_interleaved_between_release_and_deadline(spark):
     assert [row.slot for row in rows] == sorted(row.doc_id for row in rows) == list(range(600))
     assert all(row.release <= row.slot < row.deadline and row.size == "extra" for row in rows)
     assert largest_lag([row.source if row.source in weights else None for row in rows], weights) < 1
-    assert not {"Python", "SinglePartition"} & set(plan_of(mixture).replace(",", " ").split())
+    assert [word for word in ("Python", "Arrow", "SinglePartition") if word in plan_of(mixture)] == []
 
 
 def test_rows_lie_end_to_end_whatever_the_partitioning(spark, configure):
-    rows = [(number, "web", number * 7 % 50) for number in range(200)] + [(None, "web", None), (3, "web", 21)]
+    rows = [(number, "web", number * 7 % 50) for number in range(200)]
+    rows += [(None, "web", None), (3, "web", 21), (200, "web", 10**9)]
     docs = spark.createDataFrame(rows, SIZED)
     placed = rows_of(mix_sources(docs, {"web": 0.3}, F.col("n"), 100), "block", "block_offset", "n", "doc_id")
     begins = [100 * block + offset for block, offset, *_ in placed]

@@ -65,7 +65,8 @@ def test_no_verbatim_repeat_is_missed_even_if_earlier_documents_hold_its_parts(s
     texts = [" ".join(pool[start : start + 45]) for start in range(0, 900, 15)]
     for seed in range(1, 60):
         starts = (dice.randrange(850) for _ in range(2))
-        texts.append(f" {prose(seed, 40)} ".join(" ".join(pool[start : start + dice.randint(45, 70)]) for start in starts))
+        quotes = (" ".join(pool[start : start + dice.randint(45, 70)]) for start in starts)
+        texts.append(f" {prose(seed, 40)} ".join(quotes))
     texts += ["again " * 300, "lead " + "again " * 700, prose(70, 7) * 40, prose(70, 7) * 90]
     texts += [prose(71, 40_000), edited(prose(71, 40_000), 300)]
     seen = set()

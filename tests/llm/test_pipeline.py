@@ -43,16 +43,15 @@ def test_junk_copies_repeats_and_surplus_go_and_the_rest_is_packed(spark, tmp_pa
     assert {doc_id: ids_in(ids) for doc_id, ids in rows_of(packed, "doc_id", "ids")} == encoded
 
 
-@pytest.mark.concurrent
 @pytest.mark.parametrize("empty", [False, True], ids=["odd", "empty"])
 @pytest.mark.parametrize(
     ("name", "rows"),
     [("quality", 14), ("near_duplicates", 10), ("repeated_passages", 12), ("mixing", 14), ("packing", 19)],
 )
-def test_each_stage_takes_nulls_repeats_clashing_columns_and_no_rows(spark, tmp_path_factory, name, rows, empty):
+def test_each_stage_takes_nulls_repeats_clashing_columns_and_no_rows(spark, tmp_path, name, rows, empty):
     texts = [*AWKWARD_TEXTS, "long " * 21_000]
     docs = [] if empty else [(doc_id, text, None) for doc_id, text in [*enumerate(texts), (3, "one"), (None, "no id")]]
-    data_dir = write_corpus(tmp_path_factory.mktemp(name), docs, [(3, None)])
+    data_dir = write_corpus(tmp_path, docs, [(3, None)])
     given = with_clashes(spark.read.parquet(f"{data_dir}/documents.parquet"))
     result = dict(corpus_pipeline.STAGES)[name](spark, given, data_dir)
     assert result.count() == (0 if empty else rows)

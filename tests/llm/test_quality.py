@@ -44,7 +44,8 @@ def test_the_gradient_is_the_slope_of_the_loss():
 
 
 def test_held_out_labels_of_the_sample_corpus_are_predicted(spark, medium_dir):
-    scored = queries.quality_scores(spark, medium_dir).where("held_out").join(tables.labels(spark, medium_dir), "doc_id")
+    held_out = queries.quality_scores(spark, medium_dir).where("held_out")
+    scored = held_out.join(tables.labels(spark, medium_dir), "doc_id")
     hits = dict(scored.groupBy("quality").agg(F.avg((F.col("predicted") == F.col("quality")).cast("int"))).collect())
     assert hits[1] >= 0.98 and hits[0] >= 0.9
 
@@ -58,7 +59,8 @@ def test_whole_texts_are_scored_each_by_itself(spark):
     docs = table_of(spark, texts)
     scores = [score for _, score in rows_of(docs.select("doc_id", quality_score(docs.text, network)))]
     assert scores[0] > 0.9 and scores[1] < 0.1 and scores[2] == scores[3]
-    assert scores == pytest.approx([network.probabilities(chunks_of(pa.array([text or ""])))[0] for text in texts], 1e-5)
+    alone = [network.probabilities(chunks_of(pa.array([text or ""])))[0] for text in texts]
+    assert scores == pytest.approx(alone, 1e-5)
 
 
 @pytest.mark.parametrize(("labels", "score"), [([], 0.5), ([(0, 1), (1, 1)], 0.75), ([(0, 0), (1, 0)], 0.25)])

@@ -14,7 +14,6 @@ STATEMENTS = {
 }
 
 
-@pytest.mark.concurrent
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_on_the_sample_corpus(spark, medium_dir, name):
     with duckdb.connect() as database:

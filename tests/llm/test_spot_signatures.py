@@ -16,7 +16,8 @@ def spots_of(text: str | None) -> frozenset:
     words = re.findall(r"[^\W_]+", (text or "").lower())
     anchors = [place for place, word in enumerate(words) if word in COMMON_WORDS] or range(len(words))
     after = ([word for word in words[place + 1 : place + 40] if word not in COMMON_WORDS][:3] for place in anchors)
-    return frozenset((words[place], *chain) for place, chain in zip(anchors, after)) or frozenset([text] if text else [])
+    spots = [(words[place], *chain) for place, chain in zip(anchors, after)]
+    return frozenset(spots or ([text] if text else []))
 
 
 def jaccard(one: frozenset, other: frozenset) -> float:
@@ -36,13 +37,15 @@ def test_likeness_is_the_jaccard_similarity_of_anchored_chains(spark):
 
 
 def test_chains_may_skip_content_words(spark):
-    spots = [signatures(F.lit(text), chain_length=2, distance=2) for text in ("the p q r s", "the x q z s", "the p q r")]
+    texts = "the p q r s", "the x q z s", "the p q r"
+    spots = [signatures(F.lit(text), chain_length=2, distance=2) for text in texts]
     assert tuple(spark.range(1).select(spots[0] == spots[1], spots[0] == spots[2]).first()) == (True, False)
 
 
 @pytest.mark.parametrize("threshold", [0.5, 0.8, 1.0])
 def test_pruning_loses_no_match(spark, threshold):
-    texts = [edited(prose(size, size), edits, edits) for size in (12, 30, 75, 200) for edits in range(8)] + AWKWARD_TEXTS
+    texts = [edited(prose(size, size), edits, edits) for size in (12, 30, 75, 200) for edits in range(8)]
+    texts += AWKWARD_TEXTS
     firsts = {spots_of(text): doc_id for doc_id, text in reversed(list(enumerate(texts))) if text}
     copies = [(doc_id, firsts[spots_of(text)], 1.0) for doc_id, text in enumerate(texts) if text]
     pairs = [(*sorted([firsts[a], firsts[b]], reverse=True), jaccard(a, b)) for a, b in combinations(firsts, 2)]
