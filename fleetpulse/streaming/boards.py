@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
-from fleetpulse.functions.columns import named
 from fleetpulse.functions.numbers import quotient, total
 from fleetpulse.operators.normalize import accepted
 from fleetpulse.plans.tickets import MS_PER_MINUTE, repair_ms

@@ -49,10 +49,10 @@ class UploadLedger(StreamJob):
 
     def handle(self, files: DataFrame, batch_id: int) -> None:
         """The ledger is written last, so a batch that stops before it is done again in full."""
-        verdicts = materialize(self._verdicts(files, batch_id))
-        new = files.join(verdicts.where(F.col("outcome") == "loaded"), "object_key", "left_semi")
+        outcomes = materialize(self._outcomes(files, batch_id))
+        new = files.join(outcomes.where(F.col("outcome") == "loaded"), "object_key", "left_semi")
         loads = (partial(self._load, new, layer, batch_id) for layer in (TELEMETRY, PROCESSES))
-        counted = verdicts.join(DataFrame.union(*side_by_side(files.sparkSession, *loads)), "object_key", "left")
+        counted = outcomes.join(DataFrame.union(*side_by_side(files.sparkSession, *loads)), "object_key", "left")
         entries = counted.withColumn("capture_dates", F.coalesce("capture_dates", F.array()))
         self.ledger.upsert(entries.fillna(0, ["trusted_rows", "rejected_lines"]), batch_id)
 
@@ -63,7 +63,7 @@ class UploadLedger(StreamJob):
     def result(self) -> DataFrame:
         return self.ledger.read().drop("digest")
 
-    def _verdicts(self, files: DataFrame, batch_id: int) -> DataFrame:
+    def _outcomes(self, files: DataFrame, batch_id: int) -> DataFrame:
         digests = materialize(files.withColumn("digest", F.sha2("content", 256)).drop("content"))
         earlier = self.ledger.read(before=batch_id).join(digests, _SAME_FILE, "left_semi").where("outcome = 'loaded'")
         # Ledger rows have no upload time, and a null sorts first.
@@ -71,8 +71,8 @@ class UploadLedger(StreamJob):
         first = F.min(F.struct("uploaded_at", "object_key"))["object_key"].alias("first")
         again = F.col("first") != F.col("object_key")
         outcome = first_match([(~F.col("selected"), "ignored"), (again, "duplicate")], "loaded")
-        verdict = {"outcome": outcome, "duplicate_of": F.when(again, F.col("first"))}
-        return spread_join(digests, sent.groupBy(*_SAME_FILE).agg(first), _SAME_FILE, "left").withColumns(verdict)
+        finding = {"outcome": outcome, "duplicate_of": F.when(again, F.col("first"))}
+        return spread_join(digests, sent.groupBy(*_SAME_FILE).agg(first), _SAME_FILE, "left").withColumns(finding)
 
     def _load(self, files: DataFrame, layer: Layer, batch_id: int) -> DataFrame:
         """Store the lines of a layer's files, and count them per file."""

@@ -1,10 +1,7 @@
 """Comparison of Spark results with the SQL statements of what they should be."""
 
-import io
 import math
-import threading
 from collections.abc import Callable
-from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -15,8 +12,6 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from fleetpulse.schemas import LANDED
 from fleetpulse.sql import statement
 
-_STDOUT_LOCK = threading.Lock()
-
 
 def query_name(query: Callable) -> str:
     return query.__name__
@@ -24,9 +19,7 @@ def query_name(query: Callable) -> str:
 
 def plan_of(frame: DataFrame) -> str:
     """The physical plan as text."""
-    with _STDOUT_LOCK, redirect_stdout(io.StringIO()) as text:
-        frame.explain("formatted")
-    return text.getvalue()
+    return frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
 
 
 def assert_scalable(frame: DataFrame) -> None:

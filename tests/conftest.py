@@ -1,6 +1,8 @@
 import inspect
 import os
+from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -11,35 +13,63 @@ from tests.builders import write_tables
 from tests.comparison import assert_scalable
 from tests.messy_fleet import messy_tables
 
-_finished_cases: dict[str, Future] = {}
+# On tiny tables one Spark test leaves most cores idle, so those that use only these fixtures run side by side.
+SHARED_FIXTURES = {"spark", "small_dir", "medium_dir", "messy", "messy_dir", "empty_dir", "land", "tmp_path_factory"}
+FOLDER_FIXTURES = {"tmp_path", "out"}
+TESTS_AT_ONCE = 6
 
 
-def pytest_pyfunc_call(pyfuncitem) -> bool | None:
-    """Run all selected cases of a ``concurrent`` test with the first. On tiny tables one leaves most cores idle."""
-    if pyfuncitem.get_closest_marker("concurrent") is None:
+def _parameters(case: pytest.Function) -> dict:
+    return case.callspec.params if hasattr(case, "callspec") else {}
+
+
+def _fixtures(case: pytest.Function) -> set[str]:
+    return inspect.signature(case.function).parameters.keys() - _parameters(case).keys()
+
+
+def _is_independent(case: pytest.Function) -> bool:
+    return {"spark"} <= _fixtures(case) <= SHARED_FIXTURES | FOLDER_FIXTURES
+
+
+def pytest_collection_modifyitems(items: list[pytest.Function]) -> None:
+    """Tests that patch, configure or capture something run alone, after the others."""
+    items.sort(key=lambda case: not _is_independent(case))
+
+
+def pytest_pyfunc_call(pyfuncitem: pytest.Function) -> bool | None:
+    if not _is_independent(pyfuncitem):
         return None
-    test = pyfuncitem.function
-    if pyfuncitem.nodeid not in _finished_cases:
-        fixtures = {name: pyfuncitem.funcargs[name] for name in inspect.signature(test).parameters}
-        with ThreadPoolExecutor(5) as pool:
-            for case in pyfuncitem.session.items:
-                if case.function is test:
-                    _finished_cases[case.nodeid] = pool.submit(test, **(fixtures | case.callspec.params))
-    _finished_cases.pop(pyfuncitem.nodeid).result()
+    pyfuncitem.funcargs["request"].getfixturevalue("started_tests")[pyfuncitem.nodeid].result()
     return True
 
 
+@pytest.fixture(scope="session")
+def started_tests(request, spark, tmp_path_factory) -> Iterator[dict[str, Future]]:
+    """All selected independent tests, running."""
+
+    def arguments(case: pytest.Function) -> dict:
+        folder = tmp_path_factory.mktemp("case")
+        own = {"tmp_path": folder, "out": str(folder / "output")}
+        return {name: own.get(name) or request.getfixturevalue(name) for name in _fixtures(case)} | _parameters(case)
+
+    activate = partial(spark._jvm.SparkSession.setActiveSession, spark._jsparkSession)
+    pool = ThreadPoolExecutor(TESTS_AT_ONCE, initializer=activate)
+    cases = filter(_is_independent, request.session.items)
+    yield {case.nodeid: pool.submit(case.function, **arguments(case)) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture(scope="session")
 def spark():
     """A session in a time zone with daylight saving, which must not show in any result."""
     options = {"spark.sql.session.timeZone": "America/New_York", "spark.sql.shuffle.partitions": "3"}
-    session = local_session(cores=4, memory="4g", options=options)
+    session = local_session(cores=TESTS_AT_ONCE, memory="4g", options=options)
     session.sparkContext.setLogLevel("OFF")
     return session
 
 
 @pytest.fixture(scope="session", autouse=True)
-def scalable_plans():
+def scalable_plans(request):
     """Check every plan that is checkpointed or written. What is read back afterwards would not show it."""
 
     def checked(action):
@@ -49,10 +79,10 @@ def scalable_plans():
 
         return run
 
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(DataFrame, "checkpoint", checked(DataFrame.checkpoint))
-        patch.setattr(DataFrame, "write", property(checked(DataFrame.write.fget)))
-        yield
+    patch = pytest.MonkeyPatch()
+    request.addfinalizer(patch.undo)
+    patch.setattr(DataFrame, "checkpoint", checked(DataFrame.checkpoint))
+    patch.setattr(DataFrame, "write", property(checked(DataFrame.write.fget)))
 
 
 def sample_dir(name: str) -> str:
@@ -86,7 +116,7 @@ def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture
+@pytest.fixture(scope="session")
 def land(tmp_path_factory):
     """Write the given rows as landed tables into a new folder, and return it."""
     return lambda **tables: write_tables(tmp_path_factory.mktemp("landed"), **tables)

@@ -10,7 +10,6 @@ from tests.builders import at, capture
 from tests.comparison import assert_matches_sql, assert_scalable, query_name
 
 
-@pytest.mark.concurrent
 @pytest.mark.parametrize("query", ANALYSES.values(), ids=query_name)
 def test_on_a_messy_fleet(spark, messy_dir, query):
     result = query(spark, messy_dir)
@@ -18,7 +17,6 @@ def test_on_a_messy_fleet(spark, messy_dir, query):
     assert assert_matches_sql(result, query.__name__, messy_dir) > 0
 
 
-@pytest.mark.concurrent
 @pytest.mark.parametrize("query", ANALYSES.values(), ids=query_name)
 def test_on_empty_tables(spark, empty_dir, query):
     assert_matches_sql(query(spark, empty_dir), query.__name__, empty_dir)

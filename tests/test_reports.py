@@ -13,19 +13,7 @@ from fleetpulse.jobs.incidents import HISTORY, IncidentHistory
 from fleetpulse.jobs.ticket_blocks import contract_sla_report
 from fleetpulse.sources import landed
 from fleetpulse.sql import statement
-from tests.builders import (
-    MB,
-    at,
-    capture,
-    captures,
-    document,
-    process,
-    published,
-    registered,
-    rows_of,
-    ticket,
-    write_tables,
-)
+from tests.builders import MB, at, capture, captures, document, process, published, registered, rows_of, ticket
 from tests.comparison import run_sql
 
 DAY_1, DAY_2 = date(2026, 1, 1), date(2026, 1, 2)
@@ -73,7 +61,6 @@ def test_a_rerun_replaces_the_operations_report_and_nulls_stay(spark, land, empt
     assert document(out, "**/*.json")["periodos"] == {}
 
 
-@pytest.mark.concurrent
 @pytest.mark.parametrize("size", [3, 2_001])
 @pytest.mark.parametrize(
     ("query", "address", "keys"),
@@ -86,11 +73,9 @@ def test_a_rerun_replaces_the_operations_report_and_nulls_stay(spark, land, empt
     ],
     ids=["fortnight", "operations", "row_uptime", "zones", "zone_history"],
 )
-def test_one_document_holds_all_zones_at_every_size(spark, tmp_path_factory, query, address, keys, size):
-    folder = tmp_path_factory.mktemp("sized")
-    rows = [capture(at(0), zone, id_zona=zone) for zone in range(size)]
-    query(spark, write_tables(folder, raw_telemetry=rows), f"{folder}/output")
-    assert len(reduce(getitem, keys, document(f"{folder}/output", address))) == size
+def test_one_document_holds_all_zones_at_every_size(spark, land, out, query, address, keys, size):
+    query(spark, land(raw_telemetry=[capture(at(0), zone, id_zona=zone) for zone in range(size)]), out)
+    assert len(reduce(getitem, keys, document(out, address))) == size
 
 
 def test_the_ticket_blocks_go_by_each_first_contract_and_the_periods_by_the_default(spark, land, out):

@@ -1,42 +1,20 @@
 """Dated and repeated runs end like one full run on the latest input. All rows are made up for the tests."""
 
-from collections.abc import Callable
 from datetime import date
 from pathlib import Path
 
-import pytest
-
 from fleetpulse.jobs import daily_batch, tickets, trusted, upload_dashboards
 from fleetpulse.jobs.front_end import dashboard_publish_run
 from fleetpulse.jobs.publishing import Publisher
 from fleetpulse.schemas import TELEMETRY
 from fleetpulse.sources import landed
 from fleetpulse.sources.trusted import from_csv, from_uploads
-from tests.builders import (
-    at,
-    captures,
-    issue,
-    page,
-    process,
-    published,
-    registered,
-    rows_of,
-    ticket,
-    upload,
-    write_tables,
-)
+from tests.builders import at, captures, issue, page, process, published, registered, rows_of, ticket, upload
 
 DAY_1, DAY_2, DAY_3 = (date(2026, 1, day) for day in (1, 2, 3))
-SCENARIOS: list[Callable] = []
-
-
-def scenario(steps: Callable) -> Callable:
-    SCENARIOS.append(steps)
-    return steps
 
 
-@scenario
-def the_front_end_after_changed_input_equals_a_fresh_one(spark, land, out):
+def test_the_front_end_after_changed_input_equals_a_fresh_one(spark, land, out):
     def documents(folder: str) -> dict:
         found = {address: content for address, content in published(folder).items() if content}
         for address in {"client/operacao.json", "client/metricas_dashboard.json"} & found.keys():
@@ -51,8 +29,7 @@ def the_front_end_after_changed_input_equals_a_fresh_one(spark, land, out):
     assert documents(f"{out}/again") == documents(f"{out}/fresh") and len(documents(f"{out}/fresh")) == 7
 
 
-@scenario
-def one_company_gets_the_documents_of_a_run_for_all(spark, land, out):
+def test_one_company_gets_the_documents_of_a_run_for_all(spark, land, out):
     rows = captures([0, 9]) + captures([9, 10], id_empresa=6)
     data_dir = land(raw_telemetry=rows, raw_processes=[process(at(0))], displays=[registered(1, 6), registered(2, 1)])
     own = rows_of(dashboard_publish_run(spark, data_dir, f"{out}/all").where("id_empresa = 6"))
@@ -60,8 +37,7 @@ def one_company_gets_the_documents_of_a_run_for_all(spark, land, out):
     assert published(f"{out}/one") == {address: published(f"{out}/all")[address] for address, *_ in own}
 
 
-@scenario
-def changed_uploads_replace_all_output_of_their_date(spark, land, out):
+def test_changed_uploads_replace_all_output_of_their_date(spark, land, out):
     def files(kind: str, name: str, column: str, company: int, value: int) -> dict:
         content = f"data_hora,id_empresa,mac,ip,{column}\n01-01-2026 23:59:10,{company},0A:1,192.0.2.1,{value}\n"
         return upload(f"{kind}_{name}_01_2026.csv", content)
@@ -81,8 +57,7 @@ def changed_uploads_replace_all_output_of_their_date(spark, land, out):
     assert [entries[0]["cpu%"] for entries in published(out, "client/*").values()] == [20, 30]
 
 
-@scenario
-def a_row_in_the_file_of_a_later_date_is_in_the_run_for_its_own(spark, land, out):
+def test_a_row_in_the_file_of_a_later_date_is_in_the_run_for_its_own(spark, land, out):
     data_dir = land(raw_files=[upload("dados_03_01_2026.csv", "data_hora,id_empresa\n01-01-2026 00:05:00,4\n")])
     trusted.csv_to_trusted_telemetry(spark, data_dir, out)
     Path(data_dir, "dados_empresa4_03_01_2026.csv").write_text("data_hora,idEmpresa\n01-01-2026 00:05,4\n")
@@ -90,36 +65,24 @@ def a_row_in_the_file_of_a_later_date_is_in_the_run_for_its_own(spark, land, out
         assert [read(spark, TELEMETRY, folder, [day]).count() for day in (DAY_1, DAY_3)] == [1, 0]
 
 
-@scenario
-def a_skipped_night_and_late_rows_are_no_outage(spark, land, out):
+def test_a_skipped_night_and_late_rows_are_no_outage(spark, land, out):
     rows = captures(range(3 * 1_440))
     Publisher(spark, land(raw_telemetry=rows[:1_000]), out, dates=[DAY_1]).fortnight()
     zones = Publisher(spark, land(raw_telemetry=rows), out, dates=[DAY_3]).fortnight()
     assert rows_of(zones, "downtime_min", "availability") == [(0, 100)]
 
 
-@scenario
-def a_changed_registry_moves_the_records_of_a_finished_date(spark, land, out):
+def test_a_changed_registry_moves_the_records_of_a_finished_date(spark, land, out):
     agents = {"raw_telemetry": captures([0]), "raw_processes": [process(at(0))]}
     for company in (5, 6):
         written = daily_batch.daily_batch_run(spark, land(displays=[registered(1, company)], **agents), out)
         assert rows_of(written) == [(1, DAY_1, 1, 1, 0), (company, DAY_1, 0, 0, 1)]
 
 
-@scenario
-def a_newer_export_counts_while_polled_versions_still_win(spark, land, out):
+def test_a_newer_export_counts_while_polled_versions_still_win(spark, land, out):
     polls = [page(1, at(9), [issue("A", at(0), zone=8), issue("D", at(0), zone=8)])]
     for keys, zone in (("ABE", 1), ("BCD", 2)):
         data_dir = land(tickets=[ticket(key, at(0), zone=zone) for key in keys], ticket_pages=polls)
         merged = tickets.ticket_upsert(spark, data_dir, out)
     expected = [("A", "inserted", 8), ("B", "kept", 2), ("C", "kept", 2), ("D", "updated", 8)]
     assert rows_of(merged, "issue_key", "outcome", "id_zona") == expected
-
-
-@pytest.mark.concurrent
-@pytest.mark.parametrize("steps", SCENARIOS)
-def test_scenario(spark, tmp_path_factory, steps):
-    def land(**tables: list[dict]) -> str:
-        return write_tables(tmp_path_factory.mktemp("landed"), **tables)
-
-    steps(spark, land, str(tmp_path_factory.mktemp("output")))

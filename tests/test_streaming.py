@@ -65,7 +65,6 @@ def dying_before_the_commit(spark, out: str):
             (commits / name).unlink(missing_ok=True)
 
 
-@pytest.mark.concurrent
 @pytest.mark.parametrize("query", STREAMS, ids=query_name)
 def test_three_runs_and_a_repeated_batch_give_the_batch_result(spark, messy, messy_dir, tmp_path_factory, query):
     folder = tmp_path_factory.mktemp(query.__name__)
@@ -80,7 +79,6 @@ def test_three_runs_and_a_repeated_batch_give_the_batch_result(spark, messy, mes
     assert assert_matches_sql(result, query.__name__, messy_dir) > 0
 
 
-@pytest.mark.concurrent
 @pytest.mark.parametrize("query", STREAMS, ids=query_name)
 def test_on_empty_tables(spark, empty_dir, query):
     assert_matches_sql(query(spark, empty_dir), query.__name__, empty_dir)
