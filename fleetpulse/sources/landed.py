@@ -46,7 +46,9 @@ def alert_telemetry(spark: SparkSession, data_dir: str, dates: Iterable[date] |
 
 def captured_on(dates: Iterable[date] | None) -> Column:
     """Whether an agent row names one of ``dates``, however late it landed. The test reaches the file scan."""
-    return F.lit(True) if dates is None else any_of(F.col("data_hora").startswith(f"{day:%d-%m-%Y}") for day in dates)
+    if dates is None:
+        return F.lit(True)
+    return any_of(F.col("data_hora").startswith(f"{day:%d-%m}-{day.year:04d}") for day in dates)
 
 
 def masks(spark: SparkSession, data_dir: str) -> DataFrame:
