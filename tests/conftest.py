@@ -2,6 +2,7 @@ import inspect
 import os
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import suppress
 from functools import partial
 from pathlib import Path
 
@@ -54,8 +55,11 @@ def started_tests(request, spark, tmp_path_factory) -> Iterator[dict[str, Future
 
     activate = partial(spark._jvm.SparkSession.setActiveSession, spark._jsparkSession)
     pool = ThreadPoolExecutor(TESTS_AT_ONCE, initializer=activate)
-    cases = filter(_is_independent, request.session.items)
-    yield {case.nodeid: pool.submit(case.function, **arguments(case)) for case in cases}
+    started = {}
+    for case in filter(_is_independent, request.session.items):
+        with suppress(pytest.skip.Exception):
+            started[case.nodeid] = pool.submit(case.function, **arguments(case))
+    yield started
     pool.shutdown(cancel_futures=True)
 
 
