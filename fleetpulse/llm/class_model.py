@@ -186,7 +186,7 @@ def _tagged(texts: DataFrame, vocabulary: DataFrame, ends: int, broadcast_words:
 
     schema = "doc_id long, held_out boolean, n_known long, log_counts double, classes binary"
     partly = materialize(map_batches(texts, tag, f"{schema}, rest array<struct<place: int, word: long>>"))
-    looked_up = spread_join(partly.select("doc_id", F.inline("rest")), vocabulary.hint("shuffle_hash"), ["word"])
+    looked_up = spread_join(partly.select("doc_id", F.inline("rest")), vocabulary.hint("merge"), ["word"])
     patch = F.when(F.col("class") != RARE, F.struct("place", "class"))
     rest = looked_up.repartition("doc_id").groupBy("doc_id")
     rest = rest.agg(F.count("*"), F.sum(F.log10(F.col("count") + 1)), F.collect_list(patch))
