@@ -6,7 +6,6 @@ encoded once and remembered.
 
 import json
 import os
-from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -46,6 +45,8 @@ class Encoder:
     """A tokenizer without added special tokens, truncation or padding. One of unknown set-up gets whole texts."""
 
     def __init__(self, definition: str):
+        # Spark already runs a task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
@@ -101,13 +102,6 @@ class Encoder:
         return np.array([number for encoding in encodings for number in (*encoding.ids, -1)])
 
 
-@lru_cache(maxsize=1)
-def encoder(definition: str) -> Encoder:
-    """This process's encoder for a tokenizer, so that what it remembers serves later tasks too."""
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return Encoder(definition)
-
-
 def decode(fragments: pa.Array) -> list[str]:
     """Fragments as text, with U+FFFD for bytes that are not UTF-8."""
     return [fragment.decode(errors="replace") for fragment in fragments.to_numpy(zero_copy_only=False)]

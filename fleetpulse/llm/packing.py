@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from fleetpulse.functions.columns import named
 from fleetpulse.llm.arrays import binary_lists, enumerate_lists
-from fleetpulse.llm.encoding import encoder, share_tokenizer
-from fleetpulse.llm.tasks import Columns, map_groups, map_texts, numbers
+from fleetpulse.llm.encoding import Encoder, share_tokenizer
+from fleetpulse.llm.tasks import Columns, for_stage, map_groups, map_texts, numbers
 from fleetpulse.workspace import materialize
 
 # Pieces that are packed together. A shard is a random draw of all lengths and wastes about one sequence.
@@ -27,7 +27,7 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int)
     definition = share_tokenizer(docs.sparkSession, tokenizer_path)
 
     def cut(rows: pa.RecordBatch) -> Columns:
-        ids, bounds = encoder(definition.value).encode(rows["text"], end_id)
+        ids, bounds = for_stage(Encoder, definition.value).encode(rows["text"], end_id)
         owners, pieces = enumerate_lists(-(-np.diff(bounds) // capacity))
         cuts = np.append(bounds[owners] + pieces * capacity, len(ids))
         return [rows["doc_id"].take(owners), pieces, pieces * capacity, np.diff(cuts), binary_lists(ids, cuts)]

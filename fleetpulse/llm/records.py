@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from fleetpulse.llm.arrays import mix, run_starts
+from fleetpulse.llm.arrays import binary_lists, mix, run_starts
 from fleetpulse.llm.tasks import Batches, Columns, map_batches, map_groups, text_slices
 
 # Records that a task holds at once, both before and after the shuffle.
@@ -33,11 +33,12 @@ def repeated_records(
     flagged = np.dtype([*layout.descr, ("repeats", "?")])
     buckets = _buckets(docs, expected)
 
+    def route(records: np.ndarray) -> Columns:
+        first, records["repeats"] = _first_and_repeated(records["key"])
+        return _packed(records, _bucket_of(records["key"] + records["doc_id"] * ~first, buckets))
+
     def send(batches: Batches) -> Iterator[Columns]:
-        for records in _gathered(_records(produce(rows), flagged) for rows in text_slices(batches)):
-            first, records["repeats"] = _first_and_repeated(records["key"])
-            routes = np.where(first, records["key"], records["key"] + records["doc_id"])
-            yield _packed(records, mix(routes) % buckets)
+        return _in_bulk(route, (_records(produce(rows), flagged) for rows in text_slices(batches)), HELD_RECORDS)
 
     def sift(bucket: pa.Table) -> Columns:
         records = _unpacked(bucket, flagged)
@@ -64,10 +65,12 @@ def count_keys(
     """
     buckets = _buckets(docs, expected)
 
+    def route(keys: np.ndarray) -> Columns:
+        records = _records(np.unique(keys, return_counts=True), _COUNTED)
+        return _packed(records, _bucket_of(records["key"] >> detail_bits, buckets))
+
     def send(batches: Batches) -> Iterator[Columns]:
-        for keys in _gathered(map(produce, text_slices(batches)), 2 * HELD_RECORDS):
-            records = _records(np.unique(keys, return_counts=True), _COUNTED)
-            yield _packed(records, mix(records["key"] >> detail_bits) % buckets)
+        return _in_bulk(route, map(produce, text_slices(batches)), 2 * HELD_RECORDS)
 
     def total(bucket: pa.Table) -> Columns:
         records = _unpacked(bucket, _COUNTED)
@@ -90,15 +93,25 @@ def _records(columns: Columns, layout: np.dtype) -> np.ndarray:
     return records
 
 
-def _gathered(pieces: Iterable[np.ndarray], size: int = HELD_RECORDS) -> Iterator[np.ndarray]:
+def _in_bulk(route: Callable[[np.ndarray], Columns], pieces: Iterable[np.ndarray], size: int) -> Iterator[Columns]:
+    """Apply ``route`` whenever ``size`` items have come. No name outlives a call, so two loads never meet in memory."""
     held: list[np.ndarray] = []
+
+    def taken() -> np.ndarray:
+        whole = np.concatenate(held)
+        held.clear()
+        return whole
+
     for piece in pieces:
         held.append(piece)
         if sum(map(len, held)) >= size:
-            whole, held = np.concatenate(held), []
-            yield whole
+            yield route(taken())
     if held:
-        yield np.concatenate(held)
+        yield route(taken())
+
+
+def _bucket_of(routes: np.ndarray, buckets: int) -> np.ndarray:
+    return (mix(routes) % buckets).astype(np.min_scalar_type(buckets))
 
 
 def _first_and_repeated(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -113,13 +126,15 @@ def _first_and_repeated(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _packed(records: np.ndarray, buckets: np.ndarray) -> Columns:
     """One value per bucket, with the n-th bytes of all records side by side so that the shuffle compresses them."""
-    order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
-    starts = np.flatnonzero(run_starts(buckets[order]))
-    table = records.take(order).view(np.uint8).reshape(len(records), records.itemsize)
-    values = [table[start:end].T.tobytes() for start, end in zip(starts, [*starts[1:], len(table)])]
-    return [buckets[order[starts]].astype(np.int64), values]
+    order = np.argsort(buckets, kind="stable")
+    bounds = np.append(np.flatnonzero(run_starts(buckets[order])), len(order))
+    table, packed = records.view(np.uint8).reshape(-1, records.itemsize), np.empty(records.nbytes, np.uint8)
+    for start, end in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
+        packed[start * records.itemsize : end * records.itemsize] = table.take(order[start:end], axis=0).T.ravel()
+    return [buckets[order[bounds[:-1]]], binary_lists(packed, bounds * records.itemsize)]
 
 
 def _unpacked(bucket: pa.Table, layout: np.dtype) -> np.ndarray:
-    planes = [np.frombuffer(value.as_buffer(), np.uint8).reshape(layout.itemsize, -1) for value in bucket["records"]]
-    return np.ascontiguousarray(np.concatenate(planes, axis=1).T).view(layout).ravel()
+    tables = [np.frombuffer(value.as_buffer(), np.uint8).reshape(layout.itemsize, -1).T for value in bucket["records"]]
+    whole = np.empty((sum(map(len, tables)), layout.itemsize), np.uint8)
+    return np.concatenate(tables, out=whole).view(layout).ravel()

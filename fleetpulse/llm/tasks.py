@@ -1,10 +1,13 @@
 """Running numpy code inside Spark tasks, on pieces small enough to bound a worker's memory."""
 
-from collections.abc import Callable, Iterable, Iterator
+import gc
+from collections.abc import Callable, Hashable, Iterable, Iterator
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
@@ -18,13 +21,22 @@ _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Batches = Iterator[pa.RecordBatch]
 Columns = Iterable[np.ndarray | pa.Array | list]
+Kept = TypeVar("Kept")
+
+# What this worker process keeps for the one stage that it is working on, by the stage's id.
+_kept: dict[int, dict] = {}
 
 
 def map_batches(frame: DataFrame, work: Callable[[Batches], Iterable[Columns]], schema: str) -> DataFrame:
     """Run ``work`` once per partition. It yields lists of columns in the order of ``schema``."""
     _prepare_workers()
     fields = to_arrow_schema(DataType.fromDDL(schema))
-    return frame.mapInArrow(lambda batches: (_batch(columns, fields) for columns in work(batches)), schema)
+
+    def run(batches: Batches) -> Batches:
+        _enter_stage()
+        return map(lambda columns: _batch(columns, fields), work(batches))
+
+    return frame.mapInArrow(run, schema)
 
 
 def map_texts(frame: DataFrame, work: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
@@ -36,7 +48,12 @@ def map_groups(frame: DataFrame, keys: list[str], work: Callable[[pa.Table], Col
     """Run ``work`` once per group. The caller chooses keys that bound a group's size."""
     _prepare_workers()
     fields = to_arrow_schema(DataType.fromDDL(schema))
-    return frame.groupBy(*keys).applyInArrow(lambda group: pa.Table.from_batches([_batch(work(group), fields)]), schema)
+
+    def run(group: pa.Table) -> pa.Table:
+        _enter_stage()
+        return pa.Table.from_batches([_batch(work(group), fields)])
+
+    return frame.groupBy(*keys).applyInArrow(run, schema)
 
 
 def text_function(work: Callable[[pa.Array], np.ndarray], returns: str) -> Callable[[Column], Column]:
@@ -61,6 +78,14 @@ def row_function(work: Callable[..., object], returns: str) -> Callable[..., Col
     return F.arrow_udf(apply, returns)
 
 
+def for_stage(make: Callable[..., Kept], *arguments: Hashable) -> Kept:
+    """``make(*arguments)``, kept for a worker's later tasks of the same stage and freed when it turns to another."""
+    kept = _enter_stage()
+    if (make, arguments) not in kept:
+        kept[make, arguments] = make(*arguments)
+    return kept[make, arguments]
+
+
 def struct_lists(column: pa.ListArray) -> Iterator[list[np.ndarray]]:
     """For each list of structs, one array per field."""
     fields = [numbers(field) for field in column.values.flatten()]
@@ -92,6 +117,17 @@ def _batch(columns: Columns, fields: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch(arrays, schema=fields)
 
 
+def _enter_stage() -> dict:
+    """Workers outlive their tasks, so without this the memory of successive stages would add up."""
+    stage = TaskContext.get().stageId()
+    if stage not in _kept:
+        if _kept and _kept.popitem()[1]:
+            gc.collect()
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+    return _kept.setdefault(stage, {})
+
+
 def _prepare_workers() -> None:
     """Unless the session says otherwise, send a few slices at a time: both sides hold several copies of a batch."""
     expose_package()

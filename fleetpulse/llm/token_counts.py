@@ -1,7 +1,6 @@
 """Token counts that run byte-pair merges only where a pre-token is not known to be one token."""
 
 import re
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -10,9 +9,9 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from fleetpulse.llm.arrays import flat_bytes, list_sums
-from fleetpulse.llm.encoding import decode, encoder, share_tokenizer
+from fleetpulse.llm.encoding import Encoder, decode, share_tokenizer
 from fleetpulse.llm.memo import Memo
-from fleetpulse.llm.tasks import numbers, text_function
+from fleetpulse.llm.tasks import for_stage, numbers, text_function
 
 
 def with_token_counts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -23,7 +22,7 @@ def with_token_counts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """
     definition = share_tokenizer(docs.sparkSession, tokenizer_path)
     proven = docs.sparkSession.sparkContext.broadcast(whole_tokens(Tokenizer.from_str(definition.value)))
-    count = text_function(lambda texts: _counter(definition.value, proven.value).count(texts), "long")
+    count = text_function(lambda texts: for_stage(TokenCounter, definition.value, proven.value).count(texts), "long")
     return docs.withColumn("n_tokens", count(F.col("text")))
 
 
@@ -40,7 +39,7 @@ class TokenCounter:
     """Counts proven pre-tokens directly and merges the rest."""
 
     def __init__(self, definition: str, proven: frozenset[str]):
-        self._encoder, self._proven = encoder(definition), proven
+        self._encoder, self._proven = Encoder(definition), proven
         tokenizer = self._encoder.tokenizer
         self._normalizer, self._splitter, self._model = tokenizer.normalizer, tokenizer.pre_tokenizer, tokenizer.model
         longest_first = sorted((token.content for token in self._encoder.added), key=len, reverse=True)
@@ -64,8 +63,3 @@ class TokenCounter:
 
     def _count_by_library(self, text: str) -> int:
         return len(self._encoder.tokenizer.encode(text, add_special_tokens=False))
-
-
-@lru_cache(maxsize=1)
-def _counter(definition: str, proven: frozenset[str]) -> TokenCounter:
-    return TokenCounter(definition, proven)

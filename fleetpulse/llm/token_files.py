@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from fleetpulse.llm.arrays import binary_lists, bounds_of, run_starts
-from fleetpulse.llm.encoding import encoder, share_tokenizer
-from fleetpulse.llm.tasks import Batches, Columns, map_batches, text_slices
+from fleetpulse.llm.encoding import Encoder, share_tokenizer
+from fleetpulse.llm.tasks import Batches, Columns, for_stage, map_batches, text_slices
 from fleetpulse.operators.spreading import spread
 from fleetpulse.sinks.files import locate, whole_file
 from fleetpulse.workspace import qualified
@@ -50,7 +50,7 @@ def write_token_files(
     bits = max(end_id, 1, *Tokenizer.from_str(definition.value).get_vocab().values()).bit_length()
 
     def write(batches: Batches) -> Iterator[Columns]:
-        encode = encoder(definition.value).encode
+        encode = for_stage(Encoder, definition.value).encode
         slices = ((rows["doc_id"].to_pylist(), *encode(rows["text"], end_id)) for rows in text_slices(batches))
         for number, (doc_ids, lengths, ids) in enumerate(_shards(slices, shard_size)):
             name = f"{TaskContext.get().partitionId():08d}-{number:06d}-{uuid.uuid4().hex}.ids"
