@@ -10,6 +10,7 @@ import heapq
 import json
 import math
 from collections.abc import Mapping
+from fractions import Fraction
 from itertools import accumulate, chain
 
 from pyspark.sql import Column, DataFrame, Window
@@ -26,16 +27,20 @@ Weights = Mapping[str | None, float]
 def damped_blocks(docs: DataFrame, size: Column, block_size: int = BLOCK_SIZE) -> dict[str | None, int]:
     """Target blocks per source: all it has, but for one above the mean size the geometric mean of the two.
 
-    The ``MAX_SOURCES`` largest sources are named. All others and the null source count as one, under None.
+    The ``MAX_SOURCES`` largest sources are named. The targets of all others and of the null source are added up under
+    None. Targets are rounded up to whole periods of a schedule, which thus meets them exactly at any size.
     """
     totals = docs.groupBy("source").agg(F.sum(_at_least_one(size)).alias("total"))
-    largest = totals.dropna().orderBy(F.col("total").desc(), "source").limit(MAX_SOURCES)
-    whole = totals.agg(F.lit(None).cast("string"), F.sum("total"))
-    sizes = dict(largest.union(whole).collect())
-    if pooled := (sizes.pop(None) or 0) - sum(sizes.values()):
+    damped = F.ceil(F.sqrt(F.col("total") * totals.agg(F.avg("total")).scalar()))
+    targets = totals.select("source", F.least("total", damped).alias("target"))
+    largest = targets.orderBy(F.isnull("source"), F.desc("target"), "source").limit(MAX_SOURCES)
+    rows = largest.withColumn("whole", targets.agg(F.sum("target")).scalar()).collect()
+    sizes = {row.source: row.target for row in rows if row.source is not None}
+    if rows and (pooled := rows[0].whole - sum(sizes.values())):
         sizes[None] = pooled
-    mean = sum(sizes.values()) / max(len(sizes), 1)
-    return {source: math.ceil(min(total, math.sqrt(total * mean)) / block_size) for source, total in sizes.items()}
+    blocks = {source: math.ceil(target / block_size) for source, target in sizes.items()}
+    periods = math.ceil(sum(blocks.values()) / (MAX_PERIOD - len(blocks)))
+    return {source: math.ceil(count / periods) * periods for source, count in blocks.items()}
 
 
 def mix_sources(
@@ -47,9 +52,10 @@ def mix_sources(
     to end by ``size`` and belong to the block in which they begin. For weights in documents, let both ``size`` and
     ``block_size`` be 1. Nothing is repeated: once a source has run dry, its slots stay empty.
 
-    The weight of None serves null and unnamed sources together. Rows without a positive weight get a null release,
-    deadline and slot. A null or zero size counts as 1. Rows with a repeated or null ``doc_id`` each get a place.
-    Equal deadlines go to the source first in the alphabet. Columns with the five new names are replaced.
+    ``target_weight`` is the share of all slots that the row's source is scheduled to. The weight of None serves null
+    and unnamed sources together. Rows without a positive weight get a null target weight, release, deadline and slot.
+    A null or zero size counts as 1. Rows with a repeated or null ``doc_id`` each get a place. Equal deadlines go to
+    the source first in the alphabet. Columns with the six new names are replaced.
     """
     names = sorted(weights, key=lambda name: (name is None, name))
     shares = _shares([weights[name] for name in names]) + [0] * (None not in weights)
@@ -62,6 +68,7 @@ def mix_sources(
     first = F.get(_constant([0, *accumulate(shares)], "array<long>"), "stream")
     slots = _constant(list(chain.from_iterable(one_period(shares))), "array<long>")
     added = {
+        "target_weight": share / max(period, 1),
         "block": block,
         "release": _div(block * period, share),
         "deadline": _div((block + 1) * period + share - 1, share),
@@ -91,11 +98,10 @@ def _shares(weights: list[float]) -> list[int]:
     """The smallest whole numbers in the proportion of the weights; no positive weight is rounded to 0."""
     if not all(0 <= weight < math.inf for weight in weights):
         raise ValueError("Weights must be finite and not negative.")
-    total = sum(weights)
-    if total > MAX_PERIOD or any(weight % 1 for weight in weights):
-        weights = [weight and max(round(weight / total * MAX_PERIOD), 1) for weight in weights]
-    divisor = math.gcd(*map(int, weights)) or 1
-    return [int(weight) // divisor for weight in weights]
+    parts = [weight and weight / sum(weights) for weight in weights]
+    simple = [Fraction(part).limit_denominator(MAX_PERIOD) for part in parts]
+    period = math.lcm(*(part.denominator for part in simple)) if all(map(math.isclose, parts, simple)) else MAX_PERIOD
+    return [max(round(part * min(period, MAX_PERIOD)), 1) if part else 0 for part in parts]
 
 
 def _end_to_end(docs: DataFrame, stream: Column, size: Column, seed: int) -> DataFrame:

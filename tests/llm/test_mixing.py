@@ -68,6 +68,33 @@ def test_sources_without_weight_get_no_slot_and_dry_ones_leave_theirs_empty(spar
 
 
 def test_oversized_sources_are_damped_and_the_smallest_are_pooled(spark, monkeypatch):
-    monkeypatch.setattr(mixing, "MAX_SOURCES", 2)
     docs = spark.createDataFrame([(0, "web", 1_000), (1, "books", 150), (2, "code", 30), (3, None, 20)], SIZED)
-    assert damped_blocks(docs, F.col("n"), block_size=10) == {"web": 64, "books": 15, None: 5}
+    assert damped_blocks(docs, F.col("n"), block_size=10) == {"web": 55, "books": 15, "code": 3, None: 2}
+    monkeypatch.setattr(mixing, "MAX_SOURCES", 2)
+    assert damped_blocks(docs, F.col("n"), block_size=10) == {"web": 55, "books": 15, None: 5}
+
+
+def test_a_long_tail_of_small_sources_is_not_damped_as_one_large_source(spark):
+    docs = spark.range(2_000).select(F.col("id").alias("doc_id"), F.col("id").cast("string").alias("source"))
+    assert sum(damped_blocks(docs, F.lit(1), block_size=1).values()) == 2_000
+
+
+def test_a_pass_of_many_periods_meets_its_targets_and_keeps_small_sources_whole(spark):
+    source = F.when(F.col("id") < 11, "rare").when(F.col("id") < 30_018, "books").otherwise("web")
+    docs = spark.range(100_003).select(F.col("id").alias("doc_id"), source.alias("source"))
+    targets = damped_blocks(docs, F.lit(1), block_size=1)
+    slots = sum(targets.values())
+    kept = mix_sources(docs, targets, F.lit(1), block_size=1).where(F.col("slot") < slots)
+    before, after = (F.abs(F.col("block") + step - (F.col("slot") + step) * F.col("target_weight")) for step in (0, 1))
+    found = kept.groupBy("source", "target_weight").agg(F.count("*"), F.max(F.greatest(before, after)) < 1)
+    counts = {"books": 30_007, "rare": 11, "web": targets["web"]}
+    assert slots > 5 * mixing.MAX_PERIOD
+    assert rows_of(found) == [(name, pytest.approx(targets[name] / slots), n, True) for name, n in counts.items()]
+
+
+@pytest.mark.parametrize(
+    ("weights", "shares"),
+    [([0.5, 0.25, 0], [2, 1, 0]), ([3 * 10**9, 4 * 10**9], [3, 4]), ([1, 1e-9], [10_000, 1]), ([0], [0]), ([], [])],
+)
+def test_weights_in_a_simple_proportion_are_met_exactly(weights, shares):
+    assert mixing._shares(weights) == shares
