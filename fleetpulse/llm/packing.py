@@ -40,11 +40,16 @@ def pack_pieces(pieces: DataFrame, capacity: int, shard_size: int = PIECES_PER_S
 
     Only ``doc_id``, ``piece`` and ``length`` go to the packing tasks; all other columns are joined back afterwards.
     Pieces of equal length are placed in the order of ``doc_id`` and ``piece``. No pieces give no sequences.
+
+    Pieces are dealt to shards by id, so that the result does not depend on how the input is split. Where null or
+    repeated ids would overfill a shard, they are dealt by their place in the input instead.
     """
     rows = named(number=F.monotonically_increasing_id(), row=F.struct("*"))
     numbered = materialize(pieces.drop("sequence_id", "offset").select(*rows))
     shards = numbered.count() // shard_size + 1
     shard = F.pmod(F.xxhash64("row.doc_id", "row.piece"), shards).alias("shard")
+    if shards > 2 and not numbered.groupBy(shard).count().where(F.col("count") > 2 * shard_size).isEmpty():
+        shard = F.pmod(F.xxhash64("number"), shards).alias("shard")
     dealt = numbered.select(shard, "number", "row.doc_id", "row.piece", "row.length")
 
     def pack(group: pa.Table) -> Columns:

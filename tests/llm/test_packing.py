@@ -64,6 +64,15 @@ def test_sequences_hold_every_piece_of_every_row(spark):
     assert filled_bins([(row.sequence_id, row.offset, row.length) for row in rows], 64) == len(contents)
 
 
+@pytest.mark.parametrize("hot_id", ["NULL", "7"])
+def test_an_id_that_a_third_of_the_rows_share_does_not_overfill_a_shard(spark, hot_id):
+    pieces = spark.range(3_000).selectExpr(f"if(id % 3 = 0, {hot_id}, id) AS doc_id", "0 AS piece", "1L AS length")
+    placed = rows_of(pack_pieces(pieces, 4_096, shard_size=100), "sequence_id", "offset", "length")
+    # All pieces of a shard fit into one sequence here, so the sequences show the shards.
+    sizes = Counter(sequence for sequence, *_ in placed)
+    assert len(placed) == 3_000 and filled_bins(placed, 4_096) == 31 and max(sizes.values()) <= 200
+
+
 def test_no_documents_give_no_sequences(spark):
     pieces = cut_pieces(table_of(spark, []), tokenizer_file(WORD_TOKENIZER), 64, end_id=1)
     assert sequences(pack_pieces(pieces, 64)).collect() == []
