@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from fleetpulse.jobs.active_displays import approx_active_displays
+from fleetpulse.jobs.archive import trusted_layer_archive
 from fleetpulse.jobs.csv_history import trusted_history_scan
 from fleetpulse.jobs.daily_batch import daily_batch_run
 from fleetpulse.jobs.fortnight import fortnight_report
@@ -129,6 +130,7 @@ JOBS = _by_name(
     uploads_to_dashboard,
     dashboard_publish_run,
     contract_sla_report,
+    trusted_layer_archive,
 )
 
 ANALYSES = _by_name(

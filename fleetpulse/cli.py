@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetpulse import catalog
 from fleetpulse.functions.times import DAY, date_range
-from fleetpulse.jobs import daily_batch, upload_dashboards
+from fleetpulse.jobs import archive, daily_batch, upload_dashboards
 from fleetpulse.jobs.incidents import HOURS
 from fleetpulse.jobs.publishing import EXPORTS, REPORTS, SOURCES, Publisher
 from fleetpulse.jobs.trusted import load_uploads
@@ -21,6 +21,7 @@ from fleetpulse.session import job_session
 from fleetpulse.settings import ALERT_LIMITS
 from fleetpulse.sinks.state import superseded
 from fleetpulse.sources import landed
+from fleetpulse.sources.trusted import tiered
 from fleetpulse.sources.uploads import read_upload_folder
 from fleetpulse.streaming.runner import Pace
 from fleetpulse.workspace import exists, materialize
@@ -92,6 +93,16 @@ def load_upload_folder(options: argparse.Namespace) -> None:
             load_uploads(files, layer, options.output, dates)
 
 
+def archive_months(options: argparse.Namespace) -> None:
+    """Compact the closed months of the trusted layers below a folder into its archive."""
+    today, spark = _day(options.today, ZoneInfo("UTC")), _session(options)
+    for done in archive.archive_closed_months(spark, options.input, today):
+        print(done)
+    if options.superseded:
+        paths = (tiered(spark, layer, options.input).superseded() for layer in archive.LAYERS)
+        DataFrame.union(*paths).hint("rebalance").write.text(options.superseded)
+
+
 def list_superseded(options: argparse.Namespace) -> None:
     """List the version folders of a state table that nothing reads any more."""
     for path in superseded(_session(options), options.input):
@@ -128,6 +139,10 @@ def _parser() -> argparse.ArgumentParser:
 
     command("list", list_queries)
     command("superseded", list_superseded).add_argument("--input", required=True, metavar="DIR", help="a state table")
+    compact = command("archive", archive_months)
+    compact.add_argument("--input", required=True, metavar="DIR", help="the output folder of the batches")
+    compact.add_argument("--today", default="today", metavar="DATE", help="decides which months are closed")
+    compact.add_argument("--superseded", metavar="DIR", help="new folder for a list of the paths that may be removed")
     run, batch = command("run", run_query), command("batch", run_batch)
     uploads, publish = command("uploads", load_upload_folder), command("publish", publish_reports)
     for each in (run, batch, uploads, publish):
