@@ -75,7 +75,8 @@ def row_function(work: Callable[..., object], returns: str) -> Callable[..., Col
     def apply(*columns: pa.Array) -> pa.Array:
         return pa.array([work(*(value.as_py() for value in row)) for row in zip(*columns)], arrow_type)
 
-    return F.arrow_udf(apply, returns)
+    # Otherwise Spark copies the call into a later filter on its result, and runs it twice in two sets of workers.
+    return F.arrow_udf(apply, returns).asNondeterministic()
 
 
 def for_stage(make: Callable[..., Kept], *arguments: Hashable) -> Kept:

@@ -9,6 +9,7 @@ import pytest
 import corpus_pipeline
 from fleetpulse.llm.queries import WORD_TOKENIZER
 from tests.builders import rows_of
+from tests.comparison import plan_of
 from tests.llm.corpus import AWKWARD_TEXTS, edited, ids_in, library_ids, prose, with_clashes
 
 DOCUMENTS = pa.schema(
@@ -43,6 +44,12 @@ def test_junk_copies_repeats_and_surplus_go_and_the_rest_is_packed(spark, tmp_pa
     assert {doc_id: ids_in(ids) for doc_id, ids in rows_of(packed, "doc_id", "ids")} == encoded
 
 
+def test_dropping_emptied_documents_does_not_align_them_twice(spark, tmp_path):
+    data_dir = write_corpus(tmp_path, [(doc_id, prose(0, 100), "web") for doc_id in range(2)], [])
+    kept = corpus_pipeline.cut_repeated_passages(spark, spark.read.parquet(f"{data_dir}/documents.parquet"), data_dir)
+    assert plan_of(kept).count(") ArrowEvalPython") == 1 and rows_of(kept, "doc_id") == [(0,)]
+
+
 @pytest.mark.parametrize("empty", [False, True], ids=["odd", "empty"])
 @pytest.mark.parametrize(
     ("name", "rows"),
