@@ -6,6 +6,7 @@ encoded once and remembered.
 
 import json
 import os
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -13,12 +14,13 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from fleetpulse.llm.arrays import binary_lists, flat_bytes
+from fleetpulse.llm.arrays import binary_lists, bounds_of, flat_bytes
 from fleetpulse.llm.memo import Memo
 from fleetpulse.llm.words import is_space
 
-# A call of the library costs as much as a word, so this many fragments go into one, parted by a special token.
+# A call of the library costs as much as a word, so this many fragments go into one.
 _FRAGMENTS_PER_CALL = 64
 
 # Set-ups whose tokens never span the end of a word: normalizers, and the pattern of a word-level pre-tokenizer.
@@ -51,11 +53,13 @@ class Encoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.added = list(self.tokenizer.get_added_tokens_decoder().values())
-        self.ends_at_words = _ends_at_words(json.loads(definition))
+        settings = json.loads(definition)
+        self.ends_at_words = _ends_at_words(settings)
+        self.keeps_bytes = self.ends_at_words and _keeps_bytes(settings)
         reserved = "".join(token.content for token in self.added).encode()
         self._ends_letters = np.isin(np.arange(256), list(set(_PUNCTUATION) - set(reserved)))
         self._parting = self.added[-1].content if self.added else ""
-        self._ids = Memo(self._encode_fragments)
+        self._ids = Memo(self._encode_by_kind if self.keeps_bytes else self._encode_fragments)
 
     def fragments(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
         """The fragments of all texts in order, and each text's bounds among them."""
@@ -79,9 +83,33 @@ class Encoder:
         bounds = offsets[bounds] // 4
         return np.insert(data.view("<u4"), bounds[1:], end_id), bounds + np.arange(len(bounds))
 
+    def _encode_by_kind(self, fragments: pa.Array) -> pa.Array:
+        """The ids of each fragment. A word here begins with white space and ends in visible ASCII."""
+        data, bounds = flat_bytes(fragments)
+        words = is_space(data[bounds[:-1]]) & (data[bounds[1:] - 1] - ord("!") <= ord("~") - ord("!"))
+        ids = [self._encode_words(fragments.filter(words)), self._encode_fragments(fragments.filter(~words))]
+        return pa.concat_arrays(ids).take(np.where(words, np.cumsum(words), words.sum() + np.cumsum(~words)) - 1)
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Words need no parting token: they are encoded as running text, and the tokens' sizes tell where each ends."""
+        texts, found = decode(words), []
+        for start in range(0, len(texts), _FRAGMENTS_PER_CALL):
+            running = "".join(texts[start : start + _FRAGMENTS_PER_CALL])
+            found += self.tokenizer.encode_batch_fast([running], add_special_tokens=False)[0].ids
+        ids = np.array(found, "<u4")
+        _, bounds = flat_bytes(pa.array(texts, pa.string()))
+        return binary_lists(ids, np.searchsorted(bounds_of(self._token_bytes[ids]), bounds))
+
+    @cached_property
+    def _token_bytes(self) -> np.ndarray:
+        """The bytes of text that each id stands for. A byte-level vocabulary spells a byte as one character."""
+        sizes = {number: len(entry) for entry, number in self.tokenizer.get_vocab().items()}
+        sizes |= {self.tokenizer.token_to_id(token.content): len(token.content.encode()) for token in self.added}
+        return np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)])
+
     def _encode_fragments(self, fragments: pa.Array) -> pa.Array:
-        """The ids of each fragment. While they are gathered, -1 closes a fragment."""
-        texts, calls = decode(fragments), []
+        """The ids of any fragments, parted by a special token. While they are gathered, -1 closes a fragment."""
+        texts, calls = decode(fragments), [np.zeros(0, np.int64)]
         for start in range(0, len(texts), _FRAGMENTS_PER_CALL):
             group = texts[start : start + _FRAGMENTS_PER_CALL]
             calls.append(self._encode_joined(group) if self._can_join(group) else self._encode_apart(group))
@@ -120,3 +148,11 @@ def _ends_at_words(settings: dict) -> bool:
         for token in settings["added_tokens"]
     )
     return by_bytes and by_words and plain_added and all(step in _LOCAL_NORMALIZERS for step in normalizers)
+
+
+def _keeps_bytes(settings: dict) -> bool:
+    """Whether a text's tokens spell exactly its bytes, with none changed, dropped or added."""
+    model = settings["model"]
+    unchanged = not settings["normalizer"] and settings["pre_tokenizer"]["type"] == "ByteLevel"
+    marked = model.get("continuing_subword_prefix") or model.get("end_of_word_suffix")
+    return unchanged and not marked and "merges" in model and model["vocab"].keys() >= set(ByteLevel.alphabet())

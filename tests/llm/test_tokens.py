@@ -38,10 +38,29 @@ def test_fragments_give_the_ids_and_counts_of_whole_texts(name):
         assert [ids[start:end].tolist() for start, end in zip(bounds, bounds[1:])] == [[*own, 7] for own in expected]
         assert counter.count(pa.array(texts, pa.string())).tolist() == list(map(len, expected))
 
-    assert encoder.ends_at_words
+    assert encoder.ends_at_words and encoder.keeps_bytes == (name == BYTE_TOKENIZER)
     check()
 
 
+def test_words_keep_their_own_ids_beside_broken_bytes_and_added_tokens():
+    tokenizer = Tokenizer.from_file(tokenizer_file(BYTE_TOKENIZER))
+    tokenizer.add_special_tokens(["<fin_é>"])
+    # Deliberately corrupted text, made up for the test.
+    texts = [b" caf\xc3s one", b" \xff\xfea two", " x<fin_é>y three".encode(), " née 日本x four".encode()]
+    encoder = Encoder(tokenizer.to_str())
+    ids, bounds = encoder.encode(pa.array(texts, pa.binary()), 7)
+    expected = [[*tokenizer.encode(text.decode(errors="replace")).ids, 7] for text in texts]
+    assert encoder.keeps_bytes and [own.tolist() for own in np.split(ids, bounds[1:-1])] == expected
+
+
+def test_a_vocabulary_that_drops_bytes_is_not_measured_by_token_sizes():
+    tokenizer = Tokenizer(models.BPE({"a": 0, "b": 1, "ab": 2}, [("a", "b")]))
+    tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
+    encoder = Encoder(tokenizer.to_str())
+    assert not encoder.keeps_bytes
+    assert encoder.encode(pa.array([" ab xb", " a"]), 7)[0].tolist() == [2, 1, 7, 0, 7]
+
+
 def test_a_vocabulary_string_that_the_merges_do_not_reach_is_no_whole_token():
     vocabulary = {entry: number for number, entry in enumerate(["a", "b", "c", "bc", "ab", "abc"])}
     tokenizer = Tokenizer(models.BPE(vocabulary, [("b", "c"), ("a", "b"), ("ab", "c")]))
