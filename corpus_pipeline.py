@@ -16,7 +16,7 @@ from fleetpulse.llm import tables
 from fleetpulse.llm.documents import distinct_documents, without_ids
 from fleetpulse.llm.jaccard_join import JaccardJoin
 from fleetpulse.llm.jaccard_tiles import Similarity
-from fleetpulse.llm.mixing import damped_blocks, mix_sources
+from fleetpulse.llm.mixing import damped_blocks, mix_to_targets
 from fleetpulse.llm.packing import cut_pieces, pack_pieces
 from fleetpulse.llm.passages import remove_repeated_passages
 from fleetpulse.llm.quality import fit_quality, quality_score
@@ -51,7 +51,7 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -
     """One pass of a mixture that damps oversized sources, in its order. What those have beyond their share goes."""
     sized = docs.select("doc_id", "source", F.length("text").alias("size"), F.struct("*").alias("document"))
     targets = damped_blocks(sized, F.col("size"))
-    mixture = mix_sources(sized, targets, F.col("size")).where(F.col("slot") < sum(targets.values()))
+    mixture = mix_to_targets(sized, targets, F.col("size")).where("selected")
     return mixture.orderBy("slot", "block_offset").select("document.*")
 
 

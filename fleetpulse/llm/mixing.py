@@ -4,43 +4,71 @@ A source with the share w may emit its block j no earlier than slot floor(j / w)
 slot ceil((j + 1) / w). Serving the released block with the earliest deadline meets all deadlines, so after any
 number of slots every source is less than one block away from its share. With whole-number shares the schedule
 repeats, so one period of it, which depends on the weights alone, places every block by arithmetic.
+
+Sources with equal shares can take turns in one lane that has the sum of their shares. Each turn's window lies within
+that of the source's own block, so every source keeps its bound, and the schedule needs only the distinct shares.
 """
 
 import heapq
 import json
 import math
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from fractions import Fraction
 from itertools import accumulate, chain
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fleetpulse.operators.spreading import spread_join
+from fleetpulse.workspace import materialize
+
 BLOCK_SIZE = 16_384
-MAX_SOURCES = 256
 # Weights that need a longer period to be met exactly are rounded to shares of about this many slots.
 MAX_PERIOD = 10_000
+_SLOTS_PER_ROW = 4_096
 
 Weights = Mapping[str | None, float]
 
 
-def damped_blocks(docs: DataFrame, size: Column, block_size: int = BLOCK_SIZE) -> dict[str | None, int]:
-    """Target blocks per source: all it has, but for one above the mean size the geometric mean of the two.
+def damped_blocks(docs: DataFrame, size: Column, block_size: int = BLOCK_SIZE) -> DataFrame:
+    """Target ``blocks`` per ``source``: all it has, but for one above the mean size the geometric mean of the two.
 
-    The ``MAX_SOURCES`` largest sources are named. The targets of all others and of the null source are added up under
-    None. Targets are rounded up to whole periods of a schedule, which thus meets them exactly at any size.
+    Null is a source like any other.
     """
     totals = docs.groupBy("source").agg(F.sum(_at_least_one(size)).alias("total"))
     damped = F.ceil(F.sqrt(F.col("total") * totals.agg(F.avg("total")).scalar()))
-    targets = totals.select("source", F.least("total", damped).alias("target"))
-    largest = targets.orderBy(F.isnull("source"), F.desc("target"), "source").limit(MAX_SOURCES)
-    rows = largest.withColumn("whole", targets.agg(F.sum("target")).scalar()).collect()
-    sizes = {row.source: row.target for row in rows if row.source is not None}
-    if rows and (pooled := rows[0].whole - sum(sizes.values())):
-        sizes[None] = pooled
-    blocks = {source: math.ceil(target / block_size) for source, target in sizes.items()}
-    periods = math.ceil(sum(blocks.values()) / (MAX_PERIOD - len(blocks)))
-    return {source: math.ceil(count / periods) * periods for source, count in blocks.items()}
+    blocks = _div(F.least("total", damped) + block_size - 1, F.lit(block_size))
+    return materialize(totals.select("source", blocks.alias("blocks")))
+
+
+def mix_to_targets(
+    docs: DataFrame, targets: DataFrame, size: Column, block_size: int = BLOCK_SIZE, seed: int = 0
+) -> DataFrame:
+    """The columns of ``mix_sources`` for any number of sources, and whether a row is ``selected`` for the first pass.
+
+    ``targets`` has one row per ``source`` with its ``blocks`` in a pass, which are met exactly. Null is a source like
+    any other. Rows without a positive target get no slot and are not selected. Equal deadlines go to the smaller
+    target. One pass is scheduled in advance, which takes eight bytes of memory for each of its blocks.
+    """
+    targets = targets.where(F.col("blocks") > 0).select("source", F.col("blocks").cast("long"))
+    # N blocks make fewer than sqrt(2 N) different targets.
+    spectrum = sorted(targets.groupBy("blocks").count().collect())
+    shares = [blocks * sources for blocks, sources in spectrum]
+    lanes = [(*lane, first) for lane, first in zip(spectrum, accumulate(shares, initial=0))]
+    lanes = pa.table(list(np.array(lanes, np.int64).reshape(-1, 3).T), ["share", "sources", "first"])
+    turns = _end_to_end(targets.withColumn("doc_id", F.col("source")), F.col("blocks"), F.lit(1), seed)
+    turns = turns.select(_source_key(F.col("row.source")), "stream", "begins").toDF("stream", "share", "turn")
+    turns = turns.join(docs.sparkSession.createDataFrame(lanes), "share")
+
+    laid = _end_to_end(docs, _source_key(F.col("source")), _at_least_one(size), seed)
+    period, share, block = sum(shares), F.col("share"), _div(F.col("begins"), F.lit(block_size))
+    place = F.col("first") + block % share * F.col("sources") + F.col("turn")
+    laid = spread_join(laid, turns, ["stream"], "left").withColumn("place", place)
+    laid = spread_join(laid, _slot_table(docs.sparkSession, shares), ["place"], "left")
+    selected = block < F.coalesce(share, F.lit(0))
+    return _with_columns(laid, docs, _timing(share, period, F.col("slot"), block_size) | {"selected": selected})
 
 
 def mix_sources(
@@ -67,31 +95,64 @@ def mix_sources(
     share = F.nullif(F.get(_constant(shares, "array<long>"), "stream"), F.lit(0))
     first = F.get(_constant([0, *accumulate(shares)], "array<long>"), "stream")
     slots = _constant(list(chain.from_iterable(one_period(shares))), "array<long>")
-    added = {
-        "target_weight": share / max(period, 1),
-        "block": block,
-        "release": _div(block * period, share),
-        "deadline": _div((block + 1) * period + share - 1, share),
-        "slot": _div(block, share) * period + F.get(slots, (first + block % share).cast("int")),
-        "block_offset": F.col("begins") % block_size,
-    }
-    kept = [F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in added]
-    return laid.select(*kept, *(column.alias(name) for name, column in added.items()))
+    slot = F.get(slots, (first + block % share).cast("int"))
+    return _with_columns(laid, docs, _timing(share, period, slot, block_size))
 
 
 def one_period(shares: list[int]) -> list[list[int]]:
     """The slots that earliest-deadline-first gives each source within a period of ``sum(shares)`` slots."""
-    period = sum(shares)
     slots: list[list[int]] = [[] for _ in shares]
+    for slot, (source, _) in enumerate(_earliest_deadlines(shares)):
+        slots[source].append(slot)
+    return slots
+
+
+def _earliest_deadlines(shares: list[int]) -> Iterator[tuple[int, int]]:
+    """For each slot of a period, the source that is served and the number of its block."""
+    period, served = sum(shares), [0] * len(shares)
     unreleased, ready = [(0, source) for source, share in enumerate(shares) if share], []
     for slot in range(period):
         while unreleased and unreleased[0][0] <= slot:
             _, source = heapq.heappop(unreleased)
-            heapq.heappush(ready, (-(-(len(slots[source]) + 1) * period // shares[source]), source))
+            heapq.heappush(ready, (-(-(served[source] + 1) * period // shares[source]), source))
         _, source = heapq.heappop(ready)
-        slots[source].append(slot)
-        heapq.heappush(unreleased, (len(slots[source]) * period // shares[source], source))
-    return slots
+        yield source, served[source]
+        served[source] += 1
+        heapq.heappush(unreleased, (served[source] * period // shares[source], source))
+
+
+def _slot_table(spark: SparkSession, shares: list[int]) -> DataFrame:
+    """The ``slot`` of each block of a period, by its ``place`` among the blocks of one lane after another."""
+    firsts, slots = [0, *accumulate(shares)], np.empty(sum(shares), np.int64)
+    for slot, (lane, block) in enumerate(_earliest_deadlines(shares)):
+        slots[firsts[lane] + block] = slot
+    bounds = np.append(np.arange(0, len(slots), _SLOTS_PER_ROW), len(slots))
+    rows = spark.createDataFrame(pa.table({"first": bounds[:-1], "slots": pa.ListArray.from_arrays(bounds, slots)}))
+    rows = rows.select("first", F.posexplode("slots").alias("step", "slot"))
+    # Spark takes the table for as small as its few packed rows, and would broadcast it at any size.
+    return rows.select((F.col("first") + F.col("step")).alias("place"), "slot").hint("merge")
+
+
+def _timing(share: Column, period: int, slot_in_period: Column, block_size: int) -> dict[str, Column]:
+    block = _div(F.col("begins"), F.lit(block_size))
+    return {
+        "target_weight": share / max(period, 1),
+        "block": block,
+        "release": _div(block * period, share),
+        "deadline": _div((block + 1) * period + share - 1, share),
+        "slot": _div(block, share) * period + slot_in_period,
+        "block_offset": F.col("begins") % block_size,
+    }
+
+
+def _with_columns(laid: DataFrame, docs: DataFrame, added: dict[str, Column]) -> DataFrame:
+    kept = [F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in added]
+    return laid.select(*kept, *(column.alias(name) for name, column in added.items()))
+
+
+def _source_key(source: Column) -> Column:
+    """A join key that tells the null source from every named one."""
+    return F.coalesce(F.concat(F.lit("="), source.cast("string")), F.lit(""))
 
 
 def _shares(weights: list[float]) -> list[int]:

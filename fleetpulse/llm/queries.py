@@ -8,7 +8,7 @@ from fleetpulse.llm.class_model import class_model_scores
 from fleetpulse.llm.documents import whole_text
 from fleetpulse.llm.jaccard_join import JaccardJoin
 from fleetpulse.llm.jaccard_tiles import Similarity
-from fleetpulse.llm.mixing import damped_blocks, mix_sources
+from fleetpulse.llm.mixing import damped_blocks, mix_to_targets
 from fleetpulse.llm.packing import cut_pieces, pack_pieces
 from fleetpulse.llm.passages import remove_repeated_passages
 from fleetpulse.llm.pivot_search import quantized, top_k
@@ -33,8 +33,7 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in a mixture that damps oversized sources, and whether one pass of it gets that far."""
     docs = tables.documents(spark, data_dir).select("doc_id", "source", F.length(whole_text()).alias("n_chars"))
-    targets = damped_blocks(docs, F.col("n_chars"))
-    return mix_sources(docs, targets, F.col("n_chars")).withColumn("selected", F.col("slot") < sum(targets.values()))
+    return mix_to_targets(docs, damped_blocks(docs, F.col("n_chars")), F.col("n_chars"))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,13 +3,15 @@
 from collections import Counter
 from fractions import Fraction
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from fleetpulse.llm import mixing
-from fleetpulse.llm.mixing import damped_blocks, mix_sources, one_period
+from fleetpulse.llm.mixing import damped_blocks, mix_sources, mix_to_targets, one_period
 from tests.builders import rows_of
 from tests.comparison import plan_of
 from tests.llm.corpus import with_clashes
@@ -62,29 +64,53 @@ def test_sources_without_weight_get_no_slot_and_dry_ones_leave_theirs_empty(spar
     docs = spark.createDataFrame([(0, "a", 1), (1, "a", 1), (2, "off", 1), (3, None, 1), (4, "other", 1)], SIZED)
     found = rows_of(mix_sources(docs, {"a": 0.5, "dry": 0.5, "off": 0}, F.col("n"), 1), "source", "slot")
     assert found == [(None, None), ("a", 0), ("a", 2), ("off", None), ("other", None)]
-    assert mix_sources(docs.limit(0), damped_blocks(docs.limit(0), F.col("n")), F.col("n")).collect() == []
+    assert mix_sources(docs.limit(0), {}, F.col("n")).collect() == []
+    assert mix_to_targets(docs.limit(0), damped_blocks(docs.limit(0), F.col("n")), F.col("n")).collect() == []
     with pytest.raises(ValueError, match="not negative"):
         mix_sources(docs, {"a": -1}, F.col("n"))
 
 
-def test_oversized_sources_are_damped_and_the_smallest_are_pooled(spark, monkeypatch):
+def test_oversized_sources_are_damped_and_the_others_keep_their_size(spark):
     docs = spark.createDataFrame([(0, "web", 1_000), (1, "books", 150), (2, "code", 30), (3, None, 20)], SIZED)
-    assert damped_blocks(docs, F.col("n"), block_size=10) == {"web": 55, "books": 15, "code": 3, None: 2}
-    monkeypatch.setattr(mixing, "MAX_SOURCES", 2)
-    assert damped_blocks(docs, F.col("n"), block_size=10) == {"web": 55, "books": 15, None: 5}
+    targets = dict(damped_blocks(docs, F.col("n"), block_size=10).collect())
+    assert targets == {"web": 55, "books": 15, "code": 3, None: 2}
+
+
+def test_a_large_null_source_is_damped_at_no_cost_to_thousands_of_small_ones(spark):
+    source = F.when(F.col("id") < 4_000, (F.col("id") % 2_000).cast("string"))
+    docs = spark.range(6_000).select("id", source, F.repeat(F.lit("x"), mixing.BLOCK_SIZE))
+    mixed = corpus_pipeline.mix_to_target_weights(spark, docs.toDF("doc_id", "source", "text"), "")
+    kept = dict(mixed.groupBy("source").count().collect())
+    assert (kept.pop(None), sum(kept.values())) == (78, 4_000)
+
+
+def test_each_of_hundreds_of_sources_stays_within_one_block_of_its_own_target(spark):
+    weights = {None: 90, "": 7} | {f"site{number}": 1 + number % 3 for number in range(270)}
+    sources = [source for source, blocks in weights.items() for _ in range(2 * blocks)] + ["unlisted"]
+    docs = with_clashes(spark.createDataFrame(pa.table({"doc_id": range(len(sources)), "source": sources})))
+    targets = spark.createDataFrame(pa.table({"source": list(weights), "blocks": list(weights.values())}))
+    mixture, slots = mix_to_targets(docs, targets, F.lit(1), block_size=1), sum(weights.values())
+    unlisted, *rows = mixture.orderBy("slot").collect()
+    assert (unlisted.source, unlisted.slot, unlisted.selected) == ("unlisted", None, False)
+    assert [(row.slot, row.selected) for row in rows] == [(slot, slot < slots) for slot in range(2 * slots)]
+    assert all(row.release <= row.slot < row.deadline for row in rows)
+    assert all(row.target_weight == weights[row.source] / slots for row in rows)
+    assert largest_lag([row.source for row in rows[:slots]], weights) < 1
+    assert [word for word in ("Python", "Arrow", "SinglePartition") if word in plan_of(mixture)] == []
 
 
 def test_a_long_tail_of_small_sources_is_not_damped_as_one_large_source(spark):
     docs = spark.range(2_000).select(F.col("id").alias("doc_id"), F.col("id").cast("string").alias("source"))
-    assert sum(damped_blocks(docs, F.lit(1), block_size=1).values()) == 2_000
+    assert sum(row.blocks for row in damped_blocks(docs, F.lit(1), block_size=1).collect()) == 2_000
 
 
 def test_a_pass_of_many_periods_meets_its_targets_and_keeps_small_sources_whole(spark):
     source = F.when(F.col("id") < 11, "rare").when(F.col("id") < 30_018, "books").otherwise("web")
     docs = spark.range(100_003).select(F.col("id").alias("doc_id"), source.alias("source"))
-    targets = damped_blocks(docs, F.lit(1), block_size=1)
+    table = damped_blocks(docs, F.lit(1), block_size=1)
+    targets = dict(table.collect())
     slots = sum(targets.values())
-    kept = mix_sources(docs, targets, F.lit(1), block_size=1).where(F.col("slot") < slots)
+    kept = mix_to_targets(docs, table, F.lit(1), block_size=1).where(F.col("slot") < slots)
     before, after = (F.abs(F.col("block") + step - (F.col("slot") + step) * F.col("target_weight")) for step in (0, 1))
     found = kept.groupBy("source", "target_weight").agg(F.count("*"), F.max(F.greatest(before, after)) < 1)
     counts = {"books": 30_007, "rare": 11, "web": targets["web"]}
