@@ -5,13 +5,15 @@ from collections import defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
 
+import numpy as np
+
 # A matched word earns this many points; a skipped word of either text costs one.
 MATCH_POINTS = 8
 # Alignment joins two matches if at most this many words between them find no partner.
 MAX_UNMATCHED = 10
 # Beyond its last match, a passage goes on over an edit of up to 3 words if the next 4 agree again.
 _EDITS = sorted(((ours, theirs) for ours in range(4) for theirs in range(4) if ours or theirs), key=max)
-_AGREEING = 4
+AGREEING_WORDS = 4
 
 
 class Match(NamedTuple):
@@ -97,6 +99,21 @@ def align(chain: list[Match], words: list[int], source: list[int]) -> Iterator[M
     yield _extended(passage, words, source)
 
 
+def close_parts(chain: list[Match], words: list[int], source: list[int], min_identity: float) -> Iterator[Match]:
+    """The longest stretches from one anchor to another that reach ``min_identity``."""
+    starts, ends, source_starts, source_ends, equal = np.array(chain).reshape(-1, 5).T
+    gaps = zip(ends, starts[1:], source_ends, source_starts[1:])
+    between = [common_length(words[here:end], source[there:source_end]) for here, end, there, source_end in gaps]
+    totals, reached = np.cumsum(equal + [0, *between]), -1
+    for first, anchor in enumerate(chain):
+        counts = totals[first:] - totals[first] + anchor.equal
+        lengths = np.maximum(ends[first:] - anchor.start, source_ends[first:] - anchor.source_start)
+        further = np.flatnonzero(counts / lengths >= min_identity).max(initial=0)
+        if first + further > reached:
+            last = chain[reached := first + further]
+            yield Match(anchor.start, last.end, anchor.source_start, last.source_end, int(counts[further]))
+
+
 def common_length(one: list[int], other: list[int]) -> int:
     """The length of the longest common subsequence, with a row of the usual table held in one integer."""
     places: dict[int, int] = defaultdict(int)
@@ -129,6 +146,6 @@ def _reach(words: list[int], source: list[int], here: int, there: int, step: int
         count = agreeing(here, there)
         here, there, equal = here + step * count, there + step * count, equal + count
         onward = ((here + step * ours, there + step * theirs) for ours, theirs in _EDITS)
-        if (resumed := next((pair for pair in onward if agreeing(*pair) >= _AGREEING), None)) is None:
+        if (resumed := next((pair for pair in onward if agreeing(*pair) >= AGREEING_WORDS), None)) is None:
             return here, there, equal
         here, there = resumed

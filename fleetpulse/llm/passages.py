@@ -6,6 +6,8 @@
    every window of a passage's least length is a seed too, and no verbatim repeat is missed.
 3. The matches with each earlier document are chained in order, with a cost for gaps.
 4. Each chain is aligned with the stretch of its source that it spans, and passages that hold are cut.
+5. That settles copies and lightly edited passages cheaply. What is left is searched again, with every k-mer as a seed
+   and all earlier holders as partners. These chains are aligned however short they are.
 """
 
 from collections import defaultdict
@@ -18,8 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.columns import named
-from fleetpulse.llm.chaining import Match, align, chains
+from fleetpulse.llm.chaining import AGREEING_WORDS, Match, align, chains, close_parts
 from fleetpulse.llm.documents import IdFilter, distinct_documents, whole_text
+from fleetpulse.llm.holders import PLACE_WORDS, SeedIndex, earlier_holders
 from fleetpulse.llm.seeds import verbatim_runs
 from fleetpulse.llm.tasks import Batches, Columns, map_batches, map_texts, row_function, struct_lists
 from fleetpulse.llm.words import Words, split_words
@@ -45,7 +48,8 @@ def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule())
 
     Adds ``removed_words`` and the ``passages``: their words from ``start`` up to ``end``, with ``source_id``,
     ``source_start`` and ``identity``. Columns of those two names are replaced and others kept. Words are compared with
-    A-Z in lower case. Every verbatim repeat is found; an edited one if its seeds span half of ``min_words``.
+    A-Z in lower case. Every verbatim repeat is found. An edited one begins and ends with four unchanged words, and is
+    found where unchanged runs of four words or more fill half of a stretch of ``min_words``.
 
     Texts without such a passage are returned as they are, null ones too. A full copy becomes empty, and repeats
     within one document stay. Null and repeated ids are settled by ``distinct_documents``.
@@ -55,12 +59,15 @@ def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule())
     docs = distinct_documents(docs.drop("removed_words", "passages"))
     texts = docs.select(F.col("doc_id").cast("long"), whole_text())
     chained = _chained(verbatim_runs(texts, rule.seed_words, rule.min_words), rule)
-    targets = IdFilter(chained)
-
-    cut = row_function(lambda *row: _cut(*row, rule), f"text binary, removed_words long, passages {_PASSAGES}")
-    suspects = targets.suspects(docs).select("doc_id", F.struct("*").alias("row"))
-    suspects = suspects.join(_with_source_words(chained, texts), "doc_id", "left")
-    aligned = suspects.select("row", cut(F.col("row.text").cast("binary"), "chains").alias("cut"))
+    first = _aligned(chained, texts, rule)
+    removed = F.arrays_zip("passages.start", "passages.end").alias("removed")
+    further = _further_passages(texts, first.select("doc_id", removed, "copied"), rule)
+    found = first.drop("copied").join(further, "doc_id", "full")
+    targets = IdFilter(found)
+
+    cut = row_function(_cut, f"text binary, removed_words long, passages {_PASSAGES}")
+    suspects = targets.suspects(docs).select("doc_id", F.struct("*").alias("row")).join(found, "doc_id", "left")
+    aligned = suspects.select("row", cut(F.col("row.text").cast("binary"), "passages", "further").alias("cut"))
     own = {name: F.col("row")[name] for name in docs.columns} | {"text": F.col("cut.text").cast("string")}
     untouched = {"removed_words": F.lit(0).cast("long"), "passages": F.array().cast(_PASSAGES)}
     changed = aligned.select(*named(**own), "cut.removed_words", "cut.passages")
@@ -103,6 +110,20 @@ def _anchors(runs: list[list[int]], min_words: int) -> dict[int, list[Match]]:
     return anchors
 
 
+def _aligned(chained: DataFrame, texts: DataFrame, rule: PassageRule) -> DataFrame:
+    """The documents whose chains hold, with their ``passages`` and the long or whole stretches ``copied`` verbatim."""
+
+    def compare(rows: pa.RecordBatch) -> Columns:
+        words = split_words(rows["text"])
+        own = zip(np.split(_short_hashes(words), words.bounds[1:]), rows["chains"])
+        found = [_passages(hashes.tolist(), listed.as_py(), rule) for hashes, listed in own]
+        return [rows["doc_id"], *map(list, zip(*found))]
+
+    suspects = IdFilter(chained).suspects(texts).join(_with_source_words(chained, texts), "doc_id")
+    schema = f"doc_id long, passages {_PASSAGES}, copied array<struct<start: int, end: int>>"
+    return materialize(map_texts(suspects, compare, schema).where(F.size("passages") > 0))
+
+
 def _with_source_words(chained: DataFrame, texts: DataFrame) -> DataFrame:
     """Per document, its chains with the words of the source around and between their anchors."""
 
@@ -125,24 +146,84 @@ def _with_source_words(chained: DataFrame, texts: DataFrame) -> DataFrame:
     return excerpts.groupBy("doc_id").agg(F.collect_list(F.struct(*excerpts.columns[1:])).alias("chains"))
 
 
-def _cut(text: bytes | None, found: list[dict] | None, rule: PassageRule) -> tuple:
+def _passages(hashes: list[int], found: list[dict], rule: PassageRule) -> tuple[list[tuple], list[tuple]]:
+    """The passages that a document's chains give, and its anchors that are long or hold the whole text."""
+    passages, copied = set(), []
+    long = max(min(2 * rule.min_words, len(hashes)), rule.min_words)
+    for chain in found:
+        anchors = list(map(Match._make, np.frombuffer(chain["anchors"], np.int64).reshape(-1, 5).tolist()))
+        matches = list(_holding(anchors, hashes, np.frombuffer(chain["words"], np.uint32).tolist(), rule))
+        passages.update(_passage(match, chain) for match in matches)
+        copied += {match[:2] for match in anchors + matches if match.equal >= long and match.identity == 1}
+    return sorted(passages), copied
+
+
+def _further_passages(texts: DataFrame, settled: DataFrame, rule: PassageRule) -> DataFrame:
+    """The documents with ``further`` passages, each of which removes words that no earlier source accounts for."""
+    seed_words, flank = min(AGREEING_WORDS, rule.seed_words), max(FLANK_WORDS, rule.min_words)
+
+    def excerpt(rows: pa.RecordBatch) -> Columns:
+        words, found = split_words(rows["text"]), []
+        for row, source in zip(rows.drop_columns("text").to_pylist(), np.split(_short_hashes(words), words.bounds[1:])):
+            places = np.sort(row["places"])
+            for near in np.split(places, np.flatnonzero(np.diff(places) > 2 * flank + PLACE_WORDS) + 1):
+                offset = max(near[0] - flank, 0)
+                stretch = source[offset : near[-1] + PLACE_WORDS + flank]
+                found.append((row["doc_id"], row["source_id"], offset, stretch.tobytes()))
+        return map(list, zip(*found))
+
+    def search(hashes: np.ndarray, removed: list[dict] | None, excerpts: list[dict]) -> Iterator[tuple]:
+        index, words, kept = SeedIndex(hashes, seed_words), hashes.tolist(), np.ones(len(hashes), bool)
+        for stretch in removed or []:
+            kept[stretch["start"] : stretch["end"]] = False
+        for origin in excerpts:
+            source = np.frombuffer(origin["words"], np.uint32)
+            if anchors := index.anchors(source, kept, rule.min_words):
+                source = source.tolist()
+                for match in (match for chain in chains(anchors) for match in _holding(chain, words, source, rule)):
+                    if kept[match.start : match.end].any():
+                        kept[match.start : match.end] = False
+                        yield _passage(match, origin)
+
+    def compare(rows: pa.RecordBatch) -> Columns:
+        words = split_words(rows["text"])
+        own = zip(np.split(_short_hashes(words), words.bounds[1:]), rows["removed"], rows["excerpts"])
+        return [rows["doc_id"], [list(search(hashes, *(value.as_py() for value in row))) for hashes, *row in own]]
+
+    pairs = earlier_holders(texts, settled, seed_words, rule.min_words, rule.min_identity)
+    sources = IdFilter(pairs.select(F.col("source_id").alias("doc_id"))).suspects(texts).toDF("source_id", "text")
+    schema = "doc_id long, source_id long, offset int, words binary"
+    excerpts = map_texts(spread_join(pairs, sources, ["source_id"]), excerpt, schema)
+    listed = F.sort_array(F.collect_list(F.struct(*excerpts.columns[1:]))).alias("excerpts")
+    suspects = IdFilter(pairs).suspects(texts).join(excerpts.groupBy("doc_id").agg(listed), "doc_id")
+    suspects = suspects.join(settled.drop("copied"), "doc_id", "left")
+    return materialize(map_texts(suspects, compare, f"doc_id long, further {_PASSAGES}").where(F.size("further") > 0))
+
+
+def _holding(chain: list[Match], words: list[int], source: list[int], rule: PassageRule) -> Iterator[Match]:
+    """The stretches of a chain that meet the rule once it is aligned and extended."""
+    for whole in align(chain, words, source):
+        parts = [whole]
+        if whole.identity < rule.min_identity:
+            within = [anchor for anchor in chain if whole.start <= anchor.start < whole.end]
+            parts = close_parts(within, words, source, rule.min_identity)
+        yield from (match for match in parts if match.end - match.start >= rule.min_words)
+
+
+def _passage(match: Match, origin: dict) -> tuple:
+    return match.start, match.end, origin["source_id"], origin["offset"] + match.source_start, match.identity
+
+
+def _cut(text: bytes | None, first: list[dict] | None, further: list[dict] | None) -> tuple:
     """A document's text without its passages, the number of words removed, and the passages."""
-    if not found:
+    passages = sorted(tuple(passage.values()) for passage in (first or []) + (further or []))
+    if not passages:
         return text, 0, []
     words = split_words(pa.array([text]))
-    hashes, passages = _short_hashes(words).tolist(), set()
-    for chain in found:
-        anchors = list(map(Match._make, np.frombuffer(chain["anchors"], np.int64).reshape(-1, 5).tolist()))
-        for whole in align(anchors, hashes, np.frombuffer(chain["words"], np.uint32).tolist()):
-            within = (anchor for anchor in anchors if whole.start <= anchor.start < whole.end)
-            for match in [whole] if whole.identity >= rule.min_identity else within:
-                if match.end - match.start >= rule.min_words:
-                    source = chain["source_id"], chain["offset"] + match.source_start
-                    passages.add((match.start, match.end, *source, match.identity))
-    kept = np.ones(len(hashes), bool)
+    kept = np.ones(len(words.hashes), bool)
     for start, end, *_ in passages:
         kept[start:end] = False
-    return _kept_text(text, words, kept) if passages else text, len(kept) - int(kept.sum()), sorted(passages)
+    return _kept_text(text, words, kept), len(kept) - int(kept.sum()), passages
 
 
 def _kept_text(text: bytes, words: Words, kept: np.ndarray) -> bytes:

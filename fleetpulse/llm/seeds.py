@@ -15,7 +15,7 @@ from fleetpulse.llm.words import gram_hashes, split_words
 from fleetpulse.operators.spreading import spread_join
 from fleetpulse.workspace import materialize
 
-_SEED = np.dtype([("key", "<i8"), ("doc_id", "<i8"), ("start", "<i4")])
+SEED = np.dtype([("key", "<i8"), ("doc_id", "<i8"), ("start", "<i4")])
 _RUN_FIELDS = ["start", "end", "source_id", "source_start"]
 _RUNS = "runs array<struct<start: int, end: int, source_id: long, source_start: int>>"
 _OPEN = "open array<struct<first: int, end: int>>"
@@ -85,7 +85,7 @@ def minimizers(keys: np.ndarray, owners: np.ndarray, window: int) -> np.ndarray:
 
 def _matches(docs: DataFrame, seeds: Callable[[pa.RecordBatch], Columns], expected: int) -> DataFrame:
     """Per document, its seeds that another document has too, each with its first occurrence in the corpus."""
-    repeated = materialize(repeated_records(docs, seeds, _SEED, expected))
+    repeated = materialize(repeated_records(docs, seeds, SEED, expected))
     first = F.min(F.struct("doc_id", "start")).alias("first")
     shared = repeated.groupBy("key").agg(first, F.max("doc_id").alias("last")).where("first.doc_id < last")
     firsts = shared.select("key", "first.*").toDF("key", "source_id", "source_start")

@@ -80,6 +80,35 @@ def test_no_verbatim_repeat_is_missed_even_if_earlier_documents_hold_its_parts(s
         seen.update(windows)
 
 
+def with_changes(words: list[str], places: range) -> str:
+    """A copy in which some words are replaced by ones made up for the test."""
+    return " ".join(f"changed{place}" if place in places else word for place, word in enumerate(words))
+
+
+@pytest.mark.parametrize("copies", [1, 30])
+def test_an_edited_copy_is_found_even_if_earlier_documents_hold_its_parts(spark, copies):
+    pool = prose(0, 900).split()
+    fragments = [" ".join(pool[start : start + 45]) for start in range(0, 900, 15)] * copies
+    *others, copy = cleared(spark, [*fragments, " ".join(pool), with_changes(pool, range(10, 900, 40))])
+    assert list(map(tuple, copy.passages)) == [(0, 900, len(fragments), 0, 877 / 900)]
+    assert copy.text == "" and not any(row.removed_words for row in others)
+
+
+def test_passages_are_found_down_to_the_least_identity(spark):
+    steps = [4, 5, 6, 8, 10]
+    originals = [prose(step, 7 * step + 39).split() for step in steps]
+    copies = [with_changes(words, range(4, len(words) - 4, step)) for step, words in zip(steps, originals)]
+    rows = cleared(spark, [*map(" ".join, originals), *copies])
+    assert [row.removed_words for row in rows] == [0] * 6 + [len(words) for words in originals[1:]]
+
+
+def test_a_close_passage_is_found_within_a_looser_likeness(spark):
+    words = prose(0, 304).split()
+    loose = [word if place % 8 < 4 else "other" for place, word in enumerate(words[60:])]
+    _, copy = cleared(spark, [" ".join(words), " ".join([with_changes(words[:60], range(5, 56, 7)), *loose])])
+    assert 60 <= copy.removed_words < 100 and all(passage.identity >= 0.8 for passage in copy.passages)
+
+
 def test_a_passage_in_a_third_of_all_documents_stays_once(spark):
     texts = [f"{prose(seed, 30)} {seed} {prose(0, 60) if seed % 3 == 0 else ''}" for seed in range(1, 1_501)]
     found = remove_repeated_passages(table_of(spark, texts)).groupBy("removed_words", "passages.source_id").count()
