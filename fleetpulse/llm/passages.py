@@ -7,7 +7,7 @@
 3. The matches with each earlier document are chained in order, with a cost for gaps.
 4. Each chain is aligned with the stretch of its source that it spans, and passages that hold are cut.
 5. That settles copies and lightly edited passages cheaply. What is left is searched again, with every k-mer as a seed
-   and all earlier holders as partners. These chains are aligned however short they are.
+   and all earlier holders as partners. Here a chain's length is tested after its extension.
 """
 
 from collections import defaultdict
