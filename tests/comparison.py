@@ -6,7 +6,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from fleetpulse.schemas import LANDED
@@ -22,6 +22,11 @@ def plan_of(frame: DataFrame) -> str:
     return frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
 
 
+def live_shuffles(spark: SparkSession) -> set[str]:
+    """The ids of the shuffles whose files Spark still keeps."""
+    return set(spark._jsc.sc().env().mapOutputTracker().shuffleStatuses().keySet().mkString(" ").split())
+
+
 def assert_scalable(frame: DataFrame) -> None:
     """Check that a plan neither pairs every row with every other nor calls Python per row."""
     plan = frame._jdf.queryExecution().executedPlan().toString()

@@ -11,7 +11,7 @@ from pyspark.sql.classic.dataframe import DataFrame
 
 from fleetpulse.session import local_session
 from tests.builders import write_tables
-from tests.comparison import assert_scalable
+from tests.comparison import assert_scalable, live_shuffles
 from tests.messy_fleet import messy_tables
 
 # On tiny tables one Spark test leaves most cores idle, so those that use only these fixtures run side by side.
@@ -89,6 +89,20 @@ def scalable_plans(request):
     patch.setattr(DataFrame, "write", property(checked(DataFrame.write.fget)))
 
 
+@pytest.fixture
+def shuffles_at_checkpoints(spark, monkeypatch) -> list[set[str]]:
+    """The shuffles on disk as each checkpoint begins. Plans are held on to, so garbage collection frees none."""
+    found, frames, checkpoint = [], [], DataFrame.checkpoint
+
+    def noted(frame, *arguments):
+        found.append(live_shuffles(spark))
+        frames.append(frame)
+        return checkpoint(frame, *arguments)
+
+    monkeypatch.setattr(DataFrame, "checkpoint", noted)
+    return found
+
+
 def sample_dir(name: str) -> str:
     if "TEST_DATA_DIR" not in os.environ:
         pytest.skip(f"Set TEST_DATA_DIR to the folder that holds {name}.")
