@@ -1,4 +1,4 @@
-"""Event-time streams over the rows that land on time: moving latency windows and a stream-stream join.
+"""Event-time streams over the rows that land on time: moving latency windows and a join of two streams.
 
 Rows are expected in ``received_at`` order. Only those that land close to their capture time are used, which
 bounds their disorder, so a watermark can expire state without ever dropping one of them.
@@ -12,14 +12,16 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from fleetpulse.functions.columns import named, with_computed
 from fleetpulse.functions.numbers import finite
-from fleetpulse.functions.times import SECOND, from_event_time, parse_time, shifted, to_event_time
+from fleetpulse.functions.times import SECOND, date_of, from_event_time, parse_time, shifted, to_event_time
 from fleetpulse.operators.normalize import without_non_finite
 from fleetpulse.operators.readings import having
-from fleetpulse.schemas import COMPANY_ZONE, DOUBLE, LONG, TEXT, TIME, record
+from fleetpulse.operators.spreading import spread, with_probable_match
+from fleetpulse.schemas import COMPANY_ZONE, DOUBLE, LONG, TEXT, TIME, joined, record
 from fleetpulse.settings import ON_TIME_MIN
-from fleetpulse.sinks.layers import read_layer
+from fleetpulse.sinks.layers import SINGLE_FILES, date_folders, read_layer
 from fleetpulse.sinks.state import KeyedTable
-from fleetpulse.streaming.runner import CATCH_UP, Pace, StreamJob, file_log, upsert_into
+from fleetpulse.streaming.runner import CATCH_UP, Pace, StreamJob, append_batch, upsert_into
+from fleetpulse.workspace import exists, materialize
 
 # One row may be early and the next late by the full margin; cutting to the minute and the tie add one each.
 WATERMARK_DELAY = f"{2 * ON_TIME_MIN + 2} minutes"
@@ -27,8 +29,14 @@ WATERMARK_DELAY = f"{2 * ON_TIME_MIN + 2} minutes"
 # The copies of one row are thinned out in up to this many tasks before they meet in one.
 COPY_SALTS = 64
 
-# The processes of one mac, ip and minute are joined in this many tasks, each with a copy of the machine's row.
+# A crowd of processes with one mac, ip and minute is joined in this many tasks, each with a copy of the machine's row.
 JOIN_SALTS = 4
+CROWD = 32
+
+_ADDRESS = ("mac", "ip")
+_CAPTURE = (*_ADDRESS, "minute_ts")
+_MACHINE = ("id_display", "cpu_percentual", "ram_total")
+_PROCESS = ("pid", "nome", "memoria")
 
 LATENCY_WINDOWS = record(
     id_empresa=LONG,
@@ -51,14 +59,21 @@ ENRICHED_PROCESSES = record(
 )
 
 
-def on_time_rows(raw: DataFrame, required: Sequence[str], carried: Sequence[str] = ()) -> DataFrame:
-    """The on-time rows that have the ``required`` columns, once each, with a watermark on ``event_minute``."""
+def landed_on_time(raw: DataFrame, required: Sequence[str], carried: Sequence[str] = ()) -> DataFrame:
+    """The on-time rows that have the ``required`` columns, copies included, each with its ``minute_ts``."""
     captured = F.col("captured_at")
-    minute = shifted(captured, -F.second(captured), SECOND)
-    added = named(event_minute=to_event_time(minute), salt=F.spark_partition_id() % COPY_SALTS)
     return (
         with_computed(having(without_non_finite(raw), *required), "captured_at", parse_time("data_hora"))
         .where(captured.between(shifted("received_at", -ON_TIME_MIN), shifted("received_at", ON_TIME_MIN)))
+        .select("seq", *required, *carried, shifted(captured, -F.second(captured), SECOND).alias("minute_ts"))
+    )
+
+
+def on_time_rows(raw: DataFrame, required: Sequence[str], carried: Sequence[str] = ()) -> DataFrame:
+    """The on-time rows that have the ``required`` columns, once each, with a watermark on ``event_minute``."""
+    added = named(event_minute=to_event_time(F.col("minute_ts")), salt=F.spark_partition_id() % COPY_SALTS)
+    return (
+        landed_on_time(raw, required, carried)
         .select("seq", *required, *carried, *added)
         .withWatermark("event_minute", WATERMARK_DELAY)
         .dropDuplicates(["seq", "event_minute", "salt"])
@@ -98,27 +113,55 @@ class ZoneLatency(StreamJob):
 
 
 class ProcessEnrichment(StreamJob):
-    """A log of every process paired with its machine's state in the same minute, whichever came first."""
+    """A log of every process paired with its machine's state in the same minute, whichever came first.
+
+    A watermark moves only between micro-batches, so Spark's own stream join would hold a whole backlog in memory.
+    Rows wait in a Parquet log by date instead, of which a micro-batch reads only the minutes that it spans.
+    """
 
     tables = ("raw_telemetry", "raw_processes")
 
     def writers(self, raw_telemetry: DataFrame, raw_processes: DataFrame) -> list[DataStreamWriter]:
-        address = ["mac", "ip"]
-        machines = on_time_rows(raw_telemetry, address, ["id_display", "cpu_percentual", "ram_total"])
-        processes = on_time_rows(raw_processes, address, ["pid", "nome", "memoria"])
-        machines = machines.withColumn("salt", F.explode(F.lit(list(range(JOIN_SALTS)))))
-        processes = processes.withColumn("salt", F.pmod(F.hash("seq"), JOIN_SALTS))
-        derived = {
-            "minute_ts": from_event_time("event_minute"),
-            "ram_share_pct": finite(F.try_divide(100.0 * F.col("memoria"), "ram_total")),
-        }
+        if exists(self.spark, f"{self.folder}/enriched_processes/_spark_metadata"):
+            raise ValueError(f"{self.folder} keeps its waiting rows in Spark's state store. Start in a new folder.")
+        machines = landed_on_time(raw_telemetry, _ADDRESS, _MACHINE).withColumn("is_process", F.lit(False))
+        processes = landed_on_time(raw_processes, _ADDRESS, _PROCESS).withColumn("is_process", F.lit(True))
+        rows = machines.unionByName(processes, allowMissingColumns=True).withColumn("report_date", date_of("minute_ts"))
+        return [rows.writeStream.foreachBatch(self.absorb)]
+
+    def absorb(self, rows: DataFrame, batch_id: int) -> None:
+        """Log a micro-batch, and append the pairs that it completes."""
+        log, batch = f"{self.folder}/on_time_rows", F.col("batch")
+        schema = joined(rows.schema, record(batch=LONG))
+        append_batch(rows, log, batch_id, ["report_date"])
+        folders = date_folders(self.spark, log).items()
+        if not (dates := [day for day, folder in folders if exists(self.spark, f"{folder}/batch={batch_id}")]):
+            return
+        logged = read_layer(self.spark, log, schema, dates).where(batch <= batch_id)
+        span = logged.where(batch == batch_id).agg(*(edge("minute_ts").cast(TEXT) for edge in (F.min, F.max))).first()
+        known = logged.where(F.col("minute_ts").between(*(F.lit(time).cast(TIME) for time in span)))
+        crowded = materialize(known.where("is_process").groupBy(*_CAPTURE).count().where(F.col("count") > CROWD))
+
+        def once_each(kind: str, chosen: str, values: Sequence[str]) -> DataFrame:
+            copies = known.where(chosen).groupBy(F.col("seq").alias(f"{kind}_seq"), *_CAPTURE, *values)
+            distinct = copies.agg((F.min(batch) == batch_id).alias(f"new_{kind}"))
+            marked = with_probable_match(distinct, "crowded", crowded, _CAPTURE)
+            return marked.withColumn("salts", F.when(F.col("crowded"), JOIN_SALTS).otherwise(1))
+
+        processes = once_each("process", "is_process", _PROCESS)
+        machines = once_each("telemetry", "NOT is_process", _MACHINE)
+        machines = machines.withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)))
+        processes = processes.withColumn("salt", F.pmod(F.hash("process_seq"), "salts"))
+        keys = [*_CAPTURE, "salt"]
         pairs = (
-            processes.withColumnRenamed("seq", "process_seq")
-            .join(machines.withColumnRenamed("seq", "telemetry_seq"), [*address, "event_minute", "salt"])
-            .withColumns(derived)
-            .select(*ENRICHED_PROCESSES.names)
+            spread(processes, *keys)
+            .join(machines, keys)
+            .where("new_process OR new_telemetry")
+            .withColumn("ram_share_pct", finite(F.try_divide(100.0 * F.col("memoria"), "ram_total")))
+            .select(*ENRICHED_PROCESSES.names, F.lit(batch_id).alias("batch"))
         )
-        return [file_log(pairs, f"{self.folder}/enriched_processes")]
+        writer = pairs.write.partitionBy("batch").options(partitionOverwriteMode="dynamic", **SINGLE_FILES)
+        writer.mode("overwrite").parquet(f"{self.folder}/enriched_processes")
 
     def result(self) -> DataFrame:
         return read_layer(self.spark, f"{self.folder}/enriched_processes", ENRICHED_PROCESSES)

@@ -172,3 +172,14 @@ def test_a_file_sent_again_adds_nothing_even_after_a_restart(spark, feed, out):
     again = ("duplicate", "raw/dados_m_01_01_2026", 0, 0, [])
     assert [row[3:] for row in rows_of(ledger)] == [again, loaded, again, loaded, ("ignored", None, 0, 0, [])]
     assert uploads.UploadLedger(spark, out).trusted_rows(TELEMETRY).count() == 4
+
+
+def test_rows_wait_for_their_partner_on_disk_and_not_in_a_state_store(spark, feed, out):
+    job, early = on_time.ProcessEnrichment(spark, out), process(at(0))
+    for machines, processes in ((captures([600]), [early, process(at(600))]), (captures([0]), [early])):
+        feed.land(machines)
+        data_dir = feed.land(processes, "raw_processes")
+        (query,) = job.start(*(landed.stream(spark, data_dir, table) for table in job.tables))
+        query.awaitTermination()
+        assert [progress.stateOperators for progress in query.recentProgress] == [[]]
+    assert rows_of(job.result(), "minute_ts") == [(at(0),), (at(600),)]
