@@ -13,9 +13,9 @@ from fleetpulse.operators.readings import first_landed, having
 from fleetpulse.operators.spreading import spread_join
 from fleetpulse.schemas import COMPANY_DAY, SERIES, joined, reading_schema, record
 from fleetpulse.settings import ALERT_LIMITS
-from fleetpulse.sinks.layers import read_layer, replace_partitions
+from fleetpulse.sinks.company_days import list_files, read_files, replace_company_days
 from fleetpulse.sources import landed
-from fleetpulse.workspace import exists, materialize, output_folder, side_by_side
+from fleetpulse.workspace import exists, materialize, materialize_and_release, output_folder, side_by_side
 
 READINGS = joined(reading_schema([limit.column for limit in ALERT_LIMITS]), record(late=T.BooleanType()))
 _CLAIMANT = ["id_empresa", "id_display", "late"]
@@ -34,10 +34,11 @@ def claims(telemetry: DataFrame) -> DataFrame:
 def merge_readings(incoming: DataFrame, path: str) -> None:
     """Merge :func:`claims` into the stored ones, rewriting only the company-days they belong to."""
     if exists(incoming.sparkSession, path):
-        stored = read_layer(incoming.sparkSession, path, READINGS, dates_in(incoming))
-        touched = spread_join(stored, incoming.select(*COMPANY_DAY).distinct(), COMPANY_DAY, "left_semi")
-        incoming = first_landed(touched.unionByName(incoming), _CLAIMANT)
-    replace_partitions(incoming, path)
+        files = list_files(incoming.sparkSession, path, dates_in(incoming))
+        touched = spread_join(files, incoming.select(*COMPANY_DAY).distinct(), COMPANY_DAY, "left_semi")
+        merged = first_landed(read_files(materialize(touched), READINGS).unionByName(incoming), _CLAIMANT)
+        incoming = materialize_and_release(merged)
+    replace_company_days(incoming, path)
 
 
 def restate(telemetry: DataFrame, output_dir: str) -> DataFrame:
@@ -49,12 +50,12 @@ def restate(telemetry: DataFrame, output_dir: str) -> DataFrame:
     progress = Progress(telemetry.groupBy(*COMPANY_DAY).agg(fingerprint("seq")), f"{output_dir}/state/restatement")
     if not progress.pending.isEmpty():
         changed = telemetry if progress.is_first else spread_join(telemetry, progress.pending, COMPANY_DAY, "left_semi")
-        incoming = materialize(claims(changed))
+        incoming = materialize_and_release(claims(changed))
         merge_readings(incoming.where("NOT late"), path)
         merge_readings(incoming.where("late"), path)
         progress.finish()
 
-    stored = materialize(read_layer(spark, path, READINGS).select(*SERIES, "minute_ts", "seq", "late"))
+    stored = materialize(read_files(list_files(spark, path), READINGS).select(*SERIES, "minute_ts", "seq", "late"))
     before, after = side_by_side(
         spark,
         lambda: _company_days(stored.where("NOT late"), "readings_before", "downtime_before_min"),
