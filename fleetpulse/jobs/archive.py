@@ -65,7 +65,7 @@ def archive_month(stores: TieredLayer, month: date, rows_per_file: int = ROWS_PE
     if not live_files:
         return None
     earlier, folder = stores.versions(days).get(month), stores.next_version(month)
-    rows = stores.read(days).drop("store")
+    rows = stores.read(days, stores.schema.names).drop("store")
     expected, order = _checksum(rows), [*COMPANY_DAY, "seq"]
     ordered = rows.repartitionByRange(expected.rows // rows_per_file + 1, *order).sortWithinPartitions(*order)
     ordered.write.options(compression="zstd", **SINGLE_FILES).parquet(f"{folder}/rows")
@@ -85,7 +85,8 @@ def inventory(spark: SparkSession, layer: Layer, output_dir: str) -> DataFrame:
         first_minute=F.min("minute_ts"),
         last_minute=F.max("minute_ts"),
     )
-    counted = tiered(spark, layer, output_dir).read().groupBy("id_empresa", "report_date", "store").agg(*figures)
+    rows = tiered(spark, layer, output_dir).read(columns=[*COMPANY_DAY, "seq", "id_display", "minute_ts"])
+    counted = rows.groupBy("id_empresa", "report_date", "store").agg(*figures)
     return counted.select(F.lit(layer.name).alias("layer"), "*")
 
 

@@ -7,6 +7,7 @@ from functools import partial
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameReader
 from pyspark.sql.classic.dataframe import DataFrame
 
 from fleetpulse.session import local_session
@@ -103,6 +104,19 @@ def shuffles_at_checkpoints(spark, monkeypatch) -> list[set[str]]:
     return found
 
 
+@pytest.fixture
+def scanned_paths(monkeypatch) -> list[str]:
+    """The paths that are given to Spark's file source."""
+    found = []
+
+    def noted(read):
+        return lambda reader, *paths: found.extend(map(str, paths)) or read(reader, *paths)
+
+    for name in ("load", "parquet"):
+        monkeypatch.setattr(DataFrameReader, name, noted(getattr(DataFrameReader, name)))
+    return found
+
+
 def sample_dir(name: str) -> str:
     if "TEST_DATA_DIR" not in os.environ:
         pytest.skip(f"Set TEST_DATA_DIR to the folder that holds {name}.")

@@ -69,3 +69,9 @@ def test_a_copy_that_differs_is_never_read_and_the_command_tries_again(spark, la
     cli.main(["archive", "--input", out, "--today", "2026-02-08", "--superseded", f"{out}/to_remove"])
     assert rows_of(stores.read()) == [(*row, "archive") for row in before]
     assert "3 files" in capsys.readouterr().out and spark.read.text(f"{out}/to_remove").count() == 4
+
+
+def test_spark_lists_no_live_file_for_archiving_or_the_inventory(spark, land, out, scanned_paths):
+    found = trusted_layer_archive(spark, land(raw_telemetry=january_rows() + captures([0], day=40)), out)
+    assert rows_of(found, "store") == [("archive",)] * 3 + [("live",)]
+    assert [path for path in scanned_paths if "/trusted/" in path] == []
