@@ -15,15 +15,17 @@ from fleetpulse.sources.trusted import CSV_HEADERS, CSV_MINUTE_FORMAT, csv_rows,
 from fleetpulse.workspace import materialize, output_folder, side_by_side
 
 HISTORY_FOLDER = "history"
+_QUICK_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 
 
-def export(rows: DataFrame, layer: Layer, output_dir: str, per_company: bool = False) -> None:
+def export(rows: DataFrame, layer: Layer, output_dir: str, per_company: bool = False, zipped: bool = False) -> None:
     """Write trusted rows as self-contained CSV files with headers, replacing the dates or company-days covered."""
     values = {header: CSV_HEADERS.get(header, header) for header in export_schema(layer).names}
     folders = {"day": "report_date", "company": "id_empresa"} if per_company else {"day": "report_date"}
     filed = rows.select(*named(**values, **folders))
     path = f"{output_dir}/{HISTORY_FOLDER}/{layer.name}"
-    replace_partitions(filed, path, list(folders), "csv", timestampNTZFormat=CSV_MINUTE_FORMAT, **CSV_DIALECT)
+    options = {"timestampNTZFormat": CSV_MINUTE_FORMAT, **CSV_DIALECT, **(_QUICK_GZIP if zipped else {})}
+    replace_partitions(filed, path, list(folders), "csv", **options)
 
 
 def heartbeat_totals(history: DataFrame) -> DataFrame:
@@ -50,11 +52,11 @@ def heartbeat_totals(history: DataFrame) -> DataFrame:
 
 
 def trusted_history_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Export telemetry and processes as CSV, and return each display's heartbeats as read from those files."""
+    """Export telemetry and processes as gzipped CSV, and return each display's heartbeats as read from those files."""
     output_dir = output_folder(spark, "csv_history", output_dir)
     side_by_side(
         spark,
-        partial(export, landed.telemetry(spark, data_dir), TELEMETRY, output_dir),
-        partial(export, landed.processes(spark, data_dir), PROCESSES, output_dir),
+        partial(export, landed.telemetry(spark, data_dir), TELEMETRY, output_dir, zipped=True),
+        partial(export, landed.processes(spark, data_dir), PROCESSES, output_dir, zipped=True),
     )
     return heartbeat_totals(csv_rows(spark, f"{output_dir}/{HISTORY_FOLDER}"))

@@ -1,4 +1,4 @@
-"""Folders of CSV files, with a known header or with headers that differ."""
+"""Folders of CSV files, plain or gzipped, with a known header or with headers that differ."""
 
 from collections.abc import Mapping
 
@@ -61,7 +61,7 @@ def read_csv_by_name(
 
 
 def _reader(spark: SparkSession) -> DataFrameReader:
-    return spark.read.options(**CSV_DIALECT, multiLine=True, recursiveFileLookup=True, pathGlobFilter="*.csv")
+    return spark.read.options(**CSV_DIALECT, multiLine=True, recursiveFileLookup=True, pathGlobFilter="*.{csv,csv.gz}")
 
 
 def _first_lines(spark: SparkSession, folder: str, chosen: Column | str) -> DataFrame:

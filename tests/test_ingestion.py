@@ -1,5 +1,6 @@
 """What the ingestion jobs write: layouts, quarantine, reruns and restarts."""
 
+import gzip
 from datetime import date
 from pathlib import Path
 
@@ -161,3 +162,11 @@ def test_polls_may_be_merged_in_any_order_twice_and_after_a_stop(spark, land, ou
         ("T-2", "kept", 0, 1, None),
         ("T-3", "inserted", 1, 1, None),
     ]
+
+
+def test_the_scanned_history_is_gzipped_csv_with_headers(spark, land, out):
+    found = csv_history.trusted_history_scan(spark, land(raw_telemetry=captures(range(200))), out)
+    (file,) = Path(out).glob("history/telemetry/*/part-*")
+    text = gzip.decompress(file.read_bytes()).decode()
+    assert "data_hora" in text.splitlines()[0] and 4 * file.stat().st_size < len(text)
+    assert rows_of(found, "telemetry_rows") == [(200,)]
