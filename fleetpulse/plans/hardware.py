@@ -9,8 +9,9 @@ from fleetpulse.functions.text import boot_changed
 from fleetpulse.functions.times import MINUTES_PER_DAY, elapsed, since_epoch
 from fleetpulse.operators.heartbeats import hourly_masks
 from fleetpulse.operators.lookups import with_zone_name
-from fleetpulse.operators.readings import having, readings_of
+from fleetpulse.operators.readings import having, latest_readings, readings_of
 from fleetpulse.operators.sequences import as_spans, runs, with_previous
+from fleetpulse.operators.spreading import with_probable_match
 from fleetpulse.schemas import COMPANY_ZONE, SERIES
 from fleetpulse.settings import OUTAGE_TOLERANCE_MIN
 from fleetpulse.sources import landed
@@ -23,12 +24,17 @@ MIN_DISK_GROWTH_GB_PER_DAY = 0.001
 
 
 def inventory(telemetry: DataFrame, zones: DataFrame) -> DataFrame:
-    """Each display as its latest reading shows it, and how long before the fleet's latest reading that was."""
-    state = F.max_by(F.struct("minute_ts", *COMPANY_ZONE, *MACHINE_STATE), F.struct("minute_ts", F.bitwise_not("seq")))
-    hours = hourly_masks(having(telemetry, *SERIES), ["id_display"], latest=state, first_minute=F.min("minute_ts"))
-    figures = named(latest=F.max("latest"), readings=F.sum(F.bit_count("minutes")), first_minute=F.min("first_minute"))
-    displays = materialize(hours.groupBy("id_display").agg(*figures)).select("*", "latest.*")
-    silence = elapsed("minute_ts", displays.agg(F.max("minute_ts")).scalar()).alias("silent_min")
+    """Each display as its latest reading shows it, and how long before the fleet's latest reading that was.
+
+    Spark sorts all input of an aggregate that holds text. So the latest minutes are found first, from numbers alone.
+    """
+    rows = having(telemetry, *SERIES)
+    hours = hourly_masks(rows, ["id_display"], first_minute=F.min("minute_ts"), minute_ts=F.max("minute_ts"))
+    bounds = named(first_minute=F.min("first_minute"), minute_ts=F.max("minute_ts"))
+    spans = materialize(hours.groupBy("id_display").agg(*bounds, F.sum(F.bit_count("minutes")).alias("readings")))
+    latest = latest_readings(with_probable_match(rows, "is_last", spans, ["id_display", "minute_ts"]).where("is_last"))
+    displays = latest.join(spans.drop("minute_ts"), "id_display")
+    silence = elapsed("minute_ts", spans.agg(F.max("minute_ts")).scalar()).alias("silent_min")
     return with_zone_name(displays, zones).select(
         "id_display", "minute_ts", *COMPANY_ZONE, "zone_name", *MACHINE_STATE, "readings", "first_minute", silence
     )
