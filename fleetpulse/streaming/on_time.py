@@ -155,7 +155,7 @@ class ProcessEnrichment(StreamJob):
         keys = [*_CAPTURE, "salt"]
         pairs = (
             spread(processes, *keys)
-            .join(machines, keys)
+            .join(spread(machines, *keys), keys)
             .where("new_process OR new_telemetry")
             .withColumn("ram_share_pct", finite(F.try_divide(100.0 * F.col("memoria"), "ram_total")))
             .select(*ENRICHED_PROCESSES.names, F.lit(batch_id).alias("batch"))
